@@ -45,8 +45,11 @@ class HotKeys:
         if sample is None:
             return None
         salt_count = (F.count("*") / sample.stride).cast("int").alias(_SALT_COUNT)
-        hot = sample.rows.groupBy(*key).agg(salt_count).where(F.col(_SALT_COUNT) > 1).toArrow()
-        return cls(key, rows.sparkSession.createDataFrame(hot)) if hot.num_rows else None
+        hot = sample.rows.groupBy(*key).agg(salt_count).where(F.col(_SALT_COUNT) > 1)
+        fixed = hot.toArrow()
+        if not fixed.num_rows:
+            return None
+        return cls(key, rows.sparkSession.createDataFrame(fixed, hot.schema))
 
     def scatter(self, rows: DataFrame, *by: Column | str) -> DataFrame:
         """Give each row one of its key's salts, chosen by the hash of `by`."""

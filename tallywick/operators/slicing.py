@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallywick.operators.joins import join_null_safe
+from tallywick.operators.search import count_leading
 from tallywick.operators.skew import sample_slices
 
 SLICE = "_slice"
@@ -111,7 +112,7 @@ class Cuts:
         before = F.col("_before")
         is_cut = (before > 0) & (before % stride == 0) & (F.col("_remaining") >= stride)
         cut = F.when(is_cut, F.struct(before, F.struct(*ordering.names).alias("position")))
-        hot = (
+        hot_groups = (
             positions.groupBy(*ordering.by)
             .agg(
                 F.sort_array(F.collect_list(cut))["position"].alias("_cuts"),
@@ -119,11 +120,14 @@ class Cuts:
                 (F.max("_copies") > sample.stride).alias("_hot_copies"),
             )
             .where((F.col(LAST_SLICE) > 0) | F.col("_hot_copies"))
-            .toArrow()
         )
+        hot = hot_groups.toArrow()
         longest = pc.max(hot[LAST_SLICE]).as_py() or 0
-        table = rows.sparkSession.createDataFrame(hot).drop("_hot_copies") if longest else None
-        return cls(ordering, table, longest, bool(pc.any(hot["_hot_copies"]).as_py()))
+        has_hot_copies = bool(pc.any(hot["_hot_copies"]).as_py())
+        if not longest:
+            return cls(ordering, has_hot_copies=has_hot_copies)
+        table = rows.sparkSession.createDataFrame(hot, hot_groups.schema).drop("_hot_copies")
+        return cls(ordering, table, longest, has_hot_copies)
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add `SLICE`, counted from 0, and the group's `LAST_SLICE`, null unless it is cut."""
@@ -132,11 +136,4 @@ class Cuts:
         else:
             cuts = self.table.select("_cuts").scalar()
             rows = rows.withColumns({"_cuts": cuts, LAST_SLICE: F.lit(self.longest)})
-        rows = rows.withColumn(SLICE, F.lit(0))
-        # A binary search for the number of cuts passed, unrolled so that it is compiled.
-        passed = self.ordering.reaches(F.col("_cut"))
-        for bit in reversed(range(self.longest.bit_length())):
-            further = F.col(SLICE) + 2**bit
-            rows = rows.withColumn("_cut", F.get("_cuts", further - 1))
-            rows = rows.withColumn(SLICE, F.when(passed, further).otherwise(F.col(SLICE)))
-        return rows.drop("_cuts", "_cut")
+        return count_leading(rows, "_cuts", self.ordering.reaches, self.longest, SLICE).drop("_cuts")

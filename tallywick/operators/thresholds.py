@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from tallywick.operators.asof import asof_join
 from tallywick.operators.measures import running_max, running_sum
+from tallywick.operators.search import count_leading
 from tallywick.operators.windows import order_groups
 from tallywick.sources.scratch import materialize_counting
 
-MAX_BROADCAST_STEPS = 100_000
+MAX_BROADCAST_ITEMS = 100_000
 
 
 def count_at_most(
@@ -17,55 +18,53 @@ def count_at_most(
     items: DataFrame,
     group: str,
     value: str,
-    max_broadcast_steps: int = MAX_BROADCAST_STEPS,
+    max_broadcast_items: int = MAX_BROADCAST_ITEMS,
 ) -> DataFrame:
-    """For each distinct row and each `group` of `items`, sum up the items with `value <= limit`.
+    """For each of the distinct `rows` and each `group`, sum up the items with `value <= limit`.
 
     Adds `group`, `item_count` and `greatest_value`; a null never qualifies. This is the result of
-    an aggregated cross join, but rows never meet single items. Each group becomes a ladder of its
-    distinct values with cumulative counts. Ladders of up to `max_broadcast_steps` steps in all
-    are broadcast and searched in place; beyond that, rows find their step through an as-of join.
+    an aggregated cross join, but a row never meets the single items. Up to `max_broadcast_items`
+    are sent to every task as sorted lists and searched there. Beyond that nothing is broadcast,
+    and rows find their place among the values through an as-of join.
     """
-    steps, step_count = materialize_counting(_ladders(items, group, value), F.lit(True))
-    group_count = steps.agg(F.zeroifnull(F.max("_group_no"))).first()[0]
-    group_numbers = F.sequence(F.lit(1), F.lit(group_count)) if group_count else F.array()
-    probes = rows.withColumn("_group_no", F.explode(group_numbers.cast("array<bigint>")))
-    if step_count <= max_broadcast_steps:
-        found = _search_ladders(probes, limit, steps, group, step_count)
+    item_count = items.count()
+    if item_count <= max_broadcast_items:
+        counted = _search_lists(rows, limit, items, group, value, item_count)
     else:
-        order = [limit, *(name for name in rows.columns if name != limit)]
-        found = asof_join(probes, steps, ["_group_no"], order, ["greatest_value"])
-    return found.select(*rows.columns, group, "item_count", "greatest_value")
+        counted = _join_steps(rows, limit, items, group, value)
+    return counted.select(*rows.columns, group, F.col("item_count").cast("bigint"), "greatest_value")
 
 
-def _ladders(items: DataFrame, group: str, value: str) -> DataFrame:
-    """One step per group and value, above a floor step with a null value and a count of 0."""
-    per_value = (
-        items.select(group, F.explode(F.array(F.lit(None), value)).alias("greatest_value"))
-        .groupBy(group, "greatest_value")
-        .agg(F.count("greatest_value").alias("_items"))
+def _search_lists(
+    rows: DataFrame, limit: str, items: DataFrame, group: str, value: str, item_count: int
+) -> DataFrame:
+    lists = items.groupBy(group).agg(F.sort_array(F.collect_list(value)).alias("_values"))
+    per_group = rows.withColumn("_lists", lists.agg(F.collect_list(F.struct("*"))).scalar()).select(
+        *rows.columns, F.inline("_lists")
     )
+    counted = count_leading(
+        per_group, "_values", lambda item: item <= F.col(limit), item_count, "item_count"
+    )
+    return counted.withColumn("greatest_value", F.get("_values", F.col("item_count") - 1))
+
+
+def _join_steps(rows: DataFrame, limit: str, items: DataFrame, group: str, value: str) -> DataFrame:
+    # Each group has one step per distinct value, above a floor with a null value and no items.
     is_floor = F.col("greatest_value").isNull()
-    return (
-        order_groups(per_value, [], [group, "greatest_value"])
+    values = items.select(group, F.explode(F.array(F.lit(None), value)).alias("greatest_value"))
+    per_value = values.groupBy(*values.columns).agg(F.count("greatest_value").alias("_items"))
+    steps, group_count = materialize_counting(
+        order_groups(per_value, [], values.columns, distributed_like=values)
         .with_measures(
             _group_no=running_sum(is_floor.cast("int")), _through=running_sum(F.col("_items"))
         )
         .with_measures(_before_group=running_max(F.when(is_floor, F.col("_through"))))
         .to_frame()
         .withColumn("item_count", F.col("_through") - F.col("_before_group"))
-        .select("_group_no", group, "greatest_value", "item_count")
+        .select("_group_no", group, "greatest_value", "item_count"),
+        is_floor,
     )
-
-
-def _search_ladders(
-    probes: DataFrame, limit: str, steps: DataFrame, group: str, step_count: int
-) -> DataFrame:
-    ladder = F.sort_array(F.collect_list(F.struct("greatest_value", "item_count")))
-    ladders = steps.groupBy("_group_no", group).agg(ladder.alias("_ladder"))
-    climbed = probes.join(F.broadcast(ladders), "_group_no").withColumn("_step", F.lit(0))
-    for bit in reversed(range(step_count.bit_length())):
-        higher = F.col("_step") + 2**bit
-        within_limit = F.get("_ladder", higher)["greatest_value"] <= F.col(limit)
-        climbed = climbed.withColumn("_step", F.when(within_limit, higher).otherwise(F.col("_step")))
-    return climbed.withColumn("_found", F.get("_ladder", "_step")).select("*", "_found.*")
+    group_numbers = F.sequence(F.lit(1), F.lit(group_count)) if group_count else F.array()
+    probes = rows.withColumn("_group_no", F.explode(group_numbers.cast("array<bigint>")))
+    order = [limit, *(name for name in rows.columns if name != limit)]
+    return asof_join(probes, steps, ["_group_no"], order, ["greatest_value"])

@@ -1,0 +1,26 @@
+"""Every job with an exact result gives the rows of its reference SQL."""
+
+import pytest
+
+from tallywick.plans.catalog import all_jobs, reference_sql
+from tests.comparison import assert_matches_sql
+
+EXACT_JOBS = {name: job for name, job in all_jobs().items() if reference_sql(job)}
+
+each_exact_job = pytest.mark.parametrize("job", EXACT_JOBS.values(), ids=EXACT_JOBS)
+
+
+@each_exact_job
+def test_sample_tables(spark, sample_tables, job):
+    assert_matches_sql(job(spark, sample_tables), reference_sql(job), sample_tables)
+
+
+@each_exact_job
+@pytest.mark.usefixtures("at_scale")
+def test_awkward_tables_with_hot_groups(spark, awkward_tables, job):
+    assert_matches_sql(job(spark, awkward_tables), reference_sql(job), awkward_tables)
+
+
+@each_exact_job
+def test_empty_tables(spark, empty_tables, job):
+    assert_matches_sql(job(spark, empty_tables), reference_sql(job), empty_tables)
