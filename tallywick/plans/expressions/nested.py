@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallywick.functions import json_values
 from tallywick.functions.nested import clean_labels, last_wins_map, total_length
+from tallywick.operators.skew import use_all_cores
 from tallywick.sources.tables import read_table
 
 
@@ -51,7 +52,7 @@ def fn_json(spark: SparkSession, sf_dir: str) -> DataFrame:
     counter = json_values.as_integer(json_values.value_at(props, "$.k"))
     in_beta = json_values.holds_string(json_values.value_at(props, "$.flags"), "beta")
     return (
-        json_values.with_json_object(events, "props", "parsed_props")
+        json_values.with_json_object(use_all_cores(events), "props", "parsed_props")
         .groupBy("event_type", device_kind.alias("device_kind"))
         .agg(
             F.count("*").alias("row_count"),

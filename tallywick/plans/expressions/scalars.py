@@ -7,6 +7,7 @@ from tallywick.functions.numbers import floor_log2, percent_of
 from tallywick.functions.text import empty_to_null, pad_left, squeeze_spaces
 from tallywick.functions.times import day_first_label, seconds_between
 from tallywick.functions.urls import has_query_value, url_host, url_route
+from tallywick.operators.skew import use_all_cores
 from tallywick.sources.tables import read_table
 
 
@@ -38,7 +39,7 @@ def fn_regex(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     url = F.col("url")
     return (
-        read_table(spark, sf_dir, "activity_log")
+        use_all_cores(read_table(spark, sf_dir, "activity_log").select(url))
         .groupBy(url_host(url).alias("host"), url_route(url).alias("route"))
         .agg(
             F.count("*").alias("row_count"),

@@ -10,6 +10,7 @@ from tallywick.functions.times import month_number
 from tallywick.operators.joins import lookup
 from tallywick.operators.ranking import latest_per_key
 from tallywick.operators.trends import fit_trends
+from tallywick.plans.shared import not_void
 from tallywick.sources.scratch import materialize, scratch_folder
 from tallywick.sources.stored import publish
 from tallywick.sources.tables import read_table
@@ -43,7 +44,7 @@ def receivables_aging(
         .otherwise("over_90")
     )
     return (
-        _not_void(invoices)
+        not_void(invoices)
         .join(paid, "invoice_id", "left")
         .select(
             "invoice_id",
@@ -66,7 +67,7 @@ def billing_trend_forecast(spark: SparkSession, sf_dir: str, *, min_months: int
     """
     key = ["account_id", "currency"]
     billing = (
-        _not_void(read_table(spark, sf_dir, "invoices"))
+        not_void(read_table(spark, sf_dir, "invoices"))
         .select(*key, month_number("issued_on").alias("month"), "total")
         .dropna()
     )
@@ -75,7 +76,3 @@ def billing_trend_forecast(spark: SparkSession, sf_dir: str, *, min_months: int
         .where(F.col("period_count") >= min_months)
         .withColumnRenamed("period_count", "month_count")
     )
-
-
-def _not_void(invoices: DataFrame) -> DataFrame:
-    return invoices.where(~F.col("status").eqNullSafe("void"))

@@ -38,6 +38,11 @@ def issued_in(invoices: DataFrame, year: int) -> DataFrame:
     return invoices.where(F.col("issued_on").between(date(year, 1, 1), date(year, 12, 31)))
 
 
+def not_void(invoices: DataFrame) -> DataFrame:
+    """The invoices that stand, which includes those without a status."""
+    return invoices.where(~F.col("status").eqNullSafe("void"))
+
+
 def effective_changes(account_updates: DataFrame) -> DataFrame:
     """The change feed without heartbeats and other messages that change no account."""
     return account_updates.where(F.col("change_type").isin("insert", "update", "delete"))

@@ -18,13 +18,18 @@ from pyspark.sql import functions as F
 from tallywick.functions.nested import clean_labels
 from tallywick.functions.times import start_of
 from tallywick.operators.measures import running_sum
+from tallywick.operators.skew import use_all_cores
 from tallywick.operators.windows import order_groups
+from tallywick.session import parallelism
 from tallywick.sources.scratch import scratch_folder
 from tallywick.sources.stored import publish
 from tallywick.sources.tables import read_table
 
-_HASH_BUCKETS = 2**18
+# Few labels support few indicators, so the feature vector grows with them between these sizes.
+_MIN_HASH_BITS, _MAX_HASH_BITS = 13, 20
 _MAX_ITERATIONS = 30
+_TOLERANCE = 1e-4
+_EXAMPLES_PER_TASK = 50_000
 # The priority's indicator has this value instead of 1, which shrinks its penalty by that factor.
 _PRIORITY_WEIGHT = 10
 # Divided by the root of the label count, this is about 2.5 standard errors of the gradient of a
@@ -62,24 +67,30 @@ def ticket_escalation_model(
 
 def train_model(reviewed: DataFrame) -> LogisticRegressionModel:
     """Fit the model to tickets with a non-null `escalated`."""
-    examples = reviewed.select(_terms(), F.col("escalated").cast("double").alias("label"))
+    label_count = reviewed.count() + 2
+    bits = min(max(label_count.bit_length(), _MIN_HASH_BITS), _MAX_HASH_BITS)
+    examples = use_all_cores(reviewed).select(_terms(), F.col("escalated").cast("int").alias("label"))
     # Laplace smoothing: one blank example of each outcome keeps the model defined and its scores
     # short of certainty when an outcome has not been seen.
-    blank = F.array().cast("array<string>").alias("terms")
-    prior = reviewed.sparkSession.range(2, numPartitions=1).select(blank, F.col("id").cast("double"))
+    blank = F.array().cast("array<string>")
+    prior = reviewed.sparkSession.range(2, numPartitions=1).select(blank, "id")
     regression = LogisticRegression(
-        regParam=_PENALTY_SCALE / math.sqrt(reviewed.count() + 2),
+        regParam=_PENALTY_SCALE / math.sqrt(label_count),
         elasticNetParam=1.0,
         standardization=False,
         maxIter=_MAX_ITERATIONS,
+        tol=_TOLERANCE,
     )
-    return regression.fit(_with_features(examples.union(prior)))
+    # The fit makes dozens of passes, each of which should have tasks worth scheduling.
+    tasks = min(math.ceil(label_count / _EXAMPLES_PER_TASK), parallelism(reviewed.sparkSession))
+    return regression.fit(_with_features(examples.union(prior), 2**bits).repartition(tasks))
 
 
 def score_tickets(model: LogisticRegressionModel, tickets: DataFrame) -> DataFrame:
     """`ticket_id`, the probability of escalation as `score`, and the ticket's own label."""
-    predicted = model.transform(_with_features(tickets.select("ticket_id", "escalated", _terms())))
+    inputs = use_all_cores(tickets).select("ticket_id", "escalated", _terms())
     score = vector_to_array(F.col("probability"))[1]
+    predicted = model.transform(_with_features(inputs, model.numFeatures))
     return predicted.select("ticket_id", score.alias("score"), "escalated")
 
 
@@ -120,6 +131,5 @@ def _terms() -> Column:
     return F.concat(F.array_repeat(priority, _PRIORITY_WEIGHT), indicators).alias("terms")
 
 
-def _with_features(examples: DataFrame) -> DataFrame:
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASH_BUCKETS)
-    return hashing.transform(examples)
+def _with_features(examples: DataFrame, size: int) -> DataFrame:
+    return HashingTF(inputCol="terms", outputCol="features", numFeatures=size).transform(examples)

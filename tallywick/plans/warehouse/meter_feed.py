@@ -18,6 +18,7 @@ from tallywick.functions import json_values
 from tallywick.functions.casts import cast_matching, parse_time
 from tallywick.functions.csv_lines import field_value, split_fields
 from tallywick.functions.text import empty_to_null
+from tallywick.operators.skew import use_all_cores
 from tallywick.sources.scratch import materialize, scratch_folder
 from tallywick.sources.stored import publish
 from tallywick.sources.tables import read_table
@@ -120,4 +121,5 @@ def load_readings(parsed_lines: DataFrame, folder: str) -> DataFrame:
 
 
 def _lines_in_format(feed: DataFrame, file_format: str) -> DataFrame:
-    return feed.where((F.col("file_format") == file_format) & (F.col("raw_line") != ""))
+    lines = feed.where((F.col("file_format") == file_format) & (F.col("raw_line") != ""))
+    return use_all_cores(lines.select("line_id", "file_name", "raw_line"))

@@ -7,6 +7,7 @@ from tallywick.functions.numbers import MONEY, money_sum_or_zero
 from tallywick.functions.times import month_start
 from tallywick.operators.asof import asof_join
 from tallywick.operators.joins import lookup
+from tallywick.plans.shared import not_void
 from tallywick.sources.scratch import materialize, scratch_folder
 from tallywick.sources.stored import publish
 from tallywick.sources.tables import read_table
@@ -22,25 +23,26 @@ def build_revenue_mart(
     count once, and those of void invoices not at all. A rerun replaces all three tables.
     """
     output_dir = output_dir or scratch_folder(spark, "mart")
-    raw_lines = read_table(spark, sf_dir, "invoice_lines")
-    products = read_table(spark, sf_dir, "products").select("product_id", "category")
-    headers = _invoice_headers(
-        read_table(spark, sf_dir, "invoices"),
-        read_table(spark, sf_dir, "accounts"),
-        read_table(spark, sf_dir, "fx_rates"),
+    lines, invoices, accounts, products, fx_rates = (
+        read_table(spark, sf_dir, name)
+        for name in ("invoice_lines", "invoices", "accounts", "products", "fx_rates")
     )
-    lines = materialize(
-        lookup(raw_lines.distinct(), headers, ["invoice_id"], distributed_like=raw_lines)
-    )
-    has_invoice = F.col("issued_on").isNotNull()
-    publish(lines.where(~has_invoice).select(raw_lines.columns), f"{output_dir}/orphan_lines")
+    publish(_orphans(lines, invoices), f"{output_dir}/orphan_lines")
 
-    billed = lines.where(has_invoice & ~F.col("status").eqNullSafe("void"))
-    facts = _with_dollar_value(lookup(billed, products, ["product_id"]))
+    headers = _invoice_headers(not_void(invoices), accounts, fx_rates)
+    billed = lookup(lines.distinct(), headers, ["invoice_id"], "inner", distributed_like=lines)
+    categories = products.select("product_id", "category")
+    facts = _with_dollar_value(lookup(billed, categories, ["product_id"], distributed_like=lines))
     stored_facts = publish(facts, f"{output_dir}/revenue_lines", partition_by="issue_month")
     return publish(_summarize(stored_facts), f"{output_dir}/revenue_summary")
 
 
+def _orphans(lines: DataFrame, invoices: DataFrame) -> DataFrame:
+    """The unknown ids are found first: they are usually so few that no line must be shuffled."""
+    unknown = lines.select("invoice_id").distinct().join(invoices, "invoice_id", "left_anti")
+    return lookup(lines, materialize(unknown), ["invoice_id"], "left_semi").distinct()
+
+
 def _invoice_headers(invoices: DataFrame, accounts: DataFrame, fx_rates: DataFrame) -> DataFrame:
     """Each invoice with its account's country and the rate in force on its day of issue."""
     invoices = invoices.select("invoice_id", "account_id", "issued_on", "status", "currency")
@@ -55,8 +57,8 @@ def _invoice_headers(invoices: DataFrame, accounts: DataFrame, fx_rates: DataFra
 
 
 def _with_dollar_value(lines: DataFrame) -> DataFrame:
-    # The factors have 38 digits in all at most. With more, Spark would round the product before
-    # its one rounding to cents.
+    # The narrow type keeps the product within 38 digits. With more, Spark would round it once
+    # before it is rounded to cents.
     paid_share = (1 - F.ifnull("discount", F.expr("0.00"))).cast("decimal(4,2)")
     value = F.col("quantity") * F.col("unit_price") * paid_share * F.col("usd_rate")
     return lines.withColumns(

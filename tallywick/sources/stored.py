@@ -21,9 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tallywick.session import parallelism, session_settings
 from tallywick.sources.folders import Folder
 
 _WRITE = "write"
+_TASKS_PER_WRITER = 8
+# Opening a file takes its time however little goes into it, so even small writes use every core.
+_PARALLEL_WRITERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
 
 Progress = Mapping[str, Any]
 
@@ -98,9 +102,9 @@ class StoredTable:
         if self.partition_by is None:
             rows.write.parquet(target)
             return [name]
-        # Rebalancing gathers each partition into few files, yet splits the very large ones.
-        balanced = rows.hint("rebalance", self.partition_by)
-        balanced.write.partitionBy(self.partition_by).parquet(target)
+        balanced = _gather_partitions(rows, self.partition_by)
+        with session_settings(rows.sparkSession, _PARALLEL_WRITERS):
+            balanced.write.partitionBy(self.partition_by).parquet(target)
         return [f"{name}/{partition}" for partition in Folder(self.spark, target).names()]
 
     def _commit(
@@ -122,5 +126,12 @@ def publish(rows: DataFrame, path: str, partition_by: str | None = None) -> Data
     return table.read()
 
 
+def _gather_partitions(rows: DataFrame, partition_by: str) -> DataFrame:
+    """Send each partition to a share of the tasks: few files, but no lone writer for a hot one."""
+    writers = max(1, parallelism(rows.sparkSession) // _TASKS_PER_WRITER)
+    numbered = rows.withColumn("_writer", F.spark_partition_id() % writers)
+    return numbered.hint("rebalance", partition_by, "_writer").drop("_writer")
+
+
 def _partition_of(folder: str) -> str:
     return folder.partition("/")[2]

@@ -32,7 +32,7 @@ def replay(
         landing.create()
         reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true")
         for run in (staged[:-1], staged[-1:]) if restart else (staged,):
-            with session_settings(spark, {"spark.sql.shuffle.partitions": _state_partitions(rows)}):
+            with session_settings(spark, _replay_settings(rows)):
                 query = job(reader.parquet(landing.path))
             try:
                 _deliver(run, landing, query)
@@ -61,8 +61,13 @@ def _deliver(batch_folders: Sequence[str], landing: Folder, query: StreamingQuer
         query.processAllAvailable()
 
 
-def _state_partitions(rows: DataFrame) -> str:
-    """Spark never merges state partitions, and each commits files in every micro-batch."""
+def _replay_settings(rows: DataFrame) -> dict[str, str]:
     spark = rows.sparkSession
     needed = estimated_bytes(rows) // _INPUT_BYTES_PER_STATE_PARTITION
-    return str(min(parallelism(spark), max(spark.sparkContext.defaultParallelism, needed)))
+    partitions = min(parallelism(spark), max(spark.sparkContext.defaultParallelism, needed))
+    return {
+        # Spark never merges state partitions, and each one commits files in every micro-batch.
+        "spark.sql.shuffle.partitions": str(partitions),
+        # The next batch follows at once, so no empty one is needed to act on the watermark.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }

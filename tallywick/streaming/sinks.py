@@ -17,6 +17,10 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting state rows for the progress report would cost one lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A stream-stream join commits one store per partition instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
     # Merging sessions before the shuffle keeps a hot key's events away from its one task.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
