@@ -32,7 +32,8 @@ def receivables_aging(
     current = latest_per_key(read_table(spark, sf_dir, "payments"), ["payment_id"], ["revision"])
     settled = materialize(current.where(F.col("status") == "settled"))
     unmatched = lookup(settled, invoices.select("invoice_id"), ["invoice_id"], "left_anti")
-    publish(unmatched, f"{output_dir or scratch_folder(spark, 'receivables')}/unmatched_payments")
+    output_dir = output_dir or scratch_folder(spark, "receivables")
+    publish(unmatched.select(settled.columns), f"{output_dir}/unmatched_payments")
 
     paid = settled.groupBy("invoice_id").agg(money_sum("amount").alias("paid"))
     outstanding, overdue = F.col("outstanding"), F.col("days_overdue")

@@ -17,6 +17,8 @@ _CSV_OPTIONS = {
     **_TIME_OPTIONS,
     "header": "true",
     "escape": '"',
+    # The default here is NUL, which the parser would then drop from quoted text.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

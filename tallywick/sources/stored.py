@@ -23,6 +23,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tallywick.session import parallelism, session_settings
 from tallywick.sources.folders import Folder
+from tallywick.sources.tables import require_schema
 
 _WRITE = "write"
 _TASKS_PER_WRITER = 8
@@ -73,14 +74,15 @@ class StoredTable:
         self._commit(base, rows, self._write(rows), progress)
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
-        base = self._latest_commit()
+        """Add `rows`, which must have all the table's columns."""
+        base = self._commit_to_extend(rows)
         self._commit(base, rows, base["folders"] + self._write(rows), progress)
 
     def replace_partitions(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Replace the partitions that occur in `rows`; the files of all others stay as they are."""
         if self.partition_by is None:
             raise ValueError(f"The table at {self.path} has no partitions")
-        base = self._latest_commit()
+        base = self._commit_to_extend(rows)
         written = self._write(rows)
         replaced = {_partition_of(folder) for folder in written}
         kept = [folder for folder in base["folders"] if _partition_of(folder) not in replaced]
@@ -96,6 +98,12 @@ class StoredTable:
             return {"number": 0, "schema": None, "folders": [], "progress": {}}
         return json.loads(self._commits.read_text(names[-1]))
 
+    def _commit_to_extend(self, rows: DataFrame) -> dict[str, Any]:
+        base = self._latest_commit()
+        if base["schema"] is not None:
+            require_schema(rows, f"to add to {self.path}", StructType.fromJson(base["schema"]))
+        return base
+
     def _write(self, rows: DataFrame) -> list[str]:
         name = f"{_WRITE}={uuid4().hex}"
         target = f"{self.path}/data/{name}"

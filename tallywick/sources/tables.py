@@ -13,12 +13,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def require_schema(table: DataFrame, name: str, expected: str) -> None:
-    """Raise `SchemaMismatch` unless `table` has every column of the DDL text `expected`."""
+def require_schema(table: DataFrame, name: str, expected: StructType | str) -> None:
+    """Raise `SchemaMismatch` unless `table` has every `expected` column with its type."""
+    fields = StructType.fromDDL(expected) if isinstance(expected, str) else expected
     found = dict(table.dtypes)
     problems = [
         f"{field.name} is {found.get(field.name, 'missing')}, not {field.dataType.simpleString()}"
-        for field in StructType.fromDDL(expected)
+        for field in fields
         if found.get(field.name) != field.dataType.simpleString()
     ]
     if problems:

@@ -1,6 +1,7 @@
-"""Comparing a DataFrame with the result of a DuckDB statement over the same tables."""
+"""Comparing DataFrames with each other, and with DuckDB statements over the same tables."""
 
 import math
+from collections import Counter
 from pathlib import Path
 
 import duckdb
@@ -8,6 +9,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
+def bag(rows: DataFrame) -> Counter:
+    """The rows as plain tuples, each with the number of times it occurs."""
+    return Counter(tuple(row) for row in rows.collect())
+
+
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def run_duckdb(statement: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):

@@ -176,7 +176,7 @@ def awkward_rows(seed: int) -> dict[str, Rows]:
                 size,
                 "payment_id",
                 copies=5,
-                invoice_id=[None, *INVOICE_IDS],
+                invoice_id=[None, 999] * 5 + INVOICE_IDS,
                 status=["settled", "settled", "failed", "Settled"],
                 amount=AMOUNTS,
                 paid_at=[None, *TIMES],
