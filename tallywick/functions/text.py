@@ -17,7 +17,7 @@ def matches_fully(text: Column, pattern: str) -> Column:
 
 def squeeze_spaces(text: Column) -> Column:
     """Turn each run of spaces, tabs, line breaks and no-break spaces into one space, and trim."""
-    return F.trim(F.regexp_replace(text, r"[ \t\r\n ]+", " "))
+    return F.trim(F.regexp_replace(text, r"[ \t\r\n\xa0]+", " "))
 
 
 def ascii_lower(text: Column) -> Column:

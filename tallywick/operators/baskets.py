@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywick.operators.joins import lookup
-from tallywick.session import parallelism
+from tallywick.sizing import parallelism
 from tallywick.sources.scratch import materialize
 
 ITEMS_PER_CHUNK = 512
@@ -36,11 +36,9 @@ def frequent_pairs(
         counts = _count_with_large_baskets(sized, [row.basket for row in largest], chunk_size)
 
     pairs = materialize(counts.where(F.col("both_count") >= min_baskets))
-    with_a = lookup(pairs, supports.toDF("item_a", "a_count"), ["item_a"])
-    with_both = lookup(with_a, supports.toDF("item_b", "b_count"), ["item_b"], distributed_like=pairs)
     basket_count = contents.agg(F.count_distinct("basket")).scalar()
     return (
-        with_both.select("item_a", "item_b", "both_count", "a_count", "b_count")
+        _attach_to_both(pairs, supports, "count")
         .withColumn("confidence", F.col("both_count") / F.col("a_count"))
         .withColumn("lift", F.col("confidence") * basket_count / F.col("b_count"))
     )
@@ -54,14 +52,19 @@ def _count_with_large_baskets(sized: DataFrame, largest: list, chunk_size: int)
     )
     proposed = materialize(_count_pairs(blocks))
     homes = sized.where(only_confirms).groupBy("item").agg(F.collect_list("basket"))
-    with_a = lookup(proposed, homes.toDF("item_a", "a_in"), ["item_a"])
-    with_both = lookup(with_a, homes.toDF("item_b", "b_in"), ["item_b"], distributed_like=proposed)
     confirmations = F.zeroifnull(F.array_size(F.array_intersect("a_in", "b_in")))
-    return with_both.select(
+    return _attach_to_both(proposed, homes, "in").select(
         "item_a", "item_b", (F.col("both_count") + confirmations).alias("both_count")
     )
 
 
+def _attach_to_both(pairs: DataFrame, per_item: DataFrame, name: str) -> DataFrame:
+    """Add `a_<name>` and `b_<name>` from a table of items and one value."""
+    for_a, for_b = per_item.toDF("item_a", f"a_{name}"), per_item.toDF("item_b", f"b_{name}")
+    both = lookup(lookup(pairs, for_a, ["item_a"]), for_b, ["item_b"], distributed_like=pairs)
+    return both.select(*pairs.columns, f"a_{name}", f"b_{name}")
+
+
 def _whole_baskets(contents: DataFrame) -> DataFrame:
     baskets = contents.groupBy("basket").agg(F.collect_list("item").alias("items"))
     return baskets.select(*_block(F.col("items"), F.col("items"), F.lit(True)))

@@ -85,8 +85,9 @@ def daily_concurrency(periods: DataFrame, by: Sequence[str], start: str, end: st
     time of any group, with `started`, `ended`, `open_at_end` and the day's `peak`.
     """
     periods = periods.where(F.col(end).isNull() | (F.col(end) > F.col(start)))
+    up_and_down = F.stack(F.lit(2), start, F.lit(1), end, F.lit(-1)).alias("_at", "_step")
     steps = (
-        periods.select(*by, F.stack(F.lit(2), start, F.lit(1), end, F.lit(-1)).alias("_at", "_step"))
+        periods.select(*by, up_and_down)
         .where(F.col("_at").isNotNull())
         .withColumn("date", F.to_date("_at"))
     )

@@ -5,21 +5,12 @@ Both operations can be repeated with the same load without changing the table's
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tallywick.operators.ranking import latest_per_key
 from tallywick.sources.stored import Progress, StoredTable
 
 
-def in_partitions_of(rows: DataFrame, partition_by: str) -> Column:
-    """A condition for the partitions that `rows` fall into, literal so that it prunes folders."""
-    values = [row[0] for row in rows.select(partition_by).distinct().collect()]
-    column = F.col(partition_by)
-    listed = column.isin([value for value in values if value is not None])
-    return listed | column.isNull() if None in values else listed
-
-
 def append_unseen(
     table: StoredTable, rows: DataFrame, key: Sequence[str], progress: Progress | None = None
 ) -> None:
@@ -30,7 +21,7 @@ def append_unseen(
     """
     unseen = rows.distinct()
     if table.exists():
-        stored = table.read().where(in_partitions_of(rows, table.partition_by))
+        stored = table.read(table.partitions_of(rows))
         unseen = unseen.join(stored, list(key), "left_anti").select(rows.columns)
     table.append(unseen, progress)
 
@@ -48,6 +39,6 @@ def upsert(
     """
     candidates = rows
     if table.exists():
-        stored = table.read().where(in_partitions_of(rows, table.partition_by))
+        stored = table.read(table.partitions_of(rows))
         candidates = stored.unionByName(rows)
     table.replace_partitions(latest_per_key(candidates, key, version), progress)

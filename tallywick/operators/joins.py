@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tallywick.operators.skew import fits_broadcast, sample_slices
+from tallywick.operators.skew import sample_slices
+from tallywick.sizing import fits_broadcast
 
 SALT = "_salt"
 _SALT_COUNT = "_salt_count"

@@ -46,7 +46,8 @@ def condense_around_median(
     if not groups.is_sliced:
         return histogram
     through, total = F.col("_through"), F.col("_total")
-    side = F.when(2 * through < total, "below").when(2 * (through - F.col(weight)) >= total, "above")
+    before = through - F.col(weight)
+    side = F.when(2 * through < total, "below").when(2 * before >= total, "above")
     additive = [name for name in histogram.columns if name not in (*by, value)]
     return (
         groups.rows.withColumn("_side", F.when(F.col(LAST_SLICE).isNotNull(), side))

@@ -7,7 +7,7 @@ the copies are spread over tasks, and one count serves the variants with and wit
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywick.session import parallelism
+from tallywick.sizing import parallelism
 
 COPIES_PER_CHUNK = 10_000
 

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tallywick.session import parallelism
+from tallywick.sizing import parallelism
 
 MIN_SLICE_ROWS = "spark.tallywick.minSliceRows"
 
@@ -18,7 +18,6 @@ _DEFAULT_MIN_SLICE_ROWS = 10_000
 # Slices land on tasks by hash, so each task needs several for the load to even out.
 _SLICES_PER_TASK = 4
 _SAMPLED_ROWS_PER_SLICE = 32
-_BYTES_TO_OCCUPY_A_CORE = 32 * 2**20
 
 
 @dataclass(frozen=True)
@@ -41,24 +40,3 @@ def sample_slices(rows: DataFrame) -> SliceSample | None:
         return None
     stride = min(_SAMPLED_ROWS_PER_SLICE, slice_rows)
     return SliceSample(rows.sample(stride / slice_rows, seed=0), stride)
-
-
-def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread an input that may have fewer row groups than there are cores, before costly work.
-
-    A larger input is parallel as it is, and is not shuffled.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = estimated_bytes(rows) < cores * _BYTES_TO_OCCUPY_A_CORE
-    return rows.repartition(cores) if is_small else rows
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate, which for a stored table comes from its file sizes."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether `rows` is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()

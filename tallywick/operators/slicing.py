@@ -136,4 +136,5 @@ class Cuts:
         else:
             cuts = self.table.select("_cuts").scalar()
             rows = rows.withColumns({"_cuts": cuts, LAST_SLICE: F.lit(self.longest)})
-        return count_leading(rows, "_cuts", self.ordering.reaches, self.longest, SLICE).drop("_cuts")
+        sliced = count_leading(rows, "_cuts", self.ordering.reaches, self.longest, SLICE)
+        return sliced.drop("_cuts")

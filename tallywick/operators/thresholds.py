@@ -32,7 +32,9 @@ def count_at_most(
         counted = _search_lists(rows, limit, items, group, value, item_count)
     else:
         counted = _join_steps(rows, limit, items, group, value)
-    return counted.select(*rows.columns, group, F.col("item_count").cast("bigint"), "greatest_value")
+    return counted.select(
+        *rows.columns, group, F.col("item_count").cast("bigint"), "greatest_value"
+    )
 
 
 def _search_lists(

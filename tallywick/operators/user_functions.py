@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallywick.session import parallelism
+from tallywick.sizing import use_all_cores
 
 _ROWS_PER_BATCH = 10_000
 
@@ -37,12 +37,12 @@ def aggregate_groups(
         values = (*(part.as_py() for part in key), *function(group))
         return pa.table([[value] for value in values], schema=arrow_schema)
 
-    # A fixed partition count stops Spark from merging small inputs into one Python worker.
-    spread = rows.repartition(parallelism(rows.sparkSession), *by)
-    return spread.groupBy(*by).applyInArrow(summarize, result)
+    return use_all_cores(rows, *by).groupBy(*by).applyInArrow(summarize, result)
 
 
-def expand_rows(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
+def expand_rows(
+    rows: DataFrame, function: Callable[..., Iterable[tuple]], schema: str
+) -> DataFrame:
     """All rows, of DDL `schema`, that `function` yields when called with each row's values.
 
     Output leaves in batches of fixed size, so one input row may yield any number of rows.

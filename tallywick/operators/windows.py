@@ -75,7 +75,8 @@ class OrderedGroups:
 
     def _without_copies(self) -> Self:
         window = self._per_task.forward
-        marked = self.rows.withColumn("_is_copy", F.row_number().over(window) > F.rank().over(window))
+        ties_with_previous = F.row_number().over(window) > F.rank().over(window)
+        marked = self.rows.withColumn("_is_copy", ties_with_previous)
         return replace(self, rows=marked.where(~F.col("_is_copy")).drop("_is_copy"))
 
 

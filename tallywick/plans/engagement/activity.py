@@ -16,15 +16,12 @@ def cohort_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
     cohorts = read_table(spark, sf_dir, "members").select(
         "member_id", week_start("signed_up_at").alias("cohort_week")
     )
-    # One row per member, with a set that the calendar keeps short, is ready for the join as it is.
-    active_weeks = (
-        member_events(read_table(spark, sf_dir, "activity_log"))
-        .groupBy("member_id")
-        .agg(F.collect_set(week_start("event_time")).alias("weeks"))
-    )
+    # Reducing events to weeks first leaves no member with enough rows to skew the join.
     active = (
-        active_weeks.join(cohorts, "member_id")
-        .withColumn("week", F.explode("weeks"))
+        member_events(read_table(spark, sf_dir, "activity_log"))
+        .select("member_id", week_start("event_time").alias("week"))
+        .distinct()
+        .join(cohorts, "member_id")
         .where(F.col("week") >= F.col("cohort_week"))
         .withColumn("week_no", (F.datediff("week", "cohort_week") / 7).cast("int"))
         .groupBy("cohort_week", "week_no")

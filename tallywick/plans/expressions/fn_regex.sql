@@ -3,7 +3,8 @@ parts AS (
     SELECT split_part(url, '?', 1) AS address,
            substr(url, length(address) + 2) AS query,
            CASE WHEN regexp_full_match(address, '(?s)[A-Za-z]+://[^/]+(/.*)?')
-                THEN regexp_extract(address, '(?s)://([^/]+)(.*)', ['authority', 'path']) END AS found
+                THEN regexp_extract(address, '(?s)://([^/]+)(.*)', ['authority', 'path'])
+           END AS found
     FROM without_fragment
 )
 SELECT regexp_replace(lower(found.authority), ':[0-9]+$', '') AS host,

@@ -3,7 +3,8 @@ WITH cleaned AS (
     SELECT *,
            nullif(trim(regexp_replace(full_name, '[ \t\r\n\x{00A0}]+', ' ', 'g'), ' '), '')
                AS clean_name,
-           repeat('0', greatest(14 - length(CAST(member_id AS TEXT)), 0)) || member_id AS member_code
+           repeat('0', greatest(14 - length(CAST(member_id AS TEXT)), 0)) || member_id
+               AS member_code
     FROM members
 )
 SELECT member_id, clean_name,

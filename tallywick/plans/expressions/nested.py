@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallywick.functions import json_values
 from tallywick.functions.nested import clean_labels, last_wins_map, total_length
-from tallywick.operators.skew import use_all_cores
+from tallywick.sizing import use_all_cores
 from tallywick.sources.tables import read_table
 
 
@@ -34,10 +34,12 @@ def fn_map(spark: SparkSession, sf_dir: str) -> DataFrame:
         .withColumn("area_value", F.try_element_at("fields", F.lit("area")))
         .select(
             "ticket_id",
-            F.explode("fields").alias("field_name", "field_value"),
+            # For a plain `explode`, Spark adds a filter that builds each map twice more.
+            F.explode_outer("fields").alias("field_name", "field_value"),
             "field_count",
             "area_value",
         )
+        .where(F.col("field_name").isNotNull())
     )
 
 

@@ -7,7 +7,7 @@ from tallywick.functions.numbers import floor_log2, percent_of
 from tallywick.functions.text import empty_to_null, pad_left, squeeze_spaces
 from tallywick.functions.times import day_first_label, seconds_between
 from tallywick.functions.urls import has_query_value, url_host, url_route
-from tallywick.operators.skew import use_all_cores
+from tallywick.sizing import use_all_cores
 from tallywick.sources.tables import read_table
 
 

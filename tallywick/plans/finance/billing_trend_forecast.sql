@@ -1,5 +1,6 @@
 WITH monthly AS (
-    SELECT account_id, currency, year(issued_on) * 12 + month(issued_on) AS month_no, sum(total) AS y
+    SELECT account_id, currency, year(issued_on) * 12 + month(issued_on) AS month_no,
+           sum(total) AS y
     FROM invoices
     WHERE account_id IS NOT NULL AND currency IS NOT NULL AND total IS NOT NULL
       AND status IS DISTINCT FROM 'void'

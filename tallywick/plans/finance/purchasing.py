@@ -19,7 +19,8 @@ def revenue_concentration(spark: SparkSession, sf_dir: str) -> DataFrame:
     cut into slices, so it never passes through a single task.
     """
     spend, cumulative, total = F.col("spend"), F.col("cumulative_spend"), F.col("total_spend")
-    buyers = materialize(spend_per_buyer(read_table(spark, sf_dir, "activity_log")).where(spend > 0))
+    events = read_table(spark, sf_dir, "activity_log")
+    buyers = materialize(spend_per_buyer(events).where(spend > 0))
     ahead = (cumulative - spend) * 100
     tier = F.when(ahead < total * 80, "A").when(ahead < total * 95, "B").otherwise("C")
     return (

@@ -2,7 +2,8 @@ SELECT r_name AS region_name,
        CAST(year(o_orderdate) AS INT) AS order_year,
        count(*) AS line_count,
        CAST(sum(TRY_CAST(round(l_extendedprice * 100) AS HUGEINT)
-                * (100 - TRY_CAST(round(l_discount * 100) AS HUGEINT))) AS DECIMAL(38,0)) AS revenue_e4
+                * (100 - TRY_CAST(round(l_discount * 100) AS HUGEINT)))
+            AS DECIMAL(38,0)) AS revenue_e4
 FROM lineitem
 JOIN orders ON l_orderkey = o_orderkey
 JOIN customer ON o_custkey = c_custkey

@@ -1,6 +1,7 @@
 WITH buyers AS (
     SELECT member_id, sum(amount) AS spend
-    FROM (SELECT DISTINCT * FROM activity_log WHERE event_type = 'purchase' AND member_id IS NOT NULL)
+    FROM (SELECT DISTINCT * FROM activity_log)
+    WHERE event_type = 'purchase' AND member_id IS NOT NULL
     GROUP BY member_id
     HAVING spend > 0
 )

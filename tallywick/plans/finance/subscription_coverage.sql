@@ -12,7 +12,9 @@ marked AS (
     )
 ),
 numbered AS (
-    SELECT *, 1 + count(*) FILTER (after_gap) OVER (PARTITION BY account_id ORDER BY starts_on) AS spell
+    SELECT *,
+           1 + count(*) FILTER (after_gap) OVER (PARTITION BY account_id ORDER BY starts_on)
+               AS spell
     FROM marked
 )
 SELECT account_id, CAST(spell AS INT) AS spell_no,

@@ -35,8 +35,8 @@ def subquery_membership(spark: SparkSession, sf_dir: str) -> DataFrame:
     has_urgent = F.col("is_listed").isNotNull()
 
     def is_in(list_size: Column) -> Column:
-        is_certain_miss = (list_size == 0) | (F.col("account_id").isNotNull() & (list_size == known))
-        return F.when(has_urgent, True).when(is_certain_miss, False)
+        meets_no_null = F.col("account_id").isNotNull() & (list_size == known)
+        return F.when(has_urgent, True).when((list_size == 0) | meets_no_null, False)
 
     return (
         lookup(members, listed, ["account_id"])

@@ -1,5 +1,6 @@
 """Joining the event stream to itself and to stored tables."""
 
+from collections.abc import Mapping
 from datetime import timedelta
 from functools import partial
 
@@ -22,23 +23,21 @@ _ATTRIBUTION_KEY = ["member_id", "product_id"]
 
 def stream_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Purchases made within six hours of a click on the same product, from two streams."""
-    events = read_table(spark, sf_dir, "activity_log").select(
-        "event_id", *_ATTRIBUTION_KEY, "event_type", "event_time", "received_at"
+    events = (
+        read_table(spark, sf_dir, "activity_log")
+        .where(F.col("event_type").isin("click", "purchase"))
+        .select("event_id", *_ATTRIBUTION_KEY, "event_type", "event_time", "received_at")
     )
     sink = FileSink(spark, scratch_folder(spark, "attribution"))
-    job = partial(
-        start_attribution,
-        sink=sink,
-        delay=lossless_delay(events, "event_time", "received_at"),
-        hot_keys=HotKeys.find(_product_events(events, "click"), _ATTRIBUTION_KEY),
-    )
+    delay = lossless_delay(events, "event_time", "received_at")
+    job = partial(start_attribution, sink=sink, delay=delay, hot_keys=attribution_hot_keys(events))
     replay(events, "received_at", job)
     return sink.read()
 
 
 def stream_enrich(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Streamed purchases with their account's country and plan and their product's category."""
-    events = read_table(spark, sf_dir, "activity_log").select(
+    events = events_of_type(read_table(spark, sf_dir, "activity_log"), "purchase").select(
         "event_id", "account_id", "product_id", "event_type", "event_time", "received_at", "amount"
     )
     target = StoredTable(spark, scratch_folder(spark, "purchases"))
@@ -52,8 +51,19 @@ def stream_enrich(spark: SparkSession, sf_dir: str) -> DataFrame:
     return target.read()
 
 
+def attribution_hot_keys(history: DataFrame) -> dict[str, HotKeys | None]:
+    """The member and product pairs with very many clicks, and with very many purchases."""
+    return {
+        event_type: HotKeys.find(_product_events(history, event_type), _ATTRIBUTION_KEY)
+        for event_type in ("click", "purchase")
+    }
+
+
 def start_attribution(
-    events: DataFrame, sink: FileSink, delay: timedelta, hot_keys: HotKeys | None = None
+    events: DataFrame,
+    sink: FileSink,
+    delay: timedelta,
+    hot_keys: Mapping[str, HotKeys | None] | None = None,
 ) -> StreamingQuery:
     """Append one row for each click and purchase that belong together, whichever arrives first."""
 
@@ -61,7 +71,7 @@ def start_attribution(
         rows = _product_events(events, event_type).select(
             *_ATTRIBUTION_KEY, F.col("event_id").alias(event_id), F.col("event_time").alias(time)
         )
-        return EventStream(rows, event_id, time)
+        return EventStream(rows, event_id, time, (hot_keys or {}).get(event_type))
 
     pairs = join_streams(
         side("click", "click_id", "clicked_at"),
@@ -69,7 +79,6 @@ def start_attribution(
         _ATTRIBUTION_KEY,
         within=timedelta(hours=6),
         delay=delay,
-        hot_keys=hot_keys,
     )
     return sink.start(
         pairs.select("click_id", "purchase_id", *_ATTRIBUTION_KEY, "clicked_at", "purchased_at")

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallywick.functions.numbers import money_sum_or_zero
 from tallywick.operators.incremental import append_unseen, upsert
-from tallywick.operators.skew import estimated_bytes
+from tallywick.sizing import estimated_bytes
 from tallywick.sources import schemas
 from tallywick.sources.scratch import scratch_folder
 from tallywick.sources.stored import Progress, StoredTable
@@ -85,7 +85,8 @@ def start_dedup(events: DataFrame, path: str) -> StreamingQuery:
         append_unseen(table, batch, ["event_id"], progress)
 
     target = StoredTable(events.sparkSession, path, partition_by="received_date")
-    return write_batches(events.withColumn("received_date", F.to_date("received_at")), target, append)
+    dated = events.withColumn("received_date", F.to_date("received_at"))
+    return write_batches(dated, target, append)
 
 
 def start_payment_upsert(payments: DataFrame, path: str, ids_per_range: int) -> StreamingQuery:

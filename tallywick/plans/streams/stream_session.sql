@@ -5,7 +5,8 @@ WITH marked AS (
     WINDOW timeline AS (PARTITION BY member_id ORDER BY event_time)
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY member_id ORDER BY event_time) AS pauses
+    SELECT *,
+           count(*) FILTER (after_pause) OVER (PARTITION BY member_id ORDER BY event_time) AS pauses
     FROM marked
 )
 SELECT member_id,

@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 from tallywick.functions.nested import clean_labels
 from tallywick.functions.times import start_of
 from tallywick.operators.measures import running_sum
-from tallywick.operators.skew import use_all_cores
 from tallywick.operators.windows import order_groups
-from tallywick.session import parallelism
+from tallywick.sizing import parallelism, use_all_cores
 from tallywick.sources.scratch import scratch_folder
 from tallywick.sources.stored import publish
 from tallywick.sources.tables import read_table
@@ -69,7 +68,8 @@ def train_model(reviewed: DataFrame) -> LogisticRegressionModel:
     """Fit the model to tickets with a non-null `escalated`."""
     label_count = reviewed.count() + 2
     bits = min(max(label_count.bit_length(), _MIN_HASH_BITS), _MAX_HASH_BITS)
-    examples = use_all_cores(reviewed).select(_terms(), F.col("escalated").cast("int").alias("label"))
+    label = F.col("escalated").cast("int").alias("label")
+    examples = use_all_cores(reviewed).select(_terms(), label)
     # Laplace smoothing: one blank example of each outcome keeps the model defined and its scores
     # short of certainty when an outcome has not been seen.
     blank = F.array().cast("array<string>")

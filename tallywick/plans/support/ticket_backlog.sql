@@ -1,7 +1,8 @@
 WITH valid AS (SELECT * FROM tickets WHERE closed_at IS NULL OR closed_at > opened_at),
 midnights AS (
     SELECT unnest(generate_series(
-               date_trunc('day', min(opened_at)), max(greatest(opened_at, closed_at)), INTERVAL 1 DAY
+               date_trunc('day', min(opened_at)), max(greatest(opened_at, closed_at)),
+               INTERVAL 1 DAY
            )) AS instant
     FROM valid
 ),
@@ -13,7 +14,8 @@ moves (priority, instant, opened, closed) AS (
     SELECT priority, instant, 0, 0 FROM (SELECT DISTINCT priority FROM valid), midnights
 ),
 levels AS (
-    SELECT *, sum(opened - closed) OVER (PARTITION BY priority ORDER BY instant) AS now_open FROM moves
+    SELECT *, sum(opened - closed) OVER (PARTITION BY priority ORDER BY instant) AS now_open
+    FROM moves
 )
 SELECT priority, CAST(instant AS DATE) AS backlog_date,
        CAST(sum(opened) AS BIGINT) AS opened_count,

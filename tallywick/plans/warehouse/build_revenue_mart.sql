@@ -7,9 +7,10 @@ WITH rated AS (
     WHERE status IS DISTINCT FROM 'void'
 ),
 facts AS (
-    SELECT CAST(date_trunc('month', issued_on) AS DATE) AS issue_month, country, category, invoice_id,
-           round(CAST(unit_price AS DECIMAL(38,2)) * quantity * (1 - coalesce(discount, 0)) * rate, 2)
-               AS value_usd
+    SELECT CAST(date_trunc('month', issued_on) AS DATE) AS issue_month,
+           country, category, invoice_id,
+           round(CAST(unit_price AS DECIMAL(38,2)) * quantity * (1 - coalesce(discount, 0))
+                 * rate, 2) AS value_usd
     FROM (SELECT DISTINCT * FROM invoice_lines)
     JOIN rated USING (invoice_id)
     LEFT JOIN accounts USING (account_id)

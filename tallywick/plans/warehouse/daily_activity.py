@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallywick.functions.numbers import money_sum_or_zero
 from tallywick.functions.times import month_start, start_of
-from tallywick.operators.incremental import append_unseen, in_partitions_of
+from tallywick.operators.incremental import append_unseen
 from tallywick.sources.scratch import scratch_folder
 from tallywick.sources.stored import StoredTable
 from tallywick.sources.tables import read_table
@@ -64,8 +64,7 @@ class DailyActivity:
         append_unseen(self.quarantine, untimed, ["event_id"])
         append_unseen(self.events, timed, ["event_id"])
         touched_days = (
-            self.events.read()
-            .where(in_partitions_of(timed, "event_date"))
+            self.events.read(self.events.partitions_of(timed))
             .groupBy("event_date", "event_type")
             .agg(
                 F.count("*").alias("event_count"),

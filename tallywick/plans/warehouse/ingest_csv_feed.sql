@@ -1,8 +1,10 @@
 WITH split AS (
     SELECT line_id,
            regexp_full_match(raw_line || ',', '(("([^"]|"")*"|[^",\r\n]*),){5}') AS well_formed,
-           [nullif(CASE WHEN field LIKE '"%' THEN replace(field[2:-2], '""', '"') ELSE field END, '')
-            FOR field IN regexp_extract_all(raw_line || ',', '("(?:[^"]|"")*"|[^",]*),', 1)] AS fields
+           [nullif(CASE WHEN field LIKE '"%' THEN replace(field[2:-2], '""', '"')
+                        ELSE field END, '')
+            FOR field IN regexp_extract_all(raw_line || ',', '("(?:[^"]|"")*"|[^",]*),', 1)]
+               AS fields
     FROM meter_feed
     WHERE file_format = 'csv' AND raw_line NOT IN ('', 'reading_id,meter,note,measured_at,quantity')
 ),

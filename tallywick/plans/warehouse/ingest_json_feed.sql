@@ -7,7 +7,8 @@ split AS (
     SELECT *,
            [CASE WHEN json_type(doc, path) = 'VARCHAR' THEN nullif(doc ->> path, '') END
             FOR path IN ['$.reading_id', '$.meter.code', '$.note', '$.measured_at']] AS fields,
-           CASE WHEN json_type(doc, '$.quantity') <> 'NULL' THEN '$.quantity' ELSE '$.qty' END AS stated
+           CASE WHEN json_type(doc, '$.quantity') <> 'NULL' THEN '$.quantity'
+                ELSE '$.qty' END AS stated
     FROM parsed
 ),
 checked AS (

@@ -18,7 +18,7 @@ from tallywick.functions import json_values
 from tallywick.functions.casts import cast_matching, parse_time
 from tallywick.functions.csv_lines import field_value, split_fields
 from tallywick.functions.text import empty_to_null
-from tallywick.operators.skew import use_all_cores
+from tallywick.sizing import use_all_cores
 from tallywick.sources.scratch import materialize, scratch_folder
 from tallywick.sources.stored import publish
 from tallywick.sources.tables import read_table

@@ -12,21 +12,25 @@ at a time.
 """
 
 import json
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from typing import Any
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tallywick.session import parallelism, session_settings
+from tallywick.session import session_settings
+from tallywick.sizing import estimated_bytes, parallelism
 from tallywick.sources.folders import Folder
 from tallywick.sources.tables import require_schema
 
 _WRITE = "write"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _TASKS_PER_WRITER = 8
+_MIN_BYTES_PER_WRITER = 32 * 2**20
 # Opening a file takes its time however little goes into it, so even small writes use every core.
 _PARALLEL_WRITERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
 
@@ -52,19 +56,31 @@ class StoredTable:
         """The progress values recorded so far."""
         return self._latest_commit()["progress"]
 
-    def read(self) -> DataFrame:
-        """The table as of the latest commit; later writes do not affect the result."""
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The names of the partitions that `rows` fall into."""
+        column = F.col(self.partition_by)
+        values = rows.select(column).distinct().select(column.cast("string")).collect()
+        return {f"{self.partition_by}={value or _NULL_PARTITION}" for (value,) in values}
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The table as of the latest commit; later writes do not affect the result.
+
+        With `partitions`, from `partitions_of`, the folders of all others are not even listed.
+        """
         commit = self._latest_commit()
         if commit["schema"] is None:
             raise FileNotFoundError(f"No table has been committed at {self.path}")
         schema = StructType.fromJson(commit["schema"])
-        if not commit["folders"]:
+        folders = commit["folders"]
+        if partitions is not None:
+            folders = [folder for folder in folders if _partition_of(folder) in partitions]
+        if not folders:
             columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self.spark.range(0).select(columns)
         return (
             self.spark.read.schema(StructType([*schema, StructField(_WRITE, StringType())]))
             .option("basePath", f"{self.path}/data")
-            .parquet(*(f"{self.path}/data/{folder}" for folder in commit["folders"]))
+            .parquet(*(f"{self.path}/data/{folder}" for folder in folders))
             .select(schema.names)
         )
 
@@ -136,10 +152,11 @@ def publish(rows: DataFrame, path: str, partition_by: str | None = None) -> Data
 
 def _gather_partitions(rows: DataFrame, partition_by: str) -> DataFrame:
     """Send each partition to a share of the tasks: few files, but no lone writer for a hot one."""
-    writers = max(1, parallelism(rows.sparkSession) // _TASKS_PER_WRITER)
+    share = parallelism(rows.sparkSession) // _TASKS_PER_WRITER
+    writers = max(1, min(share, estimated_bytes(rows) // _MIN_BYTES_PER_WRITER))
     numbered = rows.withColumn("_writer", F.spark_partition_id() % writers)
     return numbered.hint("rebalance", partition_by, "_writer").drop("_writer")
 
 
 def _partition_of(folder: str) -> str:
-    return folder.partition("/")[2]
+    return unquote(folder.partition("/")[2])

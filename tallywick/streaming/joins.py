@@ -14,11 +14,16 @@ from tallywick.streaming.clock import with_clock
 
 @dataclass(frozen=True)
 class EventStream:
-    """A stream with the names of its id and time columns. Rows of one id are copies."""
+    """A stream with the names of its id and time columns. Rows of one id are copies.
+
+    `hot_keys` are the join keys whose events on this side must be spread over several tasks. They
+    are part of the state's layout, so a restart must pass the same ones.
+    """
 
     rows: DataFrame
     event_id: str
     time: str
+    hot_keys: HotKeys | None = None
 
 
 def drop_redelivered(events: EventStream, clock: str, delay: timedelta) -> DataFrame:
@@ -34,20 +39,29 @@ def join_streams(
     *,
     within: timedelta,
     delay: timedelta,
-    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """Pair events of equal key where the `later` follows the `earlier` by at most `within`.
 
-    Either side may arrive first, by up to `delay`. For `hot_keys` the earlier events are spread
-    over several tasks. They are part of the state's layout, so a restart must pass the same ones.
+    Either side may arrive first, by up to `delay`.
     """
     left = drop_redelivered(earlier, "_earlier_clock", delay)
     right = drop_redelivered(later, "_later_clock", delay)
-    if hot_keys:
-        left, right = hot_keys.scatter(left, earlier.event_id), hot_keys.replicate(right)
-        on = [*on, SALT]
-    pairs = join_within(left, right, on, "_earlier_clock", "_later_clock", within)
-    return pairs.drop("_earlier_clock", "_later_clock", SALT)
+    salts = []
+    if earlier.hot_keys:
+        salts.append("_earlier_salt")
+        left, right = _salted(earlier, left, right, salts[-1])
+    if later.hot_keys:
+        salts.append("_later_salt")
+        right, left = _salted(later, right, left, salts[-1])
+    pairs = join_within(left, right, [*on, *salts], "_earlier_clock", "_later_clock", within)
+    return pairs.drop("_earlier_clock", "_later_clock", *salts)
+
+
+def _salted(
+    side: EventStream, own: DataFrame, other: DataFrame, salt: str
+) -> tuple[DataFrame, DataFrame]:
+    scattered, copied = side.hot_keys.scatter(own, side.event_id), side.hot_keys.replicate(other)
+    return scattered.withColumnRenamed(SALT, salt), copied.withColumnRenamed(SALT, salt)
 
 
 def _drop_copies_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

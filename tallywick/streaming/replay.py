@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallywick.operators.skew import estimated_bytes
-from tallywick.session import parallelism, session_settings
+from tallywick.session import session_settings
+from tallywick.sizing import estimated_bytes, parallelism
 from tallywick.sources.folders import Folder
 from tallywick.sources.scratch import temporary_folder
 

@@ -60,7 +60,7 @@ def test_csv_lines_follow_rfc_4180(spark):
         'a, "b"': None,
         "a,b\n": None,
     }
-    assert_maps(spark, "STRING", lambda line: F.transform(split_fields(line, 2), field_value), cases)
+    assert_maps(spark, "STRING", lambda raw: F.transform(split_fields(raw, 2), field_value), cases)
 
 
 def test_only_one_whole_json_object_is_read(spark):

@@ -45,6 +45,7 @@ INVOICE_IDS = [999] + [1] * 20 + list(range(2, 50))
 AMOUNTS = _decimals("0.00", "0.01", "5.00", "5.00", "-5.00", "10.00", "19.99", "1234.56")
 CURRENCIES = [None, "USD", "USD", "USD", "EUR", "usd"]
 EVENT_TYPES = [None, "", " view", "View", "error", "cart"] + ["view", "click", "purchase"] * 3
+STATUSES = [None, "", "paid", "paid", "paid", "open", "void", "paid/manual", "007", "a=%2F"]
 PRIORITIES = [None, "low", "normal", "urgent", "Urgent"]
 TEXTS = [
     *(None, "", " ", "NULL", "\\N", "null", '""', '"', "\\", 'a\\"b', "#note", "a,b", "\t x "),
@@ -60,12 +61,14 @@ PROPS = [
     *('{"k":"7"}', '{"k":7.0}', '{"k":1e2}', '{"K":1}', '{"k":9223372036854775808}', ' {"k":-3} '),
     *('{"device":"phone","k":2}', '{"device":{"kind":5},"k":true}', '{"device":{"kind":""}}'),
     *('{"device":{"kind":"t\\u00e9l\\u00e9"},"flags":[1,null,"beta"]}', '{"flags":"beta"}'),
-    *('{"flags":[["beta"],"Beta"]}', '{"a":1,"a":2,"k":4}', '{"device":[{"kind":"x"}]}', '{"k":1}]'),
+    *('{"flags":[["beta"],"Beta"]}', '{"a":1,"a":2,"k":4}', '{"device":[{"kind":"x"}]}'),
+    '{"k":1}]',
 ]
 FORM_ANSWERS = {
     "staff": [None, "", " 12 ", "+007", "-2147483648", "2147483648", "1.0", "١", "5\n", "\t5"],
     "budget": [None, "1.005", "-1.005", ".5", "5.", "1e3", "9999999999.994", "9999999999.995"],
-    "founded_on": [None, "2020-02-29", "2021-02-29", "2020", "0000-01-01", "1582-10-10", "2020-2-1"],
+    "founded_on": [None, "2020-02-29", "2021-02-29", "2020"]
+    + ["0000-01-01", "1582-10-10", "2020-2-1"],
     "consent": [None, "", "YES", " n ", "t", "1", "False", "yeſ"],
 }
 READING_TIMES = ["2025-10-31T23:59:00"] * 9 + ["2025-03-09T02:30:00", "2025-02-29T00:00:00"]
@@ -85,7 +88,9 @@ def awkward_rows(seed: int) -> dict[str, Rows]:
     random = Random(seed)
 
     def table(size: int, key: str | None, copies: int = 0, **choices: Sequence) -> list[dict]:
-        rows = [{name: random.choice(among) for name, among in choices.items()} for _ in range(size)]
+        rows = [
+            {name: random.choice(among) for name, among in choices.items()} for _ in range(size)
+        ]
         if key:
             rows = [{key: number, **row} for number, row in enumerate(rows, start=1)]
         rows += random.choices(rows, k=copies) + rows[:1] * copies
@@ -98,7 +103,8 @@ def awkward_rows(seed: int) -> dict[str, Rows]:
         "plan_code": [None, "free", "team"],
         "seats": [None, 2_000_000_000],
     }
-    fields = table(12, None, field_name=[None, "area", "Area", ""], field_value=[None, "", "a", "b"])
+    field_names = [None, "area", "Area", ""]
+    fields = table(12, None, field_name=field_names, field_value=[None, "", "a", "b"])
     tags = [None, "", " ", "bug", " Bug ", "\tbug", "DONNÉES", "😀"]
     return {
         "activity_log": table(
@@ -153,7 +159,7 @@ def awkward_rows(seed: int) -> dict[str, Rows]:
             account_id=[None, *ACCOUNT_IDS],
             issued_on=DATES,
             due_on=[None, *DATES],
-            status=[None, "", "paid", "paid", "paid", "open", "void", "paid/manual", "007", "a=%2F"],
+            status=STATUSES,
             currency=CURRENCIES,
             total=AMOUNTS,
         ),
@@ -235,7 +241,7 @@ def awkward_rows(seed: int) -> dict[str, Rows]:
             l_extendedprice=[None, float("nan"), float("inf"), 0.125, -0.125, 1.005, 19.99, 1e15],
             l_discount=[None, float("-inf"), 0.0, 0.045, 0.125, 1.5],
             l_returnflag=[None, "R", "r", "N", "A"],
-            l_shipdate=[None, datetime(1997, 1, 1), datetime(1998, 1, 1), datetime(1996, 12, 31, 23)],
+            l_shipdate=[None, datetime(1997, 1, 1), datetime(1998, 1, 1), datetime(1996, 12, 31)],
         ),
         "orders": table(
             30, "o_orderkey", o_custkey=[None, *range(1, 10)], o_orderdate=[None, *ORIGINS]

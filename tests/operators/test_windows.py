@@ -22,7 +22,8 @@ def rows(spark):
         (random.choice(groups), random.choice([None, "a", "a", "b", "c"]), number, value)
         for number, value in enumerate(random.choices([None, None, -2, 1, 5], k=300))
     ]
-    return spark.createDataFrame([*data, ("lone", "a", 300, 1)], "g STRING, k STRING, id INT, v INT")
+    data.append(("lone", "a", 300, 1))
+    return spark.createDataFrame(data, "g STRING, k STRING, id INT, v INT")
 
 
 @pytest.mark.usefixtures("either_scale")

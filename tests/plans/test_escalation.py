@@ -34,7 +34,7 @@ def test_held_out_scores_beat_the_priority_and_are_calibrated(spark, tmp_path):
 def test_odd_tickets_get_scores_that_their_own_labels_do_not_affect(spark, tmp_path):
     tickets = awkward_rows(seed=1)["tickets"]
     later = {row["ticket_id"] for row in tickets if row["opened_at"] >= datetime(2025, 10, 1)}
-    relabelled = [row | {"escalated": True} if row["ticket_id"] in later else row for row in tickets]
+    altered = [row | {"escalated": True} if row["ticket_id"] in later else row for row in tickets]
 
     def scores(name, rows):
         tables = write_tables(tmp_path / name, {"tickets": rows})
@@ -43,7 +43,7 @@ def test_odd_tickets_get_scores_that_their_own_labels_do_not_affect(spark, tmp_p
     original = scores("original", tickets)
     assert original.keys() == later
     assert all(0 < score < 1 for score in original.values())
-    assert scores("relabelled", relabelled) == pytest.approx(original)
+    assert scores("altered", altered) == pytest.approx(original)
 
 
 def test_without_any_label_the_score_is_undecided(spark, tmp_path):

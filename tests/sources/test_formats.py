@@ -8,7 +8,7 @@ from tallywick.sources.tables import SchemaMismatch, require_schema
 from tests.comparison import bag
 
 # Made-up text: every short combination of the characters that trouble CSV and JSON.
-TROUBLE = ['"', ",", "\\", "\r", "\n", " ", "\t", "\0", "#", "N", "﻿", "😀"]
+TROUBLE = ['"', ",", "\\", "\r", "\n", " ", "\t", "\0", "#", "N", "\N{BYTE ORDER MARK}", "😀"]
 TEXTS = [None, *("".join(chars) for size in range(4) for chars in product(TROUBLE, repeat=size))]
 
 
