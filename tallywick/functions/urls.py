@@ -10,6 +10,11 @@ from tallywick.functions.text import empty_to_null
 _ORIGIN = r"\A[A-Za-z]+://([^/?#]+)"
 
 
+def has_origin(url: Column) -> Column:
+    """Whether a URL starts with a scheme and an authority."""
+    return url.rlike(_ORIGIN)
+
+
 def url_host(url: Column) -> Column:
     """The authority in lower case and without its port; null without scheme and authority."""
     authority = empty_to_null(F.regexp_extract(url, _ORIGIN, 1))
@@ -20,7 +25,7 @@ def url_route(url: Column) -> Column:
     """The path with each run of digits as `:n`, `/` if empty; null without scheme and authority."""
     path = F.regexp_extract(url, f"{_ORIGIN}([^?#]*)", 2)
     route = F.coalesce(empty_to_null(F.regexp_replace(path, "[0-9]+", ":n")), F.lit("/"))
-    return F.when(url.rlike(_ORIGIN), route)
+    return F.when(has_origin(url), route)
 
 
 def has_query_value(url: Column, name: str) -> Column:

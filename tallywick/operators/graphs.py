@@ -51,8 +51,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The result has `node` and `component`, the smallest id that the node is connected to. That
     smallest node has no row itself, nor has a node without edges.
 
-    Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014), until every component is one star around its smallest node.
+    Most nodes of real graphs have just one neighbour. They are set aside at the start and take
+    that neighbour's label at the end, so that the passes run over the rest only.
     """
     ends = edges.columns
     links = materialize(
@@ -60,10 +60,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
             F.col("high") != F.col("low")
         )
     )
-    while True:
-        links, moved = materialize_counting(_small_star(_large_star(links)), F.col("moved"))
-        if not moved:
-            return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
+    leaves = materialize(_leaves(links))
+    core = _contract_to_stars(materialize(lookup(links, leaves, ["high"], "left_anti")))
+    labelled_leaves = lookup(leaves, core.toDF("low", "component"), ["low"]).select(
+        "high", F.coalesce("component", "low")
+    )
+    return core.union(labelled_leaves).toDF("node", "component")
 
 
 def link_by_shared_key(rows: DataFrame, node: str, key: str) -> DataFrame:
@@ -101,6 +103,30 @@ def _double_reach(state: DataFrame, node: str, sums: Sequence[str]) -> DataFrame
     )
 
 
+def _leaves(links: DataFrame) -> DataFrame:
+    """The links whose high end has no other neighbour."""
+    both_ways = F.stack(F.lit(2), "high", "low", "low", "high").alias("high", "neighbour")
+    return (
+        links.select(both_ways)
+        .groupBy("high")
+        .agg(F.min("neighbour").alias("low"), F.max("neighbour").alias("_greatest"))
+        .where((F.col("low") == F.col("_greatest")) & (F.col("low") < F.col("high")))
+        .drop("_greatest")
+    )
+
+
+def _contract_to_stars(links: DataFrame) -> DataFrame:
+    """Rewire each component into one star around its smallest node.
+
+    These are the alternating steps of Kiveris et al., "Connected Components in MapReduce and
+    Beyond" (2014).
+    """
+    while True:
+        links, moved = materialize_counting(_small_star(_large_star(links)), F.col("moved"))
+        if not moved:
+            return links.drop("moved")
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the low end of each link down to that end's own smallest neighbour."""
     smallest = links.groupBy("high").agg(F.min("low").alias("_smallest"))

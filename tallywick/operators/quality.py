@@ -1,4 +1,4 @@
-"""Data-quality rules, and the report that counts their offences."""
+"""Data-quality rules, the report that counts their offences, and column profiles."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -6,8 +6,10 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, StringType, StructField
 
 from tallywick.operators.joins import lookup
+from tallywick.operators.sketches import distinct_sketch, limit_partitions
 
 
 @dataclass(frozen=True)
@@ -73,3 +75,32 @@ def report_rules(rules: Sequence[Rule], offences: DataFrame, tolerated_percent:
         .fillna({"failed_rows": 0})
         .withColumn("passed", passed)
     )
+
+
+def profile(rows: DataFrame) -> DataFrame:
+    """One row per column, with its null count, an estimate of its distinct values, and its range.
+
+    `least` and `greatest` are given as text. For a text column they are lengths, so that a profile
+    shows nobody's words; for a nested column they are null.
+    """
+    columns = F.array(*(_column_profile(field) for field in rows.schema))
+    return limit_partitions(rows).agg(columns.alias("columns")).select(F.inline("columns"))
+
+
+def _column_profile(field: StructField) -> Column:
+    value = hashed = ordered = F.col(field.name)
+    if isinstance(field.dataType, StringType):
+        ordered = F.length(value)
+    elif not isinstance(field.dataType, AtomicType):
+        # Spark's hash skips the nulls inside a nested value, and refuses maps.
+        hashed, ordered = F.to_json(value), F.lit(None)
+    sketch = distinct_sketch(F.when(value.isNotNull(), F.xxhash64(hashed)))
+    return F.struct(
+        F.lit(field.name).alias("column_name"),
+        F.lit(field.dataType.simpleString()).alias("data_type"),
+        F.count("*").alias("row_count"),
+        F.count_if(value.isNull()).alias("null_count"),
+        F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
+        F.min(ordered).cast("string").alias("least"),
+        F.max(ordered).cast("string").alias("greatest"),
+    )

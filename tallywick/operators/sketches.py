@@ -5,9 +5,21 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallywick.sizing import parallelism
+
 # 2^14 registers: 16 kB per sketch and a standard error of 0.8%.
 _HLL_PRECISION = 14
 _MERGE_GROUPS = 256
+_PARTITIONS_PER_TASK = 4
+
+
+def limit_partitions(rows: DataFrame) -> DataFrame:
+    """Merge input partitions, without a shuffle, down to a few for each of the session's tasks.
+
+    Each partition sends a sketch to the one task that finishes a group. This ties the number of
+    those sketches to the size of the cluster rather than to the size of the table.
+    """
+    return rows.coalesce(_PARTITIONS_PER_TASK * parallelism(rows.sparkSession))
 
 
 def distinct_sketch(value: Column | str) -> Column:

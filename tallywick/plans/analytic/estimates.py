@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywick.functions.times import month_start, week_start
-from tallywick.operators.sketches import distinct_sketch, frequent_values
+from tallywick.operators.sketches import distinct_sketch, frequent_values, limit_partitions
 from tallywick.plans.shared import member_events
 from tallywick.sources.scratch import scratch_folder
 from tallywick.sources.stored import publish
@@ -22,7 +22,7 @@ def agg_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
     shares = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
     quantiles = F.percentile_approx("duration_ms", list(shares.values()), _QUANTILE_ACCURACY)
     return (
-        read_table(spark, sf_dir, "activity_log")
+        limit_partitions(read_table(spark, sf_dir, "activity_log"))
         .groupBy("event_type")
         .agg(
             F.count("*").alias("row_count"),
@@ -41,7 +41,7 @@ def approx_distinct_rollup(
     """
     output_dir = output_dir or scratch_folder(spark, "sketches")
     sketches = (
-        member_events(read_table(spark, sf_dir, "activity_log"))
+        limit_partitions(member_events(read_table(spark, sf_dir, "activity_log")))
         .groupBy(F.to_date("event_time").alias("event_date"))
         .agg(F.count("*").alias("row_count"), distinct_sketch("member_id").alias("members"))
     )

@@ -1,4 +1,4 @@
-"""How members move through the service: visits and the purchase funnel."""
+"""How members move through the service: visits, page to page, and the purchase funnel."""
 
 from datetime import timedelta
 
@@ -6,8 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywick.functions.numbers import money_sum_or_zero
+from tallywick.functions.urls import has_origin, url_route
+from tallywick.operators.joins import lookup
+from tallywick.operators.measures import next_value
 from tallywick.operators.sequences import funnel_progress, with_session_no
+from tallywick.operators.windows import order_groups
 from tallywick.plans.shared import member_events
+from tallywick.sources.scratch import materialize
 from tallywick.sources.tables import read_table
 
 # The funnel's event types in order, each with the column that counts the members reaching it.
@@ -42,6 +47,34 @@ def sessionize_visits(spark: SparkSession, sf_dir: str, *, gap_minutes: int = 30
     )
 
 
+def page_transitions(spark: SparkSession, sf_dir: str, *, gap_minutes: int = 30) -> DataFrame:
+    """Where members go next from each route, as counts and as shares of that route's events.
+
+    A route is a URL's path with its numbers masked. A null `to_route` means that nothing followed
+    within `gap_minutes`. Events without a valid URL are skipped, and copies count once.
+    """
+    order = ["event_time", "event_id"]
+    pages = (
+        member_events(read_table(spark, sf_dir, "activity_log"))
+        .where(has_origin(F.col("url")))
+        .select("member_id", *order, url_route(F.col("url")).alias("from_route"))
+    )
+    stays = F.col("next.event_time") - F.col("event_time") <= timedelta(minutes=gap_minutes)
+    transitions = materialize(
+        order_groups(pages, ["member_id"], order, drop_copies=True)
+        .with_measures(next=next_value(F.struct("event_time", "from_route")))
+        .to_frame()
+        .groupBy("from_route", F.when(stays, F.col("next.from_route")).alias("to_route"))
+        .agg(F.count("*").alias("transition_count"))
+    )
+    totals = transitions.groupBy("from_route").agg(F.sum("transition_count").alias("from_count"))
+    return (
+        lookup(transitions, totals, ["from_route"])
+        .withColumn("share", F.col("transition_count") / F.col("from_count"))
+        .drop("from_count")
+    )
+
+
 def funnel_conversion(spark: SparkSession, sf_dir: str, *, within_days: int = 7) -> DataFrame:
     """How many members go from view to click to cart to purchase, per sign-up channel.
 

@@ -1,4 +1,4 @@
-"""What customers still owe, and where their billing is heading."""
+"""Whether customers were billed right, what they still owe, and where their billing is heading."""
 
 from datetime import date
 
@@ -10,7 +10,7 @@ from tallywick.functions.times import month_number
 from tallywick.operators.joins import lookup
 from tallywick.operators.ranking import latest_per_key
 from tallywick.operators.trends import fit_trends
-from tallywick.plans.shared import not_void
+from tallywick.plans.shared import gross_price, not_void
 from tallywick.sources.scratch import materialize, scratch_folder
 from tallywick.sources.stored import publish
 from tallywick.sources.tables import read_table
@@ -60,6 +60,43 @@ def receivables_aging(
     )
 
 
+def reconcile_invoice_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The invoices whose total their lines do not explain, each with the first `finding`.
+
+    The findings are `no_lines`, `no_total`, `unpriced_lines`, and `overbilled` or `underbilled` by
+    more than the cent per line that rounding may cost. Repeated lines count once, and void
+    invoices are left out.
+    """
+    from_lines = (
+        read_table(spark, sf_dir, "invoice_lines")
+        .distinct()
+        .withColumn("gross", gross_price())
+        .groupBy("invoice_id")
+        .agg(
+            F.count("*").alias("line_count"),
+            F.count("gross").alias("priced_lines"),
+            money_sum("gross").alias("lines_total"),
+        )
+    )
+    line_count, excess_cents = F.col("line_count"), (F.col("total") - F.col("lines_total")) * 100
+    finding = (
+        F.when(line_count == 0, "no_lines")
+        .when(F.col("total").isNull(), "no_total")
+        .when(F.col("priced_lines") < line_count, "unpriced_lines")
+        .when(excess_cents > line_count, "overbilled")
+        .when(excess_cents < -line_count, "underbilled")
+    )
+    return (
+        not_void(read_table(spark, sf_dir, "invoices"))
+        .select("invoice_id", "account_id", "currency", "total")
+        .join(from_lines, "invoice_id", "left")
+        .fillna({"line_count": 0})
+        .withColumn("finding", finding)
+        .where(F.col("finding").isNotNull())
+        .drop("priced_lines")
+    )
+
+
 def billing_trend_forecast(spark: SparkSession, sf_dir: str, *, min_months: int = 6) -> DataFrame:
     """A linear trend of monthly billing per account and currency, and next month's forecast.
 

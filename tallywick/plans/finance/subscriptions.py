@@ -1,4 +1,6 @@
-"""Recurring revenue and coverage, worked out from where subscriptions start and end."""
+"""Recurring revenue, coverage and churn, worked out from where subscriptions start and end."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -7,6 +9,7 @@ from tallywick.functions.numbers import MONEY
 from tallywick.functions.times import month_start
 from tallywick.operators.calendar import fill_calendar
 from tallywick.operators.intervals import merge_periods
+from tallywick.operators.joins import lookup
 from tallywick.sources.tables import read_table
 
 _MOVEMENTS = ("gained", "expanded", "contracted", "lost")
@@ -46,6 +49,42 @@ def subscription_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spells.withColumnRenamed("period_count", "subscription_count")
 
 
+def subscription_survival(
+    spark: SparkSession, sf_dir: str, *, as_of: date = date(2025, 12, 31), period_days: int = 30
+) -> DataFrame:
+    """The share of subscriptions that outlast each period of their life, per product category.
+
+    This is the Kaplan-Meier estimate: a subscription still running on the day `as_of` counts as
+    `at_risk` for as long as it was seen, but never as `ended`. Periods count from 0, and only
+    those in which a subscription ended appear. Subscriptions that cover no day are left out.
+    """
+    starts_on, ends_on = F.col("starts_on"), F.col("ends_on")
+    days_seen = F.datediff(F.least(ends_on, F.lit(as_of)), starts_on)
+    lifetimes = (
+        read_table(spark, sf_dir, "subscriptions")
+        .where((starts_on <= as_of) & (ends_on.isNull() | (ends_on > starts_on)))
+        .select(
+            "product_id",
+            (days_seen / period_days).cast("int").alias("period_no"),
+            (ends_on <= as_of).alias("has_ended"),
+        )
+    )
+    categories = read_table(spark, sf_dir, "products").select("product_id", "category")
+    # These windows hold one row per period.
+    periods = Window.partitionBy("category")
+    at_risk, ended = F.col("at_risk"), F.col("ended")
+    log_survival = F.sum(F.log1p(-ended / at_risk)).over(periods.orderBy("period_no"))
+    return (
+        lookup(lifetimes, categories, ["product_id"])
+        .groupBy("category", "period_no")
+        .agg(F.count("*").alias("last_seen"), F.count_if("has_ended").alias("ended"))
+        .withColumn("at_risk", F.sum("last_seen").over(periods.orderBy(F.desc("period_no"))))
+        .withColumn("survival", F.when(ended < at_risk, F.exp(log_survival)).otherwise(0.0))
+        .where(ended > 0)
+        .select("category", "period_no", "at_risk", "ended", "survival")
+    )
+
+
 def _revenue_changes(subscriptions: DataFrame) -> DataFrame:
     """An account's revenue `before` and `after` each month in which a fee starts or ends.
 

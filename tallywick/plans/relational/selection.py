@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallywick.functions import casts
 from tallywick.functions.text import empty_to_null
 from tallywick.functions.times import start_of
+from tallywick.plans.shared import gross_price, net_price
 from tallywick.sources.tables import read_table
 
 _SIGNUP_FORM_PARSERS = {
@@ -33,14 +34,12 @@ def scan_parquet(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def project(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Exact net and gross price of each invoice line; a null discount or tax rate counts as 0."""
-    net = F.col("quantity") * F.col("unit_price") * (1 - F.ifnull("discount", F.expr("0.00")))
-    gross = net * (1 + F.ifnull("tax_rate", F.expr("0.00")))
     return read_table(spark, sf_dir, "invoice_lines").select(
         "invoice_id",
         "line_no",
         F.col("quantity").alias("units"),
-        net.cast("decimal(38,4)").alias("net_price"),
-        gross.cast("decimal(38,6)").alias("gross_price"),
+        net_price().cast("decimal(38,4)").alias("net_price"),
+        gross_price().cast("decimal(38,6)").alias("gross_price"),
     )
 
 

@@ -1,8 +1,8 @@
-"""Selections that several jobs must define in the same way."""
+"""Selections and values that several jobs must define in the same way."""
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywick.functions.numbers import money_sum_or_zero
@@ -43,6 +43,18 @@ def not_void(invoices: DataFrame) -> DataFrame:
     return invoices.where(~F.col("status").eqNullSafe("void"))
 
 
+def net_price() -> Column:
+    """The exact price of an invoice line after its discount, for which null means none."""
+    # The narrow type keeps further products within 38 digits, beyond which Spark rounds them.
+    paid_share = (1 - F.ifnull("discount", F.expr("0.00"))).cast("decimal(4,2)")
+    return F.col("quantity") * F.col("unit_price") * paid_share
+
+
+def gross_price() -> Column:
+    """The exact `net_price` with tax, for which null means none."""
+    return net_price() * (1 + F.ifnull("tax_rate", F.expr("0.00")))
+
+
 def effective_changes(account_updates: DataFrame) -> DataFrame:
     """The change feed without heartbeats and other messages that change no account."""
     return account_updates.where(F.col("change_type").isin("insert", "update", "delete"))

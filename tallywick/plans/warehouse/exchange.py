@@ -42,20 +42,19 @@ def io_orc(spark: SparkSession, sf_dir: str, *, output_dir: str | None = None) -
     )
 
 
-def write_partitioned(
-    spark: SparkSession, sf_dir: str, *, output_dir: str | None = None
-) -> DataFrame:
+def write_partitioned(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the invoices in one folder per status, in two batches, then correct one folder.
 
-    The correction leaves in the `open` folder only the invoices with something to pay.
+    The correction leaves in the `open` folder only the invoices with something to pay. It
+    deletes files in place, so the job works in a scratch folder of its own. For a table that
+    others read meanwhile, use `StoredTable.replace_partitions`.
     """
-    path = f"{output_dir or scratch_folder(spark, 'export')}/invoices_by_status"
+    path = f"{scratch_folder(spark, 'export')}/invoices_by_status"
     invoices = read_table(spark, sf_dir, "invoices")
     in_first_batch = F.col("issued_on") < date(2025, 7, 1)
-    invoices.where(in_first_batch).write.partitionBy("status").parquet(path, mode="errorifexists")
+    invoices.where(in_first_batch).write.partitionBy("status").parquet(path)
     invoices.where(~in_first_batch).write.partitionBy("status").parquet(path, mode="append")
 
-    # The first write fails on an existing table, so this replaces only files written just above.
     # A dynamic partition overwrite would keep the old rows if no invoice were payable.
     payable = invoices.where((F.col("status") == "open") & (F.col("total") > 0))
     payable.drop("status").write.parquet(f"{path}/status=open", mode="overwrite")

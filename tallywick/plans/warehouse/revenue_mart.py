@@ -7,7 +7,7 @@ from tallywick.functions.numbers import MONEY, money_sum_or_zero
 from tallywick.functions.times import month_start
 from tallywick.operators.asof import asof_join
 from tallywick.operators.joins import lookup
-from tallywick.plans.shared import not_void
+from tallywick.plans.shared import net_price, not_void
 from tallywick.sources.scratch import materialize, scratch_folder
 from tallywick.sources.stored import publish
 from tallywick.sources.tables import read_table
@@ -57,10 +57,7 @@ def _invoice_headers(invoices: DataFrame, accounts: DataFrame, fx_rates: DataFra
 
 
 def _with_dollar_value(lines: DataFrame) -> DataFrame:
-    # The narrow type keeps the product within 38 digits. With more, Spark would round it once
-    # before it is rounded to cents.
-    paid_share = (1 - F.ifnull("discount", F.expr("0.00"))).cast("decimal(4,2)")
-    value = F.col("quantity") * F.col("unit_price") * paid_share * F.col("usd_rate")
+    value = net_price() * F.col("usd_rate")
     return lines.withColumns(
         {"value_usd": F.round(value, 2).cast(MONEY), "issue_month": month_start("issued_on")}
     )

@@ -1,6 +1,7 @@
 """The jobs without an exact result stay within their stated errors."""
 
 from bisect import bisect_left, bisect_right
+from datetime import datetime
 
 import pytest
 
@@ -10,7 +11,9 @@ from tallywick.plans.analytic.estimates import (
     approx_frequent_urls,
 )
 from tallywick.plans.streams.windows import stream_watermark
+from tallywick.plans.warehouse.profiling import profile_columns
 from tests.comparison import run_duckdb
+from tests.made_up_tables import write_tables
 
 
 @pytest.fixture(params=["sample_tables", "awkward_tables", "empty_tables"])
@@ -41,6 +44,26 @@ def test_distinct_members_and_quantiles(spark, tables):
     assert not exact
 
 
+def test_a_group_without_members_or_durations(spark, tmp_path):
+    bare_event = {"event_id": 1, "received_at": datetime(2025, 1, 1)}
+    estimates = agg_approx(spark, write_tables(tmp_path, {"activity_log": [bare_event]}))
+    assert estimates.collect() == [(None, 1, 0, None, None, None)]
+
+
+def test_column_profiles(spark, tables):
+    tickets = run_duckdb("SELECT * FROM tickets", tables).to_pydict()
+    ranged_by = {"ticket_id": int, "body": len}
+    for row in profile_columns(spark, tables, table="tickets").collect():
+        values = tickets.pop(row.column_name)
+        filled = [value for value in values if value is not None]
+        assert (row.row_count, row.null_count) == (len(values), values.count(None))
+        assert row.distinct_estimate == pytest.approx(len(set(map(repr, filled))), rel=0.05, abs=2)
+        if filled and row.column_name in ranged_by:
+            measured = sorted(map(ranged_by[row.column_name], filled))
+            assert (row.least, row.greatest) == (str(measured[0]), str(measured[-1]))
+    assert not tickets
+
+
 def test_rolled_up_sketches(spark, tables):
     exact = exact_by_key(
         """SELECT grain || CAST(date_trunc(grain, event_time) AS DATE) AS key,

@@ -125,7 +125,7 @@ def test_the_open_folder_is_emptied_if_nothing_is_payable(spark, tmp_path):
     assert stored.select("status").collect() == [("paid",)]
 
 
-@pytest.mark.parametrize("name", ["io_csv", "io_json", "io_orc", "write_partitioned"])
+@pytest.mark.parametrize("name", ["io_csv", "io_json", "io_orc"])
 def test_an_export_never_replaces_an_earlier_one(spark, awkward_tables, tmp_path, name):
     JOBS[name](spark, awkward_tables, output_dir=str(tmp_path))
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
