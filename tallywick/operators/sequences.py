@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
-from itertools import pairwise
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywick.operators.measures import previous_value, running_min, running_sum
+from tallywick.operators.joins import lookup
+from tallywick.operators.measures import previous_value, running_sum
 from tallywick.operators.windows import order_groups
+from tallywick.sources.scratch import materialize
 
 
 def with_session_no(
@@ -36,26 +38,25 @@ def funnel_progress(
     steps: Sequence[str],
     within: timedelta,
 ) -> DataFrame:
-    """One row per group that enters a funnel, with its number of `steps_reached`.
+    """One row for each group and each step of a funnel that it reaches, with `step_no` from 1.
 
     A group enters at its earliest event whose `kind` is the first of `steps`. It reaches each
     further step at the earliest such event strictly after the step before, and at most `within`
-    after entering.
+    after entering. Each step is a minimum over its own events, so no timeline is sorted.
     """
     at = F.col(time)
-    reached = [f"_reached_{number}" for number in range(len(steps))]
-    relevant = events.where(F.col(kind).isin(*steps)).select(*by, time, kind)
-    groups = order_groups(relevant, by, [time, kind], drop_copies=True).with_measures(
-        **{reached[0]: running_min(F.when(F.col(kind) == steps[0], at))}
-    )
-    in_time = at - F.col(reached[0]) <= within
-    for step, (before, name) in zip(steps[1:], pairwise(reached)):
-        qualifies = (F.col(kind) == step) & (at > F.col(before)) & in_time
-        groups = groups.with_measures(**{name: running_min(F.when(qualifies, at))})
-    steps_reached = sum(F.col(name).isNotNull().cast("int") for name in reached)
-    return (
-        groups.to_frame()
-        .where(F.col(reached[0]).isNotNull())
-        .groupBy(*by)
-        .agg(F.max(steps_reached).alias("steps_reached"))
+    entries, *later_steps = (
+        events.where(F.col(kind) == step).select(*by, time).dropna() for step in steps
     )
+    entered = entries.groupBy(*by).agg(F.min(at).alias("entered_at"), F.min(at).alias("reached_at"))
+    reached = [materialize(entered)]
+    for candidates in later_steps:
+        advanced = (
+            lookup(candidates, reached[-1], by, "inner")
+            .where((at > F.col("reached_at")) & (at - F.col("entered_at") <= within))
+            .groupBy(*by, "entered_at")
+            .agg(F.min(at).alias("reached_at"))
+        )
+        reached.append(materialize(advanced))
+    numbered = (rows.withColumn("step_no", F.lit(no)) for no, rows in enumerate(reached, start=1))
+    return reduce(DataFrame.unionByName, numbered)

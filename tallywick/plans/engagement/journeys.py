@@ -89,7 +89,7 @@ def funnel_conversion(spark: SparkSession, sf_dir: str, *, within_days: int = 7)
         within=timedelta(days=within_days),
     )
     reaching = [
-        F.count_if(F.col("steps_reached") >= number).alias(name)
+        F.count_if(F.col("step_no") == number).alias(name)
         for number, name in enumerate(FUNNEL_STEPS.values(), start=1)
     ]
     return (

@@ -28,7 +28,7 @@ from tallywick.sources.tables import read_table
 _MIN_HASH_BITS, _MAX_HASH_BITS = 13, 20
 _MAX_ITERATIONS = 30
 _TOLERANCE = 1e-4
-_EXAMPLES_PER_TASK = 50_000
+_EXAMPLES_PER_TASK = 10_000
 # The priority's indicator has this value instead of 1, which shrinks its penalty by that factor.
 _PRIORITY_WEIGHT = 10
 # Divided by the root of the label count, this is about 2.5 standard errors of the gradient of a

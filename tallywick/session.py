@@ -7,7 +7,10 @@ from pyspark.sql import SparkSession
 
 _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
-    # Recording the Python call site of every expression triples the time to build a plan.
+    "spark.sql.ui.explainMode": "simple",
+    # Loops and micro-batches reuse more generated classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
