@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallywick.operators.joins import lookup
 from tallywick.sizing import parallelism
-from tallywick.sources.scratch import materialize
+from tallywick.sources.scratch import materialize, materialize_counting
 
 ITEMS_PER_CHUNK = 512
 
@@ -24,23 +24,26 @@ def frequent_pairs(
     tasks. Pairs go straight into a map-side count, so that only those counts are shuffled.
     """
     contents = materialize(rows.select(basket, item).toDF("basket", "item").distinct())
-    supports = contents.groupBy("item").count().where(F.col("count") >= min_baskets)
-    frequent = lookup(contents, supports, ["item"], "left_semi")
-    sizes = frequent.groupBy("basket").agg(F.count("*").alias("size"))
-    large = materialize(sizes.where(F.col("size") > chunk_size))
-    if large.isEmpty():
+    supports = materialize(contents.groupBy("item").count().where(F.col("count") >= min_baskets))
+    supported = lookup(contents, supports, ["item"])
+    frequent = supported.where(F.col("count").isNotNull()).drop("count")
+    is_large = F.col("size") > chunk_size
+    sizes, large_count = materialize_counting(
+        supported.groupBy("basket").agg(F.count("count").alias("size")), is_large
+    )
+    if not large_count:
         counts = _count_pairs(_whole_baskets(frequent))
     else:
+        large = sizes.where(is_large)
         sized = lookup(frequent, large, ["basket"], distributed_like=contents)
         largest = large.orderBy(F.desc("size"), "basket").limit(min_baskets - 1).collect()
         counts = _count_with_large_baskets(sized, [row.basket for row in largest], chunk_size)
 
     pairs = materialize(counts.where(F.col("both_count") >= min_baskets))
-    basket_count = contents.agg(F.count_distinct("basket")).scalar()
     return (
         _attach_to_both(pairs, supports, "count")
         .withColumn("confidence", F.col("both_count") / F.col("a_count"))
-        .withColumn("lift", F.col("confidence") * basket_count / F.col("b_count"))
+        .withColumn("lift", F.col("confidence") * sizes.count() / F.col("b_count"))
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tallywick.operators.skew import sample_slices
+from tallywick.operators.skew import find_hot_groups
 from tallywick.sizing import fits_broadcast
 
 SALT = "_salt"
@@ -42,15 +42,13 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, key: Sequence[str]) -> Self | None:
         """The hot keys of `rows`, null included, or `None` if there is none."""
-        sample = sample_slices(rows.select(*key))
-        if sample is None:
-            return None
-        salt_count = (F.count("*") / sample.stride).cast("int").alias(_SALT_COUNT)
-        hot = sample.rows.groupBy(*key).agg(salt_count).where(F.col(_SALT_COUNT) > 1)
-        fixed = hot.toArrow()
-        if not fixed.num_rows:
-            return None
-        return cls(key, rows.sparkSession.createDataFrame(fixed, hot.schema))
+
+        def count_slices(sample: DataFrame, stride: int) -> DataFrame:
+            salt_count = (F.count("*") / stride).cast("int").alias(_SALT_COUNT)
+            return sample.groupBy(*key).agg(salt_count).where(F.col(_SALT_COUNT) > 1)
+
+        hot = find_hot_groups(rows.select(*key), count_slices)
+        return None if hot is None else cls(key, hot)
 
     def scatter(self, rows: DataFrame, *by: Column | str) -> DataFrame:
         """Give each row one of its key's salts, chosen by the hash of `by`."""

@@ -1,12 +1,12 @@
 """Finding the groups that are too large for one task.
 
 A *slice* is the number of rows that one task should get from one group, and a group is *hot* if
-it fills at least two slices. Hot groups are found from a sample whose size depends on the
-session's parallelism, not on the data. The sample only decides where rows are processed; every
-row is still processed, and results do not depend on it.
+it fills at least two slices. The number of slices depends on the session's parallelism, not on the
+data, which bounds everything that is collected or broadcast about them. Hot groups are found from
+a sample. It only decides where rows are processed: every row still is, and no result changes.
 """
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
@@ -20,23 +20,26 @@ _SLICES_PER_TASK = 4
 _SAMPLED_ROWS_PER_SLICE = 32
 
 
-@dataclass(frozen=True)
-class SliceSample:
-    """A uniform sample in which `stride` rows stand for one slice of the input."""
+def find_hot_groups(
+    rows: DataFrame, describe: Callable[[DataFrame, int], DataFrame]
+) -> DataFrame | None:
+    """What `describe(sample, stride)` says about the hot groups, or `None` if it says nothing.
 
-    rows: DataFrame
-    stride: int
-
-
-def sample_slices(rows: DataFrame) -> SliceSample | None:
-    """Sample `rows` to find hot groups; `None` if there are too few rows for any to be hot."""
+    `stride` rows of the sample stand for one slice of `rows`. The description is computed once and
+    then fixed, so that every later use of it sees the same rows.
+    """
     spark = rows.sparkSession
-    row_count = rows.count()
-    slice_rows = max(
-        int(spark.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS))),
-        row_count // (_SLICES_PER_TASK * parallelism(spark)),
-    )
-    if row_count < 2 * slice_rows:
-        return None
-    stride = min(_SAMPLED_ROWS_PER_SLICE, slice_rows)
-    return SliceSample(rows.sample(stride / slice_rows, seed=0), stride)
+    min_slice_rows = int(spark.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))
+    stride = min(_SAMPLED_ROWS_PER_SLICE, min_slice_rows)
+    # Sampling as if slices were smallest, and thinning that out, reads the input only once.
+    sample = rows.sample(stride / min_slice_rows, seed=0).persist()
+    try:
+        sampled = sample.count()
+        if sampled < 2 * stride:
+            return None
+        wanted = stride * _SLICES_PER_TASK * parallelism(spark)
+        description = describe(sample.sample(min(1.0, wanted / sampled), seed=1), stride)
+        fixed = description.toArrow()
+    finally:
+        sample.unpersist()
+    return spark.createDataFrame(fixed, description.schema) if fixed.num_rows else None

@@ -6,15 +6,15 @@ but its own values. A task that runs again therefore puts every row into the sam
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple, Self
 
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallywick.operators.joins import join_null_safe
 from tallywick.operators.search import count_leading
-from tallywick.operators.skew import sample_slices
+from tallywick.operators.skew import find_hot_groups
 
 SLICE = "_slice"
 LAST_SLICE = "_last_slice"
@@ -99,35 +99,13 @@ class Cuts:
     @classmethod
     def find(cls, rows: DataFrame, ordering: Ordering, min_rows: int = 1) -> Self:
         """Choose cuts that leave at least `min_rows` different positions in every slice."""
-        sample = sample_slices(rows.select(*ordering.by, *ordering.names))
-        if sample is None:
+        positions = rows.select(*ordering.by, *ordering.names)
+        hot = find_hot_groups(positions, partial(_choose_cuts, ordering, min_rows))
+        if hot is None:
             return cls(ordering)
-        stride = max(sample.stride, min_rows)
-        positions = (
-            sample.rows.groupBy(*ordering.by, *ordering.names)
-            .agg(F.count("*").alias("_copies"))
-            .withColumn("_before", F.row_number().over(ordering.forward) - 1)
-            .withColumn("_remaining", F.count("*").over(ordering.whole) - F.col("_before"))
-        )
-        before = F.col("_before")
-        is_cut = (before > 0) & (before % stride == 0) & (F.col("_remaining") >= stride)
-        cut = F.when(is_cut, F.struct(before, F.struct(*ordering.names).alias("position")))
-        hot_groups = (
-            positions.groupBy(*ordering.by)
-            .agg(
-                F.sort_array(F.collect_list(cut))["position"].alias("_cuts"),
-                F.count(cut).cast("int").alias(LAST_SLICE),
-                (F.max("_copies") > sample.stride).alias("_hot_copies"),
-            )
-            .where((F.col(LAST_SLICE) > 0) | F.col("_hot_copies"))
-        )
-        hot = hot_groups.toArrow()
-        longest = pc.max(hot[LAST_SLICE]).as_py() or 0
-        has_hot_copies = bool(pc.any(hot["_hot_copies"]).as_py())
-        if not longest:
-            return cls(ordering, has_hot_copies=has_hot_copies)
-        table = rows.sparkSession.createDataFrame(hot, hot_groups.schema).drop("_hot_copies")
-        return cls(ordering, table, longest, has_hot_copies)
+        cut_counts, hot_copies = zip(*hot.select(LAST_SLICE, "_hot_copies").collect())
+        table = hot.drop("_hot_copies") if any(cut_counts) else None
+        return cls(ordering, table, max(cut_counts), any(hot_copies))
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add `SLICE`, counted from 0, and the group's `LAST_SLICE`, null unless it is cut."""
@@ -138,3 +116,24 @@ class Cuts:
             rows = rows.withColumns({"_cuts": cuts, LAST_SLICE: F.lit(self.longest)})
         sliced = count_leading(rows, "_cuts", self.ordering.reaches, self.longest, SLICE)
         return sliced.drop("_cuts")
+
+
+def _choose_cuts(ordering: Ordering, min_rows: int, sample: DataFrame, stride: int) -> DataFrame:
+    """Cut each group at evenly spaced positions of the sample, but not close to its end."""
+    spacing = max(stride, min_rows)
+    before, remaining = F.col("_before"), F.col("_remaining")
+    is_cut = (before > 0) & (before % spacing == 0) & (remaining >= spacing)
+    cut = F.when(is_cut, F.struct(before, F.struct(*ordering.names).alias("position")))
+    return (
+        sample.groupBy(*ordering.by, *ordering.names)
+        .agg(F.count("*").alias("_copies"))
+        .withColumn("_before", F.row_number().over(ordering.forward) - 1)
+        .withColumn("_remaining", F.count("*").over(ordering.whole) - before)
+        .groupBy(*ordering.by)
+        .agg(
+            F.sort_array(F.collect_list(cut))["position"].alias("_cuts"),
+            F.count(cut).cast("int").alias(LAST_SLICE),
+            (F.max("_copies") > stride).alias("_hot_copies"),
+        )
+        .where((F.col(LAST_SLICE) > 0) | F.col("_hot_copies"))
+    )

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallywick.sizing import use_all_cores
 from tallywick.sources import formats
 from tallywick.sources.scratch import scratch_folder
 from tallywick.sources.tables import read_table
@@ -27,7 +28,7 @@ def io_json(spark: SparkSession, sf_dir: str, *, output_dir: str | None = None)
     """Export the event log to JSON lines, and import it again without loss."""
     path = f"{output_dir or scratch_folder(spark, 'export')}/activity_log_json"
     events = read_table(spark, sf_dir, "activity_log")
-    formats.write_json(events, path)
+    formats.write_json(use_all_cores(events), path)
     return formats.read_json(spark, path, events.schema)
 
 

@@ -23,11 +23,13 @@ class Folder:
         file_system, location = hadoop_path(self.spark, self.path)
         file_system.mkdirs(location)
 
+    def has(self, name: str) -> bool:
+        file_system, location = hadoop_path(self.spark, f"{self.path}/{name}")
+        return file_system.exists(location)
+
     def names(self) -> list[str]:
-        """Sorted names of the entries that are not hidden; none if the folder is missing."""
+        """Sorted names of the entries that are not hidden."""
         file_system, location = hadoop_path(self.spark, self.path)
-        if not file_system.exists(location):
-            return []
         names = (entry.getPath().getName() for entry in file_system.listStatus(location))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 

@@ -6,12 +6,13 @@ lists the folders that now make up the table:
     <path>/data/write=<id>/[<partition column>=<value>/]*.parquet
     <path>/commits/<number>.json
 
-Nothing is overwritten, so a job may read a table while it computes the replacement. Folders that
-the latest commit does not list are left for the storage's retention rules. A table has one writer
-at a time.
+Nothing is overwritten, so a job may read a table while it computes the replacement. Data folders
+that the latest commit does not list may be cleared away; commit files must stay. A table has one
+writer at a time.
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from typing import Any
@@ -50,7 +51,7 @@ class StoredTable:
     partition_by: str | None = None
 
     def exists(self) -> bool:
-        return bool(self._commits.names())
+        return self._has_commit(1)
 
     def progress(self) -> Progress:
         """The progress values recorded so far."""
@@ -108,11 +109,18 @@ class StoredTable:
     def _commits(self) -> Folder:
         return Folder(self.spark, f"{self.path}/commits")
 
+    def _has_commit(self, number: int) -> bool:
+        return self._commits.has(_commit_name(number))
+
     def _latest_commit(self) -> dict[str, Any]:
-        names = self._commits.names()
-        if not names:
+        # A stream leaves too many commits to list, but their numbers have no gaps.
+        beyond = 1
+        while self._has_commit(beyond):
+            beyond *= 2
+        number = bisect_left(range(1, beyond), True, key=lambda n: not self._has_commit(n))
+        if not number:
             return {"number": 0, "schema": None, "folders": [], "progress": {}}
-        return json.loads(self._commits.read_text(names[-1]))
+        return json.loads(self._commits.read_text(_commit_name(number)))
 
     def _commit_to_extend(self, rows: DataFrame) -> dict[str, Any]:
         base = self._latest_commit()
@@ -140,7 +148,7 @@ class StoredTable:
             "folders": folders,
             "progress": {**base["progress"], **(progress or {})},
         }
-        self._commits.add_text(f"{commit['number']:012d}.json", json.dumps(commit))
+        self._commits.add_text(_commit_name(commit["number"]), json.dumps(commit))
 
 
 def publish(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
@@ -158,5 +166,9 @@ def _gather_partitions(rows: DataFrame, partition_by: str) -> DataFrame:
     return numbered.hint("rebalance", partition_by, "_writer").drop("_writer")
 
 
+def _commit_name(number: int) -> str:
+    return f"{number:012d}.json"
+
+
 def _partition_of(folder: str) -> str:
     return unquote(folder.partition("/")[2])

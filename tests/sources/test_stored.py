@@ -39,6 +39,13 @@ def test_append_and_replace(table, frame):
     assert table.progress() == {"load": 1}
 
 
+def test_the_latest_of_many_commits_is_found(spark, tmp_path):
+    table = StoredTable(spark, f"{tmp_path}/table")
+    for number in range(9):
+        table.replace(spark.range(0), {"number": number})
+        assert table.progress() == {"number": number}
+
+
 def test_rows_that_lack_a_column_are_not_added(table, frame):
     table.append(frame(("a", 1, 1)))
     with pytest.raises(SchemaMismatch, match="version is missing"):
