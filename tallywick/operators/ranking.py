@@ -65,8 +65,12 @@ def with_distribution(
 
 def top_k(rows: DataFrame, by: Sequence[str], order: Sequence[str | SortKey], k: int) -> DataFrame:
     """The first `k` distinct rows of each group with their `place`; `order` must end in an id."""
+    # Up to this k, Spark applies the limit in every map task, which tames hot groups by itself.
+    if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        numbered = order_groups(rows, by, order, drop_copies=True).with_measures(place=row_number())
+        best = numbered.to_frame().where(F.col("place") <= k)
+        return best.withColumn("place", F.col("place").cast("int"))
     ordering = Ordering.of(by, order)
-    # Spark applies the rank limit in every map task before the shuffle, which tames hot groups.
     # Copies share a rank and pass that limit, so masses of them are merged beforehand.
     if HotKeys.find(rows, ordering.names[-1:]):
         rows = rows.distinct()

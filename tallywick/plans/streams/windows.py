@@ -1,10 +1,11 @@
-"""Event-time windows over the event log, replayed in its order of arrival.
+"""Event-time windows over the event log. Each `start_*` job also runs on a live stream.
 
-Where late rows must count, the watermark delay is measured from the log: just long enough that no
-row is dropped, while the state of older windows is still released.
+Where late rows must count, a replay measures the watermark delay from the log: just long enough
+that no row is dropped, while the state of older windows is still released.
 """
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,46 +21,26 @@ from tallywick.streaming.replay import replay
 from tallywick.streaming.sinks import FileSink, UpdateLog
 from tallywick.streaming.windows import aggregate_sessions, aggregate_windows, window_bounds
 
+HOURLY_KEY = ("window_start", "event_type")
+MONITOR_KEY = ("window_start",)
+
 
 def stream_tumbling(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Hourly events and amounts per event type, kept current as the stream runs."""
-    events = _timed_events(spark, sf_dir, "event_type", "amount")
+    events = _event_columns(spark, sf_dir, "event_type", "amount")
     delay = lossless_delay(events, "event_time", "received_at")
-    measures = [F.count("*").alias("row_count"), money_sum_or_zero("amount").alias("amount")]
-    table = StoredTable(spark, scratch_folder(spark, "hourly"))
-    totals = UpdateLog(table, key=["window_start", "event_type"])
-
-    def job(stream: DataFrame) -> StreamingQuery:
-        return totals.start(
-            aggregate_windows(
-                stream, "event_time", measures, size="1 hour", by=["event_type"], delay=delay
-            )
-        )
-
-    replay(events, "received_at", job)
-    return totals.read()
+    target = StoredTable(spark, scratch_folder(spark, "hourly"))
+    replay(events, "received_at", partial(start_hourly_totals, target=target, delay=delay))
+    return UpdateLog(target, HOURLY_KEY).read()
 
 
 def stream_sliding(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Traffic, errors and mean response time in six-hour windows that start every two hours."""
-    events = _timed_events(spark, sf_dir, "event_type", "duration_ms")
+    events = _event_columns(spark, sf_dir, "event_type", "duration_ms")
     delay = lossless_delay(events, "event_time", "received_at")
-    measures = [
-        F.count("*").alias("row_count"),
-        F.count_if(F.col("event_type") == "error").alias("error_count"),
-        F.avg("duration_ms").alias("mean_ms"),
-    ]
-    totals = UpdateLog(StoredTable(spark, scratch_folder(spark, "monitor")), key=["window_start"])
-
-    def job(stream: DataFrame) -> StreamingQuery:
-        return totals.start(
-            aggregate_windows(
-                stream, "event_time", measures, size="6 hours", slide="2 hours", delay=delay
-            )
-        )
-
-    replay(events, "received_at", job)
-    return totals.read()
+    target = StoredTable(spark, scratch_folder(spark, "monitor"))
+    replay(events, "received_at", partial(start_monitor, target=target, delay=delay))
+    return UpdateLog(target, MONITOR_KEY).read()
 
 
 def stream_session(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -67,51 +48,70 @@ def stream_session(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Closed sessions are appended as the stream runs; those still open are read from its state.
     """
-    events = _timed_events(spark, sf_dir, "member_id", "amount")
+    events = _event_columns(spark, sf_dir, "member_id", "amount")
     delay = lossless_delay(events, "event_time", "received_at")
-    measures = [F.count("*").alias("row_count"), F.sum("amount").alias("amount")]
     sink = FileSink(spark, scratch_folder(spark, "sessions"))
-
-    def job(stream: DataFrame) -> StreamingQuery:
-        known = member_events(stream)
-        return sink.start(
-            aggregate_sessions(
-                known, "event_time", measures, by=["member_id"], gap="6 hours", delay=delay
-            )
-        )
-
-    replay(events, "received_at", job)
+    replay(events, "received_at", partial(start_sessions, sink=sink, delay=delay))
     still_open = sink.pending().select(
         "member_id",
         *window_bounds("session_window", "session"),
         F.col("count").alias("row_count"),
-        F.col("sum").alias("amount"),
+        F.zeroifnull("sum").cast(MONEY).alias("amount"),
     )
-    sessions = sink.read().unionByName(still_open)
-    return sessions.withColumn("amount", F.zeroifnull("amount").cast(MONEY))
+    return sink.read().unionByName(still_open)
 
 
 def stream_watermark(spark: SparkSession, sf_dir: str, *, wait_minutes: int = 10) -> DataFrame:
     """Final event counts per ten minutes, each emitted once after waiting for late events.
 
-    A row that arrives after its window was emitted is dropped, which keeps the state small. The
-    last windows, which are still waiting when the log ends, are read from the state.
+    The last windows, which are still waiting when the log ends, are read from the state.
     """
-    counts = [F.count("*").alias("row_count")]
-    delay = timedelta(minutes=wait_minutes)
     sink = FileSink(spark, scratch_folder(spark, "counts"))
-
-    def job(stream: DataFrame) -> StreamingQuery:
-        return sink.start(
-            aggregate_windows(stream, "event_time", counts, size="10 minutes", delay=delay)
-        )
-
-    replay(_timed_events(spark, sf_dir), "received_at", job)
+    job = partial(start_final_counts, sink=sink, delay=timedelta(minutes=wait_minutes))
+    replay(_event_columns(spark, sf_dir), "received_at", job)
     waiting = sink.pending().select(
         *window_bounds("window", "window"), F.col("count").alias("row_count")
     )
     return sink.read().unionByName(waiting)
 
 
-def _timed_events(spark: SparkSession, sf_dir: str, *columns: str) -> DataFrame:
+def start_hourly_totals(events: DataFrame, target: StoredTable, delay: timedelta) -> StreamingQuery:
+    """Keep hourly totals current in `target`, an `UpdateLog` with the `HOURLY_KEY`."""
+    measures = [F.count("*").alias("row_count"), money_sum_or_zero("amount").alias("amount")]
+    totals = aggregate_windows(
+        events, "event_time", measures, size="1 hour", by=["event_type"], delay=delay
+    )
+    return UpdateLog(target, HOURLY_KEY).start(totals)
+
+
+def start_monitor(events: DataFrame, target: StoredTable, delay: timedelta) -> StreamingQuery:
+    """Keep the six-hour figures current in `target`, an `UpdateLog` with the `MONITOR_KEY`."""
+    measures = [
+        F.count("*").alias("row_count"),
+        F.count_if(F.col("event_type") == "error").alias("error_count"),
+        F.avg("duration_ms").alias("mean_ms"),
+    ]
+    totals = aggregate_windows(
+        events, "event_time", measures, size="6 hours", slide="2 hours", delay=delay
+    )
+    return UpdateLog(target, MONITOR_KEY).start(totals)
+
+
+def start_sessions(events: DataFrame, sink: FileSink, delay: timedelta) -> StreamingQuery:
+    """Append each session once it has been closed for longer than `delay`."""
+    measures = [F.count("*").alias("row_count"), money_sum_or_zero("amount").alias("amount")]
+    sessions = aggregate_sessions(
+        member_events(events), "event_time", measures, by=["member_id"], gap="6 hours", delay=delay
+    )
+    return sink.start(sessions)
+
+
+def start_final_counts(events: DataFrame, sink: FileSink, delay: timedelta) -> StreamingQuery:
+    """Append each ten-minute count once, `delay` after its end. Rows that come later are lost."""
+    counts = [F.count("*").alias("row_count")]
+    totals = aggregate_windows(events, "event_time", counts, size="10 minutes", delay=delay)
+    return sink.start(totals)
+
+
+def _event_columns(spark: SparkSession, sf_dir: str, *columns: str) -> DataFrame:
     return read_table(spark, sf_dir, "activity_log").select("received_at", "event_time", *columns)

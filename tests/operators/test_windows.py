@@ -92,12 +92,13 @@ def test_distribution_when_ties_span_several_slices(rows):
 
 
 @pytest.mark.usefixtures("either_scale")
-def test_top_k_counts_copies_once(rows):
+@pytest.mark.parametrize("k", [3, 5000])
+def test_top_k_counts_copies_once(rows, k):
     flooded = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.pmod("id", F.lit(3)) + 1)))
     flood = rows.where("id = 300").withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(400))))
     place = F.row_number().over(Window.partitionBy("g").orderBy(F.desc("v"), "id"))
-    actual = top_k(flooded.union(flood).drop("copy"), ["g"], [descending("v"), "id"], 3)
-    assert bag(actual) == bag(rows.withColumn("place", place).where("place <= 3"))
+    actual = top_k(flooded.union(flood).drop("copy"), ["g"], [descending("v"), "id"], k)
+    assert bag(actual) == bag(rows.withColumn("place", place).where(F.col("place") <= k))
 
 
 def test_a_page_is_delivered_in_order(spark):
