@@ -13,17 +13,18 @@ from tallywick.sources.stored import Progress, StoredTable
 
 def append_unseen(
     table: StoredTable, rows: DataFrame, key: Sequence[str], progress: Progress | None = None
-) -> None:
-    """Append, once each, the rows whose `key` the table lacks. Rows of one key must be copies.
+) -> set[str]:
+    """Append, once each, the rows whose `key` the table lacks, and return the load's partitions.
 
-    A copy falls into the same partition as its original, so it is recognised however late it
-    comes, and only the keys of those partitions are read.
+    Rows of one key must be copies. A copy falls into the same partition as its original, so it is
+    recognised however late it comes, and only the keys of those partitions are read.
     """
+    partitions = table.partitions_of(rows)
     unseen = rows.distinct()
     if table.exists():
-        stored = table.read(table.partitions_of(rows))
-        unseen = unseen.join(stored, list(key), "left_anti").select(rows.columns)
+        unseen = unseen.join(table.read(partitions), list(key), "left_anti").select(rows.columns)
     table.append(unseen, progress)
+    return partitions
 
 
 def upsert(

@@ -47,7 +47,7 @@ class HotKeys:
             salt_count = (F.count("*") / stride).cast("int").alias(_SALT_COUNT)
             return sample.groupBy(*key).agg(salt_count).where(F.col(_SALT_COUNT) > 1)
 
-        hot = find_hot_groups(rows.select(*key), count_slices)
+        hot = find_hot_groups(rows.select(*key), key, count_slices)
         return None if hot is None else cls(key, hot)
 
     def scatter(self, rows: DataFrame, *by: Column | str) -> DataFrame:

@@ -6,9 +6,10 @@ data, which bounds everything that is collected or broadcast about them. Hot gro
 a sample. It only decides where rows are processed: every row still is, and no result changes.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallywick.sizing import parallelism
 
@@ -21,9 +22,9 @@ _SAMPLED_ROWS_PER_SLICE = 32
 
 
 def find_hot_groups(
-    rows: DataFrame, describe: Callable[[DataFrame, int], DataFrame]
+    rows: DataFrame, by: Sequence[str], describe: Callable[[DataFrame, int], DataFrame]
 ) -> DataFrame | None:
-    """What `describe(sample, stride)` says about the hot groups, or `None` if it says nothing.
+    """What `describe(sample, stride)` says about the hot groups, or `None` if there is none.
 
     `stride` rows of the sample stand for one slice of `rows`. The description is computed once and
     then fixed, so that every later use of it sees the same rows.
@@ -34,11 +35,14 @@ def find_hot_groups(
     # Sampling as if slices were smallest, and thinning that out, reads the input only once.
     sample = rows.sample(stride / min_slice_rows, seed=0).persist()
     try:
-        sampled = sample.count()
-        if sampled < 2 * stride:
+        sizes = sample.groupBy(*by).agg(F.count("*").alias("_rows"))
+        sampled, largest = sizes.agg(F.sum("_rows"), F.max("_rows")).first()
+        if not sampled:
             return None
-        wanted = stride * _SLICES_PER_TASK * parallelism(spark)
-        description = describe(sample.sample(min(1.0, wanted / sampled), seed=1), stride)
+        kept_share = min(1.0, stride * _SLICES_PER_TASK * parallelism(spark) / sampled)
+        if largest * kept_share < 2 * stride:
+            return None
+        description = describe(sample.sample(kept_share, seed=1), stride)
         fixed = description.toArrow()
     finally:
         sample.unpersist()

@@ -100,7 +100,7 @@ class Cuts:
     def find(cls, rows: DataFrame, ordering: Ordering, min_rows: int = 1) -> Self:
         """Choose cuts that leave at least `min_rows` different positions in every slice."""
         positions = rows.select(*ordering.by, *ordering.names)
-        hot = find_hot_groups(positions, partial(_choose_cuts, ordering, min_rows))
+        hot = find_hot_groups(positions, ordering.by, partial(_choose_cuts, ordering, min_rows))
         if hot is None:
             return cls(ordering)
         cut_counts, hot_copies = zip(*hot.select(LAST_SLICE, "_hot_copies").collect())

@@ -62,9 +62,9 @@ class DailyActivity:
             .select("event_date", "event_id", "event_type", "member_id", "amount")
         )
         append_unseen(self.quarantine, untimed, ["event_id"])
-        append_unseen(self.events, timed, ["event_id"])
-        touched_days = (
-            self.events.read(self.events.partitions_of(timed))
+        touched_days = append_unseen(self.events, timed, ["event_id"])
+        recomputed = (
+            self.events.read(touched_days)
             .groupBy("event_date", "event_type")
             .agg(
                 F.count("*").alias("event_count"),
@@ -72,7 +72,7 @@ class DailyActivity:
                 money_sum_or_zero("amount").alias("amount"),
             )
         )
-        self.summary.replace_partitions(touched_days, {"loads": [*finished, name]})
+        self.summary.replace_partitions(recomputed, {"loads": [*finished, name]})
 
 
 def loads_by_arrival(events: DataFrame, cuts: Sequence[date]) -> Iterator[tuple[str, DataFrame]]:
