@@ -91,11 +91,13 @@ def _revenue_changes(subscriptions: DataFrame) -> DataFrame:
     Subscriptions are never expanded into all the months that they last.
     """
     starts, ends, fee = month_start("starts_on"), month_start("ends_on"), F.col("monthly_fee")
-    steps = F.stack(F.lit(2), starts, fee, ends, -fee).alias("month_start", "change")
+    earns = (fee > 0) & (ends.isNull() | (ends > starts))
+    # One that never earns stays as a change of 0, since its start still extends the report.
+    rise = F.when(earns, fee).otherwise(0)
+    steps = F.stack(F.lit(2), starts, rise, F.when(earns, ends), -rise)
     revenue = F.sum("change").over(Window.partitionBy("account_id").orderBy("month_start"))
     return (
-        subscriptions.where((fee > 0) & (ends.isNull() | (ends > starts)))
-        .select("account_id", steps)
+        subscriptions.select("account_id", steps.alias("month_start", "change"))
         .where(F.col("month_start").isNotNull())
         .groupBy("account_id", "month_start")
         .agg(F.sum("change").alias("change"))

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ _STATE_SETTINGS = {
     # Merging sessions before the shuffle keeps a hot key's events away from its one task.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+# A stream copies the session's settings as it starts, so two must not start at the same time.
+_STARTING = Lock()
 
 BatchWriter = Callable[[StoredTable, DataFrame, Progress], None]
 
@@ -103,7 +106,7 @@ class UpdateLog:
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, path: str) -> StreamingQuery:
-    with session_settings(spark, _STATE_SETTINGS):
+    with _STARTING, session_settings(spark, _STATE_SETTINGS):
         return writer.option("checkpointLocation", f"{path}/checkpoint").start()
 
 

@@ -1,6 +1,6 @@
 """The jobs' options and plans, and cases that the reference SQL cannot state."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.errors import PySparkException
@@ -51,6 +51,16 @@ def test_membership_follows_three_valued_logic(spark, tmp_path, urgent_accounts)
     assert_matches_sql(job(spark, tables), reference_sql(job), tables)
 
 
+def test_months_are_reported_even_if_no_subscription_earns(spark, tmp_path):
+    unpriced = [
+        {"subscription_id": month, "account_id": 1, "starts_on": date(2025, month, 9)}
+        for month in (1, 3)
+    ]
+    tables = write_tables(tmp_path, {"subscriptions": unpriced})
+    report = JOBS["recurring_revenue_movements"](spark, tables)
+    assert sorted(report.collect()) == [(date(2025, month, 1), *[0] * 7) for month in (1, 2, 3)]
+
+
 def test_case_follows_the_full_unicode_rules(spark, tmp_path):
     # A made-up name and address.
     member = {"member_id": 1, "full_name": "ﬁß ΟΔΌΣ", "email": "İΣ", "signed_up_at": SOME_TIME}
