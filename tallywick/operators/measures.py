@@ -18,6 +18,7 @@ class Measure:
     `within` is its value over the rows of one slice. `summary` aggregates a slice to one value,
     and may use `POSITION`, which rises along the slice. `across` reduces the summaries to what
     the other slices contribute to this one. `merge` combines that with the value from `within`.
+    An optional `finish` unwraps the result.
     """
 
     within: Callable[[Ordering], Column]
