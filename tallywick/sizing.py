@@ -22,12 +22,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
-def use_all_cores(rows: DataFrame, *by: str) -> DataFrame:
+def use_all_cores(
+    rows: DataFrame, *by: str, bytes_per_core: int = _BYTES_TO_OCCUPY_A_CORE
+) -> DataFrame:
     """Spread a small input over the cores, by the columns `by` if given, before costly work.
 
     Spark sizes tasks by bytes, and cannot split a row group. A larger input is parallel as it is,
     and is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = estimated_bytes(rows) < cores * _BYTES_TO_OCCUPY_A_CORE
+    is_small = estimated_bytes(rows) < cores * bytes_per_core
     return rows.repartition(cores, *by) if is_small else rows

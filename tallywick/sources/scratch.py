@@ -4,16 +4,21 @@ Intermediate results kept here outlive any executor. Every folder gets a new ran
 these folders are the only ones that the library ever removes.
 """
 
+import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tallywick.session import session_settings
 from tallywick.sources.folders import hadoop_path
 
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make an empty shared folder that lasts until the Spark application ends."""
@@ -36,20 +41,24 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
 
 
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
-    """Compute `rows` once into a scratch table, or into an empty `folder`, and return the table.
+    """Compute `rows` once into a scratch table, inside `folder` if given, and return the table.
 
-    This cuts lineage like `checkpoint()`. It also gives the optimizer the true size of the result
-    and lets later steps read only the columns they need.
+    This cuts lineage like `checkpoint()`. It also gives the optimizer the true size of the result,
+    lets later steps read only the columns they need, and frees the shuffle files behind `rows`.
     """
-    path = f"{folder or scratch_folder(rows.sparkSession, 'step')}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    path = f"{folder or scratch_folder(spark, 'step')}/{uuid4().hex}"
+    with session_settings(spark, _FREE_SHUFFLE_FILES):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
+def materialize_counting(
+    rows: DataFrame, condition: Column, folder: str | None = None
+) -> tuple[DataFrame, int]:
     """`materialize`, and count in the same pass the rows that meet `condition`."""
     observation = Observation()
-    table = materialize(rows.observe(observation, F.count_if(condition).alias("matches")))
+    table = materialize(rows.observe(observation, F.count_if(condition).alias("matches")), folder)
     return table, observation.get["matches"]
 
 
@@ -58,7 +67,11 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallywick-"))
-    return context.getCheckpointDir()
+    return _single_machine_root()
+
+
+@cache
+def _single_machine_root() -> str:
+    return tempfile.mkdtemp(prefix="tallywick-")
