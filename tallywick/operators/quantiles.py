@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywick.operators.measures import group_sum, running_sum
-from tallywick.operators.slicing import LAST_SLICE
-from tallywick.operators.windows import OrderedGroups, order_groups
+from tallywick.operators.windows import order_groups
 
 
 def exact_quantiles(
@@ -19,45 +18,25 @@ def exact_quantiles(
     """
 
     def value_at(index: Column) -> Column:
-        return F.min(F.when(F.col("_through") > index, F.col(value))).cast("double")
+        return F.min(F.when(F.col("weight_through") > index, F.col(value))).cast("double")
 
     def quantile(share: float) -> Column:
-        index = share * (F.col("_total") - 1)
+        index = share * (F.col("total_weight") - 1)
         below, above = value_at(F.floor(index)), value_at(F.ceil(index))
         return below + (above - below) * F.max(index % 1)
 
     return (
-        _accumulate(histogram, by, value, count)
-        .to_frame()
+        with_cumulative_weights(histogram, by, value, count)
         .groupBy(*by)
         .agg(*(quantile(share).alias(name) for name, share in quantiles.items()))
     )
 
 
-def condense_around_median(
+def with_cumulative_weights(
     histogram: DataFrame, by: Sequence[str], value: str, weight: str
 ) -> DataFrame:
-    """Shrink the histograms of hot groups without changing their weighted median or their sums.
-
-    The rows below the median are added up to one row, and so are those above it. Every column but
-    `by` and `value` must be additive. Groups that fit one task stay as they are.
-    """
-    groups = _accumulate(histogram, by, value, weight)
-    if not groups.is_sliced:
-        return histogram
-    through, total = F.col("_through"), F.col("_total")
-    before = through - F.col(weight)
-    side = F.when(2 * through < total, "below").when(2 * before >= total, "above")
-    additive = [name for name in histogram.columns if name not in (*by, value)]
-    return (
-        groups.rows.withColumn("_side", F.when(F.col(LAST_SLICE).isNotNull(), side))
-        .groupBy(*by, "_side", F.when(F.col("_side").isNull(), F.col(value)))
-        .agg(F.min(value).alias(value), *(F.sum(name).alias(name) for name in additive))
-        .select(histogram.columns)
-    )
-
-
-def _accumulate(histogram: DataFrame, by: Sequence[str], value: str, weight: str) -> OrderedGroups:
-    return order_groups(histogram, by, [value]).with_measures(
-        _through=running_sum(F.col(weight)), _total=group_sum(F.col(weight))
+    """Add the group's `weight_through` this `value`, and its `total_weight`."""
+    groups = order_groups(histogram, by, [value]).with_measures(
+        weight_through=running_sum(F.col(weight)), total_weight=group_sum(F.col(weight))
     )
+    return groups.to_frame()

@@ -1,7 +1,12 @@
 """Running a caller's own Python functions, always on Arrow batches."""
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import batched
+from dataclasses import dataclass
+from functools import reduce
+from itertools import batched, groupby
+from operator import itemgetter
+from typing import Any
 
 import pandas as pd
 import pyarrow as pa
@@ -10,11 +15,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallywick.sizing import use_all_cores
-
 _ROWS_PER_BATCH = 10_000
 
 
+@dataclass(frozen=True)
+class Aggregate:
+    """A function of a whole group that can be computed from its parts.
+
+    `partial` turns some of a group's rows into a state, which must be picklable. `merge` combines
+    two states, in any order. `finish` turns the state of all rows into the values of DDL `schema`.
+    """
+
+    partial: Callable[[pa.Table], Any]
+    merge: Callable[[Any, Any], Any]
+    finish: Callable[[Any], tuple]
+    schema: str
+
+
 def register_scalar(
     spark: SparkSession, name: str, function: Callable[..., pd.Series], result_type: str
 ) -> Callable[..., Column]:
@@ -22,22 +39,33 @@ def register_scalar(
     return spark.udf.register(name, F.pandas_udf(function, result_type))
 
 
-def aggregate_groups(
-    rows: DataFrame, by: Sequence[str], function: Callable[[pa.Table], tuple], schema: str
-) -> DataFrame:
-    """One row per group: `by`, and the values of DDL `schema` that `function` gives for its rows.
+def aggregate_groups(rows: DataFrame, by: Sequence[str], aggregate: Aggregate) -> DataFrame:
+    """One row per group: `by`, and the values that `aggregate` gives for all its rows.
 
-    `function` gets a whole group as an Arrow table, so the caller must first bound the size of
-    groups, for example with `tallywick.operators.quantiles.condense_around_median`.
+    Rows are aggregated in the task that reads them, and only states are shuffled. So no task holds
+    a whole group, and groups of every size are treated alike.
     """
-    result = StructType([*rows.select(*by).schema, *StructType.fromDDL(schema)])
-    arrow_schema = to_arrow_schema(result)
+    keys = list(rows.select(*by).schema)
+    with_state = StructType([*keys, *StructType.fromDDL("_state BINARY")])
+    result = StructType([*keys, *StructType.fromDDL(aggregate.schema)])
+
+    def fold(batches: Iterator[pa.RecordBatch], state_of: Callable) -> Iterator[tuple]:
+        for key, parts in groupby(_parts_of_groups(batches, by), itemgetter(0)):
+            yield key, reduce(aggregate.merge, (state_of(part) for _, part in parts))
 
-    def summarize(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
-        values = (*(part.as_py() for part in key), *function(group))
-        return pa.table([[value] for value in values], schema=arrow_schema)
+    def merge_states(part: pa.Table) -> Any:
+        return reduce(aggregate.merge, map(pickle.loads, part["_state"].to_pylist()))
 
-    return use_all_cores(rows, *by).groupBy(*by).applyInArrow(summarize, result)
+    def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        states = fold(batches, aggregate.partial)
+        return _as_batches(((*key, pickle.dumps(state)) for key, state in states), with_state)
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        states = fold(batches, merge_states)
+        return _as_batches(((*key, *aggregate.finish(state)) for key, state in states), result)
+
+    partial_states = rows.sortWithinPartitions(*by).mapInArrow(start, with_state)
+    return partial_states.repartition(*by).sortWithinPartitions(*by).mapInArrow(finish, result)
 
 
 def expand_rows(
@@ -48,16 +76,33 @@ def expand_rows(
     Output leaves in batches of fixed size, so one input row may yield any number of rows.
     """
     result = StructType.fromDDL(schema)
-    arrow_schema = to_arrow_schema(result)
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         produced = (
-            row
-            for batch in batches
-            for values in zip(*(column.to_pylist() for column in batch.columns))
-            for row in function(*values)
+            row for batch in batches for values in _as_tuples(batch) for row in function(*values)
         )
-        for chunk in batched(produced, _ROWS_PER_BATCH):
-            yield pa.record_batch([list(column) for column in zip(*chunk)], schema=arrow_schema)
+        return _as_batches(produced, result)
 
     return rows.mapInArrow(expand, result)
+
+
+def _parts_of_groups(
+    batches: Iterator[pa.RecordBatch], by: Sequence[str]
+) -> Iterator[tuple[tuple, pa.Table]]:
+    """Cut batches that are sorted by `by` wherever its values change."""
+    for batch in batches:
+        table = pa.table(batch)
+        numbered = table.select(by).append_column("_row", pa.arange(0, table.num_rows))
+        extents = numbered.group_by(by, use_threads=False).aggregate([("_row", "min_max")])
+        for *key, extent in sorted(_as_tuples(extents), key=lambda row: row[-1]["min"]):
+            yield tuple(key), table[extent["min"] : extent["max"] + 1]
+
+
+def _as_tuples(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple]:
+    return zip(*(column.to_pylist() for column in rows.columns))
+
+
+def _as_batches(rows: Iterable[tuple], schema: StructType) -> Iterator[pa.RecordBatch]:
+    arrow_schema = to_arrow_schema(schema)
+    for chunk in batched(rows, _ROWS_PER_BATCH):
+        yield pa.record_batch([list(column) for column in zip(*chunk)], schema=arrow_schema)

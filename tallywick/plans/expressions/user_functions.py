@@ -4,7 +4,6 @@ import unicodedata
 from collections.abc import Iterator
 from decimal import Decimal
 
-import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,11 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywick.operators.joins import lookup
-from tallywick.operators.quantiles import condense_around_median
-from tallywick.operators.user_functions import aggregate_groups, expand_rows, register_scalar
+from tallywick.operators.quantiles import with_cumulative_weights
+from tallywick.operators.user_functions import (
+    Aggregate,
+    aggregate_groups,
+    expand_rows,
+    register_scalar,
+)
 from tallywick.sources.scratch import materialize
 from tallywick.sources.tables import read_table
 
+# Units, turnover and the least price that covers half the units of the whole group.
+_PriceSummary = tuple[int, Decimal, Decimal]
+
 
 def udf_scalar(spark: SparkSession, sf_dir: str) -> DataFrame:
     """An accent-free, lower-case search key for each member's name.
@@ -31,8 +38,8 @@ def udf_scalar(spark: SparkSession, sf_dir: str) -> DataFrame:
 def udf_aggregate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Mean and median unit price, weighted by quantity, per product and currency.
 
-    Spark first reduces the lines to one row per price, and hot products further still, so that
-    the Python function never gets more than a task can hold.
+    A median cannot be merged from parts as it stands. So Spark first gives every price the units
+    sold at or below it, after which any part of a group knows whether it holds the median.
     """
     key = ["product_id", "currency"]
     sold = (
@@ -48,12 +55,14 @@ def udf_aggregate(spark: SparkSession, sf_dir: str) -> DataFrame:
         .agg(F.sum("quantity").alias("units"))
         .withColumn("turnover", F.col("units") * F.col("unit_price"))
     )
-    return aggregate_groups(
-        condense_around_median(prices, key, "unit_price", "units"),
-        key,
-        weighted_prices,
-        "units BIGINT, weighted_mean DOUBLE, weighted_median DECIMAL(10,2)",
+    weighted_prices = Aggregate(
+        partial=_summarize_prices,
+        merge=_merge_prices,
+        finish=_finish_prices,
+        schema="units BIGINT, weighted_mean DOUBLE, weighted_median DECIMAL(10,2)",
     )
+    ranked = with_cumulative_weights(prices, key, "unit_price", "units")
+    return aggregate_groups(ranked, key, weighted_prices)
 
 
 def udf_table(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -76,16 +85,24 @@ def search_key(texts: pd.Series) -> pd.Series:
     return texts.map(fold, na_action="ignore")
 
 
-def weighted_prices(prices: pa.Table) -> tuple[int, float, Decimal]:
-    """Units, mean price and the least price that covers half the units, from a price histogram."""
-    prices = prices.sort_by("unit_price")
-    cumulative = np.cumsum(prices["units"].to_numpy())
-    units = int(cumulative[-1])
-    median = prices["unit_price"][int(np.searchsorted(2 * cumulative, units))]
-    return units, float(pc.sum(prices["turnover"]).as_py() / units), median.as_py()
-
-
 def numbered_lines(ticket_id: int, body: str) -> Iterator[tuple[int, int, str, int]]:
     for number, piece in enumerate(body.split("\n"), start=1):
         if line := piece.removesuffix("\r"):
             yield ticket_id, number, line, len(line)
+
+
+def _summarize_prices(prices: pa.Table) -> _PriceSummary:
+    covers_half = pc.greater_equal(pc.multiply(prices["weight_through"], 2), prices["total_weight"])
+    least = pc.min(prices["unit_price"].filter(covers_half))
+    median = least.as_py() if least.is_valid else Decimal("Infinity")
+    return pc.sum(prices["units"]).as_py(), pc.sum(prices["turnover"]).as_py(), median
+
+
+def _merge_prices(one: _PriceSummary, other: _PriceSummary) -> _PriceSummary:
+    units, turnovers, medians = zip(one, other)
+    return sum(units), sum(turnovers), min(medians)
+
+
+def _finish_prices(summary: _PriceSummary) -> tuple[int, float, Decimal]:
+    units, turnover, median = summary
+    return units, float(turnover / units), median

@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallywick.operators.baskets import frequent_pairs
-from tallywick.operators.quantiles import condense_around_median, exact_quantiles
+from tallywick.operators.quantiles import exact_quantiles
 from tallywick.operators.sets import repeat_rows
 from tallywick.operators.sketches import frequent_values
-from tallywick.operators.user_functions import aggregate_groups, expand_rows
+from tallywick.operators.user_functions import Aggregate, aggregate_groups, expand_rows
 from tests.comparison import bag
 
 
@@ -57,13 +57,18 @@ def test_exact_quantiles_equal_numpy(spark):
     assert list(found) == pytest.approx(np.quantile(values, list(shares.values())))
 
 
-@pytest.mark.usefixtures("at_scale")
-def test_a_user_aggregate_sees_three_rows_of_a_condensed_hot_group(spark):
-    histogram = spark.range(1, 201).selectExpr("'hot' AS g", "id AS price", "1L AS units")
-    condensed = condense_around_median(histogram, ["g"], "price", "units")
-    assert bag(condensed) == Counter([("hot", 1, 99), ("hot", 100, 1), ("hot", 101, 100)])
-    sizes = aggregate_groups(condensed, ["g"], lambda group: (group.num_rows,), "seen INT")
-    assert sizes.collect() == [("hot", 3)]
+def test_a_user_aggregate_sees_every_row_of_a_hot_group_but_never_all_at_once(spark):
+    def summarize(part):
+        return part.num_rows, part.num_rows, max(part["id"].to_pylist())
+
+    def merge(one, other):
+        return one[0] + other[0], max(one[1], other[1]), max(one[2], other[2])
+
+    group = F.when(F.col("id") % 10_000 > 0, "hot")
+    rows = spark.range(40_000, numPartitions=2).withColumn("g", group)
+    aggregate = Aggregate(summarize, merge, tuple, "seen INT, most_at_once INT, greatest BIGINT")
+    found = {row.g: row[1:] for row in aggregate_groups(rows, ["g"], aggregate).collect()}
+    assert found == {"hot": (39_996, 10_000, 39_999), None: (4, 2, 30_000)}
 
 
 def test_one_row_may_expand_into_many_batches(spark):
