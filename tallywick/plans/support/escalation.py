@@ -24,9 +24,6 @@ from tallywick.sources.scratch import scratch_folder
 from tallywick.sources.stored import publish
 from tallywick.sources.tables import read_table
 
-# Few labels support few indicators, so the feature vector grows with them between these sizes.
-_MIN_HASH_BITS, _MAX_HASH_BITS = 13, 20
-_MAX_ITERATIONS = 30
 _TOLERANCE = 1e-4
 _EXAMPLES_PER_TASK = 10_000
 # The priority's indicator has this value instead of 1, which shrinks its penalty by that factor.
@@ -41,30 +38,44 @@ def ticket_escalation_model(
     sf_dir: str,
     *,
     cutoff: date = date(2025, 10, 1),
+    num_features: int = 2**14,
+    max_iterations: int = 500,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Learn escalation from the reviewed tickets before `cutoff`, and score all later tickets.
 
-    Saves the model under `escalation_models` and scores with the saved one. Writes the tables
-    `escalation_scores`, which is returned, and `escalation_quality`, which names the model and
-    gives its area under the ROC curve on the later tickets that have a label.
+    Indicators are hashed into `num_features` weights, and the fit runs until it has converged or
+    used `max_iterations`. The model is saved under `escalation_models`, and the saved one scores.
+    Writes the tables `escalation_scores`, which is returned, and `escalation_quality`, which names
+    the model, says whether it `converged`, and gives its area under the ROC curve on the later
+    tickets that have a label.
     """
     output_dir = output_dir or scratch_folder(spark, "escalation")
     tickets = read_table(spark, sf_dir, "tickets")
     is_earlier = F.col("opened_at") < start_of(cutoff)
 
     model_path = f"{output_dir}/escalation_models/{uuid4().hex}"
-    train_model(tickets.where(is_earlier & F.col("escalated").isNotNull())).save(model_path)
+    reviewed = tickets.where(is_earlier & F.col("escalated").isNotNull())
+    fitted = train_model(reviewed, num_features, max_iterations)
+    iterations = fitted.summary.totalIterations
+    fitted.save(model_path)
     model = LogisticRegressionModel.load(model_path)
 
     scored = score_tickets(model, tickets.where(~is_earlier))
     scores = publish(scored, f"{output_dir}/escalation_scores")
-    quality = evaluate_scores(scores).withColumn("model_path", F.lit(model_path))
+    quality = evaluate_scores(scores).select(
+        "*",
+        F.lit(model_path).alias("model_path"),
+        F.lit(iterations).alias("iterations"),
+        F.lit(iterations < max_iterations).alias("converged"),
+    )
     publish(quality, f"{output_dir}/escalation_quality")
     return scores
 
 
-def train_model(reviewed: DataFrame) -> LogisticRegressionModel:
+def train_model(
+    reviewed: DataFrame, num_features: int, max_iterations: int
+) -> LogisticRegressionModel:
     """Fit the model to tickets with a non-null `escalated`."""
     label = F.col("escalated").cast("int").alias("label")
     examples = use_all_cores(reviewed).select(_terms(), label)
@@ -73,17 +84,16 @@ def train_model(reviewed: DataFrame) -> LogisticRegressionModel:
     blank = F.array().cast("array<string>")
     prior = reviewed.sparkSession.range(2, numPartitions=1).select(blank, "id")
     label_count = reviewed.count() + 2
-    bits = min(max(label_count.bit_length(), _MIN_HASH_BITS), _MAX_HASH_BITS)
     regression = LogisticRegression(
         regParam=_PENALTY_SCALE / math.sqrt(label_count),
         elasticNetParam=1.0,
         standardization=False,
-        maxIter=_MAX_ITERATIONS,
+        maxIter=max_iterations,
         tol=_TOLERANCE,
     )
     # The fit makes dozens of passes, each of which should have tasks worth scheduling.
     tasks = min(math.ceil(label_count / _EXAMPLES_PER_TASK), parallelism(reviewed.sparkSession))
-    return regression.fit(_with_features(examples.union(prior), 2**bits).repartition(tasks))
+    return regression.fit(_with_features(examples.union(prior), num_features).repartition(tasks))
 
 
 def score_tickets(model: LogisticRegressionModel, tickets: DataFrame) -> DataFrame:

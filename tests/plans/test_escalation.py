@@ -29,6 +29,13 @@ def test_held_out_scores_beat_the_priority_and_are_calibrated(spark, tmp_path):
     assert abs(mean(row.score - row.escalated for row in rows)) < 0.06
     reported = StoredTable(spark, f"{tmp_path}/escalation_quality").read().first()
     assert reported.roc_auc == pytest.approx(auc)
+    assert reported.converged
+
+
+def test_a_fit_that_is_cut_short_says_so(spark, sample_tables, tmp_path):
+    ticket_escalation_model(spark, sample_tables, max_iterations=2, output_dir=str(tmp_path))
+    reported = StoredTable(spark, f"{tmp_path}/escalation_quality").read().first()
+    assert (reported.iterations, reported.converged) == (2, False)
 
 
 def test_odd_tickets_get_scores_that_their_own_labels_do_not_affect(spark, tmp_path):
