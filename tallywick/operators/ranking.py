@@ -18,6 +18,8 @@ from tallywick.operators.measures import (
 from tallywick.operators.slicing import Ordering, SortKey
 from tallywick.operators.windows import order_groups
 
+_MAX_ROWS_MERGED_IN_ONE_TASK = 10_000
+
 
 def with_ranks(
     rows: DataFrame, by: Sequence[str], value: str | SortKey, tiebreak: str
@@ -64,13 +66,23 @@ def with_distribution(
 
 
 def top_k(rows: DataFrame, by: Sequence[str], order: Sequence[str | SortKey], k: int) -> DataFrame:
-    """The first `k` distinct rows of each group with their `place`; `order` must end in an id."""
+    """The distinct rows in the first `k` places of each group, with their `place`.
+
+    Different rows that tie in `order` share a place and all stay, so end it with an id.
+    """
+    ordering = Ordering.of(by, order)
     # Up to this k, Spark applies the limit in every map task, which tames hot groups by itself.
     if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        numbered = order_groups(rows, by, order, drop_copies=True).with_measures(place=row_number())
-        best = numbered.to_frame().where(F.col("place") <= k)
-        return best.withColumn("place", F.col("place").cast("int"))
-    ordering = Ordering.of(by, order)
+        position = F.struct(*ordering.names)
+        starts_tie = ~position.eqNullSafe(F.col("_previous"))
+        return (
+            order_groups(rows.distinct(), by, order, distributed_like=rows)
+            .with_measures(_previous=previous_value(position))
+            .with_measures(place=running_sum(starts_tie.cast("int")))
+            .to_frame()
+            .where(F.col("place") <= k)
+            .select(*rows.columns, F.col("place").cast("int"))
+        )
     # Copies share a rank and pass that limit, so masses of them are merged beforehand.
     if HotKeys.find(rows, ordering.names[-1:]):
         rows = rows.distinct()
@@ -78,16 +90,21 @@ def top_k(rows: DataFrame, by: Sequence[str], order: Sequence[str | SortKey], k:
     return ranked.where(F.col("place") <= k).distinct()
 
 
-def page(rows: DataFrame, order: Sequence[Column], offset: int, limit: int) -> DataFrame:
+def page(rows: DataFrame, order: Sequence[str | SortKey], offset: int, limit: int) -> DataFrame:
     """One page of the sorted rows, in order, with each row's `sort_position` counted from 1.
 
-    No task keeps more than `offset + limit` rows, and the table is never sorted as a whole.
+    Near the top, each task keeps its first `offset + limit` rows and the table is never sorted as
+    a whole. For a deeper page that would be too many for one task, and all rows are numbered.
     """
+    ordering = Ordering.of([], order)
+    if offset + limit > _MAX_ROWS_MERGED_IN_ONE_TASK:
+        numbered = order_groups(rows, [], order).with_measures(_place=row_number()).to_frame()
+    else:
+        top = rows.orderBy(*ordering.sort_columns()).limit(offset + limit)
+        numbered = top.withColumn("_place", F.row_number().over(ordering.forward))
     return (
-        rows.orderBy(*order)
-        .limit(offset + limit)
-        .select(F.row_number().over(Window.orderBy(*order)).alias("sort_position"), "*")
-        .where(F.col("sort_position") > offset)
+        numbered.where(F.col("_place").between(offset + 1, offset + limit))
+        .select(F.col("_place").cast("int").alias("sort_position"), *rows.columns)
         .orderBy("sort_position")
     )
 

@@ -76,9 +76,11 @@ class Ordering:
             verdict = F.when(own.eqNullSafe(other), verdict).otherwise(is_past)
         return position.isNotNull() & verdict
 
+    def sort_columns(self, reverse: bool = False) -> list[Column]:
+        return [(F.asc if key.descending == reverse else F.desc)(key.name) for key in self.keys]
+
     def _window(self, reverse: bool) -> WindowSpec:
-        order = [(F.asc if key.descending == reverse else F.desc)(key.name) for key in self.keys]
-        return Window.partitionBy(*self.by).orderBy(*order)
+        return Window.partitionBy(*self.by).orderBy(*self.sort_columns(reverse))
 
 
 @dataclass(frozen=True)

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywick.operators.asof import asof_join
+from tallywick.operators.joins import lookup
 from tallywick.operators.measures import running_max, running_sum
 from tallywick.operators.search import count_leading
 from tallywick.operators.windows import order_groups
-from tallywick.sources.scratch import materialize_counting
+from tallywick.sources.scratch import materialize, materialize_counting
 
 MAX_BROADCAST_ITEMS = 100_000
 
@@ -20,12 +21,12 @@ def count_at_most(
     value: str,
     max_broadcast_items: int = MAX_BROADCAST_ITEMS,
 ) -> DataFrame:
-    """For each of the distinct `rows` and each `group`, sum up the items with `value <= limit`.
+    """For each of `rows`, repeats too, and each `group`, sum up the items with `value <= limit`.
 
     Adds `group`, `item_count` and `greatest_value`; a null never qualifies. This is the result of
     an aggregated cross join, but a row never meets the single items. Up to `max_broadcast_items`
     are sent to every task as sorted lists and searched there. Beyond that nothing is broadcast,
-    and rows find their place among the values through an as-of join.
+    and each distinct limit finds its place among the values through an as-of join.
     """
     item_count = items.count()
     if item_count <= max_broadcast_items:
@@ -67,6 +68,7 @@ def _join_steps(rows: DataFrame, limit: str, items: DataFrame, group: str, value
         is_floor,
     )
     group_numbers = F.sequence(F.lit(1), F.lit(group_count)) if group_count else F.array()
-    probes = rows.withColumn("_group_no", F.explode(group_numbers.cast("array<bigint>")))
-    order = [limit, *(name for name in rows.columns if name != limit)]
-    return asof_join(probes, steps, ["_group_no"], order, ["greatest_value"])
+    limits = rows.select(limit).distinct()
+    probes = limits.withColumn("_group_no", F.explode(group_numbers.cast("array<bigint>")))
+    per_limit = asof_join(probes, steps, ["_group_no"], [limit], ["greatest_value"])
+    return lookup(rows, materialize(per_limit), [limit], "inner", null_safe=True)

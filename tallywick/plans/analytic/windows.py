@@ -104,7 +104,7 @@ def sort_limit(spark: SparkSession, sf_dir: str, *, offset: int = 10, limit: int
         .select("event_id", "account_id", "amount")
         .distinct()
     )
-    return page(purchases, [F.desc_nulls_last("amount"), F.asc("event_id")], offset, limit)
+    return page(purchases, [descending("amount"), "event_id"], offset, limit)
 
 
 def top_k_per_group(spark: SparkSession, sf_dir: str, *, k: int = 3) -> DataFrame:

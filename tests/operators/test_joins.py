@@ -94,5 +94,7 @@ def test_count_at_most_equals_an_aggregated_cross_join(spark, max_broadcast_item
     items = spark.createDataFrame([*priced, ("unpriced", None)], "kind STRING, price INT")
     affordable = F.when(F.col("price") <= F.col("budget"), F.col("price"))
     pairs = rows.crossJoin(items).groupBy("id", "budget", "kind")
-    actual = count_at_most(rows, "budget", items, "kind", "price", max_broadcast_items)
-    assert bag(actual) == bag(pairs.agg(F.count(affordable), F.max(affordable)))
+    expected = pairs.agg(F.count(affordable), F.max(affordable))
+    repeated = rows.union(rows.where("id < 5"))
+    actual = count_at_most(repeated, "budget", items, "kind", "price", max_broadcast_items)
+    assert bag(actual) == bag(expected) + bag(expected.where("id < 5"))

@@ -101,10 +101,17 @@ def test_top_k_counts_copies_once(rows, k):
     assert bag(actual) == bag(rows.withColumn("place", place).where(F.col("place") <= k))
 
 
-def test_a_page_is_delivered_in_order(spark):
-    numbers = spark.range(25, numPartitions=4)
-    last_page = page(numbers, [F.desc("id")], offset=20, limit=10).collect()
-    assert last_page == [(21, 4), (22, 3), (23, 2), (24, 1), (25, 0)]
+@pytest.mark.parametrize("k", [1000, 1001])
+def test_top_k_keeps_different_rows_that_tie(spark, k):
+    tied = spark.sql("VALUES (1, 'a'), (1, 'b'), (1, 'b'), (2, 'c') AS t(score, name)")
+    assert sorted(top_k(tied, [], ["score"], k).collect()) == [(1, "a", 1), (1, "b", 1), (2, "c", 2)]
+
+
+@pytest.mark.parametrize("offset", [20, 50_000])
+def test_a_page_is_delivered_in_order(spark, offset):
+    numbers = spark.range(offset + 5, numPartitions=4)
+    last_page = page(numbers, [descending("id")], offset, limit=10).collect()
+    assert last_page == [(offset + place, 5 - place) for place in range(1, 6)]
 
 
 def test_a_group_with_a_third_of_the_rows_is_cut_into_small_slices(spark):
