@@ -54,34 +54,43 @@ def subscription_survival(
 ) -> DataFrame:
     """The share of subscriptions that outlast each period of their life, per product category.
 
-    This is the Kaplan-Meier estimate: a subscription still running on the day `as_of` counts as
-    `at_risk` for as long as it was seen, but never as `ended`. Periods count from 0, and only
-    those in which a subscription ended appear. Subscriptions that cover no day are left out.
+    This is the Kaplan-Meier estimate over single days, read off at the end of each period. Periods
+    count from 0, and a subscription of exactly `period_days` days has `ended` in period 0. One
+    still running on the day `as_of` is at risk only for the days that it is known to have
+    outlasted. `at_risk` counts those on the period's first day. Every period that a subscription
+    of the category has entered gets a row. Subscriptions that cover no day are left out.
     """
-    starts_on, ends_on = F.col("starts_on"), F.col("ends_on")
-    days_seen = F.datediff(F.least(ends_on, F.lit(as_of)), starts_on)
-    lifetimes = (
-        read_table(spark, sf_dir, "subscriptions")
-        .where((starts_on <= as_of) & (ends_on.isNull() | (ends_on > starts_on)))
-        .select(
-            "product_id",
-            (days_seen / period_days).cast("int").alias("period_no"),
-            (ends_on <= as_of).alias("has_ended"),
-        )
+    day, at_risk, ended = F.col("day"), F.col("at_risk"), F.col("ended")
+    lifetimes = read_table(spark, sf_dir, "subscriptions").select(
+        "product_id",
+        F.datediff(F.least("ends_on", F.lit(as_of)), "starts_on").alias("day"),
+        (F.col("ends_on") <= as_of).alias("has_ended"),
     )
     categories = read_table(spark, sf_dir, "products").select("product_id", "category")
-    # These windows hold one row per period.
-    periods = Window.partitionBy("category")
-    at_risk, ended = F.col("at_risk"), F.col("ended")
-    log_survival = F.sum(F.log1p(-ended / at_risk)).over(periods.orderBy("period_no"))
+    # These windows hold one row per length of life in days.
+    by_age = Window.partitionBy("category").orderBy(day)
+    from_oldest = Window.partitionBy("category").orderBy(day.desc())
+    per_day = (
+        lookup(lifetimes.where(day > 0), categories, ["product_id"])
+        .groupBy("category", day)
+        .agg(F.count("*").alias("last_seen"), F.count_if("has_ended").alias("ended"))
+        .withColumn("at_risk", F.sum("last_seen").over(from_oldest))
+        .withColumn("own_period", ((day - 1) / period_days).cast("int"))
+        .withColumn("first_unlisted", F.lag("own_period", default=-1).over(by_age) + 1)
+    )
+    # A day also stands for the periods before it in which no subscription was last seen.
+    periods = F.sequence(F.least("first_unlisted", "own_period"), "own_period")
+    to_date = Window.partitionBy("category").orderBy("period_no")
     return (
-        lookup(lifetimes, categories, ["product_id"])
+        per_day.withColumn("period_no", F.explode(periods))
+        .withColumn("ended", F.when(F.col("period_no") == F.col("own_period"), ended).otherwise(0))
         .groupBy("category", "period_no")
-        .agg(F.count("*").alias("last_seen"), F.count_if("has_ended").alias("ended"))
-        .withColumn("at_risk", F.sum("last_seen").over(periods.orderBy(F.desc("period_no"))))
-        .withColumn("survival", F.when(ended < at_risk, F.exp(log_survival)).otherwise(0.0))
-        .where(ended > 0)
-        .select("category", "period_no", "at_risk", "ended", "survival")
+        .agg(
+            F.max(at_risk).alias("at_risk"),
+            F.sum(ended).alias("ended"),
+            F.product(1 - ended / at_risk).alias("survival"),
+        )
+        .withColumn("survival", F.product("survival").over(to_date))
     )
 
 
