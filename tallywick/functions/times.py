@@ -13,7 +13,7 @@ _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def start_of(day: date) -> Column:
-    """The first instant of a day, as a literal that can be pushed down into a scan."""
+    """The first instant of a day. A filter on such a time skips no Parquet row group."""
     return F.lit(day).cast("timestamp_ntz")
 
 

@@ -25,7 +25,11 @@ from tallywick.operators.slicing import LAST_SLICE, SLICE, Cuts, Ordering, SortK
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows in ordered groups. Chained steps share one shuffle and one sort."""
+    """Rows in ordered groups. Chained steps share one scan and one shuffle of the rows.
+
+    Without hot groups they share one sort too. With them, each step reads the shuffled rows once
+    more to summarise the slices.
+    """
 
     rows: DataFrame
     ordering: Ordering
@@ -121,6 +125,7 @@ def frame_rows(
     if groups.is_sliced:
         borrowed = _rows_to_lend(groups._without_copies(), reach)
         padded = padded.unionByName(borrowed.withColumn("_is_borrowed", F.lit(True)))
+        padded = _shuffle_once(padded, groups.ordering)
     framed = (
         replace(groups, rows=padded)
         ._without_copies()
@@ -134,8 +139,21 @@ def _cut(rows: DataFrame, cuts: Cuts, drop_copies: bool) -> OrderedGroups:
     # map-side instead, at the price of one more shuffle.
     if drop_copies and cuts.has_hot_copies:
         rows = rows.distinct()
-    is_sliced = cuts.table is not None
-    return OrderedGroups(cuts.assign(rows) if is_sliced else rows, cuts.ordering, is_sliced)
+    if cuts.table is None:
+        return OrderedGroups(rows, cuts.ordering, is_sliced=False)
+    sliced = _shuffle_once(cuts.assign(rows), cuts.ordering)
+    return OrderedGroups(sliced, cuts.ordering, is_sliced=True)
+
+
+def _shuffle_once(rows: DataFrame, ordering: Ordering) -> DataFrame:
+    """Deal out the slices in a way that lets all branches of a plan read the same shuffle.
+
+    Spark reuses a shuffle only if its input is the same in every branch. The generator keeps the
+    optimizer from moving a branch's own filters and choice of columns below it.
+    """
+    key = ordering.within_slices().by
+    others = F.struct(*(name for name in rows.columns if name not in key))
+    return rows.repartition(*key).select(*key, F.inline(F.array(others))).select(rows.columns)
 
 
 def _rows_to_lend(groups: OrderedGroups, reach: int) -> DataFrame:

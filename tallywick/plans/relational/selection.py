@@ -22,7 +22,8 @@ _SIGNUP_FORM_PARSERS = {
 def scan_parquet(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Order, quantity and ship date of the line items shipped in 1997.
 
-    Both the columns and the date range are pushed down into the Parquet scan.
+    Only these columns are read. The date range skips no row group, since Spark does not compare
+    a TIMESTAMP_NTZ with Parquet statistics; that takes a table partitioned or sorted by a DATE.
     """
     shipped = F.col("l_shipdate")
     return (

@@ -18,6 +18,24 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_per_scan(rows: DataFrame) -> list[int]:
+    """Compute `rows`, and give the number of rows that each file scan has really read."""
+    rows.collect()
+    counts, nodes = {}, [rows._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        kind, children = node.getClass().getSimpleName(), node.children()
+        nodes += [children.apply(index) for index in range(children.size())]
+        if kind == "AdaptiveSparkPlanExec":
+            nodes.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            nodes.append(node.plan())
+        elif kind == "FileSourceScanExec":
+            metric = node.metrics().apply("numOutputRows")
+            counts[metric.id()] = metric.value()
+    return list(counts.values())
+
+
 def run_duckdb(statement: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):
