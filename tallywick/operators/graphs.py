@@ -5,13 +5,14 @@ pass under way.
 """
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywick.operators.joins import lookup
-from tallywick.sources.scratch import materialize, materialize_counting
+from tallywick.sources.scratch import materialize, materialize_counting, temporary_folder
 
 
 def resolve_hierarchy(nodes: DataFrame, node: str, parent: str, sums: Sequence[str]) -> DataFrame:
@@ -55,13 +56,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     that neighbour's label at the end, so that the passes run over the rest only.
     """
     ends = edges.columns
-    links = materialize(
-        edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).where(
-            F.col("high") != F.col("low")
-        )
-    )
-    leaves = materialize(_leaves(links))
-    core = _contract_to_stars(materialize(lookup(links, leaves, ["high"], "left_anti")))
+    ordered = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
+    with temporary_folder(edges.sparkSession, "links") as work:
+        links = materialize(ordered.where(F.col("high") != F.col("low")), work)
+        leaves = materialize(_leaves(links))
+        core = _contract_to_stars(materialize(lookup(links, leaves, ["high"], "left_anti"), work))
     labelled_leaves = lookup(leaves, core.toDF("low", "component"), ["low"]).select(
         "high", F.coalesce("component", "low")
     )
@@ -121,22 +120,27 @@ def _contract_to_stars(links: DataFrame) -> DataFrame:
     These are the alternating steps of Kiveris et al., "Connected Components in MapReduce and
     Beyond" (2014).
     """
-    while True:
-        links, moved = materialize_counting(_small_star(_large_star(links)), F.col("moved"))
-        if not moved:
-            return links.drop("moved")
+    spark = links.sparkSession
+    with ExitStack() as last_pass:
+        while True:
+            with ExitStack() as this_pass:
+                work = this_pass.enter_context(temporary_folder(spark, "stars"))
+                lowered = materialize(_large_star(links), work)
+                links, moved = materialize_counting(_small_star(lowered), F.col("moved"), work)
+                if not moved:
+                    return materialize(links.drop("moved"))
+                # Each pass is deleted as soon as the next one is written.
+                last_pass.close()
+                last_pass.enter_context(this_pass.pop_all())
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the low end of each link down to that end's own smallest neighbour."""
     smallest = links.groupBy("high").agg(F.min("low").alias("_smallest"))
-    lowered = lookup(links, smallest.withColumnRenamed("high", "low"), ["low"])
-    return materialize(
-        lowered.select(
-            "high",
-            F.coalesce("_smallest", "low").alias("low"),
-            F.col("_smallest").isNotNull().alias("moved"),
-        )
+    return lookup(links, smallest.withColumnRenamed("high", "low"), ["low"]).select(
+        "high",
+        F.coalesce("_smallest", "low").alias("low"),
+        F.col("_smallest").isNotNull().alias("moved"),
     )
 
 
