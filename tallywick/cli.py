@@ -4,15 +4,16 @@ import argparse
 import inspect
 from collections.abc import Sequence
 from datetime import date
+from typing import get_args, get_origin
 
 from tallywick.plans.catalog import Job, all_jobs
 from tallywick.session import build_session
 
-_OPTION_TYPES = {int: int, date: date.fromisoformat}
+_OPTION_TYPES = {int: int, float: float, date: date.fromisoformat}
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    jobs = all_jobs()
+def main(argv: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> None:
+    jobs = jobs or all_jobs()
     arguments = _parser(jobs).parse_args(argv)
     job = jobs[arguments.job]
     options = {option.name: getattr(arguments, option.name) for option in _options_of(job)}
@@ -50,6 +51,13 @@ def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) ->
     flag = f"--{option.name.replace('_', '-')}"
     if option.annotation is bool:
         command.add_argument(flag, action="store_true")
-    else:
-        parse = _OPTION_TYPES.get(option.annotation, str)
-        command.add_argument(flag, type=parse, default=option.default, help="default: %(default)s")
+        return
+    is_list = get_origin(option.annotation) is Sequence
+    kind = get_args(option.annotation)[0] if is_list else option.annotation
+    command.add_argument(
+        flag,
+        type=_OPTION_TYPES.get(kind, str),
+        nargs="*" if is_list else None,
+        default=option.default,
+        help="default: %(default)s",
+    )

@@ -5,6 +5,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -14,19 +15,25 @@ Job = Callable[..., DataFrame]
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every public function under `tallywick.plans` that starts with `(spark, sf_dir)`."""
+    """The `jobs_in` every module under `tallywick.plans`."""
     jobs = {}
     for found in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
-        module = importlib.import_module(found.name)
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            parameters = list(inspect.signature(function).parameters)
-            if parameters[:2] == ["spark", "sf_dir"] and not name.startswith("_"):
-                jobs[name] = function
+        jobs |= jobs_in(importlib.import_module(found.name))
     return jobs
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """Every public function of `module` that starts with `(spark, sf_dir)`."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "sf_dir"]
+        and not name.startswith("_")
+    }
+
+
 def reference_sql(job: Job) -> str | None:
-    """The job's result in DuckDB's SQL, or `None` if it is an estimate."""
+    """The job's result in DuckDB's SQL, or `None` where SQL cannot state it."""
     package = job.__module__.rpartition(".")[0]
     statement = resources.files(package) / f"{job.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
