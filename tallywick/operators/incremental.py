@@ -1,13 +1,15 @@
-"""Adding a load to a partitioned stored table, touching only the partitions that it concerns.
+"""Adding a load to a stored table at a cost that follows the load, not the table.
 
 Both operations can be repeated with the same load without changing the table's content.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from tallywick.operators.ranking import latest_per_key
+from tallywick.sizing import estimated_bytes
 from tallywick.sources.stored import Progress, StoredTable
 
 
@@ -27,19 +29,31 @@ def append_unseen(
     return partitions
 
 
-def upsert(
-    table: StoredTable,
-    rows: DataFrame,
-    key: Sequence[str],
-    version: Sequence[str],
-    progress: Progress | None = None,
-) -> None:
-    """Insert new keys and update known ones, keeping each key's row of the greatest `version`.
+@dataclass(frozen=True)
+class LatestRows:
+    """A stored table that is read as each `key`'s row of the greatest `version`.
 
-    The table's partition column must follow from the key alone.
+    Changes are appended, whatever their keys. Outdated rows are dropped whenever the table has
+    doubled and holds `min_compaction_bytes`, so all rewriting together costs no more than twice
+    what was appended.
     """
-    candidates = rows
-    if table.exists():
-        stored = table.read(table.partitions_of(rows))
-        candidates = stored.unionByName(rows)
-    table.replace_partitions(latest_per_key(candidates, key, version), progress)
+
+    table: StoredTable
+    key: Sequence[str]
+    version: Sequence[str]
+    min_compaction_bytes: int = 64 * 2**20
+
+    def upsert(self, rows: DataFrame, progress: Progress | None = None) -> None:
+        size = estimated_bytes(self.table.read()) if self.table.exists() else 0
+        compact_size = self.table.progress().get("compact_bytes") or size
+        if size > max(2 * compact_size, self.min_compaction_bytes):
+            everything = self._latest(self.table.read().unionByName(rows))
+            self.table.replace(everything, {**(progress or {}), "compact_bytes": None})
+        else:
+            self.table.append(rows, {**(progress or {}), "compact_bytes": compact_size})
+
+    def read(self) -> DataFrame:
+        return self._latest(self.table.read())
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self.key, self.version)

@@ -1 +1,5 @@
-"""Streaming jobs, each with a function that replays a stored table through it."""
+"""Streaming jobs, each with a function that replays a stored table through it.
+
+A replay keeps its target, checkpoint and delivered files in one subfolder of `output_dir`. Run
+again with the same `output_dir`, it goes on with the rows that have arrived since.
+"""

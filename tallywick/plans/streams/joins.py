@@ -2,86 +2,144 @@
 
 from collections.abc import Mapping
 from datetime import timedelta
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallywick.operators.intervals import join_within
 from tallywick.operators.joins import HotKeys, lookup
 from tallywick.plans.shared import events_of_type, member_events
-from tallywick.sources.scratch import scratch_folder
+from tallywick.sources.scratch import output_folder
 from tallywick.sources.stored import Progress, StoredTable
 from tallywick.sources.tables import read_table
-from tallywick.streaming.clock import lossless_delay
+from tallywick.streaming.clock import Punctuality, to_clock
 from tallywick.streaming.joins import EventStream, join_streams
 from tallywick.streaming.replay import replay
 from tallywick.streaming.sinks import FileSink, write_batches
 
 _ATTRIBUTION_KEY = ["member_id", "product_id"]
-
-
-def stream_join(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Purchases made within six hours of a click on the same product, from two streams."""
+_ATTRIBUTION_SPAN = timedelta(hours=6)
+# For each event type, what its id and its time are called in a pair.
+_SIDES = {"click": ("click_id", "clicked_at"), "purchase": ("purchase_id", "purchased_at")}
+_PAIR = ["click_id", "purchase_id", *_ATTRIBUTION_KEY, "clicked_at", "purchased_at"]
+_ATTRIBUTION_SINK = """
+    click_id BIGINT, purchase_id BIGINT, member_id BIGINT, product_id BIGINT,
+    clicked_at TIMESTAMP_NTZ, purchased_at TIMESTAMP_NTZ, kind STRING
+"""
+
+
+def stream_join(
+    spark: SparkSession,
+    sf_dir: str,
+    *,
+    wait_hours: int = 24,
+    flooded: bool = False,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Purchases made within six hours of a click on the same product, from two streams.
+
+    State is kept for events that take up to `wait_hours` to arrive. Slower ones are paired when the
+    result is read. Set `flooded` if single events come in masses of copies.
+    """
     events = (
         read_table(spark, sf_dir, "activity_log")
-        .where(F.col("event_type").isin("click", "purchase"))
+        .where(F.col("event_type").isin(*_SIDES))
         .select("event_id", *_ATTRIBUTION_KEY, "event_type", "event_time", "received_at")
     )
-    sink = FileSink(spark, scratch_folder(spark, "attribution"))
-    delay = lossless_delay(events, "event_time", "received_at")
-    job = partial(start_attribution, sink=sink, delay=delay, hot_keys=attribution_hot_keys(events))
-    replay(events, "received_at", job)
-    return sink.read()
+    sink = FileSink(spark, output_folder(spark, output_dir, "attribution"))
+    job = partial(
+        start_attribution,
+        sink=sink,
+        punctuality=Punctuality(late=timedelta(hours=wait_hours)),
+        hot_keys=attribution_hot_keys(events, sink),
+        flooded=flooded,
+    )
+    replay(events, "received_at", job, sink.path)
+    return read_attribution(sink)
 
 
-def stream_enrich(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_enrich(spark: SparkSession, sf_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Streamed purchases with their account's country and plan and their product's category."""
     events = events_of_type(read_table(spark, sf_dir, "activity_log"), "purchase").select(
         "event_id", "account_id", "product_id", "event_type", "event_time", "received_at", "amount"
     )
-    target = StoredTable(spark, scratch_folder(spark, "purchases"))
+    target = StoredTable(spark, output_folder(spark, output_dir, "enriched_purchases"))
     job = partial(
         start_enrichment,
         accounts=read_table(spark, sf_dir, "accounts"),
         products=read_table(spark, sf_dir, "products"),
         target=target,
     )
-    replay(events, "received_at", job)
+    replay(events, "received_at", job, target.path)
     return target.read()
 
 
-def attribution_hot_keys(history: DataFrame) -> dict[str, HotKeys | None]:
-    """The member and product pairs with very many clicks, and with very many purchases."""
-    return {
-        event_type: HotKeys.find(_product_events(history, event_type), _ATTRIBUTION_KEY)
-        for event_type in ("click", "purchase")
-    }
+def attribution_hot_keys(history: DataFrame, sink: FileSink) -> dict[str, HotKeys]:
+    """The member and product pairs with very many clicks, and with very many purchases.
+
+    They shape the state, so they are learned before the first start and then kept with the sink.
+    """
+    hot_keys = {}
+    for event_type in _SIDES:
+        stored = StoredTable(sink.spark, f"{sink.path}/hot_{event_type}_keys")
+        events = _product_events(history, event_type)
+        if not sink.has_started() and (found := HotKeys.find(events, _ATTRIBUTION_KEY)):
+            stored.replace(found.table)
+        if stored.exists():
+            hot_keys[event_type] = HotKeys(_ATTRIBUTION_KEY, stored.read())
+    return hot_keys
 
 
 def start_attribution(
     events: DataFrame,
     sink: FileSink,
-    delay: timedelta,
-    hot_keys: Mapping[str, HotKeys | None] | None = None,
+    punctuality: Punctuality = Punctuality(),
+    hot_keys: Mapping[str, HotKeys] | None = None,
+    flooded: bool = False,
 ) -> StreamingQuery:
-    """Append one row for each click and purchase that belong together, whichever arrives first."""
-
-    def side(event_type: str, event_id: str, time: str) -> EventStream:
-        rows = _product_events(events, event_type).select(
-            *_ATTRIBUTION_KEY, F.col("event_id").alias(event_id), F.col("event_time").alias(time)
-        )
-        return EventStream(rows, event_id, time, (hot_keys or {}).get(event_type))
-
+    """Append a row of `kind` "pair" for each punctual click and purchase that belong together.
+
+    Each event is also appended by itself, as "punctual" or "straggler", for `read_attribution`.
+    """
+    is_punctual = punctuality.holds("event_time", "received_at")
+    kind = F.when(is_punctual, "punctual").otherwise("straggler").alias("kind")
+    singles, sides = [], []
+    for event_type, (event_id, time) in _SIDES.items():
+        own_columns = [F.col("event_id").alias(event_id), F.col("event_time").alias(time)]
+        rows = _product_events(events, event_type).select(*_ATTRIBUTION_KEY, *own_columns, kind)
+        punctual = rows.where(F.col("kind") == "punctual").drop("kind")
+        hot = (hot_keys or {}).get(event_type)
+        singles.append(rows)
+        sides.append(EventStream(punctual, event_id, time, hot, flooded))
     pairs = join_streams(
-        side("click", "click_id", "clicked_at"),
-        side("purchase", "purchase_id", "purchased_at"),
-        _ATTRIBUTION_KEY,
-        within=timedelta(hours=6),
-        delay=delay,
+        *sides, _ATTRIBUTION_KEY, within=_ATTRIBUTION_SPAN, delay=punctuality.delay
     )
-    return sink.start(
-        pairs.select("click_id", "purchase_id", *_ATTRIBUTION_KEY, "clicked_at", "purchased_at")
+    stack = partial(DataFrame.unionByName, allowMissingColumns=True)
+    return sink.start(reduce(stack, singles, pairs.withColumn("kind", F.lit("pair"))), ["kind"])
+
+
+def read_attribution(sink: FileSink) -> DataFrame:
+    """The pairs that the stream found, and those in which a straggler takes part."""
+    stored = sink.read(_ATTRIBUTION_SINK)
+
+    def events(event_type: str, *kinds: str) -> DataFrame:
+        event_id, time = _SIDES[event_type]
+        clock = to_clock(F.col(time)).alias(f"{event_type}_clock")
+        chosen = stored.where(F.col("kind").isin(*kinds) & F.col(event_id).isNotNull())
+        return chosen.select(*_ATTRIBUTION_KEY, event_id, time, clock).distinct()
+
+    def pair(clicks: DataFrame, purchases: DataFrame) -> DataFrame:
+        clocks = ("click_clock", "purchase_clock")
+        pairs = join_within(clicks, purchases, _ATTRIBUTION_KEY, *clocks, _ATTRIBUTION_SPAN)
+        return pairs.select(_PAIR)
+
+    return (
+        stored.where(F.col("kind") == "pair")
+        .select(_PAIR)
+        .union(pair(events("click", "straggler"), events("purchase", "punctual", "straggler")))
+        .union(pair(events("click", "punctual"), events("purchase", "straggler")))
     )
 
 

@@ -7,28 +7,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallywick.functions.numbers import money_sum_or_zero
-from tallywick.operators.incremental import append_unseen, upsert
-from tallywick.sizing import estimated_bytes
+from tallywick.operators.incremental import LatestRows, append_unseen
+from tallywick.operators.ranking import latest_per_key
 from tallywick.sources import schemas
-from tallywick.sources.scratch import scratch_folder
+from tallywick.sources.scratch import output_folder
 from tallywick.sources.stored import Progress, StoredTable
 from tallywick.sources.tables import read_table, require_schema
 from tallywick.streaming.replay import replay
 from tallywick.streaming.sinks import FileSink, write_batches
 
-_MIN_ID_RANGES = 8
-_BYTES_PER_ID_RANGE = 4 * 2**30
 
-
-def stream_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_ingest(spark: SparkSession, sf_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Load the event log file by file across a restart, and summarise what was stored.
 
     The summary is per destination and day of arrival.
     """
     events = read_table(spark, sf_dir, "activity_log")
     require_schema(events, "activity_log", schemas.ACTIVITY_LOG)
-    sink = FileSink(spark, scratch_folder(spark, "ingest"))
-    replay(events, "received_at", partial(start_ingest, sink=sink), restart=True)
+    sink = FileSink(spark, output_folder(spark, output_dir, "ingested_events"))
+    replay(events, "received_at", partial(start_ingest, sink=sink), sink.path, restart=True)
     text_chars = F.zeroifnull(F.length("url")) + F.zeroifnull(F.length("props"))
     return (
         sink.read(f"{schemas.ACTIVITY_LOG}, destination STRING")
@@ -42,26 +39,26 @@ def stream_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def stream_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_dedup(spark: SparkSession, sf_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Stream the event log into a table that holds each event once, also across a restart."""
     events = read_table(spark, sf_dir, "activity_log").select(
         "event_id", "account_id", "member_id", "event_time", "received_at", "event_type", "amount"
     )
-    path = scratch_folder(spark, "dedup")
-    replay(events, "received_at", partial(start_dedup, path=path), restart=True)
+    path = output_folder(spark, output_dir, "events_once")
+    replay(events, "received_at", partial(start_dedup, path=path), path, restart=True)
     return StoredTable(spark, path).read().select(events.columns)
 
 
-def stream_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_upsert(spark: SparkSession, sf_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Stream the payment messages into a table of each payment's current state.
 
     Revisions may repeat and come out of order, and the job is restarted on the way.
     """
     payments = read_table(spark, sf_dir, "payments")
-    path = scratch_folder(spark, "payments")
-    job = partial(start_payment_upsert, path=path, ids_per_range=_ids_per_range(payments))
-    replay(payments, "received_at", job, restart=True)
-    return StoredTable(spark, path).read().drop("received_at", "id_range")
+    target = StoredTable(spark, output_folder(spark, output_dir, "payment_states"))
+    job = partial(start_payment_upsert, target=target)
+    replay(payments, "received_at", job, target.path, restart=True)
+    return payment_states(target).read().drop("received_at")
 
 
 def start_ingest(events: DataFrame, sink: FileSink) -> StreamingQuery:
@@ -89,23 +86,15 @@ def start_dedup(events: DataFrame, path: str) -> StreamingQuery:
     return write_batches(dated, target, append)
 
 
-def start_payment_upsert(payments: DataFrame, path: str, ids_per_range: int) -> StreamingQuery:
-    """Keep each payment's greatest revision in the stored table at `path`.
-
-    The table has one folder per range of payment ids, and a batch rewrites only the ranges that
-    it names. As ids rise over time, those are the few newest. A restart must keep `ids_per_range`.
-    """
+def start_payment_upsert(payments: DataFrame, target: StoredTable) -> StreamingQuery:
+    """Keep each payment's greatest revision in `target`, to be read through `payment_states`."""
 
     def merge(table: StoredTable, batch: DataFrame, progress: Progress) -> None:
-        upsert(table, batch, ["payment_id"], ["revision"], progress)
+        states = payment_states(table)
+        states.upsert(latest_per_key(batch, states.key, states.version), progress)
 
-    id_range = F.call_function("div", F.col("payment_id"), F.lit(ids_per_range))
-    target = StoredTable(payments.sparkSession, path, partition_by="id_range")
-    return write_batches(payments.withColumn("id_range", id_range), target, merge)
+    return write_batches(payments, target, merge)
 
 
-def _ids_per_range(payments: DataFrame) -> int:
-    """A width that cuts the ids seen so far into folders of a few gigabytes."""
-    lowest, highest = payments.agg(F.min("payment_id"), F.max("payment_id")).fillna(0).first()
-    ranges = max(_MIN_ID_RANGES, estimated_bytes(payments) // _BYTES_PER_ID_RANGE)
-    return (highest - lowest) // ranges + 1
+def payment_states(table: StoredTable) -> LatestRows:
+    return LatestRows(table, key=["payment_id"], version=["revision"])

@@ -8,14 +8,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallywick.functions.numbers import money_sum_or_zero
 from tallywick.plans.shared import member_events
-from tallywick.sources.scratch import scratch_folder
+from tallywick.sources.scratch import output_folder
 from tallywick.sources.stored import StoredTable
 from tallywick.sources.tables import read_table
 from tallywick.streaming.replay import replay
 from tallywick.streaming.state import KeyedState
 
 
-def stream_stateful(spark: SparkSession, sf_dir: str, *, quiet_days: int = 14) -> DataFrame:
+def stream_stateful(
+    spark: SparkSession, sf_dir: str, *, quiet_days: int = 14, output_dir: str | None = None
+) -> DataFrame:
     """A running profile of each member, who turns dormant after `quiet_days` without an event.
 
     A member who returns keeps all earlier totals. The job is restarted on the way.
@@ -24,7 +26,7 @@ def stream_stateful(spark: SparkSession, sf_dir: str, *, quiet_days: int = 14) -
         "event_id", "member_id", "event_time", "received_at", "event_type", "amount"
     )
     profiles = KeyedState(
-        StoredTable(spark, scratch_folder(spark, "profiles")),
+        StoredTable(spark, output_folder(spark, output_dir, "member_profiles")),
         key=["member_id"],
         last_seen="last_seen",
         timeout=timedelta(days=quiet_days),
@@ -33,7 +35,7 @@ def stream_stateful(spark: SparkSession, sf_dir: str, *, quiet_days: int = 14) -
     def job(stream: DataFrame) -> StreamingQuery:
         return profiles.start(member_events(stream), update_profile)
 
-    replay(events, "received_at", job, restart=True)
+    replay(events, "received_at", job, profiles.table.path, restart=True)
     return profiles.read()
 
 

@@ -1,22 +1,22 @@
 """Event-time windows over the event log. Each `start_*` job also runs on a live stream.
 
-Where late rows must count, a replay measures the watermark delay from the log: just long enough
-that no row is dropped, while the state of older windows is still released.
+Hourly totals and the monitor keep one small state row per window, so by default they release none
+and count rows of any lateness. Sessions keep state per member, and set stragglers aside instead.
 """
 
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallywick.functions.numbers import MONEY, money_sum_or_zero
 from tallywick.plans.shared import member_events
-from tallywick.sources.scratch import scratch_folder
+from tallywick.sources.scratch import output_folder
 from tallywick.sources.stored import StoredTable
 from tallywick.sources.tables import read_table
-from tallywick.streaming.clock import lossless_delay
+from tallywick.streaming.clock import Punctuality, to_clock
 from tallywick.streaming.replay import replay
 from tallywick.streaming.sinks import FileSink, UpdateLog
 from tallywick.streaming.windows import aggregate_sessions, aggregate_windows, window_bounds
@@ -24,58 +24,66 @@ from tallywick.streaming.windows import aggregate_sessions, aggregate_windows, w
 HOURLY_KEY = ("window_start", "event_type")
 MONITOR_KEY = ("window_start",)
 
+_SESSION_GAP = "6 hours"
+_SESSION_SINK = f"""
+    member_id BIGINT, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ, row_count BIGINT,
+    amount {MONEY}, kind STRING
+"""
+
 
-def stream_tumbling(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_tumbling(
+    spark: SparkSession, sf_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Hourly events and amounts per event type, kept current as the stream runs."""
     events = _event_columns(spark, sf_dir, "event_type", "amount")
-    delay = lossless_delay(events, "event_time", "received_at")
-    target = StoredTable(spark, scratch_folder(spark, "hourly"))
-    replay(events, "received_at", partial(start_hourly_totals, target=target, delay=delay))
+    target = StoredTable(spark, output_folder(spark, output_dir, "hourly_totals"))
+    replay(events, "received_at", partial(start_hourly_totals, target=target), target.path)
     return UpdateLog(target, HOURLY_KEY).read()
 
 
-def stream_sliding(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_sliding(spark: SparkSession, sf_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Traffic, errors and mean response time in six-hour windows that start every two hours."""
     events = _event_columns(spark, sf_dir, "event_type", "duration_ms")
-    delay = lossless_delay(events, "event_time", "received_at")
-    target = StoredTable(spark, scratch_folder(spark, "monitor"))
-    replay(events, "received_at", partial(start_monitor, target=target, delay=delay))
+    target = StoredTable(spark, output_folder(spark, output_dir, "monitor"))
+    replay(events, "received_at", partial(start_monitor, target=target), target.path)
     return UpdateLog(target, MONITOR_KEY).read()
 
 
-def stream_session(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_session(
+    spark: SparkSession, sf_dir: str, *, wait_hours: int = 24, output_dir: str | None = None
+) -> DataFrame:
     """Each member's sessions, which more than six hours without an event close.
 
-    Closed sessions are appended as the stream runs; those still open are read from its state.
+    A session is appended, and its state released, once events that take up to `wait_hours` to
+    arrive can no longer extend it. Slower events are worked in when the result is read.
     """
     events = _event_columns(spark, sf_dir, "member_id", "amount")
-    delay = lossless_delay(events, "event_time", "received_at")
-    sink = FileSink(spark, scratch_folder(spark, "sessions"))
-    replay(events, "received_at", partial(start_sessions, sink=sink, delay=delay))
-    still_open = sink.pending().select(
-        "member_id",
-        *window_bounds("session_window", "session"),
-        F.col("count").alias("row_count"),
-        F.zeroifnull("sum").cast(MONEY).alias("amount"),
-    )
-    return sink.read().unionByName(still_open)
+    sink = FileSink(spark, output_folder(spark, output_dir, "sessions"))
+    punctuality = Punctuality(late=timedelta(hours=wait_hours))
+    job = partial(start_sessions, sink=sink, punctuality=punctuality)
+    replay(events, "received_at", job, sink.path, emits_on_watermark=True)
+    return read_sessions(sink)
 
 
-def stream_watermark(spark: SparkSession, sf_dir: str, *, wait_minutes: int = 10) -> DataFrame:
+def stream_watermark(
+    spark: SparkSession, sf_dir: str, *, wait_minutes: int = 10, output_dir: str | None = None
+) -> DataFrame:
     """Final event counts per ten minutes, each emitted once after waiting for late events.
 
-    The last windows, which are still waiting when the log ends, are read from the state.
+    The last windows, which the watermark has not passed when the log ends, are read from the state.
     """
-    sink = FileSink(spark, scratch_folder(spark, "counts"))
+    sink = FileSink(spark, output_folder(spark, output_dir, "final_counts"))
     job = partial(start_final_counts, sink=sink, delay=timedelta(minutes=wait_minutes))
-    replay(_event_columns(spark, sf_dir), "received_at", job)
+    replay(_event_columns(spark, sf_dir), "received_at", job, sink.path, emits_on_watermark=True)
     waiting = sink.pending().select(
         *window_bounds("window", "window"), F.col("count").alias("row_count")
     )
     return sink.read().unionByName(waiting)
 
 
-def start_hourly_totals(events: DataFrame, target: StoredTable, delay: timedelta) -> StreamingQuery:
+def start_hourly_totals(
+    events: DataFrame, target: StoredTable, delay: timedelta | None = None
+) -> StreamingQuery:
     """Keep hourly totals current in `target`, an `UpdateLog` with the `HOURLY_KEY`."""
     measures = [F.count("*").alias("row_count"), money_sum_or_zero("amount").alias("amount")]
     totals = aggregate_windows(
@@ -84,7 +92,9 @@ def start_hourly_totals(events: DataFrame, target: StoredTable, delay: timedelta
     return UpdateLog(target, HOURLY_KEY).start(totals)
 
 
-def start_monitor(events: DataFrame, target: StoredTable, delay: timedelta) -> StreamingQuery:
+def start_monitor(
+    events: DataFrame, target: StoredTable, delay: timedelta | None = None
+) -> StreamingQuery:
     """Keep the six-hour figures current in `target`, an `UpdateLog` with the `MONITOR_KEY`."""
     measures = [
         F.count("*").alias("row_count"),
@@ -97,13 +107,59 @@ def start_monitor(events: DataFrame, target: StoredTable, delay: timedelta) -> S
     return UpdateLog(target, MONITOR_KEY).start(totals)
 
 
-def start_sessions(events: DataFrame, sink: FileSink, delay: timedelta) -> StreamingQuery:
-    """Append each session once it has been closed for longer than `delay`."""
-    measures = [F.count("*").alias("row_count"), money_sum_or_zero("amount").alias("amount")]
-    sessions = aggregate_sessions(
-        member_events(events), "event_time", measures, by=["member_id"], gap="6 hours", delay=delay
+def start_sessions(
+    events: DataFrame, sink: FileSink, punctuality: Punctuality = Punctuality()
+) -> StreamingQuery:
+    """Append the sessions of punctual events as `kind` "closed", and the rest as "straggler"."""
+    timed, is_punctual = member_events(events), punctuality.holds("event_time", "received_at")
+    closed = aggregate_sessions(
+        timed.where(is_punctual),
+        "event_time",
+        [F.count("*").alias("row_count"), money_sum_or_zero("amount").alias("amount")],
+        by=["member_id"],
+        gap=_SESSION_GAP,
+        delay=punctuality.delay,
+    )
+    stragglers = timed.where(~is_punctual).select(
+        "member_id",
+        F.col("event_time").alias("session_start"),
+        (F.col("event_time") + F.expr(f"INTERVAL {_SESSION_GAP}")).alias("session_end"),
+        F.lit(1).alias("row_count"),
+        "amount",
+        F.lit("straggler").alias("kind"),
+    )
+    return sink.start(closed.withColumn("kind", F.lit("closed")).unionByName(stragglers), ["kind"])
+
+
+def read_sessions(sink: FileSink) -> DataFrame:
+    """The closed sessions and those still in the state, extended and joined by the stragglers."""
+    stored, start, end = sink.read(_SESSION_SINK), F.col("session_start"), F.col("session_end")
+    totals = [
+        F.min(start).alias("session_start"),
+        F.max(end).alias("session_end"),
+        F.sum("row_count").alias("row_count"),
+        money_sum_or_zero("amount").alias("amount"),
+    ]
+    in_state = sink.pending().select(
+        "member_id", *window_bounds("session_window", "session"), "count", "sum"
+    )
+    # Events within one gap share a session. Merging those first bounds a member's rows by time.
+    stragglers = (
+        stored.where(F.col("kind") == "straggler")
+        .groupBy("member_id", F.window(to_clock(start), _SESSION_GAP))
+        .agg(*totals)
+        .drop("window")
+    )
+    pieces = stored.where(F.col("kind") == "closed").drop("kind").union(in_state).union(stragglers)
+    in_order = Window.partitionBy("member_id").orderBy(start)
+    follows_gap = start > F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        pieces.withColumn("follows_gap", follows_gap)
+        .withColumn("session_no", F.count_if("follows_gap").over(in_order))
+        .groupBy("member_id", "session_no")
+        .agg(*totals)
+        .drop("session_no")
     )
-    return sink.start(sessions)
 
 
 def start_final_counts(events: DataFrame, sink: FileSink, delay: timedelta) -> StreamingQuery:

@@ -7,7 +7,7 @@ from tallywick.operators.measures import next_value, previous_value, running_sum
 from tallywick.operators.ranking import latest_per_key
 from tallywick.operators.windows import order_groups
 from tallywick.plans.shared import account_timeline, effective_changes
-from tallywick.sources.scratch import scratch_folder
+from tallywick.sources.scratch import materialize, output_folder, temporary_folder
 from tallywick.sources.stored import StoredTable, publish
 from tallywick.sources.tables import read_table
 
@@ -15,17 +15,27 @@ CHANGING_COLUMNS = ("account_name", "country", "segment", "plan_code", "seats")
 
 
 def merge_account_changes(
-    spark: SparkSession, sf_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, sf_dir: str, *, buckets: int = 16, output_dir: str | None = None
 ) -> DataFrame:
     """Merge the feed of inserts, updates and deletes into the stored table `accounts`.
 
-    The table starts as a copy of the snapshot. Each account's latest change decides, and
+    The table starts as a copy of the snapshot, in `buckets` partitions by a hash of the id, and a
+    merge rewrites only those with a changed account. Each account's latest change decides, and
     `outcome` tells whether it was `kept`, `updated` or `inserted` relative to the snapshot.
     """
-    target = StoredTable(spark, f"{output_dir or scratch_folder(spark, 'accounts')}/accounts")
+    target = StoredTable(spark, output_folder(spark, output_dir, "accounts"), "bucket")
+    buckets = target.progress().get("buckets", buckets)
+    bucket = F.pmod(F.xxhash64("account_id"), F.lit(buckets))
     if not target.exists():
-        target.replace(initial_accounts(read_table(spark, sf_dir, "accounts")))
-    target.replace(apply_changes(target.read(), read_table(spark, sf_dir, "account_updates")))
+        snapshot = initial_accounts(read_table(spark, sf_dir, "accounts"))
+        target.replace(snapshot.withColumn("bucket", bucket), {"buckets": buckets})
+    feed = effective_changes(read_table(spark, sf_dir, "account_updates"))
+    deciding = latest_per_key(feed, ["account_id"], ["changed_at", "change_id"])
+    applied = target.read().select(F.col("last_change_id").alias("change_id"))
+    with temporary_folder(spark, "changes") as work:
+        new_changes = materialize(deciding.join(applied, "change_id", "left_anti"), work)
+        touched = target.read(target.partitions_of(new_changes.withColumn("bucket", bucket)))
+        target.replace_partitions(apply_changes(touched, new_changes).withColumn("bucket", bucket))
     outcome = (
         F.when(F.col("last_change_id").isNull(), "kept")
         .when(F.col("in_snapshot"), "updated")
@@ -52,7 +62,7 @@ def build_account_history(
         "plan_code",
         "seats",
     )
-    path = f"{output_dir or scratch_folder(spark, 'accounts')}/account_history"
+    path = output_folder(spark, output_dir, "account_history")
     return publish(account_versions(timeline), path)
 
 

@@ -1,32 +1,33 @@
 """A daily summary of the event log that is kept current load by load."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from datetime import date
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywick.functions.numbers import money_sum_or_zero
-from tallywick.functions.times import month_start, start_of
+from tallywick.functions.times import epoch_micros, from_epoch_micros, month_start, start_of
 from tallywick.operators.incremental import append_unseen
-from tallywick.sources.scratch import scratch_folder
+from tallywick.sources.scratch import scratch_folder, split_in_one_pass, temporary_folder
 from tallywick.sources.stored import StoredTable
 from tallywick.sources.tables import read_table
 
-LOAD_CUTS = (date(2025, 11, 1), date(2025, 12, 1))
-
 
 def refresh_daily_activity(
-    spark: SparkSession, sf_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    sf_dir: str,
+    *,
+    cuts: Sequence[date] = (date(2025, 11, 1), date(2025, 12, 1)),
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Events, members and amounts per day and event type, built up through incremental loads.
 
-    The log is loaded in parts by time of arrival. A rerun resumes after the last finished load.
+    The log is loaded in parts, between the `cuts` in its time of arrival. A rerun takes in whatever
+    has arrived since the last finished load.
     """
     activity = DailyActivity(spark, output_dir or scratch_folder(spark, "daily"))
-    for name, events in loads_by_arrival(read_table(spark, sf_dir, "activity_log"), LOAD_CUTS):
-        activity.load(name, events)
+    activity.refresh(read_table(spark, sf_dir, "activity_log"), cuts)
     return activity.summary.read()
 
 
@@ -42,18 +43,32 @@ class DailyActivity:
         self.summary = StoredTable(spark, f"{folder}/daily_activity", "event_date")
         self.quarantine = StoredTable(spark, f"{folder}/untimed_events", "received_month")
 
-    def finished_loads(self) -> list[str]:
-        return self.summary.progress().get("loads", [])
+    def loaded_through(self) -> int | None:
+        """The latest `received_at` of all finished loads, in microseconds since 1970."""
+        return self.summary.progress().get("loaded_through")
+
+    def refresh(self, log: DataFrame, cuts: Sequence[date]) -> None:
+        """Read what is new in `log` once, and load it in the parts between `cuts`.
 
-    def load(self, name: str, events: DataFrame) -> None:
-        """Take in one load, unless a load of that `name` has been finished before.
+        The last loaded instant is read again, since more events may have arrived at it.
+        """
+        spark, arrival = log.sparkSession, F.col("received_at")
+        if (mark := self.loaded_through()) is not None:
+            log = log.where(arrival >= from_epoch_micros(F.lit(mark)))
+        load_no = sum(((arrival >= start_of(cut)).cast("int") for cut in cuts), F.lit(0))
+        with temporary_folder(spark, "loads") as staging:
+            for folder in split_in_one_pass(log, load_no, staging):
+                self.load(spark.read.schema(log.schema).parquet(folder))
+        if not self.summary.exists():
+            self.load(log.limit(0))
+
+    def load(self, events: DataFrame) -> None:
+        """Take in one load, which may overlap with earlier ones.
 
         The load is recorded in the same commit that changes the summary. The steps before it only
         add events that are not stored yet, so a load that stopped half way is simply run again.
         """
-        finished = self.finished_loads()
-        if name in finished:
-            return
+        newest = F.greatest(epoch_micros(F.max("received_at")), F.lit(self.loaded_through()))
         has_time = F.col("event_time").isNotNull()
         untimed = events.where(~has_time).withColumn("received_month", month_start("received_at"))
         timed = (
@@ -72,12 +87,5 @@ class DailyActivity:
                 money_sum_or_zero("amount").alias("amount"),
             )
         )
-        self.summary.replace_partitions(recomputed, {"loads": [*finished, name]})
-
-
-def loads_by_arrival(events: DataFrame, cuts: Sequence[date]) -> Iterator[tuple[str, DataFrame]]:
-    """The named parts of the event log between consecutive `cuts` in `received_at`."""
-    for start, end in pairwise([None, *cuts, None]):
-        load = events.where(F.col("received_at") >= start_of(start)) if start else events
-        load = load.where(F.col("received_at") < start_of(end)) if end else load
-        yield f"{start or ''}..{end or ''}", load
+        progress = {"loaded_through": events.agg(newest).first()[0]}
+        self.summary.replace_partitions(recomputed, progress)

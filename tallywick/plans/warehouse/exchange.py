@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from tallywick.sizing import use_all_cores
 from tallywick.sources import formats
-from tallywick.sources.scratch import scratch_folder
+from tallywick.sources.scratch import output_folder
 from tallywick.sources.tables import read_table
 
 
 def io_csv(spark: SparkSession, sf_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Export the tickets with their free text to CSV, and import them again without loss."""
-    path = f"{output_dir or scratch_folder(spark, 'export')}/tickets_csv"
+    path = output_folder(spark, output_dir, "tickets_csv")
     tickets = read_table(spark, sf_dir, "tickets").select(
         "ticket_id", "account_id", "opened_at", "subject", "body", "escalated"
     )
@@ -26,7 +26,7 @@ def io_csv(spark: SparkSession, sf_dir: str, *, output_dir: str | None = None) -
 
 def io_json(spark: SparkSession, sf_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Export the event log to JSON lines, and import it again without loss."""
-    path = f"{output_dir or scratch_folder(spark, 'export')}/activity_log_json"
+    path = output_folder(spark, output_dir, "activity_log_json")
     events = read_table(spark, sf_dir, "activity_log")
     formats.write_json(use_all_cores(events), path)
     return formats.read_json(spark, path, events.schema)
@@ -34,7 +34,7 @@ def io_json(spark: SparkSession, sf_dir: str, *, output_dir: str | None = None)
 
 def io_orc(spark: SparkSession, sf_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Convert the accounts with their nested sign-up form to ORC, and read them back flat."""
-    path = f"{output_dir or scratch_folder(spark, 'export')}/accounts_orc"
+    path = output_folder(spark, output_dir, "accounts_orc")
     read_table(spark, sf_dir, "accounts").write.orc(path)
     return (
         spark.read.orc(path)
@@ -43,14 +43,16 @@ def io_orc(spark: SparkSession, sf_dir: str, *, output_dir: str | None = None) -
     )
 
 
-def write_partitioned(spark: SparkSession, sf_dir: str) -> DataFrame:
+def write_partitioned(
+    spark: SparkSession, sf_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Store the invoices in one folder per status, in two batches, then correct one folder.
 
     The correction leaves in the `open` folder only the invoices with something to pay. It
-    deletes files in place, so the job works in a scratch folder of its own. For a table that
-    others read meanwhile, use `StoredTable.replace_partitions`.
+    overwrites nothing but files that this run has just written. For a table that others read
+    meanwhile, use `StoredTable.replace_partitions`.
     """
-    path = f"{scratch_folder(spark, 'export')}/invoices_by_status"
+    path = output_folder(spark, output_dir, "invoices_by_status")
     invoices = read_table(spark, sf_dir, "invoices")
     in_first_batch = F.col("issued_on") < date(2025, 7, 1)
     invoices.where(in_first_batch).write.partitionBy("status").parquet(path)

@@ -34,7 +34,7 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.set(name, value)
         yield
     finally:
-        for name, value in earlier.items():
+        for name, value in reversed(earlier.items()):
             if value is None:
                 spark.conf.unset(name)
             else:

@@ -1,5 +1,7 @@
 """Folders on whichever file system Spark can reach: local, HDFS or an object store."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -60,3 +62,21 @@ class Folder:
             raise FileExistsError(f"{self.path}/{name}")
         if not file_system.rename(origin, target):
             raise OSError(f"Could not move {source} to {self.path}/{name}")
+
+    def set_aside(self, name: str, destination: str) -> None:
+        """Move an entry into the folder `destination`, under a name that is new there."""
+        kept = Folder(self.spark, destination)
+        kept.create()
+        kept.move_in(f"{self.path}/{name}", f"{name.replace('/', '-')}-{uuid4().hex}")
+
+    @contextmanager
+    def replacing(self, name: str) -> Iterator[str]:
+        """A new path to write to, which takes the place of `name` if the `with` block succeeds.
+
+        What was there before is kept under `_replaced`, and a failed draft under `_drafts`.
+        """
+        draft = f"{self.path}/_drafts/{uuid4().hex}"
+        yield draft
+        if self.has(name):
+            self.set_aside(name, f"{self.path}/_replaced")
+        self.move_in(draft, name)

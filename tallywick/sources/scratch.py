@@ -15,24 +15,29 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallywick.session import session_settings
-from tallywick.sources.folders import hadoop_path
+from tallywick.sources.folders import Folder, hadoop_path
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make an empty shared folder that lasts until the Spark application ends."""
-    path = f"{_shared_root(spark)}/tallywick-{label}-{uuid4().hex}"
+def scratch_folder(spark: SparkSession, label: str, parent: str | None = None) -> str:
+    """Make an empty shared folder, inside `parent` if given, that lasts until Spark ends."""
+    path = f"{parent or _shared_root(spark)}/tallywick-{label}-{uuid4().hex}"
     file_system, location = hadoop_path(spark, path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return path
 
 
+def output_folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
+    """Where a job keeps its output `name`: in the caller's `output_dir`, or else in scratch."""
+    return f"{output_dir or scratch_folder(spark, 'output')}/{name}"
+
+
 @contextmanager
-def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+def temporary_folder(spark: SparkSession, label: str, parent: str | None = None) -> Iterator[str]:
     """Make an empty shared folder that lasts for one `with` block."""
-    path = scratch_folder(spark, label)
+    path = scratch_folder(spark, label, parent)
     try:
         yield path
     finally:
@@ -62,6 +67,14 @@ def materialize_counting(
     return table, observation.get["matches"]
 
 
+def split_in_one_pass(rows: DataFrame, part_no: Column, folder: str) -> list[str]:
+    """Write `rows` without a shuffle into one subfolder per `part_no`, and list those in order."""
+    path = f"{folder}/{uuid4().hex}"
+    rows.withColumn("part_no", part_no).write.partitionBy("part_no").parquet(path)
+    names = Folder(rows.sparkSession, path).names()
+    return [f"{path}/{name}" for name in sorted(names, key=lambda name: int(name.split("=")[1]))]
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -3,16 +3,17 @@
 Spark writes each change as plain Parquet into a new folder. A small commit file, added last,
 lists the folders that now make up the table:
 
-    <path>/data/write=<id>/[<partition column>=<value>/]*.parquet
+    <path>/data/write=<tier>-<id>/[<partition column>=<value>/]*.parquet
     <path>/commits/<number>.json
 
-Nothing is overwritten, so a job may read a table while it computes the replacement. Data folders
-that the latest commit does not list may be cleared away; commit files must stay. A table has one
-writer at a time.
+Nothing is overwritten, so a job may read a table while it computes the replacement. Nothing is
+deleted either: `set_aside_old_versions` moves what is no longer listed to `<path>/replaced`, which
+the table's owner may clear. Commit files must stay. A table has one writer at a time.
 """
 
 import json
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from typing import Any
@@ -30,6 +31,7 @@ from tallywick.sources.tables import require_schema
 
 _WRITE = "write"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_FOLDERS_PER_TIER = 12
 _TASKS_PER_WRITER = 8
 _MIN_BYTES_PER_WRITER = 32 * 2**20
 # Opening a file takes its time however little goes into it, so even small writes use every core.
@@ -57,6 +59,10 @@ class StoredTable:
         """The progress values recorded so far."""
         return self._latest_commit()["progress"]
 
+    def partitions(self) -> set[str]:
+        """The names of the partitions that the table has, like `day=3`."""
+        return {_partition_of(folder) for folder in self._latest_commit()["folders"]}
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The names of the partitions that `rows` fall into."""
         column = F.col(self.partition_by)
@@ -71,19 +77,10 @@ class StoredTable:
         commit = self._latest_commit()
         if commit["schema"] is None:
             raise FileNotFoundError(f"No table has been committed at {self.path}")
-        schema = StructType.fromJson(commit["schema"])
         folders = commit["folders"]
         if partitions is not None:
             folders = [folder for folder in folders if _partition_of(folder) in partitions]
-        if not folders:
-            columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(0).select(columns)
-        return (
-            self.spark.read.schema(StructType([*schema, StructField(_WRITE, StringType())]))
-            .option("basePath", f"{self.path}/data")
-            .parquet(*(f"{self.path}/data/{folder}" for folder in folders))
-            .select(schema.names)
-        )
+        return self._read_folders(folders, StructType.fromJson(commit["schema"]))
 
     def replace(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Make `rows` the whole content of the table."""
@@ -91,9 +88,14 @@ class StoredTable:
         self._commit(base, rows, self._write(rows), progress)
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
-        """Add `rows`, which must have all the table's columns."""
+        """Add `rows`, which must have all the table's columns.
+
+        A dozen folders of one partition and tier are merged into one of the next tier. So both the
+        folders to list and the times that a row is rewritten grow only logarithmically.
+        """
         base = self._commit_to_extend(rows)
-        self._commit(base, rows, base["folders"] + self._write(rows), progress)
+        folders = self._merge_full_tiers(base["folders"] + self._write(rows), rows.schema)
+        self._commit(base, rows, folders, progress)
 
     def replace_partitions(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Replace the partitions that occur in `rows`; the files of all others stay as they are."""
@@ -105,6 +107,19 @@ class StoredTable:
         kept = [folder for folder in base["folders"] if _partition_of(folder) not in replaced]
         self._commit(base, rows, kept + written, progress)
 
+    def set_aside_old_versions(self) -> None:
+        """Leave only current rows under `<path>/data`. Readers of older versions will fail."""
+        current = set(self._latest_commit()["folders"])
+        current_writes = {folder.partition("/")[0] for folder in current}
+        data = Folder(self.spark, f"{self.path}/data")
+        for write in data.names():
+            folders = [write]
+            if write in current_writes - current:
+                parts = Folder(self.spark, f"{data.path}/{write}").names()
+                folders = [f"{write}/{partition}" for partition in parts]
+            for folder in set(folders) - current:
+                data.set_aside(folder, f"{self.path}/replaced")
+
     @property
     def _commits(self) -> Folder:
         return Folder(self.spark, f"{self.path}/commits")
@@ -128,8 +143,28 @@ class StoredTable:
             require_schema(rows, f"to add to {self.path}", StructType.fromJson(base["schema"]))
         return base
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        name = f"{_WRITE}={uuid4().hex}"
+    def _read_folders(self, folders: list[str], schema: StructType) -> DataFrame:
+        if not folders:
+            columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+            return self.spark.range(0).select(columns)
+        return (
+            self.spark.read.schema(StructType([*schema, StructField(_WRITE, StringType())]))
+            .option("basePath", f"{self.path}/data")
+            .parquet(*(f"{self.path}/data/{folder}" for folder in folders))
+            .select(schema.names)
+        )
+
+    def _merge_full_tiers(self, folders: list[str], schema: StructType, tier: int = 0) -> list[str]:
+        of_tier = [folder for folder in folders if folder.startswith(f"{_WRITE}={tier}-")]
+        sizes = Counter(map(_partition_of, of_tier))
+        full = [folder for folder in of_tier if sizes[_partition_of(folder)] >= _FOLDERS_PER_TIER]
+        if not full:
+            return folders
+        merged = self._write(self._read_folders(full, schema), tier + 1)
+        return self._merge_full_tiers(sorted({*folders, *merged} - set(full)), schema, tier + 1)
+
+    def _write(self, rows: DataFrame, tier: int = 0) -> list[str]:
+        name = f"{_WRITE}={tier}-{uuid4().hex}"
         target = f"{self.path}/data/{name}"
         if self.partition_by is None:
             rows.write.parquet(target)
@@ -152,9 +187,13 @@ class StoredTable:
 
 
 def publish(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Make `rows` the content of the stored table at `path` and return it as read back."""
+    """Make `rows` the content of the stored table at `path` and return it as read back.
+
+    Earlier versions are set aside, so a plain Parquet reader of `<path>/data` sees the same rows.
+    """
     table = StoredTable(rows.sparkSession, path, partition_by)
     table.replace(rows)
+    table.set_aside_old_versions()
     return table.read()
 
 

@@ -7,6 +7,7 @@ watermarks on that clock; results are converted back.
 """
 
 import math
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -26,20 +27,33 @@ def from_clock(clock: Column) -> Column:
     return from_epoch_micros(F.unix_micros(clock) - _SHIFT_MICROS)
 
 
-def with_clock(stream: DataFrame, time: str, clock: str, delay: timedelta) -> DataFrame:
-    """Keep the rows that have a `time`, and add their `clock` with a watermark `delay` behind."""
-    return (
-        stream.where(F.col(time).isNotNull())
-        .withColumn(clock, to_clock(F.col(time)))
-        .withWatermark(clock, f"{math.ceil(delay.total_seconds())} seconds")
-    )
+def with_clock(stream: DataFrame, time: str, clock: str, delay: timedelta | None) -> DataFrame:
+    """Keep the rows that have a `time`, and add their `clock` with a watermark `delay` behind.
+
+    Without a `delay` there is no watermark: no row is too late, and no state is released.
+    """
+    timed = stream.where(F.col(time).isNotNull()).withColumn(clock, to_clock(F.col(time)))
+    if delay is None:
+        return timed
+    return timed.withWatermark(clock, f"{math.ceil(delay.total_seconds())} seconds")
 
 
-def lossless_delay(history: DataFrame, time: str, arrival: str) -> timedelta:
-    """A watermark delay under which no row of `history`, taken in arrival order, is too late.
+@dataclass(frozen=True)
+class Punctuality:
+    """How long after its own time an event may arrive, and how long before it.
 
-    A row can trail an earlier arrival by no more than the difference of their transit times.
+    A job that must count every row lets only punctual events into its state. It stores the others,
+    the *stragglers*, and works them in when its result is read. So a wrong clock can neither hold
+    the watermark back nor push it ahead.
     """
-    transit = F.col(arrival) - F.col(time)
-    spread = history.agg(F.max(transit) - F.min(transit)).first()[0]
-    return (spread or timedelta()) + timedelta(seconds=1)
+
+    late: timedelta = timedelta(days=1)
+    early: timedelta = timedelta(hours=1)
+
+    def holds(self, time: str, arrival: str) -> Column:
+        return (F.col(arrival) - F.col(time)).between(F.lit(-self.early), F.lit(self.late))
+
+    @property
+    def delay(self) -> timedelta:
+        """A watermark delay under which no punctual event, taken in arrival order, is too late."""
+        return self.late + self.early + timedelta(seconds=1)

@@ -17,19 +17,23 @@ class EventStream:
     """A stream with the names of its id and time columns. Rows of one id are copies.
 
     `hot_keys` are the join keys whose events on this side must be spread over several tasks. They
-    are part of the state's layout, so a restart must pass the same ones.
+    are part of the state's layout, so a restart must pass the same ones. If the stream
+    `is_flooded` with copies of single events, a Python step thins them before the shuffle.
     """
 
     rows: DataFrame
     event_id: str
     time: str
     hot_keys: HotKeys | None = None
+    is_flooded: bool = False
 
 
 def drop_redelivered(events: EventStream, clock: str, delay: timedelta) -> DataFrame:
     """Pass each event on once, with its `clock`, remembering it until the watermark passes it."""
-    thinned = events.rows.mapInArrow(_drop_copies_in_batch, events.rows.schema)
-    return with_clock(thinned, events.time, clock, delay).dropDuplicates([events.event_id, clock])
+    rows = events.rows
+    if events.is_flooded:
+        rows = rows.mapInArrow(_drop_copies_in_batch, rows.schema)
+    return with_clock(rows, events.time, clock, delay).dropDuplicates([events.event_id, clock])
 
 
 def join_streams(

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallywick.session import session_settings
 from tallywick.sizing import estimated_bytes, parallelism
 from tallywick.sources.folders import Folder
-from tallywick.sources.scratch import temporary_folder
+from tallywick.sources.scratch import split_in_one_pass, temporary_folder
 
 _INPUT_BYTES_PER_STATE_PARTITION = 32 * 2**20
 
@@ -17,22 +17,36 @@ StreamJob = Callable[[DataFrame], StreamingQuery]
 
 
 def replay(
-    rows: DataFrame, arrival: str, job: StreamJob, *, batches: int = 3, restart: bool = False
+    rows: DataFrame,
+    arrival: str,
+    job: StreamJob,
+    folder: str,
+    *,
+    batches: int = 3,
+    restart: bool = False,
+    emits_on_watermark: bool = False,
 ) -> None:
-    """Deliver all `rows` to `job` as a file stream, and return once it has processed them.
+    """Deliver `rows` to `job` as a file stream, and return once it has processed them.
 
-    The rows are cut by their `arrival` time into about equal `batches`. Each is any number of
-    files and becomes one micro-batch. With `restart`, the job is stopped before the last batch and
-    started again, so that it resumes from its checkpoint.
+    The rows are cut by their `arrival` time into about equal `batches`. Each is any number of files
+    under `<folder>/landing` and becomes one micro-batch. Called again with the same `folder` and a
+    job with the same checkpoint, it delivers only the rows that have arrived since.
+
+    With `restart`, the job is stopped before the last batch and resumes from its checkpoint. A job
+    that `emits_on_watermark` gets an empty batch after each one, in which it can do so.
     """
     spark = rows.sparkSession
-    with temporary_folder(spark, "replay") as folder:
-        staged = _stage_batches(rows, arrival, batches, f"{folder}/staged")
-        landing = Folder(spark, f"{folder}/landing")
-        landing.create()
-        reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true")
+    landing = Folder(spark, f"{folder}/landing")
+    landing.create()
+    reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true")
+    with temporary_folder(spark, "staged", parent=folder) as staging:
+        staged = _stage_batches(_undelivered(rows, arrival, landing), arrival, batches, staging)
+        if not staged and not landing.names():
+            # Without a first batch, even an empty one, the job would not create its outputs.
+            staged = [f"{staging}/empty"]
+            rows.limit(0).write.parquet(staged[0])
         for run in (staged[:-1], staged[-1:]) if restart else (staged,):
-            with session_settings(spark, _replay_settings(rows)):
+            with session_settings(spark, _replay_settings(rows, emits_on_watermark)):
                 query = job(reader.parquet(landing.path))
             try:
                 _deliver(run, landing, query)
@@ -40,34 +54,42 @@ def replay(
                 query.stop()
 
 
-def _stage_batches(rows: DataFrame, arrival: str, batches: int, path: str) -> list[str]:
-    """Write the batches in one pass without a shuffle, and list their folders in order."""
+def _undelivered(rows: DataFrame, arrival: str, landing: Folder) -> DataFrame:
+    """The rows after the last delivered instant, and those at it that were not delivered."""
+    if not (delivered := landing.names()):
+        return rows
+    last = rows.sparkSession.read.schema(rows.schema).parquet(f"{landing.path}/{delivered[-1]}")
+    mark = last.agg(F.max(arrival).cast("string")).first()[0]
+    if mark is None:
+        return rows
+    instant = F.lit(mark).cast(rows.schema[arrival].dataType)
+    is_tied = F.col(arrival) == instant
+    tied = rows.where(is_tied).exceptAll(last.where(is_tied))
+    return rows.where(F.col(arrival) > instant).union(tied)
+
+
+def _stage_batches(rows: DataFrame, arrival: str, batches: int, folder: str) -> list[str]:
     shares = [number / batches for number in range(1, batches + 1)]
     ends = rows.agg(F.percentile_approx(arrival, shares, 1000).cast("array<string>")).first()[0]
-    if ends is None:
-        rows.write.parquet(path)
-        return [path]
     arrival_type = rows.schema[arrival].dataType
-    is_past = [F.col(arrival) > F.lit(end).cast(arrival_type) for end in ends]
-    batch = F.zeroifnull(sum(past.cast("int") for past in is_past))
-    rows.withColumn("replay_batch", batch).write.partitionBy("replay_batch").parquet(path)
-    names = Folder(rows.sparkSession, path).names()
-    return [f"{path}/{name}" for name in sorted(names, key=lambda name: int(name.split("=")[1]))]
+    is_past = (F.col(arrival) > F.lit(end).cast(arrival_type) for end in ends or ())
+    batch = sum((F.zeroifnull(past.cast("int")) for past in is_past), F.lit(0))
+    return split_in_one_pass(rows, batch, folder)
 
 
 def _deliver(batch_folders: Sequence[str], landing: Folder, query: StreamingQuery) -> None:
+    query.processAllAvailable()
     for source in batch_folders:
-        landing.move_in(source, f"batch-{len(landing.names())}")
+        landing.move_in(source, f"batch-{len(landing.names()):09d}")
         query.processAllAvailable()
 
 
-def _replay_settings(rows: DataFrame) -> dict[str, str]:
+def _replay_settings(rows: DataFrame, emits_on_watermark: bool) -> dict[str, str]:
     spark = rows.sparkSession
     needed = estimated_bytes(rows) // _INPUT_BYTES_PER_STATE_PARTITION
     partitions = min(parallelism(spark), max(spark.sparkContext.defaultParallelism, needed))
     return {
         # Spark never merges state partitions, and each one commits files in every micro-batch.
         "spark.sql.shuffle.partitions": str(partitions),
-        # The next batch follows at once, so no empty one is needed to act on the watermark.
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+        "spark.sql.streaming.noDataMicroBatches.enabled": str(emits_on_watermark).lower(),
     }

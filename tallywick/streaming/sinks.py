@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallywick.operators.ranking import latest_per_key
+from tallywick.operators.incremental import LatestRows
 from tallywick.session import session_settings
+from tallywick.sources.folders import Folder
 from tallywick.sources.stored import Progress, StoredTable
 
 _STATE_SETTINGS = {
@@ -42,6 +43,9 @@ class FileSink:
         writer = stream.writeStream.format("parquet").option("path", f"{self.path}/rows")
         return _start(self.spark, writer.partitionBy(list(partition_by)), self.path)
 
+    def has_started(self) -> bool:
+        return Folder(self.spark, self.path).has("checkpoint")
+
     def read(self, schema: str | None = None) -> DataFrame:
         """The rows of all finished batches. An empty partitioned sink needs its `schema` given."""
         return self.spark.read.load(f"{self.path}/rows", "parquet", schema)
@@ -79,11 +83,10 @@ def write_batches(
 
 @dataclass(frozen=True)
 class UpdateLog:
-    """The current row of each `key`, kept by appending updates and compacting now and then."""
+    """The row that a stream last gave for each `key`, kept as `LatestRows`."""
 
     table: StoredTable
     key: Sequence[str]
-    compact_every: int = 32
 
     def start(self, updates: DataFrame) -> StreamingQuery:
         """Follow a stream in update mode, such as an aggregation."""
@@ -91,18 +94,11 @@ class UpdateLog:
 
     def record(self, table: StoredTable, updates: DataFrame, progress: Progress) -> None:
         """A `BatchWriter` for a batch with at most one row per key."""
-        batch_id = progress["batch_id"]
-        entries = updates.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        if table.exists() and batch_id % self.compact_every == 0:
-            table.replace(self._newest(table.read().unionByName(entries)), progress)
-        else:
-            table.append(entries, progress)
+        entries = updates.withColumn("batch_id", F.lit(progress["batch_id"]).cast("bigint"))
+        LatestRows(table, self.key, ["batch_id"]).upsert(entries, progress)
 
     def read(self) -> DataFrame:
-        return self._newest(self.table.read()).drop("batch_id")
-
-    def _newest(self, entries: DataFrame) -> DataFrame:
-        return latest_per_key(entries, self.key, ["batch_id"])
+        return LatestRows(self.table, self.key, ["batch_id"]).read().drop("batch_id")
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, path: str) -> StreamingQuery:

@@ -1,7 +1,7 @@
 """Custom state per key that times out in event time without being forgotten."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, GroupedData
@@ -16,6 +16,8 @@ from tallywick.streaming.sinks import UpdateLog, write_batches
 
 UpdateRule = Callable[[GroupedData], DataFrame]
 
+_DAY = "last_seen_day"
+
 
 @dataclass(frozen=True)
 class KeyedState:
@@ -24,7 +26,8 @@ class KeyedState:
     A key is dormant while its `last_seen` lies more than `timeout` before that of the most recent
     key. Spark's own event-time timeouts need a watermark, which drops late rows and is exact only
     to the millisecond. So the state store keeps the state, and the timeouts are found as each
-    batch is stored.
+    batch is stored. The table has one partition per day of `last_seen`, so that only the days
+    which are just timing out need to be searched for them.
     """
 
     table: StoredTable
@@ -36,14 +39,15 @@ class KeyedState:
         """Carry state across the batches of `stream`, and across restarts, by `update_rule`.
 
         The rule gets the stream grouped by key and returns each updated key's new state, with a
-        `last_seen` that never falls. Rules written with `agg` are combined map-side and so cope
-        with hot keys; `applyInPandasWithState` in update mode serves for any other logic.
+        `last_seen` that is never null and never falls. Rules written with `agg` are combined
+        map-side and so cope with hot keys. `applyInPandasWithState` in update mode serves for any
+        other logic, but gets all of a key's rows of a batch in one task.
         """
         states = update_rule(stream.groupBy(*self.key))
-        return write_batches(states, self.table, self._store, "update")
+        return write_batches(states, replace(self.table, partition_by=_DAY), self._store, "update")
 
     def read(self) -> DataFrame:
-        return UpdateLog(self.table, self.key).read()
+        return UpdateLog(self.table, self.key).read().drop(_DAY)
 
     def _store(self, table: StoredTable, batch: DataFrame, progress: Progress) -> None:
         before = table.progress().get("clock_micros")
@@ -53,15 +57,27 @@ class KeyedState:
             now = updated.agg(newest).first()[0]
             changed = updated
             if before is not None:
-                timed_out = self._timed_out(table.read(), before, now)
+                timed_out = self._timed_out(table, before, now)
                 changed = updated.unionByName(timed_out.join(updated, list(self.key), "left_anti"))
-            marked = changed.withColumn("dormant", self._is_dormant(now))
+            day = F.unix_date(F.to_date(self.last_seen))
+            marked = changed.withColumns({"dormant": self._is_dormant(now), _DAY: day})
             UpdateLog(table, self.key).record(table, marked, {**progress, "clock_micros": now})
 
-    def _timed_out(self, log: DataFrame, before: int, now: int) -> DataFrame:
-        """The keys that were awake at `before` but not `now`. Older entries are never read."""
-        awake = latest_per_key(log.where(~self._is_dormant(before)), self.key, ["batch_id"])
-        return awake.where(self._is_dormant(now)).drop("dormant", "batch_id")
+    def _timed_out(self, table: StoredTable, before: int, now: int) -> DataFrame:
+        """The keys that were awake at `before` but not `now`.
+
+        Of the days after those that are timing out, only the keys are read.
+        """
+        first, last = ((timedelta(microseconds=at) - self.timeout).days for at in (before, now))
+        days = {name: int(name.removeprefix(f"{_DAY}=")) for name in table.partitions()}
+        expiring = table.read({name for name, day in days.items() if first <= day <= last})
+        seen_later = table.read({name for name, day in days.items() if day > last})
+        return (
+            latest_per_key(expiring, self.key, ["batch_id"])
+            .where(~self._is_dormant(before) & self._is_dormant(now))
+            .join(seen_later, list(self.key), "left_anti")
+            .drop("dormant", "batch_id", _DAY)
+        )
 
     def _is_dormant(self, clock_micros: int | None) -> Column:
         clock = from_epoch_micros(F.lit(clock_micros).cast("bigint"))

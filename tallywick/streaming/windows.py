@@ -1,4 +1,4 @@
-"""Aggregation in event-time windows. State is released `delay` after a window's end."""
+"""Aggregation in event-time windows. State is released `delay` after a window's end, if at all."""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -15,7 +15,7 @@ def aggregate_windows(
     measures: Sequence[Column],
     *,
     size: str,
-    delay: timedelta,
+    delay: timedelta | None,
     slide: str | None = None,
     by: Sequence[str] = (),
 ) -> DataFrame:

@@ -5,11 +5,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tallywick.operators.incremental import append_unseen, upsert
+from tallywick.operators.incremental import LatestRows, append_unseen
+from tallywick.session import session_settings
 from tallywick.sources.scratch import materialize, temporary_folder
-from tallywick.sources.stored import StoredTable
+from tallywick.sources.stored import StoredTable, publish
 from tallywick.sources.tables import SchemaMismatch
-from tests.comparison import bag
+from tests.comparison import bag, rows_per_scan
 
 
 @pytest.fixture
@@ -62,6 +63,12 @@ def test_replacing_partitions_leaves_the_files_of_others(table, frame):
     assert len(files & set(table.read().inputFiles())) == 2
 
 
+def test_reading_some_partitions_scans_no_other_rows(table, frame):
+    table.replace(frame(("a", 1, 1), ("b", 2, 1), ("b", 3, 1)))
+    assert rows_per_scan(table.read({"part=a"})) == [1]
+    assert rows_per_scan(table.read().where("part = 'b'")) == [2]
+
+
 def test_a_failed_write_changes_nothing(table, frame):
     table.replace(frame(("a", 1, 1)))
     doomed = frame(("a", 2, 1)).withColumn("version", F.raise_error("stopped").cast("int"))
@@ -78,17 +85,53 @@ def test_append_unseen_can_be_repeated(table, frame):
     assert bag(table.read().select("id")) == Counter([(1,), (2,), (3,)])
 
 
-def test_upsert_keeps_the_greatest_version_and_can_be_repeated(table, frame):
-    upsert(table, frame(("a", 1, 2), ("a", 2, 1), ("b", 3, 1)), ["id"], ["version"])
+def test_upsert_keeps_the_greatest_version_and_leaves_earlier_files(table, frame):
+    latest = LatestRows(table, ["id"], ["version"])
+    latest.upsert(frame(("a", 1, 2), ("a", 2, 1), ("b", 3, 1)))
+    files = set(table.read().inputFiles())
     for _ in range(2):
-        upsert(table, frame(("a", 1, 1), ("a", 2, 3), ("c", 4, 1)), ["id"], ["version"])
-    assert bag(table.read().select("id", "version")) == Counter([(1, 2), (2, 3), (3, 1), (4, 1)])
+        latest.upsert(frame(("a", 1, 1), ("a", 2, 3), ("c", 4, 1)))
+    assert bag(latest.read().select("id", "version")) == Counter([(1, 2), (2, 3), (3, 1), (4, 1)])
+    assert files < set(table.read().inputFiles())
+
+
+def test_outdated_rows_are_dropped_once_a_table_has_doubled(table, frame):
+    latest = LatestRows(table, ["id"], ["version"], min_compaction_bytes=0)
+    stored_rows = []
+    for version in range(5):
+        latest.upsert(frame(("a", 1, version)))
+        stored_rows.append(table.read().count())
+    assert stored_rows == [1, 2, 3, 1, 2]
+    assert latest.read().collect() == [("a", 1, 4)]
 
 
-def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
-    files = materialize(spark.range(3)).inputFiles()
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert files and all(shared.removeprefix("file:") in file for file in files)
+def test_a_hundred_appends_leave_few_folders(spark, tmp_path):
+    table = StoredTable(spark, f"{tmp_path}/table")
+    for number in range(100):
+        table.append(spark.range(number, number + 1, numPartitions=1))
+    assert sorted(row.id for row in table.read().collect()) == list(range(100))
+    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 12
+
+
+def test_a_plain_reader_sees_no_row_twice_once_old_versions_are_set_aside(spark, table, frame):
+    for _ in range(2):
+        publish(frame(("a/b", 1, 1), (None, 2, 1)), table.path, "part")
+    assert spark.read.parquet(f"{table.path}/data").count() == 2
+    table.replace_partitions(frame(("a/b", 3, 1)))
+    table.set_aside_old_versions()
+    assert bag(spark.read.parquet(f"{table.path}/data").select("id")) == Counter([(2,), (3,)])
+    assert table.read().count() == 2
+    assert len(list(Path(table.path, "replaced").rglob("*.parquet"))) == 3
+
+
+def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark, tmp_path):
+    settings = {
+        "spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false",
+        "spark.checkpoint.dir": str(tmp_path),
+    }
+    with session_settings(spark, settings):
+        files = materialize(spark.range(3)).inputFiles()
+    assert files and all(str(tmp_path) in file for file in files)
 
 
 def test_a_temporary_folder_removes_only_itself(spark):

@@ -27,7 +27,7 @@ def test_replay_delivers_batches_in_arrival_order_across_a_restart(spark, tmp_pa
         starts.append(stream)
         return write_batches(stream, table, note)
 
-    replay(spark.range(120).repartition(3), "id", job, batches=4, restart=True)
+    replay(spark.range(120).repartition(3), "id", job, table.path, batches=4, restart=True)
     assert len(starts) == 2
     assert sorted(table.read().collect()) == [(0, 0, 29), (1, 30, 59), (2, 60, 89), (3, 90, 119)]
 
@@ -76,8 +76,8 @@ def test_a_batch_that_runs_again_after_a_failure_counts_once(
     assert bag(table.read()) == Counter([(1, 1), (1, 2)])
 
 
-def test_an_update_log_is_compacted(spark, feed, tmp_path):
-    log = UpdateLog(StoredTable(spark, f"{tmp_path}/log"), ["member_id"], compact_every=2)
+def test_an_update_log_gives_the_last_row_of_each_key(spark, feed, tmp_path):
+    log = UpdateLog(StoredTable(spark, f"{tmp_path}/log"), ["member_id"])
 
     def job(stream):
         return log.start(stream.groupBy("member_id").count())
@@ -86,4 +86,3 @@ def test_an_update_log_is_compacted(spark, feed, tmp_path):
     feed.deliver(job, event(3, 0))
     feed.deliver(job, event(4, 0))
     assert bag(log.read()) == Counter([(1, 3), (None, 1)])
-    assert log.table.read().count() == 2

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallywick.plans.streams.joins import start_attribution
 from tallywick.plans.streams.profiles import update_profile
 from tallywick.sources.stored import StoredTable
+from tallywick.streaming.clock import Punctuality
 from tallywick.streaming.sinks import FileSink
 from tallywick.streaming.state import KeyedState
 from tallywick.streaming.windows import aggregate_sessions, aggregate_windows, window_bounds
@@ -57,13 +58,13 @@ def test_a_late_event_joins_two_sessions(spark, feed, tmp_path):
 
 def test_a_click_and_a_purchase_match_once_whichever_comes_first(spark, feed, tmp_path):
     sink = FileSink(spark, f"{tmp_path}/pairs")
-    job = partial(start_attribution, sink=sink, delay=timedelta(days=1))
+    job = partial(start_attribution, sink=sink, punctuality=Punctuality(early=timedelta(days=1)))
     click, purchase = partial(event, event_type="click"), partial(event, event_type="purchase")
 
     feed.deliver(job, purchase(10, 360), click(1, 360))
     feed.deliver(job, click(2, 0), click(3, -MICROSECOND), click(1, 360), purchase(10, 360))
     feed.deliver(job, purchase(11, 720), click(4, 700, product_id=2))
-    pairs = sink.read().select("click_id", "purchase_id")
+    pairs = sink.read().where("kind = 'pair'").select("click_id", "purchase_id")
     assert bag(pairs) == Counter([(1, 10), (2, 10), (1, 11)])
 
 
