@@ -4,17 +4,39 @@ Each text is parsed once. The accessors never coerce: the string `"7"` is not a
 number `7` is not a string, and one wrongly typed value does not affect its neighbours.
 """
 
-from pyspark.sql import Column, DataFrame
+from contextlib import AbstractContextManager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallywick.session import session_settings
+
+# What Spark's parser accepts: levels of nesting, digits of a number and characters of a name.
+_MAX_DEPTH, _MAX_DIGITS, _MAX_NAME_CHARS = 999, 1_000, 50_000
+
+
+def repeated_names_allowed(spark: SparkSession) -> AbstractContextManager[None]:
+    """A `with` block in which the last value of a repeated name wins.
+
+    A repeated name is valid JSON, but Spark accepts it only under a session setting. The parsing
+    has to be both planned and executed inside the block.
+    """
+    return session_settings(spark, {"spark.sql.variant.allowDuplicateKeys": "true"})
+
+
+def may_exceed_parser_limits(text: Column) -> Column:
+    """Whether an unreadable text may be valid JSON that is only too deep or long to be parsed."""
+    brackets = F.regexp_count(text, F.lit(r"[\[{]"))
+    has_long_number = text.rlike(f"(?<![0-9.])[0-9][0-9.eE+-]{{{_MAX_DIGITS}}}")
+    return (brackets > _MAX_DEPTH) | has_long_number | (F.length(text) > _MAX_NAME_CHARS)
+
 
 def with_json_object(rows: DataFrame, source: str, target: str) -> DataFrame:
     """Add `target`: the text in `source` as a VARIANT, or null unless it is one JSON object.
 
-    A repeated name is valid JSON, but Spark accepts it only under a session setting. This
-    function turns that setting on; the last value of the name wins.
+    It is null too for an object beyond the parser's limits, see `may_exceed_parser_limits`, and
+    for one with a repeated name outside of `repeated_names_allowed`.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = F.col(source)
     # The parser ignores whatever follows the first value. Within `[<text>,<hash of text>]`, the
     # hash comes out as the second element only if the text is exactly one value.

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallywick.functions import json_values
 from tallywick.functions.nested import clean_labels, last_wins_map, total_length
 from tallywick.sizing import use_all_cores
+from tallywick.sources.scratch import materialize
 from tallywick.sources.tables import read_table
 
 
@@ -43,22 +44,32 @@ def fn_map(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def fn_json(spark: SparkSession, sf_dir: str) -> DataFrame:
+def fn_json(spark: SparkSession, sf_dir: str, *, count_oversized: bool = False) -> DataFrame:
     """The JSON properties of events, summed per event type and kind of device.
 
     Texts that are not one JSON object count as unreadable, and wrongly typed values as absent.
+    With `count_oversized`, `oversized_count` says how many unreadable texts may be valid but
+    beyond the limits of the parser.
     """
     events = read_table(spark, sf_dir, "activity_log").select("event_type", "props")
+    with json_values.repeated_names_allowed(spark):
+        summary = _summarize_props(events)
+        return materialize(summary if count_oversized else summary.drop("oversized_count"))
+
+
+def _summarize_props(events: DataFrame) -> DataFrame:
     props = F.col("parsed_props")
     device_kind = json_values.as_string(json_values.value_at(props, "$.device.kind"))
     counter = json_values.as_integer(json_values.value_at(props, "$.k"))
     in_beta = json_values.holds_string(json_values.value_at(props, "$.flags"), "beta")
+    is_oversized = props.isNull() & json_values.may_exceed_parser_limits(F.col("props"))
     return (
         json_values.with_json_object(use_all_cores(events), "props", "parsed_props")
         .groupBy("event_type", device_kind.alias("device_kind"))
         .agg(
             F.count("*").alias("row_count"),
             F.count_if(props.isNull()).alias("unreadable_count"),
+            F.count_if(is_oversized).alias("oversized_count"),
             # Decimals keep a partial sum from overflowing when the total itself fits.
             F.zeroifnull(F.sum(counter.cast("decimal(19,0)"))).cast("bigint").alias("k_sum"),
             F.count_if(in_beta).alias("beta_count"),

@@ -8,7 +8,8 @@ Every line gets the first `verdict` that applies:
 - `loaded`.
 
 Loaded lines go to the table `readings` and invalid ones, with their file and raw text, to
-`quarantine`. A rerun replaces both with the same rows.
+`quarantine`. There, `oversized` marks the malformed lines that may be valid JSON beyond the limits
+of the parser. A rerun replaces both tables with the same rows.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,8 +19,9 @@ from tallywick.functions import json_values
 from tallywick.functions.casts import cast_matching, parse_time
 from tallywick.functions.csv_lines import field_value, split_fields
 from tallywick.functions.text import empty_to_null
+from tallywick.operators.ranking import latest_per_key
 from tallywick.sizing import use_all_cores
-from tallywick.sources.scratch import materialize, scratch_folder
+from tallywick.sources.scratch import materialize, output_folder
 from tallywick.sources.stored import publish
 from tallywick.sources.tables import read_table
 
@@ -34,19 +36,32 @@ def ingest_csv_feed(
 ) -> DataFrame:
     """Validate and load the CSV lines of the meter feed, and return each line's verdict."""
     lines = parse_csv_lines(_lines_in_format(read_table(spark, sf_dir, "meter_feed"), "csv"))
-    return load_readings(lines, f"{output_dir or scratch_folder(spark, 'meters')}/csv_feed")
+    return load_readings(lines, output_folder(spark, output_dir, "csv_feed"))
 
 
 def ingest_json_feed(
     spark: SparkSession, sf_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Validate and load the JSON lines of the meter feed, and return each line's verdict."""
-    lines = parse_json_lines(_lines_in_format(read_table(spark, sf_dir, "meter_feed"), "json"))
-    return load_readings(lines, f"{output_dir or scratch_folder(spark, 'meters')}/json_feed")
+    lines = _lines_in_format(read_table(spark, sf_dir, "meter_feed"), "json")
+    with json_values.repeated_names_allowed(spark):
+        return load_readings(parse_json_lines(lines), output_folder(spark, output_dir, "json_feed"))
+
+
+def meter_usage_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The number and total quantity of readings per meter and day, over both formats.
+
+    Of the valid lines with one `reading_id`, in whichever format, only the last counts.
+    """
+    feed = read_table(spark, sf_dir, "meter_feed")
+    with json_values.repeated_names_allowed(spark):
+        csv_lines = parse_csv_lines(_lines_in_format(feed, "csv"))
+        json_lines = parse_json_lines(_lines_in_format(feed, "json"))
+        return materialize(_daily_usage(csv_lines.unionByName(json_lines)))
 
 
 def parse_csv_lines(lines: DataFrame) -> DataFrame:
-    """Skip headers, and add `is_well_formed` and the typed `FIELDS`, null where invalid."""
+    """Skip headers; add `is_well_formed`, `oversized` and the `FIELDS`, null where invalid."""
     text = {name: field_value(F.col("fields")[index]) for index, name in enumerate(FIELDS)}
     quantity = cast_matching(F.col("quantity"), r"[0-9]{1,9}(?:\.[0-9]{1,3})?", _QUANTITY_TYPE)
     return (
@@ -54,12 +69,13 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
         .withColumn("fields", split_fields(F.col("raw_line"), len(FIELDS)))
         .withColumns({"is_well_formed": F.col("fields").isNotNull(), **text})
         .withColumns({"measured_at": parse_time(F.col("measured_at")), "quantity": quantity})
+        .withColumn("oversized", F.lit(False))
         .drop("fields")
     )
 
 
 def parse_json_lines(lines: DataFrame) -> DataFrame:
-    """Add `is_well_formed` and the typed `FIELDS`. Older meters call the quantity `qty`."""
+    """Add `is_well_formed`, `oversized` and the `FIELDS`. Older meters call the quantity `qty`."""
 
     def value(path: str) -> Column:
         return json_values.value_at(F.col("document"), path)
@@ -69,11 +85,13 @@ def parse_json_lines(lines: DataFrame) -> DataFrame:
 
     stated = F.when(json_values.is_present(value("$.quantity")), value("$.quantity"))
     quantity = json_values.as_decimal_between(F.col("quantity"), 0, _MAX_QUANTITY, _QUANTITY_TYPE)
+    is_unreadable = F.col("document").isNull()
     return (
         json_values.with_json_object(lines, "raw_line", "document")
         .withColumns(
             {
-                "is_well_formed": F.col("document").isNotNull(),
+                "is_well_formed": ~is_unreadable,
+                "oversized": is_unreadable & json_values.may_exceed_parser_limits(lines.raw_line),
                 "reading_id": text("$.reading_id"),
                 "meter": text("$.meter.code"),
                 "note": text("$.note"),
@@ -88,18 +106,13 @@ def parse_json_lines(lines: DataFrame) -> DataFrame:
 
 def load_readings(parsed_lines: DataFrame, folder: str) -> DataFrame:
     """Write `readings` and `quarantine` under `folder`, and return the verdict of every line."""
-    defect = (
-        F.when(~F.col("is_well_formed"), "malformed")
-        .when(F.col("reading_id").isNull() | F.col("meter").isNull(), "no_key")
-        .when(F.col("measured_at").isNull(), "bad_time")
-        .when(F.col("quantity").isNull(), "bad_quantity")
-    )
     is_valid = F.col("verdict").isNull()
     # Lines are parsed once. From here on a line carries either its values or its raw text.
     checked = materialize(
-        parsed_lines.withColumn("verdict", defect).select(
+        parsed_lines.withColumn("verdict", _defect()).select(
             "line_id",
             "verdict",
+            "oversized",
             *(F.when(is_valid, F.col(name)).alias(name) for name in FIELDS),
             *(F.when(~is_valid, F.col(name)).alias(name) for name in ("file_name", "raw_line")),
         )
@@ -115,11 +128,37 @@ def load_readings(parsed_lines: DataFrame, folder: str) -> DataFrame:
         "line_id", F.coalesce("verdict", "outcome", F.lit("superseded")).alias("verdict"), *FIELDS
     )
     publish(judged.where(F.col("verdict") == "loaded").drop("verdict"), f"{folder}/readings")
-    rejected = checked.where(~is_valid).select("line_id", "file_name", "raw_line", "verdict")
+    rejected = checked.where(~is_valid).select(
+        "line_id", "file_name", "raw_line", "verdict", "oversized"
+    )
     publish(rejected, f"{folder}/quarantine")
     return judged
 
 
+def _daily_usage(parsed_lines: DataFrame) -> DataFrame:
+    reading = F.struct("line_id", "reading_id", "meter", "measured_at", "quantity")
+    # Unlike a filter, a generator is not moved below the parsing, which it would then repeat.
+    valid = parsed_lines.select(F.inline(F.when(_defect().isNull(), F.array(reading))))
+    return (
+        latest_per_key(valid, ["reading_id"], ["line_id"])
+        .groupBy("meter", F.to_date("measured_at").alias("usage_date"))
+        .agg(
+            F.count("*").alias("reading_count"),
+            F.sum(F.col("quantity").cast("decimal(38,3)")).alias("total_quantity"),
+        )
+    )
+
+
+def _defect() -> Column:
+    """What is wrong with a parsed line, or null if it is valid."""
+    return (
+        F.when(~F.col("is_well_formed"), "malformed")
+        .when(F.col("reading_id").isNull() | F.col("meter").isNull(), "no_key")
+        .when(F.col("measured_at").isNull(), "bad_time")
+        .when(F.col("quantity").isNull(), "bad_quantity")
+    )
+
+
 def _lines_in_format(feed: DataFrame, file_format: str) -> DataFrame:
     lines = feed.where((F.col("file_format") == file_format) & (F.col("raw_line") != ""))
     return use_all_cores(lines.select("line_id", "file_name", "raw_line"))

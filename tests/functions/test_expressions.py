@@ -76,5 +76,23 @@ def test_only_one_whole_json_object_is_read(spark):
     }
     rows = spark.createDataFrame([(given,) for given in cases], "text STRING")
     counter = json_values.as_integer(json_values.value_at(F.col("parsed"), "$.k"))
-    parsed = json_values.with_json_object(rows, "text", "parsed")
-    assert dict(parsed.select("text", counter).collect()) == cases
+    with json_values.repeated_names_allowed(spark):
+        parsed = json_values.with_json_object(rows, "text", "parsed")
+        assert dict(parsed.select("text", counter).collect()) == cases
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+
+
+def test_valid_json_beyond_the_parser_is_told_from_broken_json(spark):
+    def objects(depth, digits, name_chars):
+        return [
+            f'{{"k": {"[" * depth}{"]" * depth}}}',
+            f'{{"k": {"1" * digits}}}',
+            f'{{"{"k" * name_chars}": 1}}',
+        ]
+
+    texts = [*objects(998, 1_000, 49_990), *objects(999, 1_001, 50_001), '{"k": 1']
+    rows = spark.createDataFrame([(given,) for given in texts], "text STRING")
+    oversized = json_values.may_exceed_parser_limits(F.col("text"))
+    outcome = F.when(F.col("parsed").isNotNull(), "read").when(oversized, "oversized")
+    found = json_values.with_json_object(rows, "text", "parsed").select(outcome).collect()
+    assert [row[0] for row in found] == ["read"] * 3 + ["oversized"] * 3 + [None]

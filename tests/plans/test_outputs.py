@@ -1,15 +1,17 @@
 """What the jobs write besides their result, and that running them again does no harm."""
 
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallywick.plans.catalog import all_jobs, reference_sql
 from tallywick.plans.warehouse.accounts import apply_changes, initial_accounts
-from tallywick.plans.warehouse.daily_activity import DailyActivity, loads_by_arrival
+from tallywick.plans.warehouse.daily_activity import DailyActivity
 from tallywick.sources.stored import StoredTable
 from tallywick.sources.tables import read_table
 from tests.comparison import assert_matches_sql, bag
@@ -27,7 +29,7 @@ def feed_outputs(job_name, folder):
         f"{folder}/readings": f"""
             SELECT * EXCLUDE (verdict) FROM {verdicts(job_name)} WHERE verdict = 'loaded'""",
         f"{folder}/quarantine": f"""
-            SELECT line_id, file_name, raw_line, verdict
+            SELECT line_id, file_name, raw_line, verdict, false AS oversized
             FROM {verdicts(job_name)} JOIN meter_feed USING (line_id)
             WHERE verdict NOT IN ('loaded', 'superseded')""",
     }
@@ -96,9 +98,10 @@ def test_daily_loads_resume_after_a_stop_and_leave_other_days(
     spark, sample_tables, tmp_path, monkeypatch
 ):
     events = read_table(spark, sample_tables, "activity_log")
-    first, second = loads_by_arrival(events, [date(2025, 12, 20)])
+    is_early = F.to_date("received_at") < date(2025, 12, 20)
     activity = DailyActivity(spark, str(tmp_path))
-    activity.load(*first)
+    activity.load(events.where(is_early))
+    first_mark = activity.loaded_through()
     october = {file for file in activity.summary.read().inputFiles() if "=2025-10-" in file}
 
     def stop(*_):
@@ -106,16 +109,48 @@ def test_daily_loads_resume_after_a_stop_and_leave_other_days(
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(StoredTable, "replace_partitions", stop)
-        activity.load(*second)
-    assert activity.finished_loads() == [first[0]]
+        activity.refresh(events, cuts=[])
+    assert activity.loaded_through() == first_mark
 
-    activity.load(*second)
-    activity.load("the same events under another name", second[1])
+    activity.refresh(events, cuts=[date(2025, 12, 25)])
+    activity.load(events.where(~is_early))
     summary = activity.summary.read()
     assert_matches_sql(summary, reference_sql(JOBS["refresh_daily_activity"]), sample_tables)
     assert october and october <= set(summary.inputFiles())
 
 
+def test_merging_one_account_rewrites_one_bucket(spark, sample_tables, tmp_path):
+    tables = {
+        name: pq.read_table(f"{sample_tables}/{name}.parquet").to_pylist()
+        for name in ("accounts", "account_updates")
+    }
+    job, target = JOBS["merge_account_changes"], StoredTable(spark, f"{tmp_path}/accounts")
+    job(spark, sample_tables, output_dir=str(tmp_path))
+    before = set(target.read().inputFiles())
+
+    later = {"change_id": 10**9, "change_type": "update", "changed_at": datetime(2030, 1, 1)}
+    tables["account_updates"].append(tables["account_updates"][0] | later)
+    grown = write_tables(tmp_path / "grown", tables)
+    assert_matches_sql(job(spark, grown, output_dir=str(tmp_path)), reference_sql(job), grown)
+    assert (len(before), len(before - set(target.read().inputFiles()))) == (16, 1)
+
+
+def test_replacing_the_open_folder_touches_no_other_file(
+    spark, awkward_tables, tmp_path, monkeypatch
+):
+    write, listings = DataFrameWriter.parquet, []
+
+    def write_and_list(*arguments, **options):
+        write(*arguments, **options)
+        listings.append({(file, file.stat().st_mtime_ns) for file in tmp_path.rglob("*.parquet")})
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_list)
+    JOBS["write_partitioned"](spark, awkward_tables, output_dir=str(tmp_path))
+    *_, before, after = listings
+    assert {file.parent.name for file, _ in before ^ after} == {"status=open"}
+    assert before & after
+
+
 def test_the_open_folder_is_emptied_if_nothing_is_payable(spark, tmp_path):
     invoices = [
         {"invoice_id": number, "issued_on": date(2025, 1, 1), "status": status}
@@ -125,7 +160,7 @@ def test_the_open_folder_is_emptied_if_nothing_is_payable(spark, tmp_path):
     assert stored.select("status").collect() == [("paid",)]
 
 
-@pytest.mark.parametrize("name", ["io_csv", "io_json", "io_orc"])
+@pytest.mark.parametrize("name", ["io_csv", "io_json", "io_orc", "write_partitioned"])
 def test_an_export_never_replaces_an_earlier_one(spark, awkward_tables, tmp_path, name):
     JOBS[name](spark, awkward_tables, output_dir=str(tmp_path))
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
