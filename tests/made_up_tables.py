@@ -106,7 +106,7 @@ def awkward_rows(seed: int) -> dict[str, Rows]:
     field_names = [None, "area", "Area", ""]
     fields = table(12, None, field_name=field_names, field_value=[None, "", "a", "b"])
     tags = [None, "", " ", "bug", " Bug ", "\tbug", "DONNÉES", "😀"]
-    return {
+    tables = {
         "activity_log": table(
             700,
             "event_id",
@@ -250,6 +250,18 @@ def awkward_rows(seed: int) -> dict[str, Rows]:
         "nation": table(3, "n_nationkey", n_regionkey=[1, 2]),
         "region": [{"r_regionkey": 1, "r_name": "NORTH"}, {"r_regionkey": 2, "r_name": "SOUTH"}],
     }
+    return tables | {"tickets_later": _edited(random, tables["tickets"])}
+
+
+def _edited(random: Random, tickets: Rows) -> Rows:
+    """The tickets with a few gone, one new, and some values taken from others."""
+    columns = sorted(tickets[0].keys() - {"ticket_id"})
+    edits = (random.sample(columns, random.randrange(3)) for _ in tickets)
+    later = [
+        {**ticket, **{name: random.choice(tickets)[name] for name in names}}
+        for ticket, names in zip(tickets[3:], edits)
+    ]
+    return [*later, {**tickets[0], "ticket_id": 999}]
 
 
 def _raw_line(random: Random, file_format: str) -> str | None:
