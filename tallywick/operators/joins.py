@@ -10,6 +10,7 @@ from pyspark.sql.types import NumericType
 
 from tallywick.operators.skew import find_hot_groups
 from tallywick.sizing import fits_broadcast
+from tallywick.sources.scratch import materialize
 
 SALT = "_salt"
 _SALT_COUNT = "_salt_count"
@@ -45,7 +46,7 @@ class HotKeys:
 
         def count_slices(sample: DataFrame, stride: int) -> DataFrame:
             salt_count = (F.count("*") / stride).cast("int").alias(_SALT_COUNT)
-            return sample.groupBy(*key).agg(salt_count).where(F.col(_SALT_COUNT) > 1)
+            return materialize(sample.groupBy(*key).agg(salt_count).where(F.col(_SALT_COUNT) > 1))
 
         hot = find_hot_groups(rows.select(*key), key, count_slices)
         return None if hot is None else cls(key, hot)

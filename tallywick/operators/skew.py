@@ -26,8 +26,8 @@ def find_hot_groups(
 ) -> DataFrame | None:
     """What `describe(sample, stride)` says about the hot groups, or `None` if there is none.
 
-    `stride` rows of the sample stand for one slice of `rows`. The description is computed once and
-    then fixed, so that every later use of it sees the same rows.
+    `stride` rows of the sample stand for one slice of `rows`. `describe` must compute its result at
+    once and fix it, so that every later use of it sees the same rows.
     """
     spark = rows.sparkSession
     min_slice_rows = int(spark.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))
@@ -43,7 +43,6 @@ def find_hot_groups(
         if largest * kept_share < 2 * stride:
             return None
         description = describe(sample.sample(kept_share, seed=1), stride)
-        fixed = description.toArrow()
     finally:
         sample.unpersist()
-    return spark.createDataFrame(fixed, description.schema) if fixed.num_rows else None
+    return None if description.isEmpty() else description

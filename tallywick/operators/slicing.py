@@ -126,7 +126,7 @@ def _choose_cuts(ordering: Ordering, min_rows: int, sample: DataFrame, stride: i
     before, remaining = F.col("_before"), F.col("_remaining")
     is_cut = (before > 0) & (before % spacing == 0) & (remaining >= spacing)
     cut = F.when(is_cut, F.struct(before, F.struct(*ordering.names).alias("position")))
-    return (
+    cuts = (
         sample.groupBy(*ordering.by, *ordering.names)
         .agg(F.count("*").alias("_copies"))
         .withColumn("_before", F.row_number().over(ordering.forward) - 1)
@@ -139,3 +139,4 @@ def _choose_cuts(ordering: Ordering, min_rows: int, sample: DataFrame, stride: i
         )
         .where((F.col(LAST_SLICE) > 0) | F.col("_hot_copies"))
     )
+    return sample.sparkSession.createDataFrame(cuts.toArrow(), cuts.schema)
