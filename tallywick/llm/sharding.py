@@ -47,7 +47,14 @@ def assign_shards(documents: DataFrame, shards: int, *columns: Column | str) ->
     with temporary_folder(spark, "sharding") as work:
         keys = materialize(records.drop("row"), work)
         total = keys.agg(F.sum("size")).first()[0] or 1
-        splitters = choose_splitters(keys, total / (_RANGES_PER_TASK * parallelism(spark)))
+        range_size = total / (_RANGES_PER_TASK * parallelism(spark))
+        splitters = choose_splitters(keys, range_size)
+        if splitters.has_overfull_repeats(range_size):
+            # Only a number can tell these rows apart, and it must be stored to stay the same.
+            numbered_key = F.col("key").withField("repeat", F.monotonically_increasing_id())
+            records = materialize(records.withColumn("key", numbered_key))
+            keys = records.drop("row")
+            splitters = choose_splitters(keys, range_size)
         first_places = materialize(
             splitters.place(keys, shards, total).groupBy("shard").agg(F.min("place").alias("first"))
         )
@@ -74,6 +81,11 @@ class Splitters:
     length: int
     ranges: DataFrame
 
+    def has_overfull_repeats(self, range_size: float) -> bool:
+        """Whether rows that are equal in id and text overfill a range by themselves."""
+        is_overfull = F.col("size") > _OVERFULL * range_size
+        return not self.ranges.where(is_overfull & (F.col("rows") > 1)).isEmpty()
+
     def place(self, records: DataFrame, shards: int, total: int) -> DataFrame:
         """Add each record's `place` in key order, and the `shard` that holds its middle byte."""
         ranged = _with_range(records, self.keys, self.length)
@@ -110,9 +122,11 @@ def choose_splitters(keys: DataFrame, range_size: float, draws_per_range: int =
 
 
 def _key() -> Column:
-    # Halving leaves room for the successor of every key.
-    id_hash = F.shiftright(F.xxhash64("doc_id"), 1)
-    return F.struct(F.xxhash64("text").alias("text_hash"), id_hash.alias("id_hash"))
+    return F.struct(
+        F.xxhash64("text").alias("text_hash"),
+        F.xxhash64("doc_id").alias("id_hash"),
+        F.lit(0).cast("bigint").alias("repeat"),
+    )
 
 
 def _quantile_keys(
@@ -120,7 +134,7 @@ def _quantile_keys(
 ) -> DataFrame:
     """The keys at which a size-weighted sample of each range passes a multiple of `range_size`."""
     key, weight, through = F.col("key"), F.col("weight"), F.col("through")
-    successor = key.withField("id_hash", key["id_hash"] + 1)
+    successor = key.withField("repeat", key["repeat"] + 1)
     # A heavy key is cut off on both sides, and so gets a range to itself.
     edges = F.when(weight >= range_size / 2, F.array(key, successor)).otherwise(F.array(key))
     return (

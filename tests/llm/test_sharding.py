@@ -41,7 +41,7 @@ def test_ranges_are_cut_until_only_single_keys_are_overfull(spark):
     is_heavy = F.col("id") % 3 == 0
     key = F.struct(
         F.when(is_heavy, 0).otherwise(F.xxhash64("id")).alias("text_hash"),
-        F.lit(0).cast("bigint").alias("id_hash"),
+        F.lit(0).cast("bigint").alias("repeat"),
     )
     keys = spark.range(9000).select(key.alias("key"), F.lit(10).alias("size"))
     ranges = choose_splitters(keys, range_size=500, draws_per_range=1).ranges.collect()
@@ -49,6 +49,14 @@ def test_ranges_are_cut_until_only_single_keys_are_overfull(spark):
     assert [row.size for row in ranges if row.size > 1000] == [30_000]
 
 
+def test_repeats_of_a_single_row_are_spread_over_tasks_and_shards(spark):
+    documents = as_documents(spark, [(1, "again")] * 1200)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assigned = assign_shards(documents, 3, "doc_id")
+        assert max(bag(assigned.select(F.spark_partition_id(), F.col("slot") >= 0)).values()) < 900
+    assert bag(assigned) == Counter((1, shard, slot) for shard in range(3) for slot in range(400))
+
+
 def test_a_very_long_text_and_more_shards_than_rows(spark, tmp_path):
     documents = as_documents(spark, {1: "x" * 2_000_000, 2: "short", 3: None})
     assigned = assign_shards(documents, 40, "doc_id")
