@@ -1,4 +1,4 @@
-"""Every job on the sample tables, against brute force or held-out labels."""
+"""Every job on the sample tables, against brute force, its SQL or held-out labels."""
 
 import zlib
 from collections import Counter
@@ -11,8 +11,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tallywick.cli import main
 from tallywick.llm import jobs
+from tallywick.plans.catalog import jobs_in, reference_sql
 from tallywick.sources.tables import read_table
+from tests.comparison import assert_matches_sql
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, stored_texts
 
@@ -136,3 +139,14 @@ def test_repeated_word_windows(spark, sample_tables, corpus):
         for doc_id, (*counts, kept) in brute_force.without_repeated_windows(corpus, 35).items()
     }
     assert report(jobs.repeated_word_windows(spark, sample_tables)) == expected
+
+
+@pytest.mark.parametrize("job", [job for job in jobs_in(jobs).values() if reference_sql(job)])
+def test_a_job_gives_the_rows_of_its_sql(spark, sample_tables, job):
+    assert_matches_sql(job(spark, sample_tables), reference_sql(job), sample_tables)
+
+
+def test_a_job_runs_from_the_command_line(spark, sample_tables, tmp_path):
+    options = ["--shards", "3", "--save", f"{tmp_path}/shards"]
+    main(["document_shards", sample_tables, *options], jobs_in(jobs))
+    assert {row.shard for row in spark.read.parquet(f"{tmp_path}/shards").collect()} == {0, 1, 2}
