@@ -8,7 +8,7 @@ Aiken, "Winnowing", 2003). Where fingerprints meet, the hit is extended to the w
 which are compared word for word. Hash collisions therefore cost time but never change a result.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +17,9 @@ from tallywick.llm.documents import count_words, document_texts, lower_ascii, wi
 from tallywick.operators.joins import lookup
 from tallywick.sources.scratch import materialize, temporary_folder
 
-# Runs of ASCII letters, digits and any characters beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Runs of ASCII letters, digits and any characters beyond ASCII. Java looks single characters up in
+# a table, which is several times faster than testing ranges of them.
+_WORD = "[^{}]+".format("".join(f"\\x{code:02x}" for code in range(128) if not chr(code).isalnum()))
 _SHARE_SEARCHED_FOR_HOT_KEYS = 0.01
 
 
@@ -59,16 +60,22 @@ def winnow(rows: DataFrame, lengths: Sequence[int], gram: int) -> DataFrame:
     A row has the window `length`, the `fingerprint`, the `start` of the first window that chose
     this gram, and as `context` the words of all the windows that can have chosen it.
     """
-    gram_sizes = sorted({min(gram, length) for length in lengths})
-    hashed = rows.withColumns({f"_grams_{size}": _gram_hashes(size) for size in gram_sizes})
-    least, chosen = {}, []
-    for length in lengths:
-        size = min(gram, length)
-        grams, span = F.col(f"_grams_{size}"), length - size + 1
-        least[f"_least_{length}"] = _slide(grams, span, F.least) if span > 1 else grams
-        chosen.append(_choices(grams, F.col(f"_least_{length}"), span, length))
-    others = [name for name in rows.columns if name != "words"]
-    return hashed.withColumns(least).select(*others, F.inline(F.concat(*chosen)))
+    grams, length, start, least = map(F.col, ("grams", "length", "start", "fingerprint"))
+    size = F.least(length, F.lit(gram))
+    span = length - size + 1
+    by_size = (F.when(size == n, _gram_hashes(n)) for n in {min(gram, each) for each in lengths})
+    last_start = F.size("words") - length
+    # A window's choice, the rightmost on a tie, is new if it has just entered or a lesser one left.
+    is_new = (start == 0) | (grams[start + span - 1] == least) | (F.get(grams, start - 1) < least)
+    return (
+        rows.withColumn("length", F.explode(F.lit(list(lengths))))
+        .withColumn("grams", F.coalesce(*by_size))
+        .withColumn("start", F.explode(F.when(last_start >= 0, F.sequence(F.lit(0), last_start))))
+        .withColumn("fingerprint", F.array_min(F.slice(grams, start + 1, span)))
+        .where(is_new)
+        .withColumn("context", F.slice("words", start + 1, length + span - 1))
+        .drop("words", "grams")
+    )
 
 
 def _hits_per_document(texts: DataFrame, benchmark: DataFrame, window: int, gram: int) -> DataFrame:
@@ -115,31 +122,10 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
 
 
 def _gram_hashes(size: int) -> Column:
-    return _slide(F.col("words"), size, F.xxhash64)
-
-
-def _slide(items: Column, size: int, combine: Callable[..., Column]) -> Column:
-    """`combine` applied to every `size` consecutive `items`."""
-    places = F.array_repeat(F.lit(0), F.size(items) - size + 1)
-    return F.transform(places, lambda _, at: combine(*(items[at + step] for step in range(size))))
-
-
-def _choices(grams: Column, least: Column, span: int, length: int) -> Column:
-    """The windows whose least gram, the rightmost on a tie, is not that of the window before."""
-
-    def start_if_new(value: Column, at: Column) -> Column:
-        is_new = (at == 0) | (F.get(least, at - 1) != value) | (grams[at + (span - 1)] == value)
-        return F.when(is_new, at)
-
-    def describe(start: Column) -> Column:
-        return F.struct(
-            F.lit(length).alias("length"),
-            least[start].alias("fingerprint"),
-            start.alias("start"),
-            F.slice("words", start + 1, length + span - 1).alias("context"),
-        )
-
-    return F.transform(F.array_compact(F.transform(least, start_if_new)), describe)
+    """A hash of every `size` consecutive `words`."""
+    words = F.col("words")
+    places = F.array_repeat(F.lit(0), F.size(words) - size + 1)
+    return F.transform(places, lambda _, at: F.xxhash64(*(words[at + n] for n in range(size))))
 
 
 def _extend(hits: DataFrame) -> DataFrame:
