@@ -60,7 +60,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     with temporary_folder(edges.sparkSession, "links") as work:
         links = materialize(ordered.where(F.col("high") != F.col("low")), work)
         leaves = materialize(_leaves(links))
-        core = _contract_to_stars(materialize(lookup(links, leaves, ["high"], "left_anti"), work))
+        inner_links = materialize(lookup(links, leaves, ["high"], "left_anti"), work)
+        if inner_links.isEmpty():
+            return leaves.toDF("node", "component")
+        core = _contract_to_stars(inner_links)
     labelled_leaves = lookup(leaves, core.toDF("low", "component"), ["low"]).select(
         "high", F.coalesce("component", "low")
     )
