@@ -104,7 +104,8 @@ def test_top_k_counts_copies_once(rows, k):
 @pytest.mark.parametrize("k", [1000, 1001])
 def test_top_k_keeps_different_rows_that_tie(spark, k):
     tied = spark.sql("VALUES (1, 'a'), (1, 'b'), (1, 'b'), (2, 'c') AS t(score, name)")
-    assert sorted(top_k(tied, [], ["score"], k).collect()) == [(1, "a", 1), (1, "b", 1), (2, "c", 2)]
+    best = top_k(tied, [], ["score"], k)
+    assert sorted(best.collect()) == [(1, "a", 1), (1, "b", 1), (2, "c", 2)]
 
 
 @pytest.mark.parametrize("offset", [20, 50_000])

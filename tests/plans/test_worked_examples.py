@@ -19,7 +19,7 @@ REPORT_DATE = date(2025, 12, 31)
 TICK, MINUTE, DAY = timedelta(microseconds=1), timedelta(minutes=1), timedelta(days=1)
 # Values for the columns that cannot be null and do not matter to an example.
 FILLERS = {
-    **dict.fromkeys(["received_at", "created_at", "signed_up_at", "opened_at", "landed_at"], MONDAY),
+    **dict.fromkeys("received_at created_at signed_up_at opened_at landed_at".split(), MONDAY),
     **dict.fromkeys(["issued_on", "starts_on"], REPORT_DATE),
     **dict.fromkeys(["product_name", "file_name", "status"], "any"),
     **dict.fromkeys(["account_id", "revision", "line_no"], 1),
@@ -101,7 +101,8 @@ def test_receivables_aging(report):
         (3, 1, 92, "settled", 11),
     )
     invoices = table("invoice_id due_on total", *overdue)
-    assert [row[3:] for row in report("receivables_aging", invoices=invoices, payments=payments)] == [
+    aged = report("receivables_aging", invoices=invoices, payments=payments)
+    assert [row[3:] for row in aged] == [
         (0, 10, 0, "not_due"),
         (0, 10, 30, "1_30"),
         (0, 10, 31, "31_90"),
@@ -324,10 +325,11 @@ def test_build_account_overview(report):
 
 def test_purge_deleted_accounts(report):
     changes = [(1, "delete"), (1, "heartbeat"), (2, "delete"), (2, "update")]
+    at_one_time = [(MONDAY, *change) for change in changes]
     owners = [(1, None), (2, 10), (2, 20), (None, None)]
     assert report(
         "purge_deleted_accounts",
-        account_updates=table("changed_at account_id change_type", *((MONDAY, *c) for c in changes)),
+        account_updates=table("changed_at account_id change_type", *at_one_time),
         accounts=table("account_id parent_id", (1, 1), (2, 1), (3, 99)),
         members=table("member_id account_id", (10, 1), (20, 2)),
         subscriptions=[],
@@ -364,7 +366,8 @@ def test_meter_usage_daily(report):
         ("csv", "r2,m,,2025-10-06T00:00:00,broken"),
         ("csv", "R2,m,,2025-10-06T00:00:00,0"),
     )
-    assert report("meter_usage_daily", meter_feed=feed) == [("m", MONDAY.date(), 3, Decimal("0.002"))]
+    usage = report("meter_usage_daily", meter_feed=feed)
+    assert usage == [("m", MONDAY.date(), 3, Decimal("0.002"))]
 
 
 @pytest.mark.parametrize("tables", ["sample_tables", "awkward_tables", "empty_tables"])

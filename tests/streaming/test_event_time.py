@@ -3,6 +3,8 @@
 from collections import Counter
 from datetime import timedelta
 from functools import partial
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -86,6 +88,20 @@ def test_a_key_turns_dormant_without_an_event_and_returns_with_its_totals(spark,
     assert first_member() == [(3, False)]
 
 
+def test_long_dormant_keys_are_not_read_again(spark, feed, tmp_path):
+    table = StoredTable(spark, f"{tmp_path}/profiles")
+    profiles = KeyedState(table, ["member_id"], "last_seen", timedelta(days=1))
+    job, day = partial(profiles.start, update_rule=update_profile), 24 * 60
+    feed.deliver(job, event(1, 0))
+    first_day_files = table.read().inputFiles()
+    feed.deliver(job, event(2, 5 * day, member_id=2))
+    for file in first_day_files:
+        Path(urlsplit(file).path).write_text("made unreadable for the test")
+    feed.deliver(job, event(3, 9 * day, member_id=3))
+    later_days = table.read(sorted(table.partitions())[1:]).select("member_id", "dormant")
+    assert bag(later_days) == Counter([(2, False), (2, True), (3, False)])
+
+
 def test_an_update_rule_may_be_written_in_python(spark, feed, tmp_path):
     def count_batches(key, batches, state):
         newest = max(batch["event_time"].max() for batch in batches)
