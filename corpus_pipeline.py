@@ -1,7 +1,8 @@
 """From raw documents to training shards: filter, deduplicate, decontaminate, mix and shard.
 
 Every stage takes a session, the documents that the stage before it kept, and the folder with the
-`labels` and `benchmark` tables. All but the last return the columns that they were given.
+`labels` and `benchmark` tables. All but the last return the columns that they were given, whatever
+their names and values. Every stage reads whole texts, and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,29 +18,49 @@ from tallywick.sources.tables import read_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, trained on their labels, rejects."""
+    """Drop the documents that a classifier, trained on their labels, rejects.
+
+    Each row is judged by its text alone, a null text as an empty one. A score at the threshold
+    passes, and without any labels every row does.
+    """
     classifier = QualityClassifier.train(docs, read_table(spark, sf_dir, "labels"))
     return classifier.keep_good(docs, MIN_QUALITY)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose five-word shingles are at least 80% alike."""
+    """Keep one document of each group whose five-word shingles are at least 80% alike.
+
+    The smallest id stays. Null and blank texts are in no group and all stay. Rows without an id go,
+    and of the rows that share one, only that with the greatest text is considered.
+    """
     return keep_first_of_groups(docs, group_near_duplicates(docs, threshold=0.8))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten consecutive words with a benchmark item."""
+    """Drop the documents that share ten consecutive words with a benchmark item.
+
+    Null and empty texts stay. Rows without an id go, and of the rows that share one, only that with
+    the greatest text is considered.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to twice, so that the sources come to their target weights."""
+    """Take each document up to twice, so that the sources come to their target weights.
+
+    A document taken twice is two equal rows. The null source is weighed last. Rows without words or
+    without an id go, and of the rows that share an id, only that with the greatest text counts.
+    """
     plan = plan_mixture(docs, repeating_weights(SOURCE_WEIGHTS), volume=MIXTURE_VOLUME)
     return take_mixture(docs, plan)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the `shard` and `slot` of every row, for shards of equal bytes."""
+    """Add the `shard` and `slot` of every row, for shards of equal bytes.
+
+    Every row gets a slot of its own, repeated ones and those with nulls too. Columns that already
+    have one of the two names are replaced.
+    """
     return assign_shards(docs, SHARDS)
 
 
