@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywick.llm.documents import count_words, document_texts, lower_ascii, without_documents
+from tallywick.functions.text import ascii_lower
+from tallywick.llm.documents import count_words, document_texts, without_documents
 from tallywick.operators.joins import lookup
 from tallywick.sources.scratch import materialize, temporary_folder
 
@@ -107,7 +108,7 @@ def _hits_per_document(texts: DataFrame, benchmark: DataFrame, window: int, gram
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(lower_ascii(F.col("text")), F.lit(_WORD), 0).alias("words")
+    return F.regexp_extract_all(ascii_lower(F.col("text")), F.lit(_WORD), 0).alias("words")
 
 
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:

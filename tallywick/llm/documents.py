@@ -1,7 +1,5 @@
 """What counts as one document, and the column expressions that several operators share."""
 
-import string
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,13 +45,6 @@ def without_documents(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     return kept.join(ids, kept["doc_id"] == ids["unwanted_id"], "left_anti")
 
 
-def lower_ascii(text: Column) -> Column:
-    """`text` with A to Z in lower case and every other character as it is."""
-    is_ascii = F.octet_length(text) == F.length(text)
-    by_table = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.when(is_ascii, F.lower(text)).otherwise(by_table)
-
-
 def count_words(text: Column, word: str = WORD) -> Column:
     """How often the pattern `word` occurs in `text`; 0 for null."""
     return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(word)).cast("bigint")

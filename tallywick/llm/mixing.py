@@ -127,7 +127,7 @@ def _fill_to_level(sources: DataFrame, volume: float, max_copies: int) -> DataFr
 
 
 def _round_dependently(units: DataFrame, nodes: int, seed: int, work: str) -> DataFrame:
-    """The `doc_id` of the units whose `chance` is rounded up, in trees of at most `nodes` leaves."""
+    """The `doc_id` of the units whose `chance` is rounded up, in trees of up to `nodes` leaves."""
     chance, winners = F.col("chance"), []
     while nodes:
         luck = F.xxhash64("doc_id", F.lit(seed), F.lit(len(winners)))

@@ -46,9 +46,9 @@ class QualityClassifier:
         """Learn from the `documents` that have a `quality` of 0 or 1 in `labels`, by `doc_id`.
 
         The fit uses at most `max_documents` whole documents, drawn by a hash of their ids, with at
-        most `max_passages` passages together. At 750 bytes a passage, that bounds the driver's
-        memory. Null labels are ignored, and several labels of one document are averaged. Documents
-        are taken as by `one_row_per_id`. Without any label, every text scores 0.5.
+        most `max_passages` passages together. At 750 bytes a passage, that bounds what is
+        collected. Null labels are ignored, and several labels of one document are averaged.
+        Documents are taken as by `one_row_per_id`. Without any label, every text scores 0.5.
         """
         texts = one_row_per_id(documents.select(F.col("doc_id").cast("bigint"), "text"))
         luck = F.xxhash64("doc_id", F.lit(seed))

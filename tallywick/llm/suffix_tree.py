@@ -32,7 +32,7 @@ class TreeSettings:
 
     Contexts have up to `max_depth` tokens. A word or gram is frequent if it occurs `min_count`
     times and at a `min_share` of all training positions. So no level has more than 1 / `min_share`
-    entries, which bounds what the driver holds and sends to tasks. A context's counts are smoothed
+    entries, which bounds what is collected and sent to every task. A context's counts are smoothed
     by `smoothing` pseudo-counts per frequent successor, spread as its suffix predicts. It is
     retained if the Kullback-Leibler divergence from that prediction is `min_divergence` nats, and
     if over all its occurrences it gains a nat for every successor that it has to store.

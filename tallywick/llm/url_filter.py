@@ -18,7 +18,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywick.llm.documents import lower_ascii
+from tallywick.functions.text import ascii_lower
 from tallywick.operators.joins import lookup
 from tallywick.sources.scratch import materialize, temporary_folder
 
@@ -62,7 +62,7 @@ class TemplateSettings:
 
 def url_host(url: Column) -> Column:
     """What follows the first `://` up to the path, query or fragment, with A to Z in lower case."""
-    return lower_ascii(F.regexp_extract(F.coalesce(url, F.lit("")), "://([^/?#]*)", 1))
+    return ascii_lower(F.regexp_extract(F.coalesce(url, F.lit("")), "://([^/?#]*)", 1))
 
 
 def url_path(url: Column) -> Column:

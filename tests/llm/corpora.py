@@ -28,6 +28,7 @@ def patchwork(seed: int, documents: int) -> dict[int, str | None]:
     """Texts sewn from shared and own passages, then copies and odd texts, under shuffled ids."""
     draw = random.Random(seed)
     shared = [prose(draw.getrandbits(32), 60, 50).split() for _ in range(4)]
+    gaps = [" "] * 30 + ["\n", "  ", " é "]
     texts = []
     for _ in range(documents):
         words = []
@@ -35,7 +36,7 @@ def patchwork(seed: int, documents: int) -> dict[int, str | None]:
             start = draw.randrange(20)
             words += draw.choice(shared)[start : start + draw.randrange(60)]
             words += prose(draw.getrandbits(32), draw.randrange(30)).split()
-        texts.append("".join(word + draw.choice([" "] * 30 + ["\n", "  ", " é "]) for word in words))
+        texts.append("".join(word + draw.choice(gaps) for word in words))
     texts += [*texts[:3], *ODD_TEXTS, *ODD_TEXTS]
     ids = draw.sample(range(-50, 1000), len(texts))
     return dict(zip(ids, texts))

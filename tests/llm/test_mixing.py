@@ -34,8 +34,8 @@ def test_excess_is_shared_again_until_no_target_is_above_its_cap(spark):
 
 
 def test_sources_end_within_half_a_document_whatever_the_partitioning(spark):
-    draw = random.Random(1)
-    rows = [(n, draw.choice(["hot"] * 8 + ["cold", None]), draw.randint(1, 40)) for n in range(5000)]
+    draw, sources = random.Random(1), ["hot"] * 8 + ["cold", None]
+    rows = [(n, draw.choice(sources), draw.randint(1, 40)) for n in range(5000)]
     documents = sized_documents(spark, [*rows, (-1, "unwanted", 30_000)])
     weights = named_weights({"hot": 5, "cold": 1, None: 2})
     plan = plan_mixture(documents, weights, volume=0.5)

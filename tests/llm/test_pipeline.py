@@ -1,6 +1,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpora import ODD_TEXTS, as_documents, prose, with_odd_rows
@@ -43,5 +44,26 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, write_tables):
     assert len({(row.shard, row.slot) for row in rows}) == len(rows)
 
 
+@pytest.mark.parametrize(
+    ("name", "kept_ids"),
+    [
+        ("quality", [1, 1, 1, 2, 3, 4, 5, None]),
+        ("near_duplicates", [1, 3, 4, 5]),
+        ("decontamination", [1, 2, 3, 4]),
+        ("mixing", [1, 1, 2, 2, 5]),
+        ("sharding", [1, 1, 1, 2, 3, 4, 5, None]),
+    ],
+)
+def test_each_stage_on_odd_rows(spark, write_tables, name, kept_ids):
+    long_text = f"{prose(1, 20_000)} the question"
+    rows = [(1, "b c"), (1, "b c"), (1, "a"), (2, "b c"), (3, None), (4, ""), (5, long_text)]
+    source = F.when(F.col("doc_id") < 5, "web")
+    documents = as_documents(spark, [*rows, (None, "b c")]).withColumn("source", source)
+    folder = write_tables([], [(1, None), (None, 0)], [(None, "The question?"), (1, None)])
+    result = dict(corpus_pipeline.STAGES)[name](spark, documents, folder)
+    assert result.columns == documents.columns
+    assert Counter(row.doc_id for row in result.collect()) == Counter(kept_ids)
+
+
 def test_empty_tables(spark, write_tables):
     assert corpus_pipeline.run(spark, write_tables([], [], [])).isEmpty()

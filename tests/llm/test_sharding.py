@@ -63,7 +63,7 @@ def test_a_very_long_text_and_more_shards_than_rows(spark, tmp_path):
     write_shards(assigned, str(tmp_path / "shards"))
     stored = spark.read.parquet(str(tmp_path / "shards")).select(assigned.columns)
     assert bag(stored) == bag(assigned)
-    assert sorted(row.doc_id for row in stored.where("shard BETWEEN 0 AND 39").collect()) == [1, 2, 3]
+    assert sorted(row.doc_id for row in stored.collect() if 0 <= row.shard < 40) == [1, 2, 3]
 
 
 def test_an_empty_table(spark):
