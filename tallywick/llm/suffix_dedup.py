@@ -15,6 +15,7 @@ suffixes are sorted within their block first and then dealt out one window at a
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,7 @@ _RESULT = (
 _SHARED, _OVERFULL = 1, 2
 # Periodic text has runs of any length. Such a run counts once for so many windows.
 _WINDOWS_PER_RUN = 64
+_BATCHES_PER_ANSWER = 64
 
 
 def remove_earlier_strings(
@@ -209,7 +211,22 @@ def _least_hashes(data: np.ndarray, length: int) -> np.ndarray:
 
 
 def _mark_runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Sort the suffixes of runs that come by digit and document, and mark the later ones.
+    """Answer each block with the start and the length of its stretches of later windows."""
+    for some in batched(_later_stretches(batches, length), _BATCHES_PER_ANSWER):
+        stretches = np.concatenate(some)
+        stretches = stretches[np.argsort(stretches[:, 0])]
+        per_block = run_offsets(stretches[:, 0])
+        yield pa.record_batch(
+            {
+                "block_id": stretches[per_block[:-1], 0],
+                "shard": np.zeros(len(per_block) - 1, np.int64),
+                "data": parcels(stretches[:, 1:].astype(np.int32), per_block),
+            }
+        )
+
+
+def _later_stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[np.ndarray]:
+    """Sort the suffixes of runs that come by digit and document, and find the later ones.
 
     A digit may go on in the next batch. Its runs that hold a first occurrence are carried over.
     """
@@ -221,31 +238,21 @@ def _mark_runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Re
         doc_ids = np.repeat(runs["doc_id"].to_numpy(), windows)
         firsts = first_occurrences(texts.data, window_starts(texts.offsets, length), length)
         is_later = doc_ids > doc_ids[firsts]
-        yield _marks(runs, windows, is_later)
+        yield _stretches(runs, windows, is_later)
         digits = runs["digit"].to_numpy()
         holds_first = sum_between(is_later, offsets_of(windows)) < windows
         carried = [runs.filter(holds_first & (digits == digits[-1]))]
 
 
-def _marks(runs: pa.RecordBatch, windows: np.ndarray, is_marked: np.ndarray) -> pa.RecordBatch:
-    """Answers to the blocks: the start and the length of each stretch of marked windows."""
+def _stretches(runs: pa.RecordBatch, windows: np.ndarray, is_marked: np.ndarray) -> np.ndarray:
+    """A row of block id, start and length for each stretch of marked windows within a run."""
     run_numbers = np.repeat(np.arange(len(windows)), windows)
     offsets = run_offsets(run_numbers, is_marked)
     chosen = is_marked[offsets[:-1]]
     firsts, lengths = offsets[:-1][chosen], np.diff(offsets)[chosen]
     owners = run_numbers[firsts]
     starts = runs["start"].to_numpy()[owners] + firsts - offsets_of(windows)[owners]
-    block_ids = runs["block_id"].to_numpy()[owners]
-    order = np.argsort(block_ids)
-    per_block = run_offsets(block_ids[order])
-    stretches = np.column_stack([starts, lengths]).astype(np.int32)[order]
-    return pa.record_batch(
-        {
-            "block_id": block_ids[order][per_block[:-1]],
-            "shard": np.zeros(len(per_block) - 1, np.int64),
-            "data": parcels(stretches, per_block),
-        }
-    )
+    return np.column_stack([runs["block_id"].to_numpy()[owners], starts, lengths])
 
 
 def _spans(is_removed: np.ndarray, text_offsets: np.ndarray) -> pa.ListArray:
