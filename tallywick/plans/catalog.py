@@ -34,6 +34,5 @@ def jobs_in(module: ModuleType) -> dict[str, Job]:
 
 def reference_sql(job: Job) -> str | None:
     """The job's result in DuckDB's SQL, or `None` where SQL cannot state it."""
-    package = job.__module__.rpartition(".")[0]
-    statement = resources.files(package) / f"{job.__name__}.sql"
+    statement = resources.files(job.__module__) / f"{job.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
