@@ -5,17 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywick.operators.joins import HotKeys
-from tallywick.operators.measures import (
-    group_sum,
-    next_value,
-    previous_value,
-    row_number,
-    running_max,
-    running_min,
-    running_sum,
-)
-from tallywick.operators.slicing import Ordering, SortKey
+from tallywick.operators.joins import HotKeys, join_null_safe
+from tallywick.operators.measures import row_number
+from tallywick.operators.slicing import LAST_SLICE, Ordering, SortKey
 from tallywick.operators.windows import order_groups
 
 _MAX_ROWS_MERGED_IN_ONE_TASK = 10_000
@@ -25,42 +17,18 @@ def with_ranks(
     rows: DataFrame, by: Sequence[str], value: str | SortKey, tiebreak: str
 ) -> DataFrame:
     """Add `row_no`, `rank` and `dense_rank` by `value`; `tiebreak` orders equal values."""
-    groups = order_groups(rows, by, [value, tiebreak])
-    boxed = F.struct(groups.ordering.names[0])
-    starts_tie = ~boxed.eqNullSafe(F.col("_previous"))
-    return (
-        groups.with_measures(row_no=row_number(), _previous=previous_value(boxed))
-        .with_measures(
-            rank=running_max(F.when(starts_tie, F.col("row_no"))),
-            dense_rank=running_sum(starts_tie.cast("int")),
-        )
-        .to_frame()
-        .drop("_previous")
-    )
+    return _with_places(rows, by, [value], [tiebreak]).drop("_last_peer", "_size")
 
 
 def with_distribution(
     rows: DataFrame, by: Sequence[str], value: str | SortKey, tiebreak: str, buckets: int
 ) -> DataFrame:
     """Add SQL's `ntile`, `percent_rank` and `cume_dist`; `tiebreak` only affects `ntile`."""
-    groups = order_groups(rows, by, [value, tiebreak])
-    boxed = F.struct(groups.ordering.names[0])
-    place, size = F.col("_place"), F.col("_size")
-    starts_tie = ~boxed.eqNullSafe(F.col("_previous"))
-    ends_tie = ~boxed.eqNullSafe(F.col("_next"))
-    placed = groups.with_measures(
-        _place=row_number(),
-        _size=group_sum(F.lit(1)),
-        _previous=previous_value(boxed),
-        _next=next_value(boxed),
-    ).with_measures(
-        _first_peer=running_max(F.when(starts_tie, place)),
-        _last_peer=running_min(F.when(ends_tie, place), from_end=True),
-    )
-    return placed.to_frame().select(
+    size = F.col("_size")
+    return _with_places(rows, by, [value], [tiebreak]).select(
         *rows.columns,
-        _bucket_of(place, size, buckets).alias("ntile"),
-        ((F.col("_first_peer") - 1) / F.greatest(size - 1, F.lit(1))).alias("percent_rank"),
+        _bucket_of(F.col("row_no"), size, buckets).alias("ntile"),
+        ((F.col("rank") - 1) / F.greatest(size - 1, F.lit(1))).alias("percent_rank"),
         (F.col("_last_peer") / size).alias("cume_dist"),
     )
 
@@ -73,16 +41,8 @@ def top_k(rows: DataFrame, by: Sequence[str], order: Sequence[str | SortKey], k:
     ordering = Ordering.of(by, order)
     # Up to this k, Spark applies the limit in every map task, which tames hot groups by itself.
     if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        position = F.struct(*ordering.names)
-        starts_tie = ~position.eqNullSafe(F.col("_previous"))
-        return (
-            order_groups(rows.distinct(), by, order, distributed_like=rows)
-            .with_measures(_previous=previous_value(position))
-            .with_measures(place=running_sum(starts_tie.cast("int")))
-            .to_frame()
-            .where(F.col("place") <= k)
-            .select(*rows.columns, F.col("place").cast("int"))
-        )
+        best = _with_places(rows.distinct(), by, order, []).where(F.col("dense_rank") <= k)
+        return best.select(*rows.columns, F.col("dense_rank").cast("int").alias("place"))
     # Copies share a rank and pass that limit, so masses of them are merged beforehand.
     if HotKeys.find(rows, ordering.names[-1:]):
         rows = rows.distinct()
@@ -116,6 +76,76 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return ranked.where(F.col("_recency") == 1).drop("_recency")
 
 
+def _with_places(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str | SortKey], tiebreaks: Sequence[str]
+) -> DataFrame:
+    """Add `row_no`, `rank`, `dense_rank`, the number of the `_last_peer` and the group's `_size`.
+
+    Peers tie in `order`. Each slice is ranked by itself, then shifted by one summary per slice.
+    """
+    groups = order_groups(rows, by, [*order, *tiebreaks])
+    one_by_one, by_value = groups.per_task, Ordering.of(groups.per_task.by, order)
+    own = {
+        "row_no": F.row_number().over(one_by_one.forward),
+        "_size": F.count("*").over(one_by_one.whole),
+        "rank": F.rank().over(by_value.forward),
+        "dense_rank": F.dense_rank().over(by_value.forward),
+        "_last_peer": F.count("*").over(by_value.forward),
+    }
+    placed = groups.rows.withColumns({name: place.cast("bigint") for name, place in own.items()})
+    if not groups.is_sliced:
+        return placed
+    summaries = _slice_surroundings(placed, by_value, groups.ordering.across_slices())
+    around, rank, last_peer = F.col("_around"), F.col("rank"), F.col("_last_peer")
+    before = F.zeroifnull(around["_rows_before"])
+    ends_slice = last_peer == F.col("_size")
+    shifted = {
+        "row_no": F.col("row_no") + before,
+        "_size": F.coalesce(around["group_rows"], "_size"),
+        "rank": F.coalesce(F.when(rank == 1, around["tie_start"]), rank + before),
+        "dense_rank": F.col("dense_rank") + F.zeroifnull(around["values_before"]),
+        "_last_peer": F.coalesce(F.when(ends_slice, around["tie_end"]), last_peer + before),
+    }
+    joined = join_null_safe(placed, F.broadcast(summaries), by_value.by, "left")
+    return joined.withColumns(shifted).select(*rows.columns, *own)
+
+
+def _slice_surroundings(placed: DataFrame, by_value: Ordering, slices: Ordering) -> DataFrame:
+    """For each slice, what lies before it and how far the ties at its two ends reach beyond it."""
+    value, size, values = F.struct(*by_value.names), F.col("_size"), F.col("_values")
+    before, ties_back, ties_on = F.col("_rows_before"), F.col("_ties_back"), F.col("_ties_on")
+    last_start = F.when(~ties_back | (values > 1), before + F.col("_last_rank"))
+    first_end = F.when(~ties_on | (values > 1), before + F.col("_first_end"))
+    earlier, later = (
+        side.rowsBetween(Window.unboundedPreceding, -1)
+        for side in (slices.forward, slices.backward)
+    )
+    values_through = F.sum(values - ties_back.cast("int")).over(slices.forward)
+    around = F.struct(
+        before,
+        F.sum(size).over(slices.whole).alias("group_rows"),
+        (values_through - values).alias("values_before"),
+        F.when(ties_back, F.max(last_start).over(earlier)).alias("tie_start"),
+        F.when(ties_on, F.min(first_end).over(later)).alias("tie_end"),
+    )
+    return (
+        placed.where(F.col(LAST_SLICE).isNotNull())
+        .groupBy(*by_value.by)
+        .agg(
+            F.max("row_no").alias("_size"),
+            F.max("dense_rank").alias("_values"),
+            F.max("rank").alias("_last_rank"),
+            F.min("_last_peer").alias("_first_end"),
+            F.min_by(value, "row_no").alias("_first"),
+            F.max_by(value, "row_no").alias("_last"),
+        )
+        .withColumn("_rows_before", F.sum(size).over(slices.forward) - size)
+        .withColumn("_ties_back", F.col("_first").eqNullSafe(F.lag("_last").over(slices.forward)))
+        .withColumn("_ties_on", F.col("_last").eqNullSafe(F.lead("_first").over(slices.forward)))
+        .select(*by_value.by, around.alias("_around"))
+    )
+
+
 def _bucket_of(place: Column, size: Column, buckets: int) -> Column:
     """Buckets whose sizes differ by at most one, the larger ones first."""
     short, long_buckets = F.call_function("div", size, F.lit(buckets)), size % buckets

@@ -37,7 +37,7 @@ class OrderedGroups:
 
     def with_measures(self, **measures: Measure) -> Self:
         """Add one column for each measure of `tallywick.operators.measures`."""
-        own = {name: measure.within(self._per_task) for name, measure in measures.items()}
+        own = {name: measure.within(self.per_task) for name, measure in measures.items()}
         rows = self.rows.withColumns(own)
         if self.is_sliced:
             rows = self._merge_other_slices(rows, measures)
@@ -51,14 +51,15 @@ class OrderedGroups:
         return self.rows.drop(SLICE, LAST_SLICE)
 
     @property
-    def _per_task(self) -> Ordering:
+    def per_task(self) -> Ordering:
+        """The order of the rows that are evaluated together: a slice, or a whole group."""
         return self.ordering.within_slices() if self.is_sliced else self.ordering
 
     def _merge_other_slices(self, rows: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
-        slice_key = self._per_task.by
+        slice_key = self.per_task.by
         # A struct orders ascending keys without a sort, so that slices are summarised map-side.
         if any(key.descending for key in self.ordering.keys):
-            position = F.row_number().over(self._per_task.forward)
+            position = F.row_number().over(self.per_task.forward)
         else:
             position = F.struct(*self.ordering.names)
         carried, merged = [], {}
@@ -78,7 +79,7 @@ class OrderedGroups:
         return joined.withColumns(merged).drop("_carried")
 
     def _without_copies(self) -> Self:
-        window = self._per_task.forward
+        window = self.per_task.forward
         ties_with_previous = F.row_number().over(window) > F.rank().over(window)
         marked = self.rows.withColumn("_is_copy", ties_with_previous)
         return replace(self, rows=marked.where(~F.col("_is_copy")).drop("_is_copy"))
@@ -129,7 +130,7 @@ def frame_rows(
     framed = (
         replace(groups, rows=padded)
         ._without_copies()
-        .rows.withColumns(dict(columns(groups._per_task.forward)))
+        .rows.withColumns(dict(columns(groups.per_task.forward)))
     )
     return replace(groups, rows=framed.where(~F.col("_is_borrowed")).drop("_is_borrowed"))
 
