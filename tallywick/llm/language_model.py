@@ -19,10 +19,13 @@ from pyspark.sql import functions as F
 from tallywick.llm.arrays import Texts, offsets_of, sum_between, text_chunks
 from tallywick.llm.documents import document_texts
 from tallywick.llm.suffix_tree import SuffixTree, Tokens, TreeSettings
+from tallywick.session import session_settings
 from tallywick.sources.scratch import materialize
 
-# Larger chunks repeat more of their words and grams, and so hand fewer rows to Spark.
-_CHUNK_BYTES = 4 * 2**20
+# Larger chunks repeat more of their words and grams, and so hand fewer rows to Spark. But a worker
+# needs some twenty times a chunk in memory, and batches beyond that size only add to it.
+_CHUNK_BYTES = 2 * 2**20
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(_CHUNK_BYTES)}
 _PARTLY_SCORED = "doc_id bigint, n_tokens bigint, frequent double, gain double, rare array<binary>"
 
 
@@ -44,7 +47,7 @@ class LanguageModel:
     def train(cls, documents: DataFrame, settings: TreeSettings = TreeSettings()) -> Self:
         """Learn from all of `documents`. Without any, all tokens are one unknown, and score 0."""
         texts = document_texts(documents)
-        vocabulary = materialize(
+        vocabulary = _store(
             texts.mapInArrow(_count_tokens, "token binary, count bigint")
             .groupBy("token")
             .agg(F.sum("count").alias("count"))
@@ -56,7 +59,7 @@ class LanguageModel:
         symbols = words["token"].combine_chunks().cast(pa.binary())
         tree = SuffixTree.root(symbols, counts, (counts + 1) / (total + distinct + 1))
         for _ in range(settings.max_depth):
-            grams = _count_grams(texts, tree).where(is_frequent).toArrow().sort_by("key")
+            grams = _store(_count_grams(texts, tree).where(is_frequent)).toArrow().sort_by("key")
             if not grams.num_rows:
                 break
             tree = tree.deeper(grams["key"].to_numpy(), grams["count"].to_numpy(), settings)
@@ -73,7 +76,7 @@ class LanguageModel:
         def score_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (_score_chunk(chunk, tree) for chunk in text_chunks(batches, _CHUNK_BYTES))
 
-        partly = materialize(document_texts(documents).mapInArrow(score_frequent, _PARTLY_SCORED))
+        partly = _store(document_texts(documents).mapInArrow(score_frequent, _PARTLY_SCORED))
         rare_but_known = (
             partly.select("doc_id", F.explode("rare").alias("token"))
             .join(self.vocabulary, "token")
@@ -96,6 +99,11 @@ class LanguageModel:
         )
 
 
+def _store(pass_over_texts: DataFrame) -> DataFrame:
+    with session_settings(pass_over_texts.sparkSession, _SMALL_BATCHES):
+        return materialize(pass_over_texts)
+
+
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches, _CHUNK_BYTES):
         tokens = Tokens.of(Texts.of(chunk["text"]))
