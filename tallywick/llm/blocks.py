@@ -5,6 +5,10 @@ times larger than the corpus. Instead each block sends its distinct keys, packed
 value per shard of the key space, and gets one byte per key back. Blocks are stored once, so a
 block can always recompute which of its positions an answer is about, and no position has to
 travel. However often a key occurs, it costs one entry per block.
+
+A shard has as many keys as a few blocks, and a task works on one block or shard at a time. So the
+size of blocks bounds all memory. Larger ones pack more keys into each value, which pays on a large
+corpus.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -28,7 +32,7 @@ from tallywick.sources.scratch import materialize
 ANSWERS = "block_id bigint, shard bigint, data binary"
 
 _QUESTIONS = "block_id bigint, shard bigint, codes binary, counts binary"
-_TEXT_BYTES_PER_SHARD = 4 * 2**20
+_BLOCKS_PER_SHARD = 4
 _COUNT = np.dtype(np.uint16)
 _DOCUMENTS = ""
 
@@ -122,7 +126,8 @@ class Corpus:
         schema = "block_id bigint, text_bytes bigint, data binary"
         blocks = materialize(document_texts(documents).mapInArrow(pack_blocks, schema))
         text_bytes = blocks.agg(F.sum("text_bytes")).first()[0] or 0
-        shards = max(parallelism(documents.sparkSession), ceil(text_bytes / _TEXT_BYTES_PER_SHARD))
+        needed = ceil(text_bytes / (_BLOCKS_PER_SHARD * block_bytes))
+        shards = max(parallelism(documents.sparkSession), needed)
         return cls(blocks.drop("text_bytes"), text_bytes, shards)
 
     def visit(
@@ -174,7 +179,7 @@ class Corpus:
 
         return materialize(
             self.visit(ask, _QUESTIONS, **answers)
-            .repartition("shard")
+            .repartitionById(parallelism(self.blocks.sparkSession), F.col("shard").cast("int"))
             .withColumn("reading", F.explode(F.lit([1, 2])))
             .sortWithinPartitions("shard", "reading")
             .mapInArrow(answer, ANSWERS)
