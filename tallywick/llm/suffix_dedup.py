@@ -1,8 +1,8 @@
 """Removing byte strings that an earlier document has too, by a depth-limited radix sort.
 
 Suffixes are ordered by most-significant-digit passes, but only through their first `length` bytes,
-their *window*. A suffix leaves the sort once it is alone in its group, and the groups left at that
-depth are exactly the repeated windows. Bytes are compared, so no hash decides a removal.
+their *window*. The groups that are still equal at that depth are exactly the repeated windows.
+Bytes are compared, so no hash decides a removal.
 
 Shipping every suffix with its window would shuffle the corpus `length` times. So the leading digit,
 by which suffixes are dealt to tasks, is the window's *anchor*: the least hash of the shorter
@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame
 from tallywick.llm.arrays import (
     CHUNK_BYTES,
     Texts,
-    covered,
     eight_bytes,
     mix,
     odd_constants,
@@ -45,6 +44,8 @@ _SHARED, _OVERFULL = 1, 2
 # Periodic text has runs of any length. Such a run counts once for so many windows.
 _WINDOWS_PER_RUN = 64
 _BATCHES_PER_ANSWER = 64
+# Hashing passes over its input a dozen times, which is much faster within the processor's cache.
+_BYTES_IN_CACHE = 2**15
 
 
 def remove_earlier_strings(
@@ -90,26 +91,33 @@ def remove_earlier_strings(
     )
 
 
-def first_occurrences(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+def first_occurrences(
+    data: np.ndarray, starts: np.ndarray, length: int, groups: np.ndarray
+) -> np.ndarray:
     """For each suffix in `starts`, the index of the first one with the same `length` bytes.
 
-    A pass sorts by the group so far and the next digit, packed into one 64-bit key. So a digit is
-    as many bytes as the group numbers leave room for.
+    `groups` are the offsets of the groups that the leading digit has made. A suffix's rank is where
+    its group begins. A pass sorts only the groups that differ in its digit, by rank and digit
+    packed into one 64-bit key. So a digit is as many bytes as the ranks leave room for.
     """
     next_bytes = eight_bytes(data)
     digit_bytes = min(7, (64 - len(starts).bit_length()) // 8)
-    tied, groups = np.arange(len(starts)), np.zeros(len(starts), np.uint64)
+    order, starts = np.arange(len(starts)), starts.copy()
+    ranks = np.repeat(groups[:-1], np.diff(groups))
     for depth in range(0, length, digit_bytes):
         bits = 8 * min(digit_bytes, length - depth)
-        keys = groups << bits | next_bytes[starts[tied] + depth].byteswap() >> 64 - bits
-        # After the first pass the keys are nearly in order, which a merge sort exploits.
-        order = np.argsort(keys, stable=depth > 0)
-        sizes = np.diff(run_offsets(keys[order]))
-        tied = tied[order[np.repeat(sizes > 1, sizes)]]
-        sizes = sizes[sizes > 1]
-        groups = np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes)
-    firsts = np.arange(len(starts))
-    firsts[tied] = np.repeat(np.minimum.reduceat(tied, offsets_of(sizes)[:-1]), sizes)
+        digits = next_bytes[depth:][starts] << 64 - bits
+        is_mixed = np.zeros(len(ranks), bool)
+        is_mixed[ranks[1:][(digits[1:] != digits[:-1]) & (ranks[1:] == ranks[:-1])]] = True
+        places = np.flatnonzero(is_mixed[ranks])
+        keys = ranks[places].view(np.uint64) << bits | digits[places].byteswap()
+        by_key = np.argsort(keys)
+        sources, offsets = places[by_key], run_offsets(keys[by_key])
+        order[places], starts[places] = order[sources], starts[sources]
+        ranks[places] = np.repeat(places[offsets[:-1]], np.diff(offsets))
+    equal = run_offsets(ranks)
+    firsts = np.empty_like(order)
+    firsts[order] = np.repeat(np.minimum.reduceat(order, equal[:-1]), np.diff(equal))
     return firsts
 
 
@@ -124,11 +132,15 @@ class _Suffixes:
     def runs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The start, the number of windows and the anchor of every run."""
         texts = self.block.texts
-        starts = window_starts(texts.offsets, self.length)
-        anchors = _least_hashes(texts.data, self.length)[starts]
-        first_windows = np.searchsorted(starts, texts.offsets)
-        offsets = np.union1d(run_offsets(anchors), first_windows)
-        return starts[offsets[:-1]], np.diff(offsets), mix(anchors[offsets[:-1]])
+        anchors = _least_hashes(texts.data, self.length)
+        window_ends = np.maximum(texts.offsets[1:] - self.length + 1, texts.offsets[:-1])
+        is_edge = np.ones(len(texts.data) + 1, bool)
+        is_edge[1 : len(anchors)] = anchors[1:] != anchors[:-1]
+        is_edge[texts.offsets] = is_edge[window_ends] = True
+        edges = np.flatnonzero(is_edge)
+        firsts, beyond = np.searchsorted(edges, [texts.offsets[:-1], window_ends])
+        inside = ranges(firsts, beyond - firsts)
+        return edges[inside], np.diff(edges)[inside], mix(anchors[edges[inside]])
 
     @cached_property
     def anchor_counts(self) -> KeyCounts:
@@ -139,7 +151,8 @@ class _Suffixes:
         """The runs with a shared anchor, and each distinct window with an overfull one."""
         data = self.block.texts.data
         starts, windows, digits = self._runs_counted_as(_SHARED)
-        singles = np.unique(self._overfull_windows()[1])
+        overfull, firsts = self._overfull_windows()
+        singles = overfull[overfull == firsts]
         whole_hashes = _string_hashes(eight_bytes(data), singles, self.length)
         starts = np.concatenate([starts, singles])
         sizes = np.concatenate([windows, np.ones_like(singles)]) + self.length - 1
@@ -162,14 +175,19 @@ class _Suffixes:
         starts, firsts = self._overfull_windows()
         is_later = self._document_at(starts) > self._document_at(firsts)
         is_marked[starts] = is_later | is_marked[firsts]
-        is_removed = covered(np.flatnonzero(is_marked), self.length, len(texts.data))
-        kept = Texts(texts.data[~is_removed], offsets_of(sum_between(~is_removed, texts.offsets)))
+        starts, ends = _covered_spans(is_marked, self.length, texts.offsets)
+        per_text = np.searchsorted(starts, texts.offsets)
+        origins = np.repeat(texts.offsets[:-1], np.diff(per_text))
+        spans = pa.StructArray.from_arrays([starts - origins, ends - origins], ["start", "end"])
+        pieces = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=len(is_marked))
+        kept = texts.data[np.repeat(np.arange(len(pieces)) % 2 == 0, pieces)]
+        kept_sizes = texts.lengths - sum_between(ends - starts, per_text)
         return pa.table(
             {
                 "doc_id": self.block.doc_ids,
                 "n_bytes": texts.lengths,
-                "removed": _spans(is_removed, texts.offsets),
-                "kept": kept.to_arrow(),
+                "removed": pa.ListArray.from_arrays(per_text.astype(np.int32), spans),
+                "kept": Texts(kept, offsets_of(kept_sizes)).to_arrow(),
             }
         )
 
@@ -181,8 +199,11 @@ class _Suffixes:
         """The windows with an overfull anchor, and for each the first equal one in the block."""
         if _OVERFULL not in self.block.answers["counted"]:
             return np.empty(0, np.int64), np.empty(0, np.int64)
-        starts = ranges(*self._runs_counted_as(_OVERFULL)[:2])
-        return starts, starts[first_occurrences(self.block.texts.data, starts, self.length)]
+        run_starts, windows, anchors = self._runs_counted_as(_OVERFULL)
+        by_anchor = np.argsort(anchors, stable=True)
+        starts = ranges(run_starts[by_anchor], windows[by_anchor])
+        groups = offsets_of(windows[by_anchor])[run_offsets(anchors[by_anchor])]
+        return starts, starts[first_occurrences(self.block.texts.data, starts, self.length, groups)]
 
     def _document_at(self, positions: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.block.texts.offsets, positions, "right") - 1
@@ -200,6 +221,10 @@ def _string_hashes(next_bytes: np.ndarray, starts: np.ndarray | slice, length: i
 
 def _least_hashes(data: np.ndarray, length: int) -> np.ndarray:
     """For each window of `data`, the least hash of the strings of about half its length in it."""
+    if len(data) >= _BYTES_IN_CACHE + length:
+        cuts = range(0, len(data), _BYTES_IN_CACHE)
+        pieces = (data[cut : cut + _BYTES_IN_CACHE + length - 1] for cut in cuts)
+        return np.concatenate([_least_hashes(piece, length) for piece in pieces])
     inner = length // 16 * 8 or length
     least = _string_hashes(eight_bytes(data), slice(max(0, len(data) - inner + 1)), inner)
     reach, choices = 1, length - inner + 1
@@ -236,10 +261,11 @@ def _later_stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator
         texts = Texts.of(runs["bytes"])
         windows = texts.lengths - length + 1
         doc_ids = np.repeat(runs["doc_id"].to_numpy(), windows)
-        firsts = first_occurrences(texts.data, window_starts(texts.offsets, length), length)
+        digits = runs["digit"].to_numpy()
+        groups = offsets_of(windows)[run_offsets(digits)]
+        firsts = first_occurrences(texts.data, window_starts(texts.offsets, length), length, groups)
         is_later = doc_ids > doc_ids[firsts]
         yield _stretches(runs, windows, is_later)
-        digits = runs["digit"].to_numpy()
         holds_first = sum_between(is_later, offsets_of(windows)) < windows
         carried = [runs.filter(holds_first & (digits == digits[-1]))]
 
@@ -255,12 +281,14 @@ def _stretches(runs: pa.RecordBatch, windows: np.ndarray, is_marked: np.ndarray)
     return np.column_stack([runs["block_id"].to_numpy()[owners], starts, lengths])
 
 
-def _spans(is_removed: np.ndarray, text_offsets: np.ndarray) -> pa.ListArray:
-    """For each text, the maximal runs of its removed bytes."""
-    edges = np.union1d(run_offsets(is_removed), text_offsets)
-    chosen = is_removed[edges[:-1]]
-    starts, ends = edges[:-1][chosen], edges[1:][chosen]
-    per_text = np.searchsorted(starts, text_offsets)
-    origins = np.repeat(text_offsets[:-1], np.diff(per_text))
-    spans = pa.StructArray.from_arrays([starts - origins, ends - origins], ["start", "end"])
-    return pa.ListArray.from_arrays(per_text.astype(np.int32), spans)
+def _covered_spans(
+    is_marked: np.ndarray, length: int, text_offsets: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the maximal runs of one text's bytes that marked windows cover."""
+    edges = np.flatnonzero(np.diff(is_marked, prepend=False, append=False))
+    starts, ends = edges[0::2], edges[1::2] + length - 1
+    joints = np.flatnonzero(starts[1:] <= ends[:-1])
+    starts, ends = np.delete(starts, joints + 1), np.delete(ends, joints)
+    borders = np.unique(text_offsets)
+    crossed = borders[np.searchsorted(starts, borders) > np.searchsorted(ends, borders, "right")]
+    return np.sort(np.append(starts, crossed)), np.sort(np.append(ends, crossed))

@@ -48,7 +48,8 @@ def test_strings_neither_cross_documents_nor_respect_characters(spark):
 @given(st.lists(st.sampled_from([0, 1, 255]), max_size=300), st.integers(1, 20))
 def test_the_radix_sort_groups_equal_windows(values, length):
     windows = brute_force.windows(values, length)
-    firsts = first_occurrences(np.array(values, np.uint8), np.arange(len(windows)), length)
+    data, starts = np.array(values, np.uint8), np.arange(len(windows))
+    firsts = first_occurrences(data, starts, length, groups=np.array([0, len(starts)]))
     assert firsts.tolist() == [windows.index(window) for window in windows]
 
 
