@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywick.operators.ranking import latest_per_key
+from tallywick.session import session_settings
 from tallywick.sizing import use_all_cores
+from tallywick.sources.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -45,6 +47,13 @@ def without_documents(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     return kept.join(ids, kept["doc_id"] == ids["unwanted_id"], "left_anti")
 
 
+def store_in_small_batches(rows: DataFrame, batch_bytes: int) -> DataFrame:
+    """`materialize`, with Python workers getting their input about `batch_bytes` at a time."""
+    limit = {"spark.sql.execution.arrow.maxBytesPerBatch": str(batch_bytes)}
+    with session_settings(rows.sparkSession, limit):
+        return materialize(rows)
+
+
 def count_words(text: Column, word: str = WORD) -> Column:
     """How often the pattern `word` occurs in `text`; 0 for null."""
     return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(word)).cast("bigint")

@@ -17,15 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywick.llm.arrays import Texts, offsets_of, sum_between, text_chunks
-from tallywick.llm.documents import document_texts
+from tallywick.llm.documents import document_texts, store_in_small_batches
 from tallywick.llm.suffix_tree import SuffixTree, Tokens, TreeSettings
-from tallywick.session import session_settings
-from tallywick.sources.scratch import materialize
 
 # Larger chunks repeat more of their words and grams, and so hand fewer rows to Spark. But a worker
 # needs some twenty times a chunk in memory, and batches beyond that size only add to it.
 _CHUNK_BYTES = 2 * 2**20
-_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(_CHUNK_BYTES)}
 _PARTLY_SCORED = "doc_id bigint, n_tokens bigint, frequent double, gain double, rare array<binary>"
 
 
@@ -100,8 +97,7 @@ class LanguageModel:
 
 
 def _store(pass_over_texts: DataFrame) -> DataFrame:
-    with session_settings(pass_over_texts.sparkSession, _SMALL_BATCHES):
-        return materialize(pass_over_texts)
+    return store_in_small_batches(pass_over_texts, _CHUNK_BYTES)
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -34,7 +34,7 @@ from tallywick.llm.arrays import (
     window_starts,
 )
 from tallywick.llm.blocks import ANSWERS, Block, Corpus, ExactCounter, KeyCounts, parcels
-from tallywick.sources.scratch import materialize
+from tallywick.llm.documents import store_in_small_batches
 
 _RUNS = "digit int, block_id bigint, doc_id bigint, start int, bytes binary"
 _RESULT = (
@@ -81,7 +81,8 @@ def remove_earlier_strings(
             counted=counted,
         )
         dealt = runs.repartition("digit").sortWithinPartitions("digit", "doc_id")
-        return materialize(dealt.mapInArrow(lambda batches: _mark_runs(batches, length), ANSWERS))
+        marks = dealt.mapInArrow(lambda batches: _mark_runs(batches, length), ANSWERS)
+        return store_in_small_batches(marks, CHUNK_BYTES)
 
     return corpus.visit(
         lambda block: _Suffixes(block, length).without_marked(),
