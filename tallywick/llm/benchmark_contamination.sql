@@ -11,12 +11,17 @@ windows AS (
     FROM (SELECT *, unnest(generate_series(1, greatest(len(words) - 9, 1))) AS start
           FROM texts WHERE doc_id IS NULL AND len(words) > 0)
 ),
+ahead AS (
+    SELECT doc_id, first,
+           list(word) OVER (PARTITION BY doc_id ORDER BY first
+                            ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS words
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS first
+          FROM texts WHERE doc_id IS NOT NULL)
+),
 passages AS (
-    SELECT doc_id,
-           unnest([{first: i, last: i + n - 1, passage: words[i:i + n - 1]}
-                   FOR i IN generate_series(1, len(words) - n + 1)], max_depth := 2)
-    FROM texts, (SELECT DISTINCT len(passage) AS n FROM windows)
-    WHERE doc_id IS NOT NULL
+    SELECT doc_id, first, first + n - 1 AS last, words[1:n] AS passage
+    FROM ahead
+    JOIN (SELECT DISTINCT len(passage) AS n FROM windows) ON n <= len(words)
 ),
 hits AS (
     SELECT doc_id, CAST(item_id AS VARCHAR) AS item, unnest(generate_series(first, last)) AS place

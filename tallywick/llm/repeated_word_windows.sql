@@ -2,19 +2,22 @@ WITH texts AS (
     SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ),
+places AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
+),
 windows AS (
-    SELECT doc_id,
-           unnest([{start: i, digest: md5_number(array_to_string(words[i:i + 34], ' '))}
-                   FOR i IN generate_series(1, len(words) - 34)], max_depth := 2)
-    FROM texts
+    SELECT doc_id, place AS start, string_agg(word, ' ') OVER ahead AS passage
+    FROM places
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)
+    QUALIFY count(*) OVER ahead = 35
 ),
 removed AS (
     SELECT DISTINCT doc_id, unnest(generate_series(start, start + 34)) AS place
-    FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY digest) > 1)
+    FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY passage) > 1)
 ),
 kept AS (
     SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS text
-    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
+    FROM places
     ANTI JOIN removed USING (doc_id, place)
     GROUP BY doc_id
 )
