@@ -78,12 +78,14 @@ class QualityClassifier:
 
     def score(self, text: Column) -> Column:
         """The probability that a whole text has quality 1."""
+        # Only these travel with the tasks; the class would bring its training code along.
+        network, passage_words = self.network, self.passage_words
 
         @F.arrow_udf("double")
         def quality_score(texts: pa.Array) -> pa.Array:
             chunks = text_chunks([pa.record_batch({"text": texts})])
-            bags = (Bags.of(Texts.of(chunk["text"]), self.passage_words) for chunk in chunks)
-            scores = [self.network.apply(some).scores for some in bags]
+            bags = (Bags.of(Texts.of(chunk["text"]), passage_words) for chunk in chunks)
+            scores = [network.apply(some).scores for some in bags]
             return pa.array(np.concatenate([[], *scores]).round(_SCORE_DECIMALS))
 
         return quality_score(text)
