@@ -33,7 +33,7 @@ def find_hot_groups(
     min_slice_rows = int(spark.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))
     stride = min(_SAMPLED_ROWS_PER_SLICE, min_slice_rows)
     # Sampling as if slices were smallest, and thinning that out, reads the input only once.
-    sample = rows.sample(stride / min_slice_rows, seed=0).persist()
+    sample = rows.sample(fraction=stride / min_slice_rows, seed=0).persist()
     try:
         sizes = sample.groupBy(*by).agg(F.count("*").alias("_rows"))
         sampled, largest = sizes.agg(F.sum("_rows"), F.max("_rows")).first()
@@ -42,7 +42,7 @@ def find_hot_groups(
         kept_share = min(1.0, stride * _SLICES_PER_TASK * parallelism(spark) / sampled)
         if largest * kept_share < 2 * stride:
             return None
-        description = describe(sample.sample(kept_share, seed=1), stride)
+        description = describe(sample.sample(fraction=kept_share, seed=1), stride)
     finally:
         sample.unpersist()
     return None if description.isEmpty() else description
