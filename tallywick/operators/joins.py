@@ -6,7 +6,7 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import DecimalType, IntegralType
 
 from tallywick.operators.skew import find_hot_groups
 from tallywick.sizing import fits_broadcast
@@ -91,7 +91,8 @@ def lookup(
     if hot is None:
         return join(facts, dimension, list(on), how)
     # The partition number parts even exact copies. Unlike a random salt, it is the same when the
-    # task of a lost executor runs again.
-    numbers = [field.name for field in facts.schema if isinstance(field.dataType, NumericType)]
+    # task of a lost executor runs again. A floating-point sum need not be, so it has no say.
+    exact = (IntegralType, DecimalType)
+    numbers = [field.name for field in facts.schema if isinstance(field.dataType, exact)]
     scattered = hot.scatter(facts, F.spark_partition_id(), *numbers)
     return join(scattered, hot.replicate(dimension), [*on, SALT], how).drop(SALT)

@@ -11,6 +11,7 @@ from tallywick.operators.asof import asof_join
 from tallywick.operators.intervals import join_within
 from tallywick.operators.joins import SALT, HotKeys, join_null_safe, lookup
 from tallywick.operators.thresholds import count_at_most
+from tallywick.session import session_settings
 from tests.comparison import bag, physical_plan
 
 
@@ -43,6 +44,16 @@ def test_lookup_salts_hot_keys_beyond_the_broadcast_limit(facts, dimension):
     assert {row.k for row in HotKeys.find(facts, ["k"]).table.collect()} == {1, None}
 
 
+@pytest.mark.usefixtures("at_scale")
+def test_rounding_noise_does_not_send_a_row_to_another_task(spark, facts, dimension):
+    def tasks(total):
+        joined = lookup(facts.withColumn("total", F.lit(total)), dimension, ["k"])
+        return bag(joined.select("k", "v", F.spark_partition_id()))
+
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert tasks(0.1 + 0.2 + 0.3) == tasks(0.3 + 0.2 + 0.1)
+
+
 def test_lookup_refuses_to_keep_unmatched_dimension_rows(facts, dimension):
     with pytest.raises(ValueError, match="full"):
         lookup(facts, dimension, ["k"], "full")
