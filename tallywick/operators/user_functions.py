@@ -4,7 +4,7 @@ import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import batched, groupby
+from itertools import batched, chain, groupby
 from operator import itemgetter
 from typing import Any
 
@@ -13,9 +13,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming.state import GroupState
 from pyspark.sql.types import StructType
 
 _ROWS_PER_BATCH = 10_000
+_STATE = "_state BINARY"
 
 
 @dataclass(frozen=True)
@@ -45,27 +47,38 @@ def aggregate_groups(rows: DataFrame, by: Sequence[str], aggregate: Aggregate) -
     Rows are aggregated in the task that reads them, and only states are shuffled. So no task holds
     a whole group, and groups of every size are treated alike.
     """
-    keys = list(rows.select(*by).schema)
-    with_state = StructType([*keys, *StructType.fromDDL("_state BINARY")])
-    result = StructType([*keys, *StructType.fromDDL(aggregate.schema)])
-
-    def fold(batches: Iterator[pa.RecordBatch], state_of: Callable) -> Iterator[tuple]:
-        for key, parts in groupby(_parts_of_groups(batches, by), itemgetter(0)):
-            yield key, reduce(aggregate.merge, (state_of(part) for _, part in parts))
+    result = _keyed_schema(rows, by, aggregate.schema)
 
     def merge_states(part: pa.Table) -> Any:
         return reduce(aggregate.merge, map(pickle.loads, part["_state"].to_pylist()))
 
-    def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        states = fold(batches, aggregate.partial)
-        return _as_batches(((*key, pickle.dumps(state)) for key, state in states), with_state)
-
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        states = fold(batches, merge_states)
+        states = _fold(batches, by, merge_states, aggregate.merge)
         return _as_batches(((*key, *aggregate.finish(state)) for key, state in states), result)
 
-    partial_states = rows.sortWithinPartitions(*by).mapInArrow(start, with_state)
-    return partial_states.repartition(*by).sortWithinPartitions(*by).mapInArrow(finish, result)
+    states = _partial_states(rows.sortWithinPartitions(*by), by, aggregate)
+    return states.repartition(*by).sortWithinPartitions(*by).mapInArrow(finish, result)
+
+
+def aggregate_stream(stream: DataFrame, by: Sequence[str], aggregate: Aggregate) -> DataFrame:
+    """`aggregate_groups` of all rows so far, for each group that a micro-batch adds to.
+
+    The result is a stream in update mode. The task that keeps a group's state gets one partial
+    state per Arrow batch of the input, and none of the group's rows.
+    """
+    result = _keyed_schema(stream, by, aggregate.schema)
+
+    def update(
+        key: tuple, batches: Iterator[pd.DataFrame], kept: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        earlier = kept.get if kept.exists else ()
+        arrived = chain.from_iterable(batch["_state"] for batch in batches)
+        state = reduce(aggregate.merge, map(pickle.loads, chain(earlier, arrived)))
+        kept.update((pickle.dumps(state),))
+        yield pd.DataFrame([(*key, *aggregate.finish(state))], columns=result.names)
+
+    groups = _partial_states(stream, by, aggregate).groupBy(*by)
+    return groups.applyInPandasWithState(update, result, _STATE, "update", "NoTimeout")
 
 
 def expand_rows(
@@ -86,6 +99,31 @@ def expand_rows(
     return rows.mapInArrow(expand, result)
 
 
+def _keyed_schema(rows: DataFrame, by: Sequence[str], values: str) -> StructType:
+    return StructType([*rows.select(*by).schema, *StructType.fromDDL(values)])
+
+
+def _partial_states(rows: DataFrame, by: Sequence[str], aggregate: Aggregate) -> DataFrame:
+    """One pickled `_state` for each run of a group's rows, computed without a shuffle."""
+    schema, is_stream = _keyed_schema(rows, by, _STATE), rows.isStreaming
+
+    def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if is_stream:
+            # Spark cannot sort a stream, so each batch is sorted here.
+            batches = (batch.sort_by([(name, "ascending") for name in by]) for batch in batches)
+        states = _fold(batches, by, aggregate.partial, aggregate.merge)
+        return _as_batches(((*key, pickle.dumps(state)) for key, state in states), schema)
+
+    return rows.mapInArrow(start, schema)
+
+
+def _fold(
+    batches: Iterator[pa.RecordBatch], by: Sequence[str], state_of: Callable, merge: Callable
+) -> Iterator[tuple[tuple, Any]]:
+    for key, parts in groupby(_parts_of_groups(batches, by), itemgetter(0)):
+        yield key, reduce(merge, (state_of(part) for _, part in parts))
+
+
 def _parts_of_groups(
     batches: Iterator[pa.RecordBatch], by: Sequence[str]
 ) -> Iterator[tuple[tuple, pa.Table]]:

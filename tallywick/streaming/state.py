@@ -10,12 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallywick.functions.times import epoch_micros, from_epoch_micros
 from tallywick.operators.ranking import latest_per_key
+from tallywick.operators.user_functions import Aggregate, aggregate_stream
 from tallywick.sources.scratch import materialize, temporary_folder
 from tallywick.sources.stored import Progress, StoredTable
 from tallywick.streaming.sinks import UpdateLog, write_batches
 
-UpdateRule = Callable[[GroupedData], DataFrame]
+UpdateRule = Aggregate | Callable[[GroupedData], DataFrame]
 
+# A partition is named after the first day of its period.
 _DAY = "last_seen_day"
 
 
@@ -26,8 +28,8 @@ class KeyedState:
     A key is dormant while its `last_seen` lies more than `timeout` before that of the most recent
     key. Spark's own event-time timeouts need a watermark, which drops late rows and is exact only
     to the millisecond. So the state store keeps the state, and the timeouts are found as each
-    batch is stored. The table has one partition per day of `last_seen`, so that only the days
-    which are just timing out need to be searched for them.
+    batch is stored. The table is partitioned by `last_seen`, into periods of half the timeout but
+    at least a day, so that only the periods which are just timing out need to be searched for them.
     """
 
     table: StoredTable
@@ -38,12 +40,16 @@ class KeyedState:
     def start(self, stream: DataFrame, update_rule: UpdateRule) -> StreamingQuery:
         """Carry state across the batches of `stream`, and across restarts, by `update_rule`.
 
-        The rule gets the stream grouped by key and returns each updated key's new state, with a
-        `last_seen` that is never null and never falls. Rules written with `agg` are combined
-        map-side and so cope with hot keys. `applyInPandasWithState` in update mode serves for any
-        other logic, but gets all of a key's rows of a batch in one task.
+        The rule gives each updated key's new state, with a `last_seen` that is never null and never
+        falls. It is an `Aggregate` written in Python, or a function of the stream grouped by key.
+        An `Aggregate`, and a function that calls `agg`, are combined map-side and so cope with hot
+        keys. `applyInPandasWithState` in update mode serves for logic that cannot be merged from
+        parts, but gets all of a key's rows of a batch in one task.
         """
-        states = update_rule(stream.groupBy(*self.key))
+        if isinstance(update_rule, Aggregate):
+            states = aggregate_stream(stream, self.key, update_rule)
+        else:
+            states = update_rule(stream.groupBy(*self.key))
         return write_batches(states, replace(self.table, partition_by=_DAY), self._store, "update")
 
     def read(self) -> DataFrame:
@@ -60,25 +66,34 @@ class KeyedState:
                 timed_out = self._timed_out(table, before, now)
                 changed = updated.unionByName(timed_out.join(updated, list(self.key), "left_anti"))
             day = F.unix_date(F.to_date(self.last_seen))
-            marked = changed.withColumns({"dormant": self._is_dormant(now), _DAY: day})
+            period = day - F.pmod(day, F.lit(self._period_days))
+            marked = changed.withColumns({"dormant": self._is_dormant(now), _DAY: period})
             UpdateLog(table, self.key).record(table, marked, {**progress, "clock_micros": now})
 
     def _timed_out(self, table: StoredTable, before: int, now: int) -> DataFrame:
         """The keys that were awake at `before` but not `now`.
 
-        Of the days after those that are timing out, only the keys are read.
+        Of the periods after those that are timing out, only the keys are read.
         """
         first, last = ((timedelta(microseconds=at) - self.timeout).days for at in (before, now))
-        days = {name: int(name.removeprefix(f"{_DAY}=")) for name in table.partitions()}
-        expiring = table.read({name for name, day in days.items() if first <= day <= last})
-        seen_later = table.read({name for name, day in days.items() if day > last})
+        starts = {name: int(name.removeprefix(f"{_DAY}=")) for name in table.partitions()}
+
+        def periods_from(day: int) -> set[str]:
+            return {name for name, start in starts.items() if start + self._period_days > day}
+
+        expiring = table.read({name for name in periods_from(first) if starts[name] <= last})
+        expired = expiring.where(~self._is_dormant(before) & self._is_dormant(now))
+        awake = table.read(periods_from(last)).where(~self._is_dormant(now))
         return (
-            latest_per_key(expiring, self.key, ["batch_id"])
-            .where(~self._is_dormant(before) & self._is_dormant(now))
-            .join(seen_later, list(self.key), "left_anti")
+            latest_per_key(expired, self.key, ["batch_id"])
+            .join(awake, list(self.key), "left_anti")
             .drop("dormant", "batch_id", _DAY)
         )
 
+    @property
+    def _period_days(self) -> int:
+        return max(1, self.timeout.days // 2)
+
     def _is_dormant(self, clock_micros: int | None) -> Column:
         clock = from_epoch_micros(F.lit(clock_micros).cast("bigint"))
         return F.col(self.last_seen) < clock - self.timeout

@@ -7,8 +7,10 @@ from pathlib import Path
 from urllib.parse import urlsplit
 
 import pandas as pd
+import pyarrow.compute as pc
 from pyspark.sql import functions as F
 
+from tallywick.operators.user_functions import Aggregate
 from tallywick.plans.streams.joins import start_attribution
 from tallywick.plans.streams.profiles import update_profile
 from tallywick.sources.stored import StoredTable
@@ -102,6 +104,34 @@ def test_long_dormant_keys_are_not_read_again(spark, feed, tmp_path):
     assert bag(later_days) == Counter([(2, False), (2, True), (3, False)])
 
 
+def test_keys_of_one_period_time_out_one_by_one(spark, feed, tmp_path):
+    table = StoredTable(spark, f"{tmp_path}/profiles")
+    profiles = KeyedState(table, ["member_id"], "last_seen", timedelta(days=14))
+    job, day = partial(profiles.start, update_rule=update_profile), 24 * 60
+    feed.deliver(job, event(1, 0), event(2, 0, member_id=2))
+    feed.deliver(job, event(3, 2 * day, member_id=2))
+    assert len(table.partitions()) == 1
+    feed.deliver(job, event(4, 15 * day, member_id=3))
+    states = profiles.read().select("member_id", "row_count", "dormant")
+    assert bag(states) == Counter([(1, 1, True), (2, 2, False), (3, 1, False)])
+
+
+def test_a_mergeable_rule_sees_a_hot_key_only_in_parts(spark, feed, tmp_path):
+    rule = Aggregate(
+        partial=lambda rows: ([rows.num_rows], pc.max(rows["event_time"]).as_py()),
+        merge=lambda one, other: (one[0] + other[0], max(one[1], other[1])),
+        finish=lambda state: (sum(state[0]), max(state[0]), state[1]),
+        schema="events BIGINT, largest_part BIGINT, last_seen TIMESTAMP_NTZ",
+    )
+    table = StoredTable(spark, f"{tmp_path}/state")
+    state = KeyedState(table, ["member_id"], "last_seen", timedelta(hours=1))
+    job, rare = partial(state.start, update_rule=rule), 2**62 + 1
+    feed.deliver(job, *(event(n, 1, member_id=rare if n in (1, 3) else 1) for n in range(25_000)))
+    feed.deliver(job, event(-1, 90))
+    expected = [(1, 24_999, 10_000, minute(90), False), (rare, 2, 2, minute(1), True)]
+    assert bag(state.read()) == Counter(expected)
+
+
 def test_an_update_rule_may_be_written_in_python(spark, feed, tmp_path):
     def count_batches(key, batches, state):
         newest = max(batch["event_time"].max() for batch in batches)
