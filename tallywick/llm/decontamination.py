@@ -95,12 +95,13 @@ def _hits_per_document(texts: DataFrame, benchmark: DataFrame, window: int, gram
             .where(F.col("length") == F.col("own_length"))
             .select("length", "fingerprint")
         )
+        some_texts = texts.sample(fraction=_SHARE_SEARCHED_FOR_HOT_KEYS, seed=0)
         hits = lookup(
             fingerprints(texts),
             materialize(wanted.distinct(), work),
             ["length", "fingerprint"],
             "left_semi",
-            distributed_like=fingerprints(texts.sample(_SHARE_SEARCHED_FOR_HOT_KEYS, seed=0)),
+            distributed_like=fingerprints(some_texts),
         )
         passages = windows.select("item_id", F.array_join("words", " ").alias("passage"))
         matches = lookup(_extend(materialize(hits, work)), passages, ["passage"], "inner")
