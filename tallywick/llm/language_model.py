@@ -3,7 +3,8 @@
 Spark counts every word, and then, one context length per pass, every gram whose parts are
 frequent. The vocabulary grows with the corpus and stays a table. The tree of frequent contexts has
 a fixed bound and travels with the tasks. So frequent words, which would be hot keys, are scored
-where they are read, and only the rare ones are joined to the vocabulary.
+where they are read, and only the rare ones are joined to the vocabulary. A word that was rare in
+training but floods the scored texts is salted in that join.
 """
 
 from collections.abc import Iterator
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from tallywick.llm.arrays import Texts, offsets_of, sum_between, text_chunks
 from tallywick.llm.documents import document_texts, store_in_small_batches
 from tallywick.llm.suffix_tree import SuffixTree, Tokens, TreeSettings
+from tallywick.operators.joins import lookup
 
 # Larger chunks repeat more of their words and grams, and so hand fewer rows to Spark. But a worker
 # needs some twenty times a chunk in memory, and batches beyond that size only add to it.
@@ -74,9 +76,9 @@ class LanguageModel:
             return (_score_chunk(chunk, tree) for chunk in text_chunks(batches, _CHUNK_BYTES))
 
         partly = _store(document_texts(documents).mapInArrow(score_frequent, _PARTLY_SCORED))
+        rare = partly.select("doc_id", F.explode("rare").alias("token"))
         rare_but_known = (
-            partly.select("doc_id", F.explode("rare").alias("token"))
-            .join(self.vocabulary, "token")
+            lookup(rare, self.vocabulary, ["token"], "inner")
             .groupBy("doc_id")
             .agg(F.count("*").alias("known"), F.sum(F.log10(F.col("count") + 1)).alias("counted"))
         )

@@ -7,6 +7,8 @@ import pytest
 from tallywick.llm.arrays import Texts
 from tallywick.llm.language_model import LanguageModel
 from tallywick.llm.suffix_tree import Tokens, TreeSettings
+from tallywick.operators.joins import SALT
+from tests.comparison import physical_plan
 from tests.llm import brute_force
 from tests.llm.corpora import as_documents, by_id, patchwork, prose, with_odd_rows
 
@@ -34,6 +36,17 @@ def test_the_root_matches_plain_counting(spark):
     assert scored.where("NOT score < 0").isEmpty()
 
 
+@pytest.mark.usefixtures("at_scale")
+def test_a_word_that_floods_only_the_scored_texts_is_salted(spark):
+    training = {1: f"{prose(1, 50)} flood"}
+    corpus = {n: f"{prose(n, 5)} {'flood unseen ' * 20}" for n in range(20)}
+    scored = LanguageModel.train(as_documents(spark, training)).score(as_documents(spark, corpus))
+    assert SALT in physical_plan(scored)
+    expected = brute_force.unigram_scores(corpus, training.values())
+    found = by_id(scored, "n_tokens", "n_known", "base_score")
+    assert found == {doc_id: pytest.approx(row) for doc_id, row in expected.items()}
+
+
 def test_the_longest_retained_context_scores_held_out_text(spark, weather_model):
     right = second_order_text(1000)
     swapped = right.replace("wet", "_").replace("dry", "wet").replace("_", "dry")
