@@ -1,7 +1,8 @@
 """Creating a Spark session, and reading or briefly changing its settings."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -13,6 +14,9 @@ _DEFAULT_SETTINGS = {
     # Recording the Python call site of every expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# For each session and setting that is changed: its own value, then that of every open block.
+_CHANGED: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
+_CHANGING = Lock()
 
 
 def build_session(
@@ -27,15 +31,34 @@ def build_session(
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply `settings` inside a `with` block and put the earlier values back after it."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    try:
+    """Apply `settings` inside a `with` block and put the earlier values back after it.
+
+    Blocks of several threads may overlap and end in any order. The newest open one decides, and
+    the last to end gives the session its own value back.
+    """
+    with ExitStack() as applied:
         for name, value in settings.items():
-            spark.conf.set(name, value)
+            applied.enter_context(_setting(spark, name, value))
+        yield
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    block = object()
+    with _CHANGING:
+        values = _CHANGED.get((spark, name)) or {spark: spark.conf.get(name, None)}
+        spark.conf.set(name, value)
+        values[block] = value
+        _CHANGED[spark, name] = values
+    try:
         yield
     finally:
-        for name, value in reversed(earlier.items()):
-            if value is None:
+        with _CHANGING:
+            del values[block]
+            *older, newest = values.values()
+            if not older:
+                del _CHANGED[spark, name]
+            if newest is None:
                 spark.conf.unset(name)
             else:
-                spark.conf.set(name, value)
+                spark.conf.set(name, newest)
