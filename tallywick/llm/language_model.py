@@ -1,14 +1,15 @@
 """Training a probabilistic suffix tree on a corpus, and scoring documents with it.
 
 Spark counts every word, and then, one context length per pass, every gram whose parts are
-frequent. The vocabulary grows with the corpus and stays a table. The tree of frequent contexts has
-a fixed bound and travels with the tasks. So frequent words, which would be hot keys, are scored
-where they are read, and only the rare ones are joined to the vocabulary. A word that was rare in
-training but floods the scored texts is salted in that join.
+frequent. Words, grams and states grow with the corpus and stay tables, in which Spark also tests
+the contexts. Only the hot part of the tree has a fixed bound and travels with the tasks. So what
+would be a hot key is scored where it is read, and all the rest is joined. A word or gram that was
+rare in training but floods the scored texts is salted in that join.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from math import ceil, log10
 from typing import Self
 
@@ -19,19 +20,26 @@ from pyspark.sql import functions as F
 
 from tallywick.llm.arrays import Texts, offsets_of, sum_between, text_chunks
 from tallywick.llm.documents import document_texts, store_in_small_batches
+from tallywick.llm.grams import GramFilter, Windows, frequent_grams
 from tallywick.llm.suffix_tree import SuffixTree, Tokens, TreeSettings
 from tallywick.operators.joins import lookup
+from tallywick.sources.scratch import materialize
 
 # Larger chunks repeat more of their words and grams, and so hand fewer rows to Spark. But a worker
 # needs some twenty times a chunk in memory, and batches beyond that size only add to it.
 _CHUNK_BYTES = 2 * 2**20
-_PARTLY_SCORED = "doc_id bigint, n_tokens bigint, frequent double, gain double, rare array<binary>"
+_PARTLY_SCORED = (
+    "doc_id bigint, n_tokens bigint, n_rare bigint, hot double, gain double, cold array<binary>"
+)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
     """The `count` of every training `token` in `vocabulary`, and the tree of contexts.
 
+    `tree` is its hot part. `cold` has the other lifts and backoffs, each as the `weight` that a
+    text gains with every occurrence of a `gram`.
+
     A text's tokens are its words, parted by ASCII white space and with A to Z in lower case, and
     then one end token. A null text is empty. Documents are taken as by `one_row_per_id`, and their
     other columns are ignored.
@@ -41,6 +49,7 @@ class LanguageModel:
     train_tokens: int
     distinct_tokens: int
     tree: SuffixTree
+    cold: DataFrame
 
     @classmethod
     def train(cls, documents: DataFrame, settings: TreeSettings = TreeSettings()) -> Self:
@@ -52,17 +61,29 @@ class LanguageModel:
             .agg(F.sum("count").alias("count"))
         )
         total, distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-        is_frequent = F.col("count") >= max(settings.min_count, ceil(settings.min_share * total))
-        words = vocabulary.where(is_frequent).toArrow().sort_by("token")
-        counts = words["count"].to_numpy()
+        is_hot = F.col("count") >= max(settings.min_count, ceil(settings.min_share * total))
+        words = vocabulary.where(is_hot).toArrow().sort_by("token")
         symbols = words["token"].combine_chunks().cast(pa.binary())
-        tree = SuffixTree.root(symbols, counts, (counts + 1) / (total + distinct + 1))
-        for _ in range(settings.max_depth):
-            grams = _store(_count_grams(texts, tree).where(is_frequent)).toArrow().sort_by("key")
-            if not grams.num_rows:
+        tree = SuffixTree.root(symbols, (words["count"].to_numpy() + 1) / (total + distinct + 1))
+        level = vocabulary.where(F.col("count") >= settings.min_count).select(
+            F.col("token").alias("gram"),
+            "count",
+            ((F.col("count") + 1) / (total + distinct + 1)).alias("probability"),
+        )
+        cold = [level.select("gram", F.lit(0.0).alias("weight")).limit(0)]
+        for length in range(2, settings.max_depth + 2):
+            shorter = GramFilter.of(level)
+            grams = _store(
+                frequent_grams(texts, shorter, length, settings.min_count, total, _CHUNK_BYTES)
+            )
+            if grams.isEmpty():
                 break
-            tree = tree.deeper(grams["key"].to_numpy(), grams["count"].to_numpy(), settings)
-        return cls(vocabulary, total, distinct, tree)
+            level, states = _test_contexts(grams, level, settings)
+            hot = (part.where(is_hot).select("gram", "weight") for part in (level, states))
+            tree = tree.deeper(*(part.toArrow() for part in hot))
+            is_joined = ~is_hot & (F.col("weight") != 0)
+            cold += [part.where(is_joined).select("gram", "weight") for part in (level, states)]
+        return cls(vocabulary, total, distinct, tree, reduce(DataFrame.union, cold))
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Per `doc_id`: `n_tokens`, `n_known` from training, `base_score` and `score`.
@@ -70,30 +91,36 @@ class LanguageModel:
         `score` is the log10 probability of the text under the tree. `base_score` is that under its
         root alone: every token's count plus one, with one more for all unknown tokens.
         """
-        tree = self.tree
-
-        def score_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_score_chunk(chunk, tree) for chunk in text_chunks(batches, _CHUNK_BYTES))
-
-        partly = _store(document_texts(documents).mapInArrow(score_frequent, _PARTLY_SCORED))
-        rare = partly.select("doc_id", F.explode("rare").alias("token"))
-        rare_but_known = (
-            lookup(rare, self.vocabulary, ["token"], "inner")
+        tree, cold_filter = self.tree, GramFilter.of(self.cold)
+
+        def score_hot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk in text_chunks(batches, _CHUNK_BYTES):
+                yield _score_chunk(chunk, tree, cold_filter)
+
+        partly = _store(document_texts(documents).mapInArrow(score_hot, _PARTLY_SCORED))
+        wanted = partly.select("doc_id", F.explode("cold").alias("gram"))
+        words = self.vocabulary.withColumnRenamed("token", "gram")
+        terms = words.unionByName(self.cold, allowMissingColumns=True)
+        joined = (
+            lookup(wanted, terms, ["gram"], "inner")
             .groupBy("doc_id")
-            .agg(F.count("*").alias("known"), F.sum(F.log10(F.col("count") + 1)).alias("counted"))
+            .agg(
+                F.count("count").alias("known"),
+                F.sum(F.log10(F.col("count") + 1)).alias("counted"),
+                F.sum("weight").alias("cold_gain"),
+            )
         )
         unknown_score = -log10(self.train_tokens + self.distinct_tokens + 1)
-        base_score = F.col("frequent") + F.col("n_rare") * unknown_score + F.zeroifnull("counted")
+        base_score = F.col("hot") + F.col("n_rare") * unknown_score + F.zeroifnull("counted")
         return (
-            partly.withColumn("n_rare", F.size("rare"))
-            .drop("rare")
-            .join(rare_but_known, "doc_id", "left")
+            partly.drop("cold")
+            .join(joined, "doc_id", "left")
             .select(
                 "doc_id",
                 "n_tokens",
                 (F.col("n_tokens") - F.col("n_rare") + F.zeroifnull("known")).alias("n_known"),
                 base_score.alias("base_score"),
-                (base_score + F.col("gain")).alias("score"),
+                (base_score + F.col("gain") + F.zeroifnull("cold_gain")).alias("score"),
             )
         )
 
@@ -108,36 +135,74 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({"token": tokens.distinct, "count": np.bincount(tokens.codes)})
 
 
-def _count_grams(texts: DataFrame, tree: SuffixTree) -> DataFrame:
-    """The `count` of every `key` that extends a gram of the tree's top level by a symbol."""
+def _test_contexts(
+    grams: DataFrame, below: DataFrame, settings: TreeSettings
+) -> tuple[DataFrame, DataFrame]:
+    """The level of `grams` with their `probability`, and the states among their contexts.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches, _CHUNK_BYTES):
-            tokens = Tokens.of(Texts.of(chunk["text"]))
-            _, keys = tree.walk(tree.symbols_of(tokens), tokens.offsets)
-            distinct, counts = np.unique(keys[keys >= 0], return_counts=True)
-            yield pa.record_batch({"key": distinct, "count": counts})
-
-    counted = texts.mapInArrow(count, "key bigint, count bigint")
-    return counted.groupBy("key").agg(F.sum("count").alias("count"))
+    Both have a `gram`, its `count` and a `weight`: the lift of a gram, or the backoff of a state.
+    """
+    count, seen, successors = F.col("count"), F.col("seen"), F.col("successors")
+    own, inherited, backoff = F.col("own"), F.col("inherited"), F.col("backoff")
+    prior = settings.smoothing * (successors + 1)
+    suffixes = below.selectExpr("gram AS suffix", "probability AS inherited")
+    contexts = (
+        grams.groupBy("context")
+        .agg(F.count("*").alias("successors"))
+        .join(below.selectExpr("gram AS context", "count AS seen"), "context")
+    )
+    smoothed = materialize(
+        lookup(lookup(grams, suffixes, ["suffix"]), contexts, ["context"], distributed_like=grams)
+        .withColumn("own", (count + prior * inherited) / (seen + prior))
+        .drop("suffix")
+    )
+    inherited_rest = 1 - F.sum(inherited)
+    own_rest = (seen - F.sum(count) + prior * inherited_rest) / (seen + prior)
+    rest_ratio = F.try_divide(own_rest, inherited_rest)
+    divergence = F.sum(own * F.log(own / inherited)) + own_rest * F.log(rest_ratio)
+    is_state = (divergence >= settings.min_divergence) & (divergence * seen >= successors)
+    states = materialize(
+        smoothed.groupBy("context", "seen", "successors")
+        .agg(is_state.alias("is_state"), F.log10(rest_ratio).alias("weight"))
+        .where("is_state")
+        .selectExpr("context AS gram", "seen AS count", "weight")
+    )
+    backoffs = states.selectExpr("gram AS context", "weight AS backoff")
+    level = lookup(smoothed, backoffs, ["context"]).select(
+        "gram",
+        "count",
+        F.when(backoff.isNull(), inherited).otherwise(own).alias("probability"),
+        F.zeroifnull(F.log10(own / inherited) - backoff).alias("weight"),
+    )
+    return materialize(level), states
 
 
-def _score_chunk(chunk: pa.RecordBatch, tree: SuffixTree) -> pa.RecordBatch:
-    """Per text: the root's score for its frequent tokens, the gain of all, and the rare ones."""
+def _score_chunk(chunk: pa.RecordBatch, tree: SuffixTree, cold: GramFilter) -> pa.RecordBatch:
+    """Per text: the root's score for its hot tokens, the hot gain, and what is to be joined."""
     tokens = Tokens.of(Texts.of(chunk["text"]))
     symbols = tree.symbols_of(tokens)
-    gains, _ = tree.walk(symbols, tokens.offsets)
+    gains, hot_lengths = tree.walk(symbols, tokens.offsets)
     is_rare = symbols < 0
     at_root = np.zeros(len(symbols))
     at_root[~is_rare] = np.log10(tree.probabilities)[symbols[~is_rare]]
-    rare_offsets = offsets_of(sum_between(is_rare, tokens.offsets)).astype(np.int32)
-    rare_words = tokens.distinct.take(tokens.codes[is_rare])
+    windows = Windows.of(tokens)
+    grams, ends = [tokens.distinct.take(tokens.codes[is_rare])], [np.flatnonzero(is_rare)]
+    for length in range(2, len(tree.levels) + 1):
+        starts = windows.starts(length)
+        starts = starts[hot_lengths[starts + length - 2] < length]
+        starts = starts[cold.passes(windows.hashes(starts, length))]
+        grams.append(windows.grams(starts, length))
+        ends.append(starts + length - 2)
+    positions = np.concatenate(ends)
+    order = np.argsort(positions, kind="stable")
+    offsets = np.searchsorted(positions[order], tokens.offsets).astype(np.int32)
     return pa.record_batch(
         {
             "doc_id": chunk["doc_id"],
             "n_tokens": np.diff(tokens.offsets),
-            "frequent": np.add.reduceat(at_root, tokens.offsets[:-1]),
+            "n_rare": sum_between(is_rare, tokens.offsets),
+            "hot": np.add.reduceat(at_root, tokens.offsets[:-1]),
             "gain": np.add.reduceat(gains, tokens.offsets[:-1]),
-            "rare": pa.ListArray.from_arrays(rare_offsets, rare_words),
+            "cold": pa.ListArray.from_arrays(offsets, pa.concat_arrays(grams).take(order)),
         }
     )

@@ -1,14 +1,15 @@
-"""A probabilistic suffix tree over frequent words, held as one table per context length.
+"""The hot part of a probabilistic suffix tree, held as one array table per context length.
 
-Level 0 lists the frequent words, the *symbols*. Level d lists the frequent runs of d + 1 symbols,
-its *grams*. A gram is a gram of the level below, its *context*, and one more symbol. A context
+Level 0 lists the hot words, the *symbols*. Level d lists the hot runs of d + 1 symbols, its
+*grams*. A gram is a gram of the level below, its *context*, and one more symbol. A context
 becomes a state of the tree only if its smoothed next-symbol distribution diverges enough from what
 its own suffix predicts (Ron, Singer and Tishby, "The power of amnesia", 1996). A context that
 fails passes that prediction on unchanged, so longer contexts behind it are still examined, and
 every token is scored by the longest state that ends its history.
 
 Probabilities are kept as *gains*: log10 of their ratio to the token's probability without any
-context. A rare word, which has no symbol, then needs no entry here to get its gain.
+context. A token's gain is the *backoff* of every state that ends its history, plus the *lift* of
+every gram that it ends. So the terms that are not hot can be added from elsewhere.
 """
 
 from dataclasses import dataclass, replace
@@ -23,6 +24,7 @@ from tallywick.llm.arrays import Texts, is_space, offsets_of
 
 # Ends every text, and is the context of its first word. No word is empty.
 END = b""
+SEPARATOR = b" "
 _NONE = -1
 
 
@@ -31,11 +33,12 @@ class TreeSettings:
     """How a tree grows.
 
     Contexts have up to `max_depth` tokens. A word or gram is frequent if it occurs `min_count`
-    times and at a `min_share` of all training positions. So no level has more than 1 / `min_share`
-    entries, which bounds what is collected and sent to every task. A context's counts are smoothed
-    by `smoothing` pseudo-counts per frequent successor, spread as its suffix predicts. It is
-    retained if the Kullback-Leibler divergence from that prediction is `min_divergence` nats, and
-    if over all its occurrences it gains a nat for every successor that it has to store.
+    times, and all of these are in the model. Those at a `min_share` of all training positions are
+    also hot: at most 1 / `min_share` per level, they are sent to every task, while the others are
+    joined. That changes no score. A context's counts are smoothed by `smoothing` pseudo-counts per
+    frequent successor, spread as its suffix predicts. It is retained if the Kullback-Leibler
+    divergence from that prediction is `min_divergence` nats, and if over all its occurrences it
+    gains a nat for every successor that it has to store.
     """
 
     max_depth: int = 3
@@ -65,16 +68,10 @@ class Tokens:
 
 @dataclass(frozen=True)
 class Level:
-    """The grams of one length. `suffixes` finds each in the level below, less its first symbol.
-
-    `gains` is what a gram's last symbol gets in its context. `is_state` and `backoffs` have an
-    entry per context; any other token adds the backoff to the gain from the shorter context.
-    """
+    """The grams of one length with their `lifts`. `is_state` and `backoffs` are per context."""
 
     keys: pd.Index
-    counts: np.ndarray
-    suffixes: np.ndarray
-    gains: np.ndarray
+    lifts: np.ndarray
     is_state: np.ndarray
     backoffs: np.ndarray
 
@@ -88,11 +85,10 @@ class SuffixTree:
     levels: tuple[Level, ...]
 
     @classmethod
-    def root(cls, symbols: pa.Array, counts: np.ndarray, probabilities: np.ndarray) -> Self:
+    def root(cls, symbols: pa.Array, probabilities: np.ndarray) -> Self:
         """The tree with just the empty context, which is context 0 of every symbol."""
         size = len(symbols)
-        zeros = np.zeros(size, np.int64)
-        level = Level(pd.RangeIndex(size), counts, zeros, zeros, np.ones(1, bool), np.zeros(1))
+        level = Level(pd.RangeIndex(size), np.zeros(size), np.ones(1, bool), np.zeros(1))
         return cls(symbols, probabilities, (level,))
 
     @property
@@ -104,45 +100,39 @@ class SuffixTree:
         return self._find_symbols(tokens.distinct)[tokens.codes]
 
     def walk(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For every token: its gain, and the key of the gram one level up that it ends, or -1."""
+        """For every token: the hot part of its gain, and the length of its longest hot gram."""
         gains, grams = np.zeros(len(symbols)), symbols
+        lengths = (symbols != _NONE).astype(np.int64)
         opening = self._find_symbols(pa.array([END]))[0]
-        for level in (*self.levels[1:], None):
+        for level in self.levels[1:]:
             contexts = np.roll(grams, 1)
             contexts[offsets[:-1]], opening = opening, _NONE
-            has_key = (contexts != _NONE) & (symbols != _NONE)
+            has_context = contexts != _NONE
+            has_key = has_context & (symbols != _NONE)
             keys = np.where(has_key, contexts * len(self.symbols) + symbols, _NONE)
-            if level is not None:
-                grams = level.keys.get_indexer(keys)
-                gains += np.where(contexts != _NONE, level.backoffs[contexts], 0)
-                gains = np.where(grams != _NONE, level.gains[grams], gains)
-        return gains, keys
-
-    def deeper(self, keys: np.ndarray, counts: np.ndarray, settings: TreeSettings) -> Self:
-        """The tree with one more level, made of the frequent grams with these keys from `walk`."""
-        below = self.levels[-1]
-        contexts, symbols = np.divmod(keys, len(self.symbols))
-        suffixes = below.keys.get_indexer(below.suffixes[contexts] * len(self.symbols) + symbols)
-
-        def per_context(values: np.ndarray | None = None) -> np.ndarray:
-            return np.bincount(contexts, values, len(below.counts))
-
-        inherited = self.probabilities[symbols] * 10.0 ** below.gains[suffixes]
-        successors = per_context()
-        prior = settings.smoothing * (successors + 1)
-        own = (counts + prior[contexts] * inherited) / (below.counts + prior)[contexts]
-        own_rest, inherited_rest = 1 - per_context(own), 1 - per_context(inherited)
-        ratios, rest_ratios = own / inherited, own_rest / inherited_rest
-        divergence = per_context(own * np.log(ratios)) + own_rest * np.log(rest_ratios)
-        is_state = (
-            (successors > 0)
-            & (divergence >= settings.min_divergence)
-            & (divergence * below.counts >= successors)
-        )
-        gains = below.gains[suffixes] + np.where(is_state[contexts], np.log10(ratios), 0)
-        backoffs = np.where(is_state, np.log10(rest_ratios), 0)
-        level = Level(pd.Index(keys), counts, suffixes, gains, is_state, backoffs)
+            grams = level.keys.get_indexer(keys)
+            has_gram = grams != _NONE
+            gains[has_context] += level.backoffs[contexts[has_context]]
+            gains[has_gram] += level.lifts[grams[has_gram]]
+            lengths += has_gram
+        return gains, lengths
+
+    def deeper(self, grams: pa.Table, states: pa.Table) -> Self:
+        """The tree with one more level, from the `gram` and `weight` of its grams and states."""
+        size = len(self.levels[-1].keys)
+        is_state, backoffs = np.zeros(size, bool), np.zeros(size)
+        contexts = self.levels[-1].keys.get_indexer(self._keys(states["gram"], len(self.levels)))
+        is_state[contexts], backoffs[contexts] = True, states["weight"].to_numpy()
+        keys = pd.Index(self._keys(grams["gram"], len(self.levels) + 1))
+        level = Level(keys, grams["weight"].to_numpy(), is_state, backoffs)
         return replace(self, levels=(*self.levels, level))
 
-    def _find_symbols(self, words: pa.Array) -> np.ndarray:
+    def _keys(self, grams: pa.ChunkedArray, length: int) -> np.ndarray:
+        words = pc.list_flatten(pc.split_pattern(grams, SEPARATOR)).cast(pa.binary())
+        keys, *later = self._find_symbols(words).reshape(-1, length).T
+        for level, symbols in zip(self.levels, later):
+            keys = level.keys.get_indexer(keys) * len(self.symbols) + symbols
+        return keys
+
+    def _find_symbols(self, words: pa.Array | pa.ChunkedArray) -> np.ndarray:
         return pc.index_in(words, self.symbols).fill_null(_NONE).to_numpy().astype(np.int64)

@@ -1,4 +1,6 @@
 import random
+from collections import Counter, defaultdict
+from math import log, log10
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,39 @@ def second_order_text(seed):
     return " ".join(draw.choice(["rain then wet", "sun then dry"]) for _ in range(20))
 
 
+def plain_tree_scores(corpus, training, settings):
+    """Each text's score under a tree that is held in dictionaries and asked token by token."""
+
+    def histories(text):
+        tokens = (b"", *text.encode().lower().split(), b"")
+        return [tokens[max(0, n - settings.max_depth) : n + 1] for n in range(1, len(tokens))]
+
+    runs = [run for text in training for run in histories(text)]
+    counts = Counter(run[n:] for run in runs for n in range(len(run)))
+    at_root = len(runs) + sum(len(gram) == 1 for gram in counts) + 1
+    successors, states = defaultdict(list), {}
+    for gram, count in counts.items():
+        if len(gram) > 1 and count >= settings.min_count:
+            successors[gram[:-1]].append(gram)
+
+    def probability(gram):
+        if len(gram) == 1:
+            return (counts[gram] + 1) / at_root
+        own, rest_ratio = states.get(gram[:-1], ({}, 1))
+        return own.get(gram) or rest_ratio * probability(gram[1:])
+
+    for context in sorted(successors, key=len):
+        old = {gram: probability(gram[1:]) for gram in successors[context]}
+        prior = settings.smoothing * (len(old) + 1)
+        own = {gram: (counts[gram] + prior * old[gram]) / (counts[context] + prior) for gram in old}
+        rest = 1 - sum(own.values())
+        ratio = rest / (1 - sum(old.values()))
+        divergence = sum(own[gram] * log(own[gram] / old[gram]) for gram in old) + rest * log(ratio)
+        if divergence >= max(settings.min_divergence, len(old) / counts[context]):
+            states[context] = own, ratio
+    return {n: sum(log10(probability(run)) for run in histories(corpus[n])) for n in corpus}
+
+
 @pytest.fixture(scope="module")
 def weather_model(spark):
     return LanguageModel.train(as_documents(spark, {n: second_order_text(n) for n in range(100)}))
@@ -47,6 +82,21 @@ def test_a_word_that_floods_only_the_scored_texts_is_salted(spark):
     assert found == {doc_id: pytest.approx(row) for doc_id, row in expected.items()}
 
 
+@pytest.mark.parametrize(("min_share", "is_salted"), [(0.01, True), (1.0, False)])
+def test_grams_that_are_not_hot_are_scored_all_the_same(spark, request, min_share, is_salted):
+    if is_salted:
+        request.getfixturevalue("at_scale")
+    training = {n: f"{second_order_text(n)} {prose(n, 20, 12)}" for n in range(40)}
+    training |= {100 + n: "hail then ice storm" if n % 2 else "" for n in range(12)}
+    corpus = training | {200: "hail then dry ice unseen storm ice", 201: second_order_text(201)}
+    settings = TreeSettings(min_share=min_share)
+    model = LanguageModel.train(as_documents(spark, training), settings)
+    assert all(len(level.keys) <= 1 / min_share for level in model.tree.levels)
+    expected = plain_tree_scores(corpus, training.values(), settings)
+    found = by_id(model.score(as_documents(spark, corpus)), "score")
+    assert found == {doc_id: pytest.approx((score,)) for doc_id, score in expected.items()}
+
+
 def test_the_longest_retained_context_scores_held_out_text(spark, weather_model):
     right = second_order_text(1000)
     swapped = right.replace("wet", "_").replace("dry", "wet").replace("_", "dry")
