@@ -49,15 +49,13 @@ class TemplateSettings:
     A segment on fewer than `min_pages` pages is variable. A branch is like its siblings if its
     share of bad labels is within `max_z_score` standard errors of theirs. A template's purity is
     its share of bad labels after adding `prior_labels` labels at the rate of the whole table; from
-    `reject_purity` on, it is rejected. The tree has `max_depth` levels, and the rest of a deeper
-    path counts as its last segment.
+    `reject_purity` on, it is rejected. The tree is as deep as the paths are.
     """
 
     min_pages: int = 5
     max_z_score: float = 2.0
     prior_labels: float = 2.0
     reject_purity: float = 0.75
-    max_depth: int = 6
 
 
 def url_host(url: Column) -> Column:
@@ -122,7 +120,7 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
 def _learn_templates(parsed: DataFrame, settings: TemplateSettings) -> DataFrame:
     """For each `host` and path `shape`: its `template`, `purity` and whether it `is_rejected`."""
     with temporary_folder(parsed.sparkSession, "templates") as work:
-        segments = F.split(F.substr("shape", F.lit(2)), "/", settings.max_depth)
+        segments = F.split(F.substr("shape", F.lit(2)), "/")
         shapes = materialize(
             parsed.groupBy("host", "shape")
             .agg(
@@ -133,11 +131,8 @@ def _learn_templates(parsed: DataFrame, settings: TemplateSettings) -> DataFrame
             .withColumns({"segments": segments, "template": F.lit("")}),
             work,
         )
-        depth, prior = shapes.agg(
-            F.max(F.size("segments")), F.try_divide(F.sum("bad"), F.sum("labelled"))
-        ).first()
-        for level in range(depth or 0):
-            shapes = _descend(shapes, level, settings, work)
+        (prior,) = shapes.agg(F.try_divide(F.sum("bad"), F.sum("labelled"))).first()
+        shapes = _complete_templates(shapes, settings, work)
         smoothing = settings.prior_labels
         purity = F.try_divide(
             F.col("bad") + smoothing * (prior or 0.0), F.col("labelled") + smoothing
@@ -150,11 +145,48 @@ def _learn_templates(parsed: DataFrame, settings: TemplateSettings) -> DataFrame
         return materialize(lookup(leaves, templates, ["host", "template"]))
 
 
-def _descend(shapes: DataFrame, level: int, settings: TemplateSettings, work: str) -> DataFrame:
-    """Extend every template by the segment at `level`, or by the wildcard that stands for it."""
+def _complete_templates(shapes: DataFrame, settings: TemplateSettings, work: str) -> DataFrame:
+    """Move all `segments` into the `template`. A pass takes only the shapes that have some left."""
+    is_complete, complete = F.size("segments") == 0, f"{work}/complete"
+    while True:
+        shapes = _descend(shapes, settings, work)
+        shapes.where(is_complete).write.mode("append").parquet(complete)
+        shapes = shapes.where(~is_complete)
+        if shapes.isEmpty():
+            return shapes.sparkSession.read.schema(shapes.schema).parquet(complete)
+        shapes = _skip_to_fork(shapes, settings, work)
+
+
+def _skip_to_fork(shapes: DataFrame, settings: TemplateSettings, work: str) -> DataFrame:
+    """Take at once the levels on which a template has only one branch, however many they are.
+
+    Below a template with too few pages, every segment is rare. Below any other, the segments that
+    all its shapes begin with are fixed names.
+    """
+    parent, left = ["host", "template"], F.size("segments")
+    agrees = F.zip_with(F.min("segments"), F.max("segments"), lambda a, b: a.eqNullSafe(b))
+    stems = shapes.groupBy(*parent).agg(
+        (F.sum("pages") < settings.min_pages).alias("is_rare"),
+        (F.array_position(F.array_append(agrees, False), False) - 1).cast("int").alias("shared"),
+    )
+    skipped = F.when(F.col("is_rare"), F.array_repeat(F.lit(_ANY_RARE), left)).otherwise(
+        F.slice("segments", 1, F.col("shared"))
+    )
+    advanced = {
+        "template": F.concat_ws("/", "template", skipped),
+        "segments": F.slice("segments", F.size(skipped) + 1, left),
+    }
+    with_stems = lookup(shapes, materialize(stems, work), parent)
+    return materialize(with_stems.withColumns(advanced).drop("is_rare", "shared"), work)
+
+
+def _descend(shapes: DataFrame, settings: TemplateSettings, work: str) -> DataFrame:
+    """Extend every template by its next segment, or by the wildcard that stands for it."""
     parent, branch = ["host", "template"], ["host", "template", "segment"]
     segment = F.col("segment")
-    named = shapes.withColumn("segment", F.get("segments", level))
+    named = shapes.withColumns(
+        {"segment": F.get("segments", 0), "segments": F.slice("segments", 2, F.size("segments"))}
+    )
     fixed_names = (
         _totals(named.where(segment.isNotNull()), *branch)
         .where(F.col("pages") >= settings.min_pages)

@@ -57,5 +57,22 @@ def test_alike_branches_pool_their_labels_to_reject_a_template(spark):
     assert lone_label.purity == pytest.approx((1 + 2 * overall) / 3)
 
 
+def test_pages_are_told_apart_at_any_depth(spark):
+    stems = {"deep.example": "/a/b/c/d/e", "deeper.example": "/x" * 500}
+    # All addresses are made up for the test.
+    rows = [
+        (None, f"http://{host}{stem}/{slug}/{kind}", kind == "print")
+        for host, stem in stems.items()
+        for slug in "ghijklmn"
+        for kind in ("print", "story")
+    ]
+    rows.append((None, f"http://lone.example{'/x' * 9}", None))
+    assert bag(judge(spark, rows).select("host", "template", "verdict")) == {
+        (host, f"{stem}/?/{kind}", verdict): 8
+        for host, stem in stems.items()
+        for kind, verdict in (("print", "block"), ("story", "allow"))
+    } | {("lone.example", "/?" * 9, "allow"): 1}
+
+
 def test_an_empty_table(spark):
     assert judge(spark, []).isEmpty()
