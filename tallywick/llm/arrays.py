@@ -170,3 +170,11 @@ def sequence_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) ->
 
     sums = np.cumulative_sum(hashes * powers(_GOLDEN), include_initial=True)
     return mix((sums[ends] - sums[starts]) * powers(pow(_GOLDEN, -1, 2**64))[starts])
+
+
+def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
+    """`sequence_hashes` of all stretches of one `length`, which is faster for a short one."""
+    sums = hashes
+    for step in range(1, length):
+        sums = hashes[:-step] + sums[1:] * _GOLDEN
+    return mix(sums)

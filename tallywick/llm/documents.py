@@ -47,11 +47,13 @@ def without_documents(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     return kept.join(ids, kept["doc_id"] == ids["unwanted_id"], "left_anti")
 
 
-def store_in_small_batches(rows: DataFrame, batch_bytes: int) -> DataFrame:
+def store_in_small_batches(
+    rows: DataFrame, batch_bytes: int, folder: str | None = None
+) -> DataFrame:
     """`materialize`, with Python workers getting their input about `batch_bytes` at a time."""
     limit = {"spark.sql.execution.arrow.maxBytesPerBatch": str(batch_bytes)}
     with session_settings(rows.sparkSession, limit):
-        return materialize(rows)
+        return materialize(rows, folder)
 
 
 def count_words(text: Column, word: str = WORD) -> Column:

@@ -6,6 +6,8 @@ those that need not be counted or looked up.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from math import ceil
 from typing import Self
 
 import numpy as np
@@ -14,11 +16,20 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywick.llm.arrays import Texts, Words, ranges, run_offsets, sequence_hashes, text_chunks
+from tallywick.llm.arrays import (
+    Texts,
+    Words,
+    ranges,
+    run_offsets,
+    sequence_hashes,
+    text_chunks,
+    window_hashes,
+)
 from tallywick.llm.suffix_tree import SEPARATOR, Tokens
 from tallywick.sizing import parallelism
 
 _TOKENS_PER_SHARD = 2**19
+_MIN_TOKENS_PER_PASS = 2**25
 _GRAMS_PER_CELL = 4
 _MAX_CELLS = 2**21
 _GRAM_BREAK = b"\n"
@@ -42,8 +53,14 @@ class Windows:
         offsets = self.tokens.offsets
         return ranges(offsets[:-1], np.maximum(np.diff(offsets) + 2 - length, 0))
 
-    def hashes(self, starts: np.ndarray, length: int) -> np.ndarray:
-        return sequence_hashes(self.token_hashes, starts, starts + length)
+    def starts_within(self, length: int, is_wanted: np.ndarray) -> np.ndarray:
+        """Those `starts` where the gram of one token less `is_wanted`, and the next one too."""
+        starts = self.starts(length)
+        return starts[(is_wanted[:-1] & is_wanted[1:])[starts]]
+
+    def hashes(self, length: int) -> np.ndarray:
+        """For every start, what `gram_hashes` gives for the `length` tokens from there on."""
+        return window_hashes(self.token_hashes, length)
 
     def grams(self, starts: np.ndarray, length: int) -> pa.Array:
         parts = (self.tokens.distinct.take(self.codes[starts + step]) for step in range(length))
@@ -64,10 +81,7 @@ class GramFilter:
         def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own = np.zeros(size, np.int64)
             for batch in batches:
-                parts = pc.split_pattern(batch["gram"], SEPARATOR)
-                offsets = parts.offsets.to_numpy()
-                hashes = sequence_hashes(_token_hashes(parts.values), offsets[:-1], offsets[1:])
-                np.bitwise_or.at(own, *_cells_and_bits(hashes, size))
+                np.bitwise_or.at(own, *_cells_and_bits(gram_hashes(batch["gram"]), size))
             yield pa.record_batch({"cell": np.flatnonzero(own), "bits": own[own != 0]})
 
         marks = grams.select("gram").mapInArrow(mark, "cell bigint, bits bigint")
@@ -76,6 +90,11 @@ class GramFilter:
         cells[marked["cell"].to_numpy()] = marked["bits"].to_numpy()
         return cls(cells)
 
+    @property
+    def false_share(self) -> float:
+        """The share of all other grams that pass."""
+        return float(np.mean((np.bitwise_count(self.cells.view(np.uint64)) / 64) ** 3))
+
     def passes(self, hashes: np.ndarray) -> np.ndarray:
         cells, bits = _cells_and_bits(hashes, len(self.cells))
         return self.cells[cells] & bits == bits
@@ -84,29 +103,39 @@ class GramFilter:
 def frequent_grams(
     texts: DataFrame,
     shorter: GramFilter,
+    n_shorter: int,
     length: int,
     min_count: int,
     n_tokens: int,
     chunk_bytes: int,
-) -> DataFrame:
+) -> list[DataFrame]:
     """Each `gram` of `length` tokens with a `count` of `min_count` or more, among `n_tokens`.
 
     Its `context` lacks the last token and its `suffix` the first. Both are at least as frequent as
-    the gram, so it is only counted if they pass `shorter`, the filter of such grams.
+    the gram, so it is only counted if they pass `shorter`, the filter of such grams, which occur
+    `n_shorter` times in all.
+
+    A token is in up to `length` grams. So the result comes in parts, to be computed one after the
+    other, each of which is expected to shuffle at most twice as many tokens as the texts have.
     """
-    shards = max(parallelism(texts.sparkSession), n_tokens // _TOKENS_PER_SHARD)
+    passing = 1 - (1 - n_shorter / max(n_tokens, 1)) * (1 - shorter.false_share)
+    shuffled = n_tokens * length * passing**2
+    passes = max(1, ceil(shuffled / max(2 * n_tokens, _MIN_TOKENS_PER_PASS)))
+    shards = max(passes * parallelism(texts.sparkSession), n_tokens // _TOKENS_PER_SHARD)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(part: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, chunk_bytes):
             windows = Windows.of(Tokens.of(Texts.of(chunk["text"])))
-            starts = windows.starts(length)
-            for step in (0, 1):
-                starts = starts[shorter.passes(windows.hashes(starts + step, length - 1))]
-            if len(starts):
-                yield _counts_by_shard(windows, starts, length, shards)
+            starts = windows.starts_within(length, shorter.passes(windows.hashes(length - 1)))
+            hashes = windows.hashes(length)[starts]
+            chosen = np.flatnonzero(shard_of(hashes, shards) * passes // shards == part)
+            chosen = chosen[np.argsort(hashes[chosen])]
+            if len(chosen):
+                shard = shard_of(hashes[chosen], shards)
+                yield _counts_by_shard(windows, starts[chosen], length, shard)
 
     def add_up(shard: pa.Table) -> pa.Table:
-        grams = pc.list_flatten(pc.split_pattern(shard["grams"], _GRAM_BREAK))
+        grams = unpack_grams(shard["grams"])
         counts = pa.table({"gram": grams, "count": pc.list_flatten(shard["counts"])})
         sums = counts.group_by("gram", use_threads=False).aggregate([("count", "sum")])
         kept = sums.filter(pc.greater_equal(sums["count_sum"], min_count))
@@ -121,33 +150,55 @@ def frequent_grams(
             }
         )
 
-    return (
-        texts.mapInArrow(count, "shard bigint, grams binary, counts array<int>")
+    return [
+        texts.mapInArrow(partial(count, part), "shard bigint, grams binary, counts array<int>")
         .groupBy("shard")
         .applyInArrow(add_up, "gram binary, context binary, suffix binary, count bigint")
-    )
+        for part in range(passes)
+    ]
 
 
-def _counts_by_shard(
-    windows: Windows, starts: np.ndarray, length: int, shards: int
-) -> pa.RecordBatch:
-    """One row per shard with its distinct grams, which is far cheaper than a row per gram."""
-    encoded = windows.grams(starts, length).dictionary_encode()
-    codes = encoded.indices.to_numpy()
-    shard = np.empty(len(encoded.dictionary), np.int64)
-    shard[codes] = windows.hashes(starts, length) % shards
-    order = np.argsort(shard)
-    offsets = run_offsets(shard[order]).astype(np.int32)
-    grams = pa.ListArray.from_arrays(offsets, encoded.dictionary.take(order))
+def gram_hashes(grams: pa.Array) -> np.ndarray:
+    parts = pc.split_pattern(grams, SEPARATOR)
+    offsets = parts.offsets.to_numpy()
+    return sequence_hashes(_token_hashes(parts.values), offsets[:-1], offsets[1:])
+
+
+def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
+    """Shards are ranges of hashes, so what is sorted by hash is sorted by shard."""
+    return ((hashes >> 32) * shards >> 32).view(np.int64)
+
+
+def pack_grams(grams: pa.Array, offsets: np.ndarray) -> pa.Array:
+    """One byte string for the grams from each offset up to the next."""
+    return pc.binary_join(pa.ListArray.from_arrays(offsets.astype(np.int32), grams), _GRAM_BREAK)
+
+
+def unpack_grams(packed: pa.ChunkedArray) -> pa.ChunkedArray:
+    return pc.list_flatten(pc.split_pattern(packed, _GRAM_BREAK))
+
+
+def rows_by_shard(grams: pa.Array, shard: np.ndarray, **values: np.ndarray) -> pa.RecordBatch:
+    """One row per run of `shard`, with its `grams` and `values`: far cheaper than one per gram."""
+    offsets = run_offsets(shard).astype(np.int32)
     return pa.record_batch(
         {
-            "shard": shard[order[offsets[:-1]]],
-            "grams": pc.binary_join(grams, _GRAM_BREAK),
-            "counts": pa.ListArray.from_arrays(offsets, np.bincount(codes)[order].astype(np.int32)),
+            "shard": shard[offsets[:-1]],
+            "grams": pack_grams(grams, offsets),
+            **{name: pa.ListArray.from_arrays(offsets, own) for name, own in values.items()},
         }
     )
 
 
+def _counts_by_shard(
+    windows: Windows, starts: np.ndarray, length: int, shard: np.ndarray
+) -> pa.RecordBatch:
+    """`starts` come in the order of their hashes, so equal grams are neighbours and are merged."""
+    runs = run_offsets(*(windows.codes[starts + step] for step in range(length)))
+    grams = windows.grams(starts[runs[:-1]], length)
+    return rows_by_shard(grams, shard[runs[:-1]], counts=np.diff(runs).astype(np.int32))
+
+
 def _token_hashes(tokens: pa.Array) -> np.ndarray:
     texts = Texts.of(tokens)
     words = Words(texts.data, texts.offsets[:-1], texts.lengths, np.arange(len(tokens) + 1))

@@ -3,8 +3,11 @@
 Spark counts every word, and then, one context length per pass, every gram whose parts are
 frequent. Words, grams and states grow with the corpus and stay tables, in which Spark also tests
 the contexts. Only the hot part of the tree has a fixed bound and travels with the tasks. So what
-would be a hot key is scored where it is read, and all the rest is joined. A word or gram that was
-rare in training but floods the scored texts is salted in that join.
+would be a hot key is scored where it is read, and all the rest is joined, shard by shard. The shard
+of a word or gram that was rare in training but floods the scored texts is salted in that join.
+
+Written out, the grams of a corpus are several times its size. So a large one is counted and scored
+in parts, and the scratch files of each part are freed before the next begins.
 """
 
 from collections.abc import Iterator
@@ -15,21 +18,29 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywick.llm.arrays import Texts, offsets_of, sum_between, text_chunks
+from tallywick.llm.arrays import CHUNK_BYTES, Texts, sum_between, text_chunks
 from tallywick.llm.documents import document_texts, store_in_small_batches
-from tallywick.llm.grams import GramFilter, Windows, frequent_grams
+from tallywick.llm.gram_table import REQUEST, GramTable, requests_for
+from tallywick.llm.grams import GramFilter, Windows, frequent_grams, shard_of
 from tallywick.llm.suffix_tree import SuffixTree, Tokens, TreeSettings
 from tallywick.operators.joins import lookup
-from tallywick.sources.scratch import materialize
+from tallywick.sources.scratch import materialize, temporary_folder
 
 # Larger chunks repeat more of their words and grams, and so hand fewer rows to Spark. But a worker
 # needs some twenty times a chunk in memory, and batches beyond that size only add to it.
-_CHUNK_BYTES = 2 * 2**20
+_COUNTED_BYTES = 2 * 2**20
+_TEXT_BYTES_PER_TASK = 16 * 2**20
+_TEXT_BYTES_PER_PART = 48 * 2**20
+# Every part reads all texts and the whole model, so their number must not grow with the corpus. Its
+# limit goes from the first to the second as the filter fills and lets more grams be asked for.
+_MAX_PARTS = (4, 12)
 _PARTLY_SCORED = (
-    "doc_id bigint, n_tokens bigint, n_rare bigint, hot double, gain double, cold array<binary>"
+    "text struct<doc_id bigint, n_tokens bigint, n_rare bigint, hot double, gain double>, "
+    f"request struct<{REQUEST}>"
 )
 
 
@@ -38,7 +49,8 @@ class LanguageModel:
     """The `count` of every training `token` in `vocabulary`, and the tree of contexts.
 
     `tree` is its hot part. `cold` has the other lifts and backoffs, each as the `weight` that a
-    text gains with every occurrence of a `gram`.
+    text gains with every occurrence of a `gram`. `frequent` has a filter of the frequent grams for
+    each context length.
 
     A text's tokens are its words, parted by ASCII white space and with A to Z in lower case, and
     then one end token. A null text is empty. Documents are taken as by `one_row_per_id`, and their
@@ -50,6 +62,7 @@ class LanguageModel:
     distinct_tokens: int
     tree: SuffixTree
     cold: DataFrame
+    frequent: tuple[GramFilter, ...]
 
     @classmethod
     def train(cls, documents: DataFrame, settings: TreeSettings = TreeSettings()) -> Self:
@@ -71,19 +84,25 @@ class LanguageModel:
             ((F.col("count") + 1) / (total + distinct + 1)).alias("probability"),
         )
         cold = [level.select("gram", F.lit(0.0).alias("weight")).limit(0)]
+        frequent = []
         for length in range(2, settings.max_depth + 2):
             shorter = GramFilter.of(level)
-            grams = _store(
-                frequent_grams(texts, shorter, length, settings.min_count, total, _CHUNK_BYTES)
-            )
-            if grams.isEmpty():
-                break
-            level, states = _test_contexts(grams, level, settings)
+            (n_shorter,) = level.agg(F.zeroifnull(F.sum("count"))).first()
+            with temporary_folder(texts.sparkSession, "grams") as folder:
+                parts = frequent_grams(
+                    texts, shorter, n_shorter, length, settings.min_count, total, _COUNTED_BYTES
+                )
+                grams = reduce(DataFrame.union, (_store(part, folder) for part in parts))
+                if grams.isEmpty():
+                    break
+                level, states = _test_contexts(grams, level, settings, folder)
+            frequent.append(shorter)
             hot = (part.where(is_hot).select("gram", "weight") for part in (level, states))
             tree = tree.deeper(*(part.toArrow() for part in hot))
             is_joined = ~is_hot & (F.col("weight") != 0)
             cold += [part.where(is_joined).select("gram", "weight") for part in (level, states)]
-        return cls(vocabulary, total, distinct, tree, reduce(DataFrame.union, cold))
+        all_cold = reduce(DataFrame.union, cold)
+        return cls(vocabulary, total, distinct, tree, all_cold, tuple(frequent))
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Per `doc_id`: `n_tokens`, `n_known` from training, `base_score` and `score`.
@@ -91,56 +110,78 @@ class LanguageModel:
         `score` is the log10 probability of the text under the tree. `base_score` is that under its
         root alone: every token's count plus one, with one more for all unknown tokens.
         """
-        tree, cold_filter = self.tree, GramFilter.of(self.cold)
+        cold_filter = GramFilter.of(self.cold)
+        (*earlier, last), part_bytes = _parts_to_score(document_texts(documents), cold_filter)
+        words = self.vocabulary.withColumnRenamed("token", "gram")
+        terms = GramTable.of(words.unionByName(self.cold, allowMissingColumns=True), part_bytes)
+        # A worker keeps one copy of a broadcast, but would unpack a closure anew for every task.
+        spark = documents.sparkSession
+        filters = spark.sparkContext.broadcast([own.cells for own in (*self.frequent, cold_filter)])
+        scored = []
+        for texts in earlier:
+            with temporary_folder(spark, "scores") as folder:
+                scored.append(materialize(self._score_part(texts, terms, filters, folder)))
+        return reduce(DataFrame.union, [*scored, self._score_part(last, terms, filters)])
+
+    def _score_part(
+        self, texts: DataFrame, terms: GramTable, filters: Broadcast, folder: str | None = None
+    ) -> DataFrame:
+        tree, shards = self.tree, terms.shards
 
         def score_hot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk in text_chunks(batches, _CHUNK_BYTES):
-                yield _score_chunk(chunk, tree, cold_filter)
+            *frequent, cold = map(GramFilter, filters.value)
+            for chunk in text_chunks(batches):
+                yield _score_chunk(chunk, tree, frequent, cold, shards)
 
-        partly = _store(document_texts(documents).mapInArrow(score_hot, _PARTLY_SCORED))
-        wanted = partly.select("doc_id", F.explode("cold").alias("gram"))
-        words = self.vocabulary.withColumnRenamed("token", "gram")
-        terms = words.unionByName(self.cold, allowMissingColumns=True)
-        joined = (
-            lookup(wanted, terms, ["gram"], "inner")
-            .groupBy("doc_id")
-            .agg(
-                F.count("count").alias("known"),
-                F.sum(F.log10(F.col("count") + 1)).alias("counted"),
-                F.sum("weight").alias("cold_gain"),
-            )
-        )
+        scored_hot = texts.mapInArrow(score_hot, _PARTLY_SCORED)
+        partly = store_in_small_batches(scored_hot, CHUNK_BYTES, folder)
+        requests = partly.select("request.*").where(F.col("shard").isNotNull())
         unknown_score = -log10(self.train_tokens + self.distinct_tokens + 1)
         base_score = F.col("hot") + F.col("n_rare") * unknown_score + F.zeroifnull("counted")
         return (
-            partly.drop("cold")
-            .join(joined, "doc_id", "left")
+            partly.select("text.*")
+            .where(F.col("doc_id").isNotNull())
+            .join(terms.answer(requests), "doc_id", "left")
             .select(
                 "doc_id",
                 "n_tokens",
                 (F.col("n_tokens") - F.col("n_rare") + F.zeroifnull("known")).alias("n_known"),
                 base_score.alias("base_score"),
-                (base_score + F.col("gain") + F.zeroifnull("cold_gain")).alias("score"),
+                (base_score + F.col("gain") + F.zeroifnull("weight")).alias("score"),
             )
         )
 
 
-def _store(pass_over_texts: DataFrame) -> DataFrame:
-    return store_in_small_batches(pass_over_texts, _CHUNK_BYTES)
+def _store(pass_over_texts: DataFrame, folder: str | None = None) -> DataFrame:
+    return store_in_small_batches(pass_over_texts, _COUNTED_BYTES, folder)
+
+
+def _parts_to_score(texts: DataFrame, cold: GramFilter) -> tuple[list[DataFrame], int]:
+    """The parts of `texts`, and about how many bytes of text each has."""
+    (size,) = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()
+    max_parts = round(np.interp(cold.false_share, (0, 1), _MAX_PARTS))
+    parts = min(ceil(size / _TEXT_BYTES_PER_PART), max_parts)
+    if parts <= 1:
+        return [texts], size
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    tasks = cores * ceil(size / (parts * cores * _TEXT_BYTES_PER_TASK))
+    part_no = F.pmod(F.xxhash64("doc_id"), F.lit(parts))
+    return [texts.where(part_no == part).coalesce(tasks) for part in range(parts)], size // parts
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches, _CHUNK_BYTES):
+    for chunk in text_chunks(batches, _COUNTED_BYTES):
         tokens = Tokens.of(Texts.of(chunk["text"]))
         yield pa.record_batch({"token": tokens.distinct, "count": np.bincount(tokens.codes)})
 
 
 def _test_contexts(
-    grams: DataFrame, below: DataFrame, settings: TreeSettings
+    grams: DataFrame, below: DataFrame, settings: TreeSettings, folder: str
 ) -> tuple[DataFrame, DataFrame]:
     """The level of `grams` with their `probability`, and the states among their contexts.
 
     Both have a `gram`, its `count` and a `weight`: the lift of a gram, or the backoff of a state.
+    Neither depends on what is left in the scratch `folder`.
     """
     count, seen, successors = F.col("count"), F.col("seen"), F.col("successors")
     own, inherited, backoff = F.col("own"), F.col("inherited"), F.col("backoff")
@@ -154,7 +195,8 @@ def _test_contexts(
     smoothed = materialize(
         lookup(lookup(grams, suffixes, ["suffix"]), contexts, ["context"], distributed_like=grams)
         .withColumn("own", (count + prior * inherited) / (seen + prior))
-        .drop("suffix")
+        .drop("suffix"),
+        folder,
     )
     inherited_rest = 1 - F.sum(inherited)
     own_rest = (seen - F.sum(count) + prior * inherited_rest) / (seen + prior)
@@ -177,8 +219,14 @@ def _test_contexts(
     return materialize(level), states
 
 
-def _score_chunk(chunk: pa.RecordBatch, tree: SuffixTree, cold: GramFilter) -> pa.RecordBatch:
-    """Per text: the root's score for its hot tokens, the hot gain, and what is to be joined."""
+def _score_chunk(
+    chunk: pa.RecordBatch,
+    tree: SuffixTree,
+    frequent: list[GramFilter],
+    cold: GramFilter,
+    shards: int,
+) -> pa.RecordBatch:
+    """Per `text`, the root's score for its hot tokens and the hot gain; per shard, a `request`."""
     tokens = Tokens.of(Texts.of(chunk["text"]))
     symbols = tree.symbols_of(tokens)
     gains, hot_lengths = tree.walk(symbols, tokens.offsets)
@@ -186,23 +234,37 @@ def _score_chunk(chunk: pa.RecordBatch, tree: SuffixTree, cold: GramFilter) -> p
     at_root = np.zeros(len(symbols))
     at_root[~is_rare] = np.log10(tree.probabilities)[symbols[~is_rare]]
     windows = Windows.of(tokens)
-    grams, ends = [tokens.distinct.take(tokens.codes[is_rare])], [np.flatnonzero(is_rare)]
-    for length in range(2, len(tree.levels) + 1):
-        starts = windows.starts(length)
-        starts = starts[hot_lengths[starts + length - 2] < length]
-        starts = starts[cold.passes(windows.hashes(starts, length))]
+    rare = np.flatnonzero(is_rare)
+    grams, ends = [tokens.distinct.take(tokens.codes[rare])], [rare]
+    hashed = windows.hashes(1)
+    hashes, possible = [hashed[rare + 1]], np.arange(len(hashed))
+    # All parts of a frequent gram are frequent. Testing them too rules out most other grams even
+    # when the model is so large that each filter alone passes many.
+    for length, shorter in enumerate(frequent, 2):
+        passed = np.zeros(len(hashed), bool)
+        passed[possible] = shorter.passes(hashed[possible])
+        possible, hashed = windows.starts_within(length, passed), windows.hashes(length)
+        starts = possible[hot_lengths[possible + length - 2] < length]
+        starts = starts[cold.passes(hashed[starts])]
         grams.append(windows.grams(starts, length))
         ends.append(starts + length - 2)
-    positions = np.concatenate(ends)
-    order = np.argsort(positions, kind="stable")
-    offsets = np.searchsorted(positions[order], tokens.offsets).astype(np.int32)
-    return pa.record_batch(
+        hashes.append(hashed[starts])
+    n_tokens = np.diff(tokens.offsets)
+    text_numbers = np.repeat(np.arange(len(chunk)), n_tokens)[np.concatenate(ends)]
+    shard = shard_of(np.concatenate(hashes), shards)
+    requests = requests_for(pa.concat_arrays(grams), shard, text_numbers, chunk["doc_id"])
+    texts = pa.record_batch(
         {
             "doc_id": chunk["doc_id"],
-            "n_tokens": np.diff(tokens.offsets),
+            "n_tokens": n_tokens,
             "n_rare": sum_between(is_rare, tokens.offsets),
             "hot": np.add.reduceat(at_root, tokens.offsets[:-1]),
             "gain": np.add.reduceat(gains, tokens.offsets[:-1]),
-            "cold": pa.ListArray.from_arrays(offsets, pa.concat_arrays(grams).take(order)),
+        }
+    ).to_struct_array()
+    return pa.record_batch(
+        {
+            "text": pa.concat_arrays([texts, pa.nulls(len(requests), texts.type)]),
+            "request": pa.concat_arrays([pa.nulls(len(texts), requests.type), requests]),
         }
     )

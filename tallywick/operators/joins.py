@@ -51,6 +51,13 @@ class HotKeys:
         hot = find_hot_groups(rows.select(*key), key, count_slices)
         return None if hot is None else cls(key, hot)
 
+    @classmethod
+    def heavier_than(cls, rows: DataFrame, key: Sequence[str], weight: str, limit: int) -> Self:
+        """The keys whose `weight` adds up to over `limit`, which here is the size of a slice."""
+        salt_count = F.ceil(F.sum(weight) / limit).cast("int").alias(_SALT_COUNT)
+        heavy = rows.groupBy(*key).agg(salt_count).where(F.col(_SALT_COUNT) > 1)
+        return cls(key, materialize(heavy))
+
     def scatter(self, rows: DataFrame, *by: Column | str) -> DataFrame:
         """Give each row one of its key's salts, chosen by the hash of `by`."""
         return self._salted(rows, F.pmod(F.xxhash64(*by), F.col(_SALT_COUNT)).cast("int"))

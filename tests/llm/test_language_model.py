@@ -1,6 +1,7 @@
 import random
 from collections import Counter, defaultdict
 from math import log, log10
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ from tallywick.llm.arrays import Texts
 from tallywick.llm.language_model import LanguageModel
 from tallywick.llm.suffix_tree import Tokens, TreeSettings
 from tallywick.operators.joins import SALT
+from tallywick.sources.scratch import scratch_folder
 from tests.comparison import physical_plan
 from tests.llm import brute_force
 from tests.llm.corpora import as_documents, by_id, patchwork, prose, with_odd_rows
@@ -97,6 +99,32 @@ def test_grams_that_are_not_hot_are_scored_all_the_same(spark, request, min_shar
     assert found == {doc_id: pytest.approx((score,)) for doc_id, score in expected.items()}
 
 
+def test_scoring_keeps_only_a_part_of_the_corpus_in_scratch(spark, weather_model, monkeypatch):
+    monkeypatch.setattr("tallywick.llm.language_model._TEXT_BYTES_PER_PART", 1, raising=False)
+    # Made-up words of random digits, which are never hot and hardly compress.
+    corpus = {n: random.Random(n).randbytes(5000).hex(" ", 10) for n in range(200)}
+    scratch = Path(scratch_folder(spark, "probe")).parent
+    before = set(scratch.rglob("*.parquet"))
+    found = by_id(weather_model.score(as_documents(spark, corpus)), "n_tokens", "n_known")
+    assert found == dict.fromkeys(corpus, (501, 1))
+    kept = sum(file.stat().st_size for file in set(scratch.rglob("*.parquet")) - before)
+    assert 0 < kept < sum(map(len, corpus.values())) / 2
+
+
+def test_parts_salts_and_full_filters_change_no_score(spark, monkeypatch):
+    monkeypatch.setattr("tallywick.llm.grams._MAX_CELLS", 1)
+    monkeypatch.setattr("tallywick.llm.grams._MIN_TOKENS_PER_PASS", 1)
+    monkeypatch.setattr("tallywick.llm.gram_table._REQUESTED_GRAMS_PER_GROUP", 200)
+    monkeypatch.setattr("tallywick.llm.language_model._TEXT_BYTES_PER_PART", 8000)
+    training = {n: f"{second_order_text(n)} {prose(n, 20, 12)}" for n in range(40)}
+    corpus = training | {200: "", 201: "rain then unseen dry", 202: second_order_text(202)}
+    settings = TreeSettings(min_share=0.1)
+    model = LanguageModel.train(as_documents(spark, training), settings)
+    expected = plain_tree_scores(corpus, training.values(), settings)
+    found = by_id(model.score(as_documents(spark, corpus)), "score")
+    assert found == {doc_id: pytest.approx((score,)) for doc_id, score in expected.items()}
+
+
 def test_the_longest_retained_context_scores_held_out_text(spark, weather_model):
     right = second_order_text(1000)
     swapped = right.replace("wet", "_").replace("dry", "wet").replace("_", "dry")
