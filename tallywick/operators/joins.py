@@ -85,6 +85,7 @@ def lookup(
     A dimension within the session's broadcast limit is broadcast. A larger one is joined through
     a shuffle in which the hot keys of `facts` are salted. Adaptive execution alone is not enough
     here: it leaves a skewed join as it is when the other side comes out of an aggregation.
+    `facts` is never broadcast on the strength of an estimate.
 
     `how` is `inner`, `left`, `left_semi` or `left_anti`. If `facts` is costly to compute, pass as
     `distributed_like` a cheaper table with the same hot keys, to be sampled in its place.
@@ -96,10 +97,18 @@ def lookup(
         return join(facts, F.broadcast(dimension), list(on), how)
     hot = HotKeys.find(facts if distributed_like is None else distributed_like, on)
     if hot is None:
-        return join(facts, dimension, list(on), how)
+        return join(_shuffled(facts, how), dimension, list(on), how)
     # The partition number parts even exact copies. Unlike a random salt, it is the same when the
     # task of a lost executor runs again. A floating-point sum need not be, so it has no say.
     exact = (IntegralType, DecimalType)
     numbers = [field.name for field in facts.schema if isinstance(field.dataType, exact)]
     scattered = hot.scatter(facts, F.spark_partition_id(), *numbers)
-    return join(scattered, hot.replicate(dimension), [*on, SALT], how).drop(SALT)
+    return join(_shuffled(scattered, how), hot.replicate(dimension), [*on, SALT], how).drop(SALT)
+
+
+def _shuffled(facts: DataFrame, how: str) -> DataFrame:
+    """Keep Spark from gathering the left side of an inner join on one machine as it looks small.
+
+    Spark's estimate ignores how many rows an `explode` makes, and can be too low by any factor.
+    """
+    return facts.hint("merge") if how == "inner" and fits_broadcast(facts) else facts

@@ -3,19 +3,23 @@
 A text is cut into three segments for each allowed edit. The edits can touch only that many
 segments, so the other two thirds of the text occur unchanged in its partner, shifted by a known
 few places. Texts are joined on those unchanged parts, and the pairs that meet are measured. The
-number of join keys per text does not depend on its length.
+number of join keys per text does not depend on its length. They are still many times the texts, so
+a large table is joined in several passes, each for some choices of the edited segments.
 """
 
+from functools import reduce
 from itertools import accumulate, combinations, product
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywick.operators.joins import lookup
 from tallywick.sizing import use_all_cores
-from tallywick.sources.scratch import materialize
+from tallywick.sources.scratch import materialize, temporary_folder
 
 _SEGMENTS_PER_EDIT = 3
+_KEYS_PER_PASS = 2**25
 
 
 def similar_pairs(texts: DataFrame, max_distance: int) -> DataFrame:
@@ -25,30 +29,44 @@ def similar_pairs(texts: DataFrame, max_distance: int) -> DataFrame:
     """
     if max_distance < 1:
         raise ValueError("Distinct texts are at least one edit apart")
-    texts = use_all_cores(texts.toDF("text"))
     growths = [steps for steps in product((-1, 0, 1), repeat=max_distance) if sum(steps) >= 0]
-    shorter = _unchanged_parts(texts, [(0,) * max_distance]).withColumnRenamed("text", "other")
-    longer = _unchanged_parts(texts, growths)
+    segments = range(_SEGMENTS_PER_EDIT * max_distance)
+    choices = [list(edited) for edited in combinations(segments, max_distance)]
+    n_keys = texts.count() * len(choices) * (len(growths) + 1)
+    passes = min(max(1, ceil(n_keys / _KEYS_PER_PASS)), len(choices))
+    texts = use_all_cores(texts.toDF("text"))
+    found = [_close_pairs(texts, growths, choices[first::passes]) for first in range(passes)]
+    both_ways = F.stack(F.lit(2), "text", "other", "other", "text").alias("text", "other")
+    return reduce(DataFrame.union, found).distinct().select(both_ways, "distance")
+
+
+def _close_pairs(
+    texts: DataFrame, growths: list[tuple[int, ...]], choices: list[list[int]]
+) -> DataFrame:
+    """A table of the close pairs, in one direction, that meet for any of the `choices`."""
+    max_distance = len(growths[0])
     text, other = F.col("text"), F.col("other")
-    close = (
-        lookup(longer, materialize(shorter), ["parts"], "inner")
-        .where((F.length(text) > F.length(other)) | (text > other))
-        .select(text, other, F.levenshtein(text, other, max_distance).alias("distance"))
-        .where(F.col("distance") > 0)
-        .distinct()
-    )
-    both_ways = F.stack(F.lit(2), text, other, other, text).alias("text", "other")
-    return close.select(both_ways, "distance")
+    shorter = _unchanged_parts(texts, [(0,) * max_distance], choices)
+    longer = _unchanged_parts(texts, growths, choices)
+    with temporary_folder(texts.sparkSession, "spelling") as folder:
+        partners = materialize(shorter.withColumnRenamed("text", "other"), folder)
+        return materialize(
+            lookup(longer, partners, ["parts"], "inner")
+            .where((F.length(text) > F.length(other)) | (text > other))
+            .select(text, other, F.levenshtein(text, other, max_distance).alias("distance"))
+            .where(F.col("distance") > 0)
+        )
 
 
-def _unchanged_parts(texts: DataFrame, growths: list[tuple[int, ...]]) -> DataFrame:
-    """Hashes of what a text would share with a partner, for every choice of edited segments.
+def _unchanged_parts(
+    texts: DataFrame, growths: list[tuple[int, ...]], choices: list[list[int]]
+) -> DataFrame:
+    """Hashes of what a text would share with a partner, for the `choices` of edited segments.
 
     Each of `growths` says how many characters longer than the partner's the edited segments are.
     """
     edits = len(growths[0])
     segments = _SEGMENTS_PER_EDIT * edits
-    choices = [list(edited) for edited in combinations(range(segments), edits)]
     all_shifts = [list(accumulate(steps, initial=0)) for steps in growths]
     edited, shifts = F.col("edited"), F.col("shifts")
     partner_length = F.length("text") - shifts[edits]

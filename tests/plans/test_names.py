@@ -6,7 +6,13 @@ from random import Random
 
 import pytest
 
+from tallywick.operators import spelling
+from tallywick.operators.joins import lookup
 from tallywick.plans.engagement.names import match_similar_names
+from tallywick.session import session_settings
+from tallywick.sizing import estimated_bytes
+from tallywick.sources.scratch import materialize
+from tests.comparison import physical_plan
 from tests.made_up_tables import write_tables
 
 
@@ -51,5 +57,30 @@ def test_no_candidate_is_missed_wherever_names_differ(spark, tmp_path, max_dista
     assert sorted(found.collect()) == expected
 
 
+def test_the_many_keys_of_a_small_table_of_names_are_not_broadcast(spark, monkeypatch):
+    plans = []
+
+    def recorded_lookup(*arguments):
+        joined = lookup(*arguments)
+        plans.append(physical_plan(joined))
+        return joined
+
+    monkeypatch.setattr(spelling, "lookup", recorded_lookup)
+    names = materialize(spark.range(2000).selectExpr("left(md5(string(id)), 12)"))
+    limit = {"spark.sql.autoBroadcastJoinThreshold": str(3 * estimated_bytes(names))}
+    with session_settings(spark, limit):
+        assert spelling.similar_pairs(names, 2).isEmpty()
+    assert plans and not any("Broadcast" in plan for plan in plans)
+
+
+def test_several_passes_find_each_pair_once(spark, monkeypatch):
+    random = Random(0)
+    names = sorted({misspelled(random, random.choice(["Jo", "Tor Velasquint"])) for _ in range(80)})
+    monkeypatch.setattr(spelling, "_KEYS_PER_PASS", 40 * len(names))
+    measured = ((one, other, edit_distance(one, other)) for one in names for other in names)
+    found = spelling.similar_pairs(spark.createDataFrame(names, "string"), 2)
+    assert sorted(found.collect()) == [pair for pair in measured if 0 < pair[2] <= 2]
+
+
 def test_no_members(spark, empty_tables):
     assert match_similar_names(spark, empty_tables).isEmpty()
