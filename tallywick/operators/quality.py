@@ -3,13 +3,18 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType, StructField
 
-from tallywick.operators.joins import lookup
+from tallywick.operators.joins import HotKeys, join_null_safe, lookup
 from tallywick.operators.sketches import distinct_sketch, limit_partitions
+from tallywick.sizing import parallelism
+from tallywick.sources.scratch import materialize
+
+_KEYS_PER_TASK = 2**18
 
 
 @dataclass(frozen=True)
@@ -22,8 +27,8 @@ class AuditedTable:
 
     def unique_key(self, rule_name: str) -> "Rule":
         """Every row after the first of its key fails."""
-        surplus = self.rows.groupBy(*self.key).agg((F.count("*") - 1).alias("_surplus"))
-        return self._rule(rule_name, surplus.where(F.col("_surplus") > 0), F.col("_surplus"))
+        counts = _add_up(self.rows.select(*self.key, F.lit(1).alias("_count")), self.key)
+        return self._rule(rule_name, counts.where(F.col("_count") > 1), F.col("_count") - 1)
 
     def never(self, rule_name: str, condition: Column) -> "Rule":
         """A row fails if `condition` is true; null passes."""
@@ -33,8 +38,7 @@ class AuditedTable:
         """A row fails if no row of `other` has its value of `column`; null passes."""
         linking = self.rows.where(F.col(column).isNotNull())
         narrow = linking.select(*dict.fromkeys([*self.key, column]))
-        unmatched = lookup(narrow, other.rows.select(column).distinct(), [column], "left_anti")
-        return self._rule(rule_name, unmatched, F.lit(1))
+        return self._rule(rule_name, _unmatched(narrow, other.rows, column), F.lit(1))
 
     def _rule(self, rule_name: str, offenders: DataFrame, failed_rows: Column) -> "Rule":
         offences = offenders.select(
@@ -87,6 +91,35 @@ def profile(rows: DataFrame) -> DataFrame:
     return limit_partitions(rows).agg(columns.alias("columns")).select(F.inline("columns"))
 
 
+def _unmatched(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
+    """The `rows` whose `column`, which is never null, has a value that none of `others` has."""
+    if others.count() <= _KEYS_PER_TASK:
+        return lookup(rows, others.select(column).distinct(), [column], "left_anti")
+    asked = rows.select(column, F.lit(0).alias("_count"))
+    counts = _add_up(asked.union(others.select(column, F.lit(1))), [column])
+    missing = materialize(counts.where(F.col("_count") == 0).select(column))
+    return lookup(rows, missing, [column], "left_semi")
+
+
+def _add_up(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The sum of `_count` per `key`, in tasks whose memory does not grow with the table.
+
+    Spark sizes tasks by compressed bytes, and a key that takes a few of those takes many times more
+    in a hash table. So the rows are dealt out by their number, before any such table is built. Only
+    the few hot keys are added up where they are read.
+    """
+    total, tasks = F.sum("_count").alias("_count"), ceil(rows.count() / _KEYS_PER_TASK)
+    if tasks <= 1:
+        return rows.groupBy(*key).agg(total)
+    hot = HotKeys.find(rows, key)
+    if hot is not None:
+        hot_keys = F.broadcast(hot.table.select(*key))
+        combined = join_null_safe(rows, hot_keys, key, "left_semi").groupBy(*key).agg(total)
+        rows = join_null_safe(rows, hot_keys, key, "left_anti").unionByName(combined)
+    dealt = rows.repartition(max(tasks, parallelism(rows.sparkSession)), *key)
+    return dealt.groupBy(*key).agg(total)
+
+
 def _column_profile(field: StructField) -> Column:
     value = hashed = ordered = F.col(field.name)
     if isinstance(field.dataType, StringType):
