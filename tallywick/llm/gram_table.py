@@ -2,10 +2,12 @@
 
 Texts ask for about as many grams as they have tokens, so a row for each would be several times the
 corpus. Instead the table is cut into shards by hash. A chunk of texts sends each shard one row, its
-*request*, and a shard answers each bucket of texts with one row of their sums.
+*request*, and a shard answers each bucket of texts with one row of their sums. The requests go to
+where their shard is, so a table that is asked several times need be shuffled only once.
 """
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from math import ceil
 from typing import Self
@@ -13,13 +15,14 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywick.llm.arrays import mix, offsets_of, run_offsets
 from tallywick.llm.grams import gram_hashes, pack_grams, rows_by_shard, shard_of, unpack_grams
 from tallywick.operators.joins import SALT, HotKeys
-from tallywick.sources.scratch import materialize
+from tallywick.sizing import parallelism
 
 REQUEST = "shard bigint, n_grams bigint, grams binary, doc_ids array<bigint>, sizes array<int>"
 
@@ -36,7 +39,7 @@ _ANSWER = (
 
 @dataclass(frozen=True)
 class GramTable:
-    """Grams with their counts and weights, as packed `rows` in a number of `shards`."""
+    """Grams with their counts and weights, as packed `rows` partitioned by their `shards`."""
 
     rows: DataFrame
     shards: int
@@ -62,23 +65,43 @@ class GramTable:
                 yield rows_by_shard(rows["gram"], shard[order], counts=counts, weights=weights)
 
         schema = "shard bigint, grams binary, counts array<bigint>, weights array<double>"
-        return cls(materialize(entries.fillna(0).mapInArrow(pack, schema)), shards)
+        partitions = max(shards, parallelism(entries.sparkSession))
+        packed = entries.fillna(0).mapInArrow(pack, schema)
+        return cls(packed.repartition(partitions, "shard"), shards)
+
+    @contextmanager
+    def kept_in_place(self) -> Iterator[None]:
+        """Keep the shards on the executors' disks, for all answers computed in a `with` block."""
+        try:
+            # Spark knows how a cache is partitioned only once it is filled.
+            self.rows.persist(StorageLevel.DISK_ONLY).count()
+            yield
+        finally:
+            self.rows.unpersist()
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """Per `doc_id`, over the grams it asks for in the stored table `requests`, three sums.
 
         These are the number of `known` grams, which have a count; `counted`, of log10(count + 1);
-        and `weight`. A text that finds nothing has no row. Shards in high demand are salted.
+        and `weight`. A text that finds nothing has no row. Shards in high demand are salted: the
+        first salt is answered in place, and each further one from a copy of the shard.
         """
         busy = HotKeys.heavier_than(requests, ["shard"], "n_grams", _REQUESTED_GRAMS_PER_GROUP)
+        salted, is_copy = busy.scatter(requests, "doc_ids"), F.col(SALT) > 0
+        answers = self._answer_groups(salted.where(~is_copy), self.rows, "shard")
+        if not busy.table.isEmpty():
+            copies = busy.replicate(self.rows).where(is_copy)
+            from_copies = self._answer_groups(salted.where(is_copy), copies, "shard", SALT)
+            answers = answers.union(from_copies)
+        sums = "doc_id bigint, known bigint, counted double, weight double"
+        return answers.groupBy("bucket").applyInArrow(_add_up, sums)
+
+    def _answer_groups(self, requests: DataFrame, rows: DataFrame, *by: str) -> DataFrame:
         buckets = self.shards
         return (
-            busy.scatter(requests, "doc_ids")
-            .groupBy("shard", SALT)
-            .cogroup(busy.replicate(self.rows).groupBy("shard", SALT))
+            requests.groupBy(*by)
+            .cogroup(rows.groupBy(*by))
             .applyInArrow(lambda asked, entries: _answer(asked, entries, buckets), _ANSWER)
-            .groupBy("bucket")
-            .applyInArrow(_add_up, "doc_id bigint, known bigint, counted double, weight double")
         )
 
 

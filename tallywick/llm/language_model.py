@@ -111,17 +111,20 @@ class LanguageModel:
         root alone: every token's count plus one, with one more for all unknown tokens.
         """
         cold_filter = GramFilter.of(self.cold)
-        (*earlier, last), part_bytes = _parts_to_score(document_texts(documents), cold_filter)
+        parts, part_bytes = _parts_to_score(document_texts(documents), cold_filter)
         words = self.vocabulary.withColumnRenamed("token", "gram")
         terms = GramTable.of(words.unionByName(self.cold, allowMissingColumns=True), part_bytes)
         # A worker keeps one copy of a broadcast, but would unpack a closure anew for every task.
         spark = documents.sparkSession
         filters = spark.sparkContext.broadcast([own.cells for own in (*self.frequent, cold_filter)])
+        if len(parts) == 1:
+            return self._score_part(parts[0], terms, filters)
         scored = []
-        for texts in earlier:
-            with temporary_folder(spark, "scores") as folder:
-                scored.append(materialize(self._score_part(texts, terms, filters, folder)))
-        return reduce(DataFrame.union, [*scored, self._score_part(last, terms, filters)])
+        with terms.kept_in_place():
+            for texts in parts:
+                with temporary_folder(spark, "scores") as folder:
+                    scored.append(materialize(self._score_part(texts, terms, filters, folder)))
+        return reduce(DataFrame.union, scored)
 
     def _score_part(
         self, texts: DataFrame, terms: GramTable, filters: Broadcast, folder: str | None = None

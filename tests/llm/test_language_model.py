@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter, defaultdict
 from math import log, log10
 from pathlib import Path
@@ -11,7 +12,7 @@ from tallywick.llm.arrays import Texts
 from tallywick.llm.language_model import LanguageModel
 from tallywick.llm.suffix_tree import Tokens, TreeSettings
 from tallywick.operators.joins import SALT
-from tallywick.sources.scratch import scratch_folder
+from tallywick.sources.scratch import materialize, scratch_folder
 from tests.comparison import physical_plan
 from tests.llm import brute_force
 from tests.llm.corpora import as_documents, by_id, patchwork, prose, with_odd_rows
@@ -111,6 +112,34 @@ def test_scoring_keeps_only_a_part_of_the_corpus_in_scratch(spark, weather_model
     assert 0 < kept < sum(map(len, corpus.values())) / 2
 
 
+@pytest.mark.usefixtures("at_scale")
+@pytest.mark.parametrize("is_flooded", [False, True])
+def test_the_model_is_not_shuffled_again_for_each_part(spark, monkeypatch, is_flooded):
+    training = {1: f"{prose(1, 50)} flood"}
+    model = LanguageModel.train(as_documents(spark, training))
+    corpus = {n: f"{prose(n, 5)} {'flood ' * 50 * is_flooded}" for n in range(40)} | {40: ""}
+    plans = []
+
+    def recorded_materialize(rows):
+        plans.append(physical_plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr("tallywick.llm.language_model.materialize", recorded_materialize)
+    monkeypatch.setattr("tallywick.llm.language_model._TEXT_BYTES_PER_PART", 1)
+    monkeypatch.setattr("tallywick.llm.gram_table._REQUESTED_GRAMS_PER_GROUP", 150)
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    scored = model.score(as_documents(spark, with_odd_rows(corpus)))
+    expected = brute_force.unigram_scores(corpus, training.values())
+    found = by_id(scored, "n_tokens", "n_known", "base_score")
+    assert found == {doc_id: pytest.approx(row) for doc_id, row in expected.items()}
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+    assert len(plans) > 1
+    for plan in plans:
+        keys = re.findall(r"Exchange hashpartitioning\((shard.*)\), ENSURE_REQUIREMENTS", plan)
+        # The requests move, and with a flood also its share of them and the copies of its shard.
+        assert sorted(SALT in key for key in keys) == [False] + [True, True] * is_flooded
+
+
 def test_parts_salts_and_full_filters_change_no_score(spark, monkeypatch):
     monkeypatch.setattr("tallywick.llm.grams._MAX_CELLS", 1)
     monkeypatch.setattr("tallywick.llm.grams._MIN_TOKENS_PER_PASS", 1)
