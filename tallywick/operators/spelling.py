match_similar_names: make the join keys after the shuffle

Symptom: Matching 120,001 members, a table of 5 MB, shuffled 194 MB.
Evidence: Every name was expanded to 90 probing keys and 15 partner keys before the join, each with a copy of the name. Those two exchanges wrote 132 and 37 MB.
Fix: Shuffle a name 12 times, by the block of it that the edits leave unchanged, expand it to its keys in the receiving task, and join there. Names that crowd one block still go by their keys through the salted join. The number of tasks follows the number of keys.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1010 -> 964 s, shuffle 3.01 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.71 GB, longest task 28 -> 6 s, peak JVM execution memory of a task 319 -> 219 MB; at 6 GB of input CPU 4645 -> 3440 s, shuffle 13.13 -> 4.75 GB, spill 0.00 -> 0.00 GB, read 2.73 -> 2.65 GB, longest task 185 -> 15 s, peak JVM execution memory of a task 445 -> 478 MB; with hot keys, at 1 GB of input CPU 977 -> 911 s, shuffle 3.01 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.71 GB, longest task 28 -> 5 s, peak JVM execution memory of a task 319 -> 219 MB.

@@ -3,23 +3,38 @@
 A text is cut into three segments for each allowed edit. The edits can touch only that many
 segments, so the other two thirds of the text occur unchanged in its partner, shifted by a known
 few places. Texts are joined on those unchanged parts, and the pairs that meet are measured. The
-number of join keys per text does not depend on its length. They are still many times the texts, so
-a large table is joined in several passes, each for some choices of the edited segments.
+number of join keys per text does not depend on its length, but they are many times the texts.
+
+So the keys are made after the shuffle. The segments form one more *block* than there are edits,
+which leaves a block unchanged. A text is shuffled by the hash of that block, its *anchor*, and all
+keys that contain the block meet there. Only for an anchor too crowded for one task are the keys
+themselves shuffled. A large table is joined in several passes, each for some of the blocks.
 """
 
+import json
+from collections import defaultdict
+from collections.abc import Iterator
 from functools import reduce
 from itertools import accumulate, combinations, product
-from math import ceil
+from math import ceil, comb
 
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywick.operators.joins import lookup
-from tallywick.sizing import use_all_cores
+from tallywick.operators.joins import HotKeys, lookup
+from tallywick.session import session_settings
+from tallywick.sizing import parallelism, use_all_cores
 from tallywick.sources.scratch import materialize, temporary_folder
 
 _SEGMENTS_PER_EDIT = 3
 _KEYS_PER_PASS = 2**25
+_KEYS_PER_TASK = 2**19
+# By default Spark shuffles rows again that are partitioned by only some columns of a join's key.
+_JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+# A partner's segments from `first` up to `beyond`, which come `shift` characters later in a text.
+_STRETCH = "struct<first int, beyond int, shift int>"
+_LAYOUTS = f"array<struct<growth int, block {_STRETCH}, keys array<array<{_STRETCH}>>>>"
 
 
 def similar_pairs(texts: DataFrame, max_distance: int) -> DataFrame:
@@ -30,54 +45,109 @@ def similar_pairs(texts: DataFrame, max_distance: int) -> DataFrame:
     if max_distance < 1:
         raise ValueError("Distinct texts are at least one edit apart")
     growths = [steps for steps in product((-1, 0, 1), repeat=max_distance) if sum(steps) >= 0]
-    segments = range(_SEGMENTS_PER_EDIT * max_distance)
-    choices = [list(edited) for edited in combinations(segments, max_distance)]
-    n_keys = texts.count() * len(choices) * (len(growths) + 1)
-    passes = min(max(1, ceil(n_keys / _KEYS_PER_PASS)), len(choices))
+    blocks = list(range(max_distance + 1))
+    n_choices = comb(_SEGMENTS_PER_EDIT * max_distance, max_distance)
+    n_keys = texts.count() * n_choices * (len(growths) + 1)
+    passes = min(max(1, ceil(n_keys / _KEYS_PER_PASS)), len(blocks))
+    tasks = max(parallelism(texts.sparkSession), ceil(n_keys / passes / _KEYS_PER_TASK))
     texts = use_all_cores(texts.toDF("text"))
-    found = [_close_pairs(texts, growths, choices[first::passes]) for first in range(passes)]
+    found = []
+    for first in range(passes):
+        found += _close_pairs(texts, growths, blocks[first::passes], tasks)
     both_ways = F.stack(F.lit(2), "text", "other", "other", "text").alias("text", "other")
     return reduce(DataFrame.union, found).distinct().select(both_ways, "distance")
 
 
 def _close_pairs(
-    texts: DataFrame, growths: list[tuple[int, ...]], choices: list[list[int]]
-) -> DataFrame:
-    """A table of the close pairs, in one direction, that meet for any of the `choices`."""
-    max_distance = len(growths[0])
+    texts: DataFrame, growths: list[tuple[int, ...]], blocks: list[int], tasks: int
+) -> Iterator[DataFrame]:
+    """Tables of the close pairs, in one direction, that meet at any of the `blocks`."""
+    edits = len(growths[0])
+    grown, plain = _layouts(growths, blocks), _layouts([(0,) * edits], blocks)
+    longer = _anchored(texts, grown, edits)
+    shorter = _unchanged_parts(_anchored(texts, plain, edits), plain, edits)
+    if crowded := HotKeys.find(longer, ["anchor"]):
+        anchors = F.broadcast(crowded.table)
+        crowd, partners = (side.join(anchors, "anchor", "left_semi") for side in (longer, shorter))
+        yield _measured(_unchanged_parts(crowd, grown, edits), partners, edits)
+        longer, shorter = (side.join(anchors, "anchor", "left_anti") for side in (longer, shorter))
+    # `lookup` samples these rows before it joins them, which would shuffle them twice.
+    placed = longer.repartition(tasks, "anchor").persist(StorageLevel.DISK_ONLY)
+    try:
+        with session_settings(texts.sparkSession, _JOIN_IN_PLACE):
+            pairs = _measured(_unchanged_parts(placed, grown, edits), shorter, edits)
+    finally:
+        placed.unpersist()
+    yield pairs
+
+
+def _measured(longer: DataFrame, shorter: DataFrame, max_distance: int) -> DataFrame:
+    """A table of the close pairs among the texts that share their unchanged `parts`."""
     text, other = F.col("text"), F.col("other")
-    shorter = _unchanged_parts(texts, [(0,) * max_distance], choices)
-    longer = _unchanged_parts(texts, growths, choices)
-    with temporary_folder(texts.sparkSession, "spelling") as folder:
+    with temporary_folder(longer.sparkSession, "spelling") as folder:
         partners = materialize(shorter.withColumnRenamed("text", "other"), folder)
         return materialize(
-            lookup(longer, partners, ["parts"], "inner")
+            lookup(longer, partners, ["parts", "anchor"], "inner")
             .where((F.length(text) > F.length(other)) | (text > other))
             .select(text, other, F.levenshtein(text, other, max_distance).alias("distance"))
             .where(F.col("distance") > 0)
         )
 
 
-def _unchanged_parts(
-    texts: DataFrame, growths: list[tuple[int, ...]], choices: list[list[int]]
-) -> DataFrame:
-    """Hashes of what a text would share with a partner, for the `choices` of edited segments.
+def _layouts(growths: list[tuple[int, ...]], blocks: list[int]) -> Column:
+    """A constant list of the places that one of the `blocks` can have, each with its `keys`.
 
     Each of `growths` says how many characters longer than the partner's the edited segments are.
+    A key lists the stretches around one choice of edited segments.
     """
+
+    def stretch(first: int, beyond: int, shift: int) -> dict[str, int]:
+        return {"first": first, "beyond": beyond, "shift": shift if first < beyond else 0}
+
     edits = len(growths[0])
     segments = _SEGMENTS_PER_EDIT * edits
-    all_shifts = [list(accumulate(steps, initial=0)) for steps in growths]
-    edited, shifts = F.col("edited"), F.col("shifts")
-    partner_length = F.length("text") - shifts[edits]
-    parts = []
-    for number in range(edits + 1):
-        first = edited[number - 1] + 1 if number else F.lit(0)
-        beyond = edited[number] if number < edits else F.lit(segments)
-        start, end = ((edge * partner_length / segments).cast("int") for edge in (first, beyond))
-        parts.append(F.substring("text", start + shifts[number] + 1, end - start))
+    edges = [block * segments // (edits + 1) for block in range(edits + 2)]
+    keys = defaultdict(list)
+    for edited, steps in product(combinations(range(segments), edits), growths):
+        shifts = list(accumulate(steps, initial=0))
+        key = list(map(stretch, [0, *(no + 1 for no in edited)], [*edited, segments], shifts))
+        # Some block b is always unchanged, and comes after exactly b of the edited segments.
+        block = next((no for no in range(edits) if edited[no] >= edges[no + 1]), edits)
+        place = sum(steps), block, shifts[block]
+        if block in blocks and key not in keys[place]:
+            keys[place].append(key)
+    layouts = [
+        {"growth": growth, "block": stretch(edges[block], edges[block + 1], shift), "keys": own}
+        for (growth, block, shift), own in keys.items()
+    ]
+    return F.from_json(F.lit(json.dumps(layouts)), _LAYOUTS)
+
+
+def _anchored(texts: DataFrame, layouts: Column, edits: int) -> DataFrame:
+    """Each text with the `anchor` that it would share with a partner, for each of the `layouts`."""
     return (
-        texts.withColumn("shifts", F.explode(F.lit(all_shifts)))
-        .withColumn("edited", F.explode(F.lit(choices)))
-        .select("text", F.xxhash64(partner_length, edited, *parts).alias("parts"))
+        texts.select("text", F.posexplode(layouts).alias("layout_no", "layout"))
+        .withColumn("partner_length", F.length("text") - F.col("layout.growth"))
+        .select("text", "layout_no", _hash_of([F.col("layout.block")], edits).alias("anchor"))
     )
+
+
+def _unchanged_parts(anchored: DataFrame, layouts: Column, edits: int) -> DataFrame:
+    """Hashes of all that a text would share with a partner, for the keys of its layout."""
+    layout, stretches = layouts[F.col("layout_no")], [F.col("key")[no] for no in range(edits + 1)]
+    return (
+        anchored.withColumn("partner_length", F.length("text") - layout["growth"])
+        .withColumn("key", F.explode(layout["keys"]))
+        .select("text", "anchor", _hash_of(stretches, edits).alias("parts"))
+    )
+
+
+def _hash_of(stretches: list[Column], edits: int) -> Column:
+    """The hash of `stretches` of `text`, and of their place in a partner of `partner_length`."""
+    segments, partner_length = _SEGMENTS_PER_EDIT * edits, F.col("partner_length")
+    hashed = [partner_length]
+    for stretch in stretches:
+        edges = stretch["first"], stretch["beyond"]
+        start, end = ((edge * partner_length / segments).cast("int") for edge in edges)
+        hashed += [stretch["first"], F.substring("text", start + stretch["shift"] + 1, end - start)]
+    return F.hash(*hashed)

@@ -1,5 +1,6 @@
 """Similar names against measuring every pair. All names are made up."""
 
+import re
 from datetime import datetime
 from functools import cache
 from random import Random
@@ -8,6 +9,7 @@ import pytest
 
 from tallywick.operators import spelling
 from tallywick.operators.joins import lookup
+from tallywick.operators.skew import MIN_SLICE_ROWS
 from tallywick.plans.engagement.names import match_similar_names
 from tallywick.session import session_settings
 from tallywick.sizing import estimated_bytes
@@ -73,6 +75,43 @@ def test_the_many_keys_of_a_small_table_of_names_are_not_broadcast(spark, monkey
     assert plans and not any("Broadcast" in plan for plan in plans)
 
 
+@pytest.mark.parametrize("is_crowded", [False, True])
+def test_keys_are_shuffled_only_for_a_crowded_anchor(spark, monkeypatch, is_crowded):
+    random = Random(0)
+    stems = [random.randbytes(6).hex() for _ in range(60)]
+    names = {misspelled(random, stem) for stem in stems for _ in range(2)}
+    names |= {f"Tor Velasquint {stem[:4]}" for stem in stems * is_crowded}
+    shuffled_by = []
+
+    def recorded_lookup(*arguments):
+        joined = lookup(*arguments)
+        keys = re.findall(r"hashpartitioning\((\w+).*ENSURE_REQUIREMENTS", physical_plan(joined))
+        shuffled_by.append(keys)
+        return joined
+
+    monkeypatch.setattr(spelling, "lookup", recorded_lookup)
+    settings = {
+        MIN_SLICE_ROWS: "16",
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with session_settings(spark, settings):
+        found = spelling.similar_pairs(spark.createDataFrame(sorted(names), "string"), 2).collect()
+    measured = ((one, other, edit_distance(one, other)) for one in names for other in names)
+    assert sorted(found) == sorted(pair for pair in measured if 0 < pair[2] <= 2)
+    assert shuffled_by == [["parts", "parts"]] * is_crowded + [["anchor"]]
+
+
+@pytest.mark.usefixtures("either_scale")
+def test_blank_names_and_repeated_members(spark, tmp_path):
+    rows = [(1, None), (2, ""), (3, "  "), (4, "Ann"), (4, "Ann"), (5, "an"), (6, "A"), (1, None)]
+    members = spark.createDataFrame(rows, "member_id bigint, full_name string")
+    members.write.parquet(f"{tmp_path}/members.parquet")
+    nameless = [(no, 0, None, None) for no in (1, 1, 2, 3)]
+    named = [(4, 3, 4, 0), (4, 3, 4, 0), (5, 3, 4, 1), (6, 3, 5, 1)]
+    assert sorted(match_similar_names(spark, str(tmp_path)).collect()) == nameless + named
+
+
 def test_several_passes_find_each_pair_once(spark, monkeypatch):
     random = Random(0)
     names = sorted({misspelled(random, random.choice(["Jo", "Tor Velasquint"])) for _ in range(80)})
