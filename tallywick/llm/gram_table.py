@@ -7,7 +7,6 @@ where their shard is, so a table that is asked several times need be shuffled on
 """
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from math import ceil
 from typing import Self
@@ -15,7 +14,6 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +21,7 @@ from tallywick.llm.arrays import mix, offsets_of, run_offsets
 from tallywick.llm.grams import gram_hashes, pack_grams, rows_by_shard, shard_of, unpack_grams
 from tallywick.operators.joins import SALT, HotKeys
 from tallywick.sizing import parallelism
+from tallywick.sources.scratch import materialize_in_buckets
 
 REQUEST = "shard bigint, n_grams bigint, grams binary, doc_ids array<bigint>, sizes array<int>"
 
@@ -39,7 +38,7 @@ _ANSWER = (
 
 @dataclass(frozen=True)
 class GramTable:
-    """Grams with their counts and weights, as packed `rows` partitioned by their `shards`."""
+    """Grams with their counts and weights, as packed `rows` stored in buckets of `shards`."""
 
     rows: DataFrame
     shards: int
@@ -65,19 +64,9 @@ class GramTable:
                 yield rows_by_shard(rows["gram"], shard[order], counts=counts, weights=weights)
 
         schema = "shard bigint, grams binary, counts array<bigint>, weights array<double>"
-        partitions = max(shards, parallelism(entries.sparkSession))
         packed = entries.fillna(0).mapInArrow(pack, schema)
-        return cls(packed.repartition(partitions, "shard"), shards)
-
-    @contextmanager
-    def kept_in_place(self) -> Iterator[None]:
-        """Keep the shards on the executors' disks, for all answers computed in a `with` block."""
-        try:
-            # Spark knows how a cache is partitioned only once it is filled.
-            self.rows.persist(StorageLevel.DISK_ONLY).count()
-            yield
-        finally:
-            self.rows.unpersist()
+        buckets = max(shards, parallelism(entries.sparkSession))
+        return cls(materialize_in_buckets(packed, "shard", buckets), shards)
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """Per `doc_id`, over the grams it asks for in the stored table `requests`, three sums.

@@ -57,6 +57,24 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_in_buckets(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """`materialize` in `buckets` by `key`, so that joins on it need not shuffle the table again.
+
+    Spark writes and reads buckets only through its catalog, where the table is listed until this
+    returns. As it has a path of its own, dropping it there leaves its files.
+    """
+    spark, name = rows.sparkSession, f"tallywick_{uuid4().hex}"
+    path = f"{scratch_folder(spark, 'step')}/{name}"
+    buckets = min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    with session_settings(spark, _FREE_SHUFFLE_FILES):
+        writer = rows.repartition(buckets, key).write.bucketBy(buckets, key)
+        writer.saveAsTable(name, format="parquet", path=path)
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def materialize_counting(
     rows: DataFrame, condition: Column, folder: str | None = None
 ) -> tuple[DataFrame, int]:

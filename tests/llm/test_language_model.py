@@ -127,13 +127,13 @@ def test_the_model_is_not_shuffled_again_for_each_part(spark, monkeypatch, is_fl
     monkeypatch.setattr("tallywick.llm.language_model.materialize", recorded_materialize)
     monkeypatch.setattr("tallywick.llm.language_model._TEXT_BYTES_PER_PART", 1)
     monkeypatch.setattr("tallywick.llm.gram_table._REQUESTED_GRAMS_PER_GROUP", 150)
-    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    tables = spark.catalog.listTables()
     scored = model.score(as_documents(spark, with_odd_rows(corpus)))
     expected = brute_force.unigram_scores(corpus, training.values())
     found = by_id(scored, "n_tokens", "n_known", "base_score")
     assert found == {doc_id: pytest.approx(row) for doc_id, row in expected.items()}
-    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
-    assert len(plans) > 1
+    assert spark.catalog.listTables() == tables
+    assert len(plans) > 1 and not any("InMemoryTableScan" in plan for plan in plans)
     for plan in plans:
         keys = re.findall(r"Exchange hashpartitioning\((shard.*)\), ENSURE_REQUIREMENTS", plan)
         # The requests move, and with a flood also its share of them and the copies of its shard.
