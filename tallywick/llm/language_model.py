@@ -10,7 +10,7 @@ Written out, the grams of a corpus are several times its size. So a large one is
 in parts, and the scratch files of each part are freed before the next begins.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from math import ceil, log10
@@ -19,7 +19,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywick.llm.arrays import CHUNK_BYTES, Texts, sum_between, text_chunks
@@ -27,7 +27,7 @@ from tallywick.llm.documents import document_texts, store_in_small_batches
 from tallywick.llm.gram_table import REQUEST, GramTable, requests_for
 from tallywick.llm.grams import GramFilter, Windows, frequent_grams, shard_of
 from tallywick.llm.suffix_tree import SuffixTree, Tokens, TreeSettings
-from tallywick.operators.joins import lookup
+from tallywick.operators.joins import HotKeys, lookup
 from tallywick.sources.scratch import materialize, temporary_folder
 
 # Larger chunks repeat more of their words and grams, and so hand fewer rows to Spark. But a worker
@@ -183,40 +183,61 @@ def _test_contexts(
     Both have a `gram`, its `count` and a `weight`: the lift of a gram, or the backoff of a state.
     Neither depends on what is left in the scratch `folder`.
     """
+    suffixes = below.selectExpr("gram AS suffix", "probability AS inherited")
+    contexts = below.selectExpr("gram AS context", "count AS seen")
+    rows, parts = lookup(grams, suffixes, ["suffix"]).drop("suffix"), []
+    if hot := HotKeys.find(grams, ["context"]):
+        rows, keys = materialize(rows, folder), F.broadcast(hot.table)
+        crowd, its_contexts = (side.join(keys, "context", "left_semi") for side in (rows, contexts))
+        crowd = crowd.join(F.broadcast(its_contexts), "context", "left")
+        parts.append(_smooth(crowd, settings, _broadcast_per_context))
+        rows = rows.join(keys, "context", "left_anti")
+    parts.append(_smooth(rows.join(contexts, "context", "left"), settings, _window_per_context))
+    smoothed = materialize(reduce(DataFrame.union, parts), folder)
+    states = smoothed.where(F.col("state").isNotNull()).select("state.*")
+    return materialize(smoothed.drop("state")), materialize(states)
+
+
+def _smooth(
+    grams: DataFrame, settings: TreeSettings, per_context: Callable[..., DataFrame]
+) -> DataFrame:
+    """Each gram's `probability` and `weight`. One gram of each `state` also describes that."""
     count, seen, successors = F.col("count"), F.col("seen"), F.col("successors")
     own, inherited, backoff = F.col("own"), F.col("inherited"), F.col("backoff")
     prior = settings.smoothing * (successors + 1)
-    suffixes = below.selectExpr("gram AS suffix", "probability AS inherited")
-    contexts = (
-        grams.groupBy("context")
-        .agg(F.count("*").alias("successors"))
-        .join(below.selectExpr("gram AS context", "count AS seen"), "context")
-    )
-    smoothed = materialize(
-        lookup(lookup(grams, suffixes, ["suffix"]), contexts, ["context"], distributed_like=grams)
-        .withColumn("own", (count + prior * inherited) / (seen + prior))
-        .drop("suffix"),
-        folder,
+    counted = per_context(grams, successors=F.count("*"))
+    summed = per_context(
+        counted.withColumn("own", (count + prior * inherited) / (seen + prior)),
+        count_sum=F.sum(count),
+        inherited_sum=F.sum(inherited),
+        divergence_sum=F.sum(own * F.log(own / inherited)),
+        first_gram=F.min("gram"),
     )
-    inherited_rest = 1 - F.sum(inherited)
-    own_rest = (seen - F.sum(count) + prior * inherited_rest) / (seen + prior)
+    inherited_rest = 1 - F.col("inherited_sum")
+    own_rest = (seen - F.col("count_sum") + prior * inherited_rest) / (seen + prior)
     rest_ratio = F.try_divide(own_rest, inherited_rest)
-    divergence = F.sum(own * F.log(own / inherited)) + own_rest * F.log(rest_ratio)
+    divergence = F.col("divergence_sum") + own_rest * F.log(rest_ratio)
     is_state = (divergence >= settings.min_divergence) & (divergence * seen >= successors)
-    states = materialize(
-        smoothed.groupBy("context", "seen", "successors")
-        .agg(is_state.alias("is_state"), F.log10(rest_ratio).alias("weight"))
-        .where("is_state")
-        .selectExpr("context AS gram", "seen AS count", "weight")
-    )
-    backoffs = states.selectExpr("gram AS context", "weight AS backoff")
-    level = lookup(smoothed, backoffs, ["context"]).select(
+    state = F.struct(F.col("context").alias("gram"), seen.alias("count"), backoff.alias("weight"))
+    return summed.withColumn("backoff", F.when(is_state, F.log10(rest_ratio))).select(
         "gram",
         "count",
         F.when(backoff.isNull(), inherited).otherwise(own).alias("probability"),
         F.zeroifnull(F.log10(own / inherited) - backoff).alias("weight"),
+        F.when(backoff.isNotNull() & (F.col("gram") == F.col("first_gram")), state).alias("state"),
     )
-    return materialize(level), states
+
+
+def _window_per_context(grams: DataFrame, **totals: Column) -> DataFrame:
+    """Add `totals` over each context. After a join on the context, this needs no shuffle."""
+    context = Window.partitionBy("context")
+    return grams.withColumns({name: total.over(context) for name, total in totals.items()})
+
+
+def _broadcast_per_context(grams: DataFrame, **totals: Column) -> DataFrame:
+    """Add `totals` over each of a few contexts, whose grams are too many for one task."""
+    per_context = grams.groupBy("context").agg(*(own.alias(name) for name, own in totals.items()))
+    return grams.join(F.broadcast(per_context), "context")
 
 
 def _score_chunk(

@@ -12,6 +12,8 @@ from tallywick.llm.arrays import Texts
 from tallywick.llm.language_model import LanguageModel
 from tallywick.llm.suffix_tree import Tokens, TreeSettings
 from tallywick.operators.joins import SALT
+from tallywick.operators.skew import MIN_SLICE_ROWS
+from tallywick.session import session_settings
 from tallywick.sources.scratch import materialize, scratch_folder
 from tests.comparison import physical_plan
 from tests.llm import brute_force
@@ -100,6 +102,32 @@ def test_grams_that_are_not_hot_are_scored_all_the_same(spark, request, min_shar
     assert found == {doc_id: pytest.approx((score,)) for doc_id, score in expected.items()}
 
 
+@pytest.mark.parametrize("is_hot", [False, True])
+def test_grams_are_shuffled_by_their_context_only_once(spark, monkeypatch, is_hot):
+    corpus = {n: f"{second_order_text(n)} {prose(n, 5, 12)}" for n in range(40)}
+    corpus |= {40: "", 41: None} | {100 + n: f"the thing{n % 200}" for n in range(1000)}
+    plans = []
+
+    def recorded_materialize(rows, folder=None):
+        plans.append(physical_plan(rows))
+        return materialize(rows, folder)
+
+    monkeypatch.setattr("tallywick.llm.language_model.materialize", recorded_materialize)
+    settings = TreeSettings(max_depth=1)
+    slice_rows = "2" if is_hot else "10000"
+    sizes = {MIN_SLICE_ROWS: slice_rows, "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, sizes):
+        model = LanguageModel.train(as_documents(spark, with_odd_rows(corpus)), settings)
+    # One for each side of the join. Hot contexts add only those of their partial sums.
+    shuffles = re.findall(r"Exchange hashpartitioning\(context.*\n(.*)", "\n".join(plans))
+    assert sum("partial_" not in below for below in shuffles) == 2
+    assert any("partial_" in below for below in shuffles) == is_hot
+    texts = {doc_id: text or "" for doc_id, text in corpus.items()}
+    expected = plain_tree_scores(texts, texts.values(), settings)
+    found = by_id(model.score(as_documents(spark, corpus)), "score")
+    assert found == {doc_id: pytest.approx((score,)) for doc_id, score in expected.items()}
+
+
 def test_scoring_keeps_only_a_part_of_the_corpus_in_scratch(spark, weather_model, monkeypatch):
     monkeypatch.setattr("tallywick.llm.language_model._TEXT_BYTES_PER_PART", 1, raising=False)
     # Made-up words of random digits, which are never hot and hardly compress.
